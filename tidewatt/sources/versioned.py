@@ -1,0 +1,181 @@
+"""Parquet tables whose partitions can be replaced while others are reading them.
+
+Overwriting a folder in place shows readers half a table and loses rows if the job dies. So every
+write goes to a new folder, and a small JSON file that lists the current folders of each partition
+is published last. Partitions that a write does not touch keep their folders.
+
+    <table>/data/<write id>/part=2025-03-30/*.parquet
+    <table>/versions/0000000007.json
+"""
+
+import json
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidewatt.functions.times import HOUR
+from tidewatt.operators.merge import merge_upsert
+from tidewatt.sources.filesystem import Location
+from tidewatt.sources.parquet import read_parquet, write_partitioned
+from tidewatt.workspace import cached
+
+_PARTITION_COLUMN = "part"
+
+
+class Batch(NamedTuple):
+    """Identifies a micro-batch. A retry has the same identity."""
+
+    stream_id: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table. Number 0 is a table that was never written."""
+
+    number: int = 0
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(self.writes)
+
+    @property
+    def folders(self) -> set[str]:
+        return {f"data/{write}" for writes in self.writes.values() for write in writes}
+
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` has already been applied."""
+        return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published a version after this one had read the table."""
+
+
+class VersionedTable:
+    """A table with one writer and any number of readers.
+
+    ``partition_by`` gives each row a short label such as its day; without it the table has one
+    partition. Folders that this object wrote are removed once they have been out of use for
+    ``retention``. Anything that an earlier run wrote is left alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Column | None = None,
+        retention: timedelta = HOUR,
+    ) -> None:
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._root = Location(spark, path)
+        self._label = F.lit("all") if partition_by is None else partition_by.cast("string")
+        self._retention = retention.total_seconds()
+        self._own_unused_since: dict[str, float | None] = {}
+
+    def current(self) -> Version:
+        """The latest published version."""
+        versions = self._root / "versions"
+        published = [name for name in versions.names() if name.endswith(".json")]
+        if not published:
+            return Version()
+        return Version(**json.loads((versions / published[-1]).read_text()))
+
+    def exists(self) -> bool:
+        return self.current().number > 0
+
+    def read(
+        self, partitions: Iterable[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """Some or all partitions of one version. Later writes do not change what it holds."""
+        version = version or self.current()
+        folders = [
+            f"{self._root.path}/data/{write}/{_PARTITION_COLUMN}={label}"
+            for label in (version.partitions if partitions is None else sorted(set(partitions)))
+            for write in version.writes.get(label, [])
+        ]
+        return read_parquet(self.spark, self.schema, *folders)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which ``rows`` fall."""
+        return sorted(label for (label,) in rows.select(self._label).distinct().collect())
+
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Replace the whole table."""
+        base = self.current()
+        self.publish(base, rows, replacing=base.partitions, notes=notes)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless ``batch`` has been applied before."""
+        base = self.current()
+        if not base.includes(batch):
+            self.publish(base, rows, batch=batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows whose ``keys`` decide their partition. No other is read."""
+        base = self.current()
+        with cached(rows.repartition(*keys)) as rows:
+            touched = self.partitions_of(rows)
+            if touched:
+                merged = merge_upsert(self.read(touched, base), rows, keys)
+                self.publish(base, merged, replacing=touched)
+
+    def publish(
+        self,
+        base: Version,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Publish ``base`` without the partitions in ``replacing`` and with ``rows`` added.
+
+        ``batch`` and ``notes`` become visible in the same step as the rows.
+        """
+        write = uuid.uuid4().hex
+        labelled = rows.select(*self.schema.names, self._label.alias(_PARTITION_COLUMN))
+        written = write_partitioned(labelled, f"{self._root.path}/data/{write}", _PARTITION_COLUMN)
+
+        kept = {label: base.writes[label] for label in base.writes.keys() - set(replacing)}
+        version = Version(
+            number=base.number + 1,
+            writes=kept | {label: [*kept.get(label, []), write] for label in written},
+            last_batches=base.last_batches | ({batch.stream_id: batch.number} if batch else {}),
+            notes=base.notes | dict(notes or {}),
+        )
+        if self.current().number != base.number:
+            raise ConcurrentWriteError(f"{self._root.path} has moved on from version {base.number}")
+        version_file = f"versions/{version.number:010d}.json"
+        draft = self._root / f"versions/{write}.draft"
+        draft.write_new_text(json.dumps(asdict(version), sort_keys=True))
+        draft.move_to(self._root / version_file)
+
+        self._own_unused_since |= {f"data/{write}": None, version_file: None}
+        self._remove_own_leftovers(in_use={version_file, *version.folders})
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not need, for an operator to archive."""
+        present = {f"data/{name}" for name in (self._root / "data").names()}
+        return [f"{self._root.path}/{name}" for name in sorted(present - self.current().folders)]
+
+    def _remove_own_leftovers(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for name in self._own_unused_since.keys() - in_use:
+            unused_since = self._own_unused_since[name]
+            if unused_since is None:
+                self._own_unused_since[name] = now
+            elif now - unused_since >= self._retention:
+                (self._root / name).remove()
+                del self._own_unused_since[name]
