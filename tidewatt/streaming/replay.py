@@ -1,0 +1,33 @@
+"""Playing stored history back into a stream, in the batches in which it was ingested."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewatt.functions.times import day_label
+from tidewatt.sources.filesystem import Location
+from tidewatt.sources.parquet import stream_parquet, write_partitioned
+from tidewatt.streaming.runner import finish
+from tidewatt.workspace import new_run_folder
+
+
+def replay_by_day(
+    bronze: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], latest_first: bool = False
+) -> None:
+    """Feed a streaming job one micro-batch per UTC day of ``ingested_at``.
+
+    A file stream can only cut batches by file count or size. The history is therefore split by day
+    in one pass, and the days, of any number of files each, are moved one at a time into the folder
+    that the job watches. The job resumes from its checkpoint for each of them.
+    """
+    spark = bronze.sparkSession
+    folder = Location(spark, new_run_folder(spark, "replay"))
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    by_day = bronze.withColumn("day", day_label("ingested_at"))
+    days = write_partitioned(by_day, waiting.path, "day")
+
+    inbox.make_folder()
+    for day in sorted(days, reverse=latest_first):
+        (waiting / f"day={day}").move_to(inbox / day)
+        finish(start_job(stream_parquet(spark, bronze.schema, f"{inbox.path}/*")))
