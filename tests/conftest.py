@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables
 from tidewatt.session import build_session
 
 # Spark hands timestamps to Python in the local zone, and the tests expect UTC.
@@ -31,3 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return str(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
