@@ -5,47 +5,51 @@ from pathlib import Path
 import pytest
 
 from tests.building import land
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_same_rows, run_sql
+from tests.running import run_ahead
 from tidewatt.plans.catalog import has_sql, jobs, sql_for
 from tidewatt.sources.dataset import INPUT_TABLES
 
 EXACT_JOBS = [name for name in jobs() if has_sql(name)]
+SORTED_JOBS = {"sort_by_interval", "trend_series", "index_distribution"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
     for table in INPUT_TABLES:
-        land(Path(table.path(folder)), table.schema, [])
-    return str(folder)
+        land(Path(table.path(empty)), table.schema, [])
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": str(empty)}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.001"
-    assert_matches_sql(jobs()[name](spark, str(data_dir)), sql_for(name), data_dir)
-
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(name: str, tables: str) -> tuple[list[str], list]:
+        result = jobs()[name](spark, folders[tables])
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir), sql_for(name), awkward_dir)
+    with run_ahead(request, run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables_give_every_job_something_to_return(awkward_dir, name):
-    assert run_sql(sql_for(name), awkward_dir).fetchone() is not None
-
-
-@pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, sql_for(name), empty_dir)
-    else:
-        assert len(result.collect()) == (name in ("live_serving", "approx_distinct_keys"))
-
-
-@pytest.mark.parametrize("name", ["sort_by_interval", "trend_series", "index_distribution"])
-def test_charts_come_in_order(spark, awkward_dir, name):
-    first_column = [row[0] for row in jobs()[name](spark, awkward_dir).collect()]
-    assert first_column == [row[0] for row in run_sql(sql_for(name), awkward_dir).fetchall()]
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(request, results, folders, name, tables):
+    expected = run_sql(sql_for(name), folders[tables])
+    expected_rows = expected.fetchall()
+    columns, rows = results[request.node.nodeid].result()
+
+    assert columns == expected.columns
+    assert_same_rows(rows, expected_rows)
+    if name in SORTED_JOBS:
+        assert [row[0] for row in rows] == [row[0] for row in expected_rows]
+    if tables == "awkward":
+        assert rows, "the made-up tables should give every job something to return"
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if not has_sql(name)])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_without_sql_accepts_empty_tables(request, results, name, tables):
+    _, rows = results[request.node.nodeid].result()
+    always_one_row = name in ("live_serving", "approx_distinct_keys")
+    assert len(rows) == (1 if always_one_row else 0)
