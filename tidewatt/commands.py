@@ -18,6 +18,7 @@ from tidewatt.schemas import BRONZE, FEED, RESPONSE
 from tidewatt.serving.dashboard import Dashboard
 from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.parquet import read_parquet, stream_parquet
+from tidewatt.sources.responses import read_response_table
 from tidewatt.sources.silver import CatalogSilver, SilverTable, read_silver
 from tidewatt.sources.topic import open_topic
 from tidewatt.streaming import deliveries, monitors, outcomes, uptime
@@ -33,7 +34,8 @@ def publish(
     spark: SparkSession, responses: str, topic: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
     """Publish the readings of landed responses to the topic."""
-    finish(start_publisher(stream_parquet(spark, RESPONSE, responses), open_topic(topic), checkpoint, every))
+    landed = read_response_table(spark, responses, streaming=True)
+    finish(start_publisher(landed, open_topic(topic), checkpoint, every))
 
 
 def unnest_files(
@@ -120,7 +122,7 @@ def refresh(spark: SparkSession, silver: str, dashboard: str, as_of: datetime |
 def run_all(spark: SparkSession, responses: str, root: str, as_of: datetime | None = None) -> None:
     """Carry new responses through topic, Bronze and Silver to the dashboard, all under one folder."""
     lakehouse = Lakehouse(spark, root, policy=MergePolicy.NEWEST_ROW, trust_keys=True)
-    lakehouse.publish(stream_parquet(spark, RESPONSE, responses))
+    lakehouse.publish(read_response_table(spark, responses, streaming=True))
     lakehouse.catch_up()
     lakehouse.dashboard.refresh(lakehouse.silver, as_of)
     lakehouse.dashboard.read()["summary"].show(vertical=True, truncate=False)
@@ -163,7 +165,7 @@ def restate(spark: SparkSession, bronze: str, silver: str, first_day: date, last
 
 def backfill(spark: SparkSession, responses: str, silver: str) -> None:
     """Load archived responses straight into Silver, keeping rows that were fetched later."""
-    silver_jobs.backfill(read_parquet(spark, RESPONSE, responses), SilverTable(spark, silver))
+    silver_jobs.backfill(read_response_table(spark, responses), SilverTable(spark, silver))
 
 
 def rekey(spark: SparkSession, feeds: str, silver: str) -> None:
@@ -213,12 +215,11 @@ def watch_windows(
     output: str,
     checkpoint: str,
     slide: timedelta = 10 * MINUTE,
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Keep each feed's observations summarised in rolling half-hour windows."""
     rows, table = BronzeTable(bronze).read_stream(spark), monitors.window_table(spark, output)
-    finish(monitors.start_rolling_windows(rows, table, checkpoint, slide, max_lateness, every))
+    finish(monitors.start_rolling_windows(rows, table, checkpoint, slide, every))
 
 
 def watch_current(

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewatt.workspace import materialize
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
+
+# More parts than a job has tasks would not spread a group any further.
+MAX_PARTS = 100_000
 
 # Bounds the broadcast list of split groups. Any group beyond it has under 1/10,000 of all rows
 # and is joined in full without salt.
@@ -34,7 +37,7 @@ def salted_join(
     split_groups = F.broadcast(
         summary.where(F.col(size) > rows_per_task)
         .groupBy(group)
-        .agg(F.ceil(F.max(size) / rows_per_task).alias("_parts"))
+        .agg(F.least(F.ceil(F.max(size) / rows_per_task), F.lit(MAX_PARTS)).alias("_parts"))
         .orderBy(F.desc("_parts"), "_group")
         .limit(MAX_SPLIT_GROUPS)
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewatt.operators import messages, responses
 from tidewatt.plans.defaults import FIRST_INGESTION_START
+from tidewatt.plans.tables import landed_responses, waiting_topic
 from tidewatt.schemas import EVENT_FIELDS, MESSAGE
 from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
-from tidewatt.sources.dataset import API_RESPONSES, TOPIC_MESSAGES
+from tidewatt.sources.dataset import API_RESPONSES
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.topic import FolderTopic
 from tidewatt.streaming import ingest
@@ -21,16 +22,16 @@ from tidewatt.workspace import new_run_folder
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses onto a topic and return the messages written, decoded."""
     folder = new_run_folder(spark, "publish")
-    topic = FolderTopic(f"{folder}/topic")
-    finish(start_publisher(API_RESPONSES.stream(spark, data_dir), topic, f"{folder}/checkpoint"))
+    landed, topic = landed_responses(spark, data_dir, streaming=True), FolderTopic(f"{folder}/topic")
+    finish(start_publisher(landed, topic, f"{folder}/checkpoint"))
     return _decoded(topic.read(spark))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its beginning into Bronze and return the events stored."""
     folder = new_run_folder(spark, "ingest")
-    bronze = BronzeTable(f"{folder}/bronze")
-    finish(ingest.start_ingestion(_topic(data_dir).read_stream(spark), bronze, f"{folder}/checkpoint"))
+    stream, bronze = waiting_topic(data_dir).read_stream(spark), BronzeTable(f"{folder}/bronze")
+    finish(ingest.start_ingestion(stream, bronze, f"{folder}/checkpoint"))
     return bronze.read(spark).select(*EVENT_FIELDS)
 
 
@@ -40,7 +41,7 @@ def ingest_from_latest(
     """Stream the topic into Bronze without the backlog that it held at ``first_start``."""
     folder = new_run_folder(spark, "ingest")
     bronze, checkpoint = BronzeTable(f"{folder}/bronze"), f"{folder}/checkpoint"
-    recent = ingest.stream_from_latest(spark, _topic(data_dir), checkpoint, first_start)
+    recent = ingest.stream_from_latest(spark, waiting_topic(data_dir), checkpoint, first_start)
     finish(ingest.start_ingestion(recent, bronze, checkpoint))
     return bronze.read(spark).select(*POSITION_FIELDS, *EVENT_FIELDS)
 
@@ -49,7 +50,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream sound messages into Bronze and the rest into dead letters, and list the latter."""
     folder = new_run_folder(spark, "quarantine")
     bronze, dead_letters = BronzeTable(f"{folder}/bronze"), f"{folder}/dead_letters"
-    stream = _topic(data_dir).read_stream(spark)
+    stream = waiting_topic(data_dir).read_stream(spark)
     finish(*ingest.start_strict_ingestion(stream, bronze, dead_letters, f"{folder}/checkpoint"))
     rejected = ingest.read_dead_letters(spark, dead_letters)
     return rejected.select(*POSITION_FIELDS, "reason", "value_bytes")
@@ -66,7 +67,7 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a raw archive and list each message's position, time and size."""
     folder = new_run_folder(spark, "archive")
     archive = f"{folder}/messages"
-    writer = _topic(data_dir).read_stream(spark).writeStream.format("parquet").option("path", archive)
+    writer = waiting_topic(data_dir).read_stream(spark).writeStream.format("parquet").option("path", archive)
     finish(start(writer, f"{folder}/checkpoint", every=None))
     return read_parquet(spark, MESSAGE, archive).select(
         *POSITION_FIELDS, "appended_at", F.length("value").cast("bigint").alias("value_bytes")
@@ -77,14 +78,14 @@ def append_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses' events straight into Bronze, without a topic, and return them."""
     folder = new_run_folder(spark, "append")
     bronze = BronzeTable(f"{folder}/bronze")
-    events = responses.events_from_responses(API_RESPONSES.stream(spark, data_dir))
+    events = responses.events_from_responses(landed_responses(spark, data_dir, streaming=True))
     finish(start(bronze.stream_writer(events), f"{folder}/checkpoint", every=None))
     return bronze.read(spark).select(*EVENT_FIELDS)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each response's body: whether it is readable, and how many elements its data has."""
-    return responses.parse_bodies(API_RESPONSES.read(spark, data_dir)).select(
+    return responses.parse_bodies(landed_responses(spark, data_dir)).select(
         "response_id",
         "http_status",
         F.isnotnull("payload").alias("readable"),
@@ -94,7 +95,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading of each answered poll, complete or not."""
-    return responses.readings_from_responses(API_RESPONSES.read(spark, data_dir))
+    return responses.readings_from_responses(landed_responses(spark, data_dir))
 
 
 def require_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def stamp_fetched_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the responses give."""
-    return responses.events_from_responses(API_RESPONSES.read(spark, data_dir))
+    return responses.events_from_responses(landed_responses(spark, data_dir))
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's value as text, or null if it is not UTF-8."""
-    return messages.decode_messages(_topic(data_dir).read(spark)).select(*POSITION_FIELDS, "text")
+    return messages.decode_messages(waiting_topic(data_dir).read(spark)).select(*POSITION_FIELDS, "text")
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +143,7 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ingestion would append to Bronze."""
-    return messages.events_from_messages(_topic(data_dir).read(spark))
-
-
-def _topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(TOPIC_MESSAGES.path(data_dir))
+    return messages.events_from_messages(waiting_topic(data_dir).read(spark))
 
 
 def _decoded(written: DataFrame) -> DataFrame:

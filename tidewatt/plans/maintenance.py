@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatt.maintenance import bronze, silver
 from tidewatt.plans.defaults import FIRST_RESTATED_DAY, LAST_RESTATED_DAY, PRUNED_BEFORE
-from tidewatt.plans.tables import copy_of_silver, new_silver
+from tidewatt.plans.tables import copy_of_silver, landed_responses, new_silver
 from tidewatt.schemas import BRONZE
-from tidewatt.sources.dataset import API_RESPONSES, BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
+from tidewatt.sources.dataset import BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.workspace import new_run_folder
 
@@ -40,7 +40,7 @@ def restate_days(
 def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses straight into a copy of Silver, keeping rows that were fetched later."""
     table = copy_of_silver(spark, data_dir)
-    silver.backfill(API_RESPONSES.read(spark, data_dir), table)
+    silver.backfill(landed_responses(spark, data_dir), table)
     return table.read()
 
 

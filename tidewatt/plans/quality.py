@@ -3,25 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatt.analytics import episodes
+from tidewatt.plans.tables import landed_responses, waiting_topic
 from tidewatt.quality import bronze, merges, polls, sketches, topic, validation
-from tidewatt.sources.dataset import (
-    API_RESPONSES,
-    BRONZE_EVENTS,
-    FEEDS,
-    SILVER_INTERVALS,
-    TOPIC_MESSAGES,
-)
+from tidewatt.sources.dataset import BRONZE_EVENTS, FEEDS, SILVER_INTERVALS, TOPIC_MESSAGES
 from tidewatt.workspace import new_run_folder
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feed's polls ended per day, and the longest wait between good ones."""
-    return polls.poll_health(API_RESPONSES.read(spark, data_dir))
+    return polls.poll_health(landed_responses(spark, data_dir))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers really send."""
-    return topic.schema_drift(TOPIC_MESSAGES.read(spark, data_dir))
+    return topic.schema_drift(waiting_topic(data_dir).read(spark))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

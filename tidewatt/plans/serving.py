@@ -9,17 +9,11 @@ from tidewatt.functions.times import DAY
 from tidewatt.operators.latest import newest_revisions
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.plans.defaults import BRONZE_END, FIRST_TICK, RESPONSES_AS_OF, SILVER_AS_OF, TOPIC_END
+from tidewatt.plans.tables import landed_responses, waiting_topic
 from tidewatt.schemas import DELTA, MEASURES
 from tidewatt.serving import history, panels, views
 from tidewatt.serving.dashboard import Dashboard
-from tidewatt.sources.dataset import (
-    API_RESPONSES,
-    BRONZE_EVENTS,
-    FEEDS,
-    SILVER_INTERVALS,
-    TOPIC_MESSAGES,
-)
-from tidewatt.sources.topic import FolderTopic
+from tidewatt.sources.dataset import BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
 from tidewatt.streaming.lakehouse import Lakehouse
 from tidewatt.workspace import new_run_folder
 
@@ -30,7 +24,7 @@ def responses_to_dashboard(
     """Run the responses through topic, Bronze and Silver, and serve the last day's readings."""
     root = new_run_folder(spark, "lakehouse")
     lakehouse = Lakehouse(spark, root, policy=MergePolicy.NEWEST_ROW, trust_keys=True)
-    lakehouse.publish(API_RESPONSES.stream(spark, data_dir))
+    lakehouse.publish(landed_responses(spark, data_dir, streaming=True))
     lakehouse.catch_up()
     readings = views.typed_readings(lakehouse.silver.read_since(as_of - DAY))
     return views.trailing_range(readings, as_of).select(
@@ -43,8 +37,7 @@ def live_serving(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_END
 
     Returns the summary of the last refresh and the ``silver_version`` that it was computed from.
     """
-    topic = FolderTopic(TOPIC_MESSAGES.path(data_dir))
-    lakehouse = Lakehouse(spark, new_run_folder(spark, "lakehouse"), topic)
+    lakehouse = Lakehouse(spark, new_run_folder(spark, "lakehouse"), waiting_topic(data_dir))
     lakehouse.silver.overwrite(SILVER_INTERVALS.read(spark, data_dir))
     lakehouse.serve(as_of, until_caught_up=True)
     version = F.lit(lakehouse.dashboard.provenance()["silver_version"]).cast("bigint")

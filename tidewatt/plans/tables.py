@@ -1,12 +1,24 @@
-"""Silver tables for jobs to work on, so that the one in the data folder stays as it is."""
+"""The tables that several jobs start from. Silver is copied, so that the data folder stays as it is."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tidewatt.sources.dataset import SILVER_INTERVALS
+from tidewatt.sources.dataset import API_RESPONSES, SILVER_INTERVALS, TOPIC_MESSAGES
+from tidewatt.sources.responses import read_response_table
 from tidewatt.sources.silver import SilverTable
+from tidewatt.sources.topic import FolderTopic
 from tidewatt.workspace import new_run_folder
 
 
+def landed_responses(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The data folder's responses, for jobs that parse their bodies."""
+    return read_response_table(spark, API_RESPONSES.path(data_dir), streaming)
+
+
+def waiting_topic(data_dir: str) -> FolderTopic:
+    """The data folder's messages as a topic."""
+    return FolderTopic(TOPIC_MESSAGES.path(data_dir))
+
+
 def new_silver(spark: SparkSession) -> SilverTable:
     """A Silver table that has not been written yet."""
     return SilverTable(spark, new_run_folder(spark, "silver"))

@@ -42,8 +42,8 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
 def poll_health(responses: DataFrame) -> DataFrame:
     """Per feed and UTC day: polls by outcome, readings, and the longest wait between good polls.
 
-    Polls are first summarised per second, which leaves at most 86,400 rows per feed and day to be
-    put in order.
+    Polls are first summarised per second, which holds at most a million distinct instants and leaves
+    at most 86,400 rows per feed and day to be put in order.
     """
     counts = {
         "polls": F.count("*"),
@@ -52,6 +52,8 @@ def poll_health(responses: DataFrame) -> DataFrame:
         "skipped_readings": F.sum("skipped"),
     }
     good_instant = F.when(F.col("outcome") == "good", F.unix_micros("fetched_at"))
+    instants = F.col("good_instants")
+    waits = F.transform(instants, lambda instant, i: instant - F.get(instants, i - 1))
     seconds = (
         poll_outcomes(responses)
         .groupBy(
@@ -63,15 +65,20 @@ def poll_health(responses: DataFrame) -> DataFrame:
             *(count.alias(name) for name, count in counts.items()),
             F.sort_array(F.collect_set(good_instant)).alias("good_instants"),
         )
+        .withColumns(
+            {
+                "first_good": F.array_min(instants),
+                "last_good": F.array_max(instants),
+                "wait_within": F.array_max(waits),
+            }
+        )
     )
 
-    instants = F.col("good_instants")
     earlier = Window.partitionBy("source", "utc_day").orderBy("second").rowsBetween(*EARLIER_ROWS)
-    wait_before = F.array_min(instants) - F.max(F.array_max(instants)).over(earlier)
-    waits_within = F.transform(instants, lambda instant, i: instant - F.get(instants, i - 1))
-    longest_wait = F.coalesce(F.max("wait"), F.lit(0)) / micros(SECOND)
+    wait_before = F.col("first_good") - F.max("last_good").over(earlier)
+    longest_wait = F.zeroifnull(F.max("wait")) / micros(SECOND)
     return (
-        seconds.withColumn("wait", F.greatest(wait_before, F.array_max(waits_within)))
+        seconds.withColumn("wait", F.greatest(wait_before, "wait_within"))
         .groupBy("source", "utc_day")
         .agg(
             *(F.sum(name).alias(name) for name in counts),

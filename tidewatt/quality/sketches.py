@@ -69,18 +69,17 @@ def hot_values(
 ) -> DataFrame:
     """The values of ``fields`` that are estimated to hold at least ``min_share`` of all rows."""
     most_possible = int(1 / min_share) + 1
-    partial = bronze.select(*fields, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-    partial = partial.groupBy("group").agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES})").alias(name) for name in fields),
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine({name}, {_TRACKED_VALUES})").alias(name) for name in fields),
-    )
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES})").alias(name) for name in fields]
     return (
-        merged.where(F.col("rows") > 0)
+        bronze.select(*fields, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), *sketches)
         .unpivot("rows", list(fields), "field", "sketch")
+        .groupBy("field")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
+        )
         .select("field", "rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_possible})")))
         .where(F.isnotnull("item") & (F.col("count") >= min_share * F.col("rows")))
         .select("field", F.col("item").alias("field_value"), F.col("count").alias("estimated_rows"))

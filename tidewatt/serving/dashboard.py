@@ -3,6 +3,7 @@
 import logging
 from datetime import UTC, datetime
 from functools import partial, reduce
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,17 +14,18 @@ from pyspark.sql.types import StructType
 from tidewatt.functions.times import DAY
 from tidewatt.serving import panels
 from tidewatt.serving.views import sort_by_interval, typed_readings
-from tidewatt.sources.silver import SilverTable
-from tidewatt.sources.versioned import VersionedTable
+from tidewatt.sources.silver import SilverTable, days_since
+from tidewatt.sources.versioned import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 _PANEL_COLUMNS = {
-    "summary": """
-        total_rows bigint, rows_24h bigint, warming_up boolean, trend_ready boolean,
-        distribution_ready boolean, coverage_start timestamp, coverage_end timestamp,
-        latest_fetch timestamp, latest_source string, latest_index string, latest_forecast bigint,
-        latest_actual bigint, delta_text string""",
+    "days": """
+        day string, total_rows bigint, rows_24h bigint, coverage_start timestamp,
+        coverage_end timestamp, latest_fetch timestamp,
+        latest struct<start_ts: timestamp, event_id: string, forecast_gco2_kwh: double,
+                      actual_gco2_kwh: double, index: string, forecast_actual_delta: double,
+                      source: string>""",
     "trend": """
         event_id string, source string, start_ts timestamp, forecast_gco2_kwh double,
         actual_gco2_kwh double""",
@@ -32,23 +34,35 @@ _PANEL_COLUMNS = {
 
 
 class Dashboard:
-    """The latest refresh. Its panels share one table, so that they are all replaced at once."""
+    """The latest refresh. Its panels share one table, so that they are all replaced at once.
+
+    The tiles describe all of Silver, which is too much to scan every few seconds. They are therefore
+    stored per day of Silver and added up when they are read.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = ", ".join(["panel string", *_PANEL_COLUMNS.values()])
         self._table = VersionedTable(spark, path, columns, partition_by=F.col("panel"))
 
     def refresh(self, silver: SilverTable, as_of: datetime | None = None) -> None:
-        """Show the current version of a stored Silver. The charts read only its last days."""
+        """Show Silver's current version, reading only its last days and those that have changed."""
         as_of = as_of or datetime.now(UTC)
-        version = silver.current()
+        version, shown = silver.current(), self._table.current()
+        days = {
+            *version.changed_since(shown.notes.get("silver_writes", {})),
+            *days_since(version, as_of - DAY),
+        }
+        settled = self._panel("days", shown).where(F.col("day").isin(set(version.partitions) - days))
         self._publish(
-            silver.read(version=version), silver.read_since(as_of - DAY, version), as_of, version.number
+            typed_readings(silver.read(days, version)),
+            as_of,
+            version,
+            settled.withColumn("rows_24h", F.lit(0)),
         )
 
     def show(self, silver_rows: DataFrame, as_of: datetime | None = None) -> None:
         """Show Silver rows from any other source. ``as_of`` defaults to now."""
-        self._publish(silver_rows, silver_rows, as_of or datetime.now(UTC), silver_version=None)
+        self._publish(typed_readings(silver_rows), as_of or datetime.now(UTC), Version())
 
     def try_refresh(self, silver: SilverTable, as_of: datetime | None = None) -> bool:
         """Refresh, or log why that failed and leave the previous refresh in place."""
@@ -60,32 +74,36 @@ class Dashboard:
         return True
 
     def read(self) -> dict[str, DataFrame]:
-        """The ``summary`` row, the ``trend`` in time order and the ``distribution`` by size."""
-        version = self._table.current()
-        stored = {
-            name: self._table.read([name], version).select(StructType.fromDDL(columns).names)
-            for name, columns in _PANEL_COLUMNS.items()
-        }
-        return stored | {
-            "trend": sort_by_interval(stored["trend"]),
-            "distribution": stored["distribution"].orderBy(*panels.largest_first()),
+        """The ``summary`` and ``status`` rows, the ``trend`` by time and the ``distribution`` by size."""
+        shown = self._table.current()
+        overall = panels.combined_overview(self._panel("days", shown))
+        return {
+            "summary": panels.summary(overall),
+            "status": panels.status_line(overall),
+            "trend": sort_by_interval(self._panel("trend", shown)),
+            "distribution": self._panel("distribution", shown).orderBy(*panels.largest_first()),
         }
 
-    def provenance(self) -> dict[str, str | int | None]:
+    def provenance(self) -> dict[str, Any]:
         """The ``as_of`` and ``silver_version`` of the latest refresh."""
-        return self._table.current().notes
+        notes = self._table.current().notes
+        return {name: notes.get(name) for name in ("as_of", "silver_version")}
+
+    def _panel(self, name: str, shown: Version) -> DataFrame:
+        return self._table.read([name], shown).select(StructType.fromDDL(_PANEL_COLUMNS[name]).names)
 
     def _publish(
-        self, everything: DataFrame, recent: DataFrame, as_of: datetime, silver_version: int | None
+        self, readings: DataFrame, as_of: datetime, source: Version, settled_days: DataFrame | None = None
     ) -> None:
-        charted = typed_readings(recent)
+        days = panels.daily_overviews(readings, as_of)
         computed = {
-            "summary": panels.summary(typed_readings(everything), as_of),
-            "trend": panels.trend_series(charted, as_of),
-            "distribution": panels.index_distribution(charted, as_of),
+            "days": days if settled_days is None else days.unionByName(settled_days),
+            "trend": panels.trend_points(readings, as_of),
+            "distribution": panels.index_counts(readings, as_of),
         }
         rows = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),
             (panel.withColumn("panel", F.lit(name)) for name, panel in computed.items()),
         )
-        self._table.overwrite(rows, {"as_of": as_of.isoformat(), "silver_version": silver_version})
+        notes = {"as_of": as_of.isoformat(), "silver_version": source.number, "silver_writes": source.writes}
+        self._table.overwrite(rows, notes)

@@ -1,6 +1,6 @@
 """Tiles, captions and chart data, for all readings together or feed by feed.
 
-Every function takes ``views.typed_readings``. The tiles and captions all come from one aggregate,
+``readings`` are always ``views.typed_readings``. The tiles and captions all come from one aggregate,
 ``overview``, of which Spark computes only the parts that a panel selects.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import delta_text, whole_number
-from tidewatt.functions.times import format_instant, seconds_between
+from tidewatt.functions.times import day_label, format_instant, seconds_between
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.positions import with_position
 from tidewatt.operators.skew import salted_join
@@ -42,6 +42,20 @@ def overview(readings: DataFrame, *extra: Column, by: Sequence[str] = ()) -> Dat
     )
 
 
+def daily_overviews(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``overview`` of each UTC ``day`` on which readings start, with its ``rows_24h``."""
+    return overview(readings.withColumn("day", day_label("start_ts")), _rows_24h(as_of), by=["day"])
+
+
+def combined_overview(days: DataFrame) -> DataFrame:
+    """``daily_overviews`` added up to one row."""
+    return days.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("total_rows", "rows_24h")),
+        F.min("coverage_start").alias("coverage_start"),
+        *(F.max(name).alias(name) for name in ("coverage_end", "latest_fetch", "latest")),
+    )
+
+
 def coverage(readings: DataFrame) -> DataFrame:
     """The earliest start and the latest end, ignoring gaps."""
     return overview(readings).select("coverage_start", "coverage_end")
@@ -83,8 +97,13 @@ def latest_kpis_by_feed(readings: DataFrame) -> DataFrame:
 
 
 def status_summary(readings: DataFrame) -> DataFrame:
-    """The status line as text: coverage, latest fetch and source tag."""
-    return overview(readings).select(*_captions(_latest_source()))
+    """The ``status_line`` of all readings together."""
+    return status_line(overview(readings))
+
+
+def status_line(overall: DataFrame) -> DataFrame:
+    """An overview as text: coverage, latest fetch and source tag."""
+    return overall.select(*_captions(_latest_source()))
 
 
 def status_captions(readings: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -113,9 +132,9 @@ def feed_readiness(readings: DataFrame, feeds: DataFrame, as_of: datetime) -> Da
     )
 
 
-def summary(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """Everything on the dashboard except the charts, in one row and one pass."""
-    return overview(readings, _rows_24h(as_of)).select(
+def summary(overall: DataFrame) -> DataFrame:
+    """The counts, flags and tiles of a ``combined_overview``."""
+    return overall.select(
         "total_rows",
         "rows_24h",
         *_readiness_flags(),
@@ -129,11 +148,16 @@ def summary(readings: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def trend_series(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The last day's forecasts and actuals in time order; empty if too few to draw a line."""
+def trend_points(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The last day's forecasts and actuals; empty if they are too few to draw a line."""
     recent = trailing_range(readings, as_of).select("event_id", "source", "start_ts", *MEASURES)
     drawable = len(recent.head(MIN_TREND_POINTS)) == MIN_TREND_POINTS
-    return sort_by_interval(recent.where(F.lit(drawable)))
+    return recent.where(F.lit(drawable))
+
+
+def trend_series(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """``trend_points`` in time order."""
+    return sort_by_interval(trend_points(readings, as_of))
 
 
 def trend_by_feed(readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -153,16 +177,20 @@ def trend_by_feed(readings: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def index_distribution(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The last day's rows per non-null label, largest first."""
+def index_counts(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The last day's rows per non-null label."""
     recent = require_values(trailing_range(readings, as_of), "index")
-    counts = recent.groupBy("index").agg(F.count("*").alias("row_count"))
-    return counts.orderBy(*largest_first())
+    return recent.groupBy("index").agg(F.count("*").alias("row_count"))
+
+
+def index_distribution(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """``index_counts``, largest first."""
+    return index_counts(readings, as_of).orderBy(*largest_first())
 
 
 def ranked_index_distribution(readings: DataFrame, as_of: datetime) -> DataFrame:
     """``index_distribution`` with each label's ``position``."""
-    return with_position(index_distribution(readings, as_of), largest_first())
+    return with_position(index_counts(readings, as_of), largest_first())
 
 
 def largest_first() -> list[Column]:

@@ -21,6 +21,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def file_size(self) -> int:
+        """The length of this file in bytes; 0 for anything that is no file."""
+        return self._files.getFileStatus(self._path).getLen() if self.is_file() else 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -1,15 +1,21 @@
-"""Responses landed as text files, one ``{"response_id": ..., "payload": ...}`` per line."""
+"""What the pollers have landed: a Parquet table of responses, or text files of JSON lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.functions.json_values import parse_object
 from tidewatt.operators.columns import with_column_once
-from tidewatt.schemas import RESPONSE_FILE_LINE
+from tidewatt.schemas import RESPONSE, RESPONSE_FILE_LINE
+from tidewatt.sources.parquet import read_documents
+
+
+def read_response_table(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """One row per landed poll, with its ``body`` as text."""
+    return read_documents(spark, RESPONSE, path, streaming)
 
 
 def read_response_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One nested row per well-formed line. Malformed lines are skipped."""
+    """One nested row per line ``{"response_id": ..., "payload": ...}``. Malformed lines are skipped."""
     lines = (spark.readStream if streaming else spark.read).text(folder)
     parsed = with_column_once(lines, "line", parse_object(F.col("value"), RESPONSE_FILE_LINE))
     return parsed.where(F.isnotnull("line")).select("line.*")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.functions.times import day_label, parse_instant
+from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.latest import REVISION_ORDER
 from tidewatt.operators.merge import MergePolicy, accepted_changes, merge_upsert
 from tidewatt.schemas import SILVER, SILVER_FIELDS
@@ -27,11 +27,10 @@ class SilverTable(VersionedTable):
         super().__init__(spark, path, SILVER, day_label(parse_instant("from_ts")))
         self._trust_keys = trust_keys
 
-    def read_since(self, instant: datetime, version: Version | None = None) -> DataFrame:
-        """The days that can hold intervals which start at or after ``instant``."""
-        version = version or self.current()
-        first_day = instant.astimezone(UTC).date().isoformat()
-        return self.read([day for day in version.partitions if day >= first_day], version)
+    def read_since(self, instant: datetime) -> DataFrame:
+        """The current rows of ``days_since``. No earlier day is read."""
+        version = self.current()
+        return self.read(days_since(version, instant), version)
 
     def merge(
         self,
@@ -68,6 +67,12 @@ class SilverTable(VersionedTable):
                 self.publish(base, merged, replacing=days, batch=batch)
 
 
+def days_since(version: Version, instant: datetime) -> list[str]:
+    """The days of a Silver version that can hold intervals which start at or after ``instant``."""
+    first_day = instant.astimezone(UTC).date().isoformat()
+    return [day for day in version.partitions if day >= first_day and day != UNKNOWN_DAY]
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a ``SilverTable``, or else plain Parquet with Silver's columns."""
     table = SilverTable(spark, path)

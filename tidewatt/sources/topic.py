@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatt.schemas import MESSAGE
-from tidewatt.sources.parquet import read_parquet, stream_parquet
+from tidewatt.sources.parquet import read_documents
+
+# A hot key fills one Kafka partition. Its offsets are split into tasks of at most this many.
+_MESSAGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -22,10 +25,10 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, MESSAGE, self.path)
+        return read_documents(spark, MESSAGE, self.path, streaming=False)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, MESSAGE, self.path)
+        return read_documents(spark, MESSAGE, self.path, streaming=True)
 
     def write(self, messages: DataFrame) -> None:
         _stamped(messages).write.mode("append").parquet(self.path)
@@ -47,7 +50,11 @@ class KafkaTopic:
     start: str | datetime = "earliest"
 
     def reader_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+        }
         if isinstance(self.start, str):
             return options | {"startingOffsets": self.start}
         return options | {

@@ -28,6 +28,9 @@ from tidewatt.workspace import cached
 
 _PARTITION_COLUMN = "part"
 
+# A partition that a stream has appended to this often is rewritten as one, to keep its files few.
+MAX_APPENDS = 64
+
 
 class Batch(NamedTuple):
     """Identifies a micro-batch. A retry has the same identity."""
@@ -53,6 +56,11 @@ class Version:
     def folders(self) -> set[str]:
         return {f"data/{write}" for writes in self.writes.values() for write in writes}
 
+    def changed_since(self, earlier_writes: Mapping[str, list[str]]) -> list[str]:
+        """The partitions that were added, replaced or emptied since the table had those ``writes``."""
+        labels = self.writes.keys() | earlier_writes.keys()
+        return sorted(label for label in labels if self.writes.get(label) != earlier_writes.get(label))
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has already been applied."""
         return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
@@ -96,9 +104,7 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current().number > 0
 
-    def read(
-        self, partitions: Iterable[str] | None = None, version: Version | None = None
-    ) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """Some or all partitions of one version. Later writes do not change what it holds."""
         version = version or self.current()
         folders = [
@@ -109,9 +115,15 @@ class VersionedTable:
         return read_parquet(self.spark, self.schema, *folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which ``rows`` fall."""
+        """The partitions into which ``rows`` fall. Only their labels are collected."""
         return sorted(label for (label,) in rows.select(self._label).distinct().collect())
 
+    def stored_partitions_of(self, rows: DataFrame, version: Version) -> list[str]:
+        """Those of ``partitions_of`` that ``version`` holds. An empty table needs no job to tell."""
+        if not version.writes:
+            return []
+        return [label for label in self.partitions_of(rows) if label in version.writes]
+
     def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the whole table."""
         base = self.current()
@@ -120,17 +132,31 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless ``batch`` has been applied before."""
         base = self.current()
-        if not base.includes(batch):
-            self.publish(base, rows, batch=batch)
+        if base.includes(batch):
+            return
+        scattered = [label for label, writes in base.writes.items() if len(writes) >= MAX_APPENDS]
+        rows = rows.select(*self.schema.names).union(self.read(scattered, base))
+        self.publish(base, rows, replacing=scattered, batch=batch)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row that the table does not hold yet. Null equals null.
+
+        Equal rows share a partition, so no other is read. The intersection comes first so that a
+        small batch can filter the stored rows without shuffling them.
+        """
+        base = self.current()
+        stored = self.read(self.stored_partitions_of(rows, base), base)
+        whole_row = F.struct(*self.schema.names).alias("row")
+        arrived = rows.select(*self.schema.names).distinct().select(whole_row)
+        known = stored.select(whole_row).join(arrived, "row", "left_semi")
+        return arrived.join(known, "row", "left_anti").select("row.*")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows whose ``keys`` decide their partition. No other is read."""
         base = self.current()
         with cached(rows.repartition(*keys)) as rows:
-            touched = self.partitions_of(rows)
-            if touched:
-                merged = merge_upsert(self.read(touched, base), rows, keys)
-                self.publish(base, merged, replacing=touched)
+            touched = self.stored_partitions_of(rows, base)
+            self.publish(base, merge_upsert(self.read(touched, base), rows, keys), replacing=touched)
 
     def publish(
         self,

@@ -11,7 +11,6 @@ from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.schemas import EVENT, EVENT_FIELDS
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import cached
 
 _LATE_ROW_COLUMNS = """
     batch_day date, event_id string, source string, fetch_ts timestamp, limit_ts timestamp,
@@ -33,10 +32,7 @@ def start_dropping_redeliveries(
     """
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as events:
-            seen = first_copies.read(first_copies.partitions_of(events))
-            same = [events[name].eqNullSafe(seen[name]) for name in EVENT_FIELDS]
-            first_copies.append(events.join(seen, same, "left_anti"), batch)
+        first_copies.append(first_copies.unseen(rows), batch)
 
     keyed = require_values(bronze, "event_id").select(*EVENT_FIELDS)
     return start_batches(keyed, append_unseen, checkpoint, every)
@@ -65,16 +61,15 @@ def start_reporting_late_rows(
         if base.includes(batch):
             return
         newest_before = F.lit(base.notes.get("newest_fetch_micros")).cast("bigint")
-        timed = require_instants(rows, fetch_ts="fetched_at").select(
-            utc_day("ingested_at").alias("batch_day"), "event_id", "source", "fetch_ts"
+        (newest,) = rows.agg(F.greatest(F.max(F.unix_micros("fetch_ts")), newest_before)).first()
+        late = (
+            rows.withColumn("limit_ts", F.timestamp_micros(newest_before - micros(max_lateness)))
+            .where(F.col("fetch_ts") < F.col("limit_ts"))
+            .withColumn("late_seconds", seconds_between("fetch_ts", "limit_ts"))
         )
-        with cached(timed):
-            (newest,) = timed.agg(F.greatest(F.max(F.unix_micros("fetch_ts")), newest_before)).first()
-            late = (
-                timed.withColumn("limit_ts", F.timestamp_micros(newest_before - micros(max_lateness)))
-                .where(F.col("fetch_ts") < F.col("limit_ts"))
-                .withColumn("late_seconds", seconds_between("fetch_ts", "limit_ts"))
-            )
-            late_rows.publish(base, late, batch=batch, notes={"newest_fetch_micros": newest})
-
-    return start_batches(bronze, append_late, checkpoint, every)
+        late_rows.publish(base, late, batch=batch, notes={"newest_fetch_micros": newest})
+
+    timed = require_instants(bronze, fetch_ts="fetched_at").select(
+        utc_day("ingested_at").alias("batch_day"), "event_id", "source", "fetch_ts"
+    )
+    return start_batches(timed, append_late, checkpoint, every)

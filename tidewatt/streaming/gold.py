@@ -46,10 +46,7 @@ def start_live_gold(
 def summarise_changed_days(silver: SilverTable, gold: VersionedTable) -> None:
     """Recompute the days whose Silver folders are not the ones that Gold was computed from."""
     source, base = silver.current(), gold.current()
-    summarised = base.notes.get("silver_writes", {})
-    changed = [
-        day for day in {*source.writes, *summarised} if source.writes.get(day) != summarised.get(day)
-    ]
+    changed = source.changed_since(base.notes.get("silver_writes", {}))
     if not changed:
         return
     figures = (

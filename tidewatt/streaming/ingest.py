@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from tidewatt.operators.messages import events_from_messages, flatten_events, inspect_messages
 from tidewatt.schemas import MESSAGE
 from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
-from tidewatt.sources.versioned import VersionedTable
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.topic import KafkaTopic, Topic
+from tidewatt.sources.versioned import VersionedTable
 from tidewatt.streaming.runner import start
 
 _DEAD_LETTER = StructType([*MESSAGE]).add("reason", "string").add("value_bytes", "long")
@@ -41,7 +41,7 @@ def stream_from_latest(
     ends = VersionedTable(spark, f"{checkpoint}/backlog", "partition_id bigint, last_offset bigint")
     if not ends.exists():
         first_start = first_start or datetime.now(UTC)
-        backlog = topic.read(spark).where(F.col("appended_at") < first_start)
+        backlog = read_parquet(spark, MESSAGE, topic.path).where(F.col("appended_at") < first_start)
         last_offsets = backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("last_offset"))
         ends.overwrite(last_offsets, notes={"first_start": first_start.isoformat()})
 

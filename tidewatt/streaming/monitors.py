@@ -1,8 +1,4 @@
-"""Running per-feed figures, kept in Spark's state store and mirrored into tables.
-
-The stream emits the complete new row of every group that a batch changed, so writing a batch a
-second time is harmless.
-"""
+"""Running figures per feed: rolling windows and the current reading."""
 
 from datetime import timedelta
 
@@ -15,7 +11,7 @@ from tidewatt.functions.times import HALF_HOUR, MINUTE, micros, utc_day
 from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.schemas import ACTUAL
 from tidewatt.serving.history import CURRENT_READING_ORDER, displayable_readings
-from tidewatt.sources.versioned import VersionedTable
+from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
 
 _WINDOW_COLUMNS = """
@@ -38,31 +34,47 @@ def start_rolling_windows(
     windows: VersionedTable,
     checkpoint: str,
     slide: timedelta = 10 * MINUTE,
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Count each feed's observations and summarise its actuals in half-hour windows of fetch time.
 
-    By default no row is too late, which keeps one small state row per feed and window.
-    ``max_lateness`` gives up on later rows in exchange for forgetting old windows.
+    No row is too late, so a streaming aggregate could never forget a window. Each batch is added to
+    the stored windows of the days that it touches instead, and the stream holds no state.
     """
-    rows = require_instants(require_values(bronze, "source"), fetch_ts="fetched_at")
-    if max_lateness is not None:
-        rows = rows.withWatermark("fetch_ts", _duration(max_lateness))
+
+    def add(arrivals: DataFrame, batch: Batch) -> None:
+        base = windows.current()
+        if base.includes(batch):
+            return
+        days = windows.stored_partitions_of(arrivals, base)
+        stored = windows.read(days, base).withColumn("total", F.col("mean_actual") * F.col("actual_rows"))
+        summed = (
+            arrivals.unionByName(stored.drop("mean_actual"))
+            .groupBy("source", "window_start", "window_end")
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("actual_rows").alias("actual_rows"),
+                F.try_divide(F.sum("total"), F.sum("actual_rows")).alias("mean_actual"),
+                F.max("max_actual").alias("max_actual"),
+            )
+        )
+        windows.publish(base, summed, replacing=days, batch=batch)
+
     actual = finite(ACTUAL)
-    changed = (
-        rows.groupBy("source", F.window("fetch_ts", _duration(HALF_HOUR), _duration(slide)))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count(actual).alias("actual_rows"),
-            F.avg(actual).alias("mean_actual"),
-            F.max(actual).alias("max_actual"),
+    one_row_windows = (
+        require_instants(require_values(bronze, "source"), fetch_ts="fetched_at")
+        .withColumn("window", F.window("fetch_ts", _duration(HALF_HOUR), _duration(slide)))
+        .select(
+            "source",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.lit(1).alias("row_count"),
+            actual.isNotNull().cast("int").alias("actual_rows"),
+            actual.alias("total"),
+            actual.alias("max_actual"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
     )
-    keys = ["source", "window_start"]
-    return start_batches(changed, lambda rows, _: windows.upsert(rows, keys), checkpoint, every)
+    return start_batches(one_row_windows, add, checkpoint, every)
 
 
 def current_reading_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -73,7 +85,11 @@ def current_reading_table(spark: SparkSession, path: str) -> VersionedTable:
 def start_current_readings(
     bronze: DataFrame, readings: VersionedTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each feed's current reading, latest fetch and row count; the state is one row per feed."""
+    """Keep each feed's current reading, latest fetch and row count; the state is one row per feed.
+
+    The stream emits the complete new row of every feed that a batch changed, so writing a batch a
+    second time is harmless.
+    """
     changed = (
         displayable_readings(bronze)
         .groupBy("source")

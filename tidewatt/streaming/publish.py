@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatt.operators.messages import encode_events
 from tidewatt.operators.responses import events_from_responses, explode_readings
-from tidewatt.sources.response_files import read_response_lines
+from tidewatt.sources.responses import read_response_lines
 from tidewatt.sources.topic import Topic
 from tidewatt.streaming.runner import start
 

@@ -17,15 +17,15 @@ def replay_by_day(
 ) -> None:
     """Feed a streaming job one micro-batch per UTC day of ``ingested_at``.
 
-    A file stream can only cut batches by file count or size. The history is therefore split by day
-    in one pass, and the days, of any number of files each, are moved one at a time into the folder
-    that the job watches. The job resumes from its checkpoint for each of them.
+    A file stream can only cut batches by file count or size. The history is therefore copied into a
+    folder per day, which needs no shuffle because it was appended in that order. The days are moved
+    one at a time into the folder that the job watches, and the job resumes from its checkpoint for each.
     """
     spark = bronze.sparkSession
     folder = Location(spark, new_run_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
     by_day = bronze.withColumn("day", day_label("ingested_at"))
-    days = write_partitioned(by_day, waiting.path, "day")
+    days = write_partitioned(by_day, waiting.path, "day", clustered=True)
 
     inbox.make_folder()
     for day in sorted(days, reverse=latest_first):

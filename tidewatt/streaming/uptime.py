@@ -43,8 +43,7 @@ def start_poll_sessions(
     counted = VersionedTable(sessions.spark, f"{checkpoint}/polls", _POLL_COLUMNS, utc_day("fetched_at"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as polls:
-            new_polls = polls.join(counted.read(counted.partitions_of(polls)), "response_id", "left_anti")
+        with cached(counted.unseen(rows)) as new_polls:
             # In this order, a retry between the two steps still finds the same polls new.
             _extend(sessions, new_polls, ["source"], "fetched_at", F.lit(micros(max_pause)), batch)
             counted.append(new_polls, batch)
@@ -92,8 +91,9 @@ class SilenceWatch:
             if latest is not None:
                 self._raise_alerts(F.timestamp_micros(F.lit(latest)))
 
-        watched = require_values(bronze, "source").where(F.col("ingested_at").between(self._from, self._until))
-        return start_batches(watched.select("source", "ingested_at"), update, self._checkpoint, every)
+        in_span = F.col("ingested_at").between(self._from, self._until)
+        watched = require_values(bronze, "source").where(in_span).select("source", "ingested_at")
+        return start_batches(watched, update, self._checkpoint, every)
 
     def close(self) -> None:
         """Declare the span over, which extends the alerts to its end."""

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatt-"))
     return spark.sparkContext.getCheckpointDir()
