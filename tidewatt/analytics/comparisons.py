@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewatt.analytics.points import measured_points, slot_day
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.sequences import BLOCK_SLOTS, slot_block
-from tidewatt.operators.skew import salted_join
+from tidewatt.operators.skew import lookup_join, salted_join
 from tidewatt.schemas import ACTUAL, NATIONAL_SCOPE
 
 FEEDS_PER_TILE = 64
@@ -22,7 +22,7 @@ def against_national(silver: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per zone and UTC day, the mean gap to the national actual and how often it was cleaner."""
 
     def points_of(chosen: DataFrame) -> DataFrame:
-        return measured_points(silver.join(chosen, "source", "left_semi"))
+        return measured_points(lookup_join(silver, chosen.select("source"), "source", spread_by="event_id"))
 
     is_national = F.col("scope") == NATIONAL_SCOPE
     national = points_of(feeds.where(is_national)).groupBy("slot").agg(F.avg(ACTUAL).alias("national"))

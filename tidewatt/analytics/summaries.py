@@ -16,6 +16,7 @@ from tidewatt.functions.times import HALF_HOUR, local_day, local_midnight, next_
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.ranks import nearest_rank
 from tidewatt.operators.sequences import ALL_ROWS
+from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import ACTUAL, FORECAST, READING
 from tidewatt.sources.versioned import VersionedTable
 
@@ -82,9 +83,9 @@ def local_day_completeness(silver: DataFrame, feeds: DataFrame) -> DataFrame:
     Days without points are listed too, from a feed's first day through its last.
     """
     zone, day = F.col("zone"), F.col("local_day")
+    zones = feeds.select("source", _zone_or_utc(F.col("time_zone")).alias("zone"))
     observed = (
-        half_hour_points(silver, ACTUAL)
-        .join(feeds.select("source", _zone_or_utc(F.col("time_zone")).alias("zone")), "source")
+        lookup_join(half_hour_points(silver, ACTUAL), zones, "source", spread_by="slot")
         .groupBy("source", "zone", local_day(slot_start(), zone).alias("observed_day"))
         .agg(
             F.count("*").alias("points"),

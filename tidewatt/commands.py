@@ -21,13 +21,14 @@ from tidewatt.sources.parquet import read_parquet, stream_parquet
 from tidewatt.sources.responses import read_response_table
 from tidewatt.sources.silver import CatalogSilver, SilverTable, read_silver
 from tidewatt.sources.topic import open_topic
+from tidewatt.sources.versioned import current_folders, unused_paths
 from tidewatt.streaming import deliveries, monitors, outcomes, uptime
 from tidewatt.streaming.gold import live_gold_table, start_live_gold
 from tidewatt.streaming.ingest import start_ingestion, start_strict_ingestion, stream_from_latest
 from tidewatt.streaming.lakehouse import REFRESH_EVERY, Lakehouse
 from tidewatt.streaming.publish import start_publisher, start_unnesting_files
 from tidewatt.streaming.runner import finish
-from tidewatt.streaming.upsert import change_table, start_upsert, start_upsert_with_change_feed
+from tidewatt.streaming.upsert import Batching, change_table, start_upsert, start_upsert_with_change_feed
 
 
 def publish(
@@ -79,6 +80,7 @@ def upsert(
     silver: str,
     checkpoint: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
+    batching: Batching = Batching.DAILY,
     changes: str | None = None,
     trust_keys: bool = False,
     max_batch_bytes: int | None = None,
@@ -88,10 +90,10 @@ def upsert(
     rows = BronzeTable(bronze).read_stream(spark, max_batch_bytes)
     table = SilverTable(spark, silver, trust_keys)
     if changes is None:
-        finish(start_upsert(rows, table, checkpoint, policy, every))
+        finish(start_upsert(rows, table, checkpoint, policy, batching, every))
     else:
         feed = change_table(spark, changes)
-        finish(start_upsert_with_change_feed(rows, table, feed, checkpoint, policy, every))
+        finish(start_upsert_with_change_feed(rows, table, feed, checkpoint, policy, batching, every))
 
 
 def upsert_catalog(
@@ -106,7 +108,7 @@ def upsert_catalog(
 ) -> None:
     """Keep a catalog table current from Bronze with MERGE INTO."""
     rows = BronzeTable(bronze, bronze_format).read_stream(spark)
-    finish(start_upsert(rows, CatalogSilver(spark, table, table_format), checkpoint, policy, every))
+    finish(start_upsert(rows, CatalogSilver(spark, table, table_format), checkpoint, policy, every=every))
 
 
 def refresh(spark: SparkSession, silver: str, dashboard: str, as_of: datetime | None = None) -> None:
@@ -174,12 +176,18 @@ def rekey(spark: SparkSession, feeds: str, silver: str) -> None:
     silver_jobs.rekey(table.read(), read_parquet(spark, FEED, feeds), table)
 
 
-def list_unused(spark: SparkSession, table: str) -> None:
-    """Print the folders of a versioned table that its current version does not need."""
-    for folder in SilverTable(spark, table).unused_folders():
+def list_current(spark: SparkSession, table: str) -> None:
+    """Print the Parquet folders that make up Silver or another maintained table now."""
+    for folder in current_folders(spark, table):
         print(folder)
 
 
+def list_unused(spark: SparkSession, table: str) -> None:
+    """Print the files and folders of a maintained table that its current version does not need."""
+    for path in unused_paths(spark, table):
+        print(path)
+
+
 def compact(spark: SparkSession, bronze: str, output: str) -> None:
     """Copy Bronze into large files by interval day, and print the manifest."""
     bronze_jobs.compact(read_parquet(spark, BRONZE, bronze), output)

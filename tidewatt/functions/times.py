@@ -4,7 +4,7 @@ Everything works on microseconds since the epoch, so a session in another time z
 same results.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,15 @@ def parse_instant(name: str) -> Column:
                             - if(substr({text}, -6, 1) IN ('+', '-'), {offset}, 0)))""")
 
 
+def may_be_since(name: str, instant: datetime) -> Column:
+    """A test on unparsed time text that every spelling of ``instant`` or a later time passes.
+
+    It is a plain comparison, which reaches the Parquet scan. No offset is as large as a day.
+    """
+    earliest_wall_clock = instant.astimezone(UTC).replace(tzinfo=None) - DAY
+    return F.col(name) >= earliest_wall_clock.isoformat(timespec="minutes")
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Exact integer division toward minus infinity."""
     divisor = F.lit(divisor)

@@ -9,11 +9,12 @@ from tidewatt.functions.keys import interval_key
 from tidewatt.functions.times import MINUTE, format_bound, is_aligned, parse_instant, utc_day
 from tidewatt.operators.columns import require_instants
 from tidewatt.operators.latest import newest_revisions
-from tidewatt.operators.merge import MergePolicy, merge_actions
+from tidewatt.operators.merge import MergePolicy, accepted_changes, merge_actions
 from tidewatt.operators.responses import events_from_responses
+from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
-from tidewatt.workspace import materialize
+from tidewatt.workspace import cached, materialize
 
 
 def replay(bronze: DataFrame, silver: SilverTable) -> None:
@@ -28,7 +29,8 @@ def merge_batch(events: DataFrame, silver: SilverTable) -> DataFrame:
     """
     before = silver.read()
     revisions = newest_revisions(events)
-    silver.merge(revisions)
+    with cached(revisions):
+        silver.merge(revisions)
     actions = merge_actions(before, revisions, ["event_id"])
     return silver.read().join(actions, "event_id", "left").fillna({"action": "untouched"})
 
@@ -37,14 +39,19 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
     """Force Bronze's newest revisions onto Silver where they start within a range of UTC days.
 
     The range is applied after the newest revision is chosen, since a revision can change the day.
+    Rows that Silver already holds are left out, so that no day is rewritten without need.
     """
     revisions = require_instants(newest_revisions(bronze), start_ts="from_ts")
-    silver.merge(revisions.where(utc_day("start_ts").between(first_day, last_day)))
+    in_range = revisions.where(utc_day("start_ts").between(first_day, last_day))
+    changes = accepted_changes(silver.read(), in_range, MergePolicy.LAST_BATCH)
+    with cached(changes.select(*SILVER_FIELDS)) as restated:
+        silver.merge(restated)
 
 
 def backfill(responses: DataFrame, silver: SilverTable) -> None:
     """Load archived responses straight into Silver, keeping stored rows that were fetched later."""
-    silver.merge(newest_revisions(events_from_responses(responses)), MergePolicy.NEWER_FETCH)
+    with cached(newest_revisions(events_from_responses(responses))) as revisions:
+        silver.merge(revisions, MergePolicy.NEWER_FETCH)
 
 
 def canonical_rows(silver: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -53,7 +60,8 @@ def canonical_rows(silver: DataFrame, feeds: DataFrame) -> DataFrame:
     ``merged_rows`` counts the rows behind each. Rows of unregistered sources, and rows whose bounds
     are not whole minutes, keep their bounds and key.
     """
-    rows = silver.join(feeds.select("source", "scope"), "source", "left").withColumns(
+    scoped = lookup_join(silver, feeds.select("source", "scope"), "source", "left", spread_by="event_id")
+    rows = scoped.withColumns(
         {"old_id": F.col("event_id"), "start": parse_instant("from_ts"), "end": parse_instant("to_ts")}
     )
     repairable = F.isnotnull("scope") & is_aligned("start", MINUTE) & is_aligned("end", MINUTE)

@@ -69,8 +69,12 @@ def _fit(days: DataFrame, count: int, clusters: int) -> KMeansModel:
         .sortWithinPartitions("shape")
         .select(array_to_vector("shape").alias("features"), "days")
     )
-    kmeans = KMeans(
-        k=clusters, weightCol="days", predictionCol="cluster_no", seed=_SEED, maxIter=200, tol=1e-5
-    )
-    models = [kmeans.fit(shapes, {kmeans.initMode: mode}) for mode in ("k-means||", "random")]
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    # The block solver fails if there are fewer distinct shapes than clusters.
+    kmeans = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=1e-5, solver="row")
+    kmeans.setWeightCol("days").setPredictionCol("cluster_no")
+    return min((kmeans.fit(shapes, {kmeans.initMode: mode}) for mode in ("k-means||", "random")), key=_rank)
+
+
+def _rank(model: KMeansModel) -> tuple[int, float]:
+    """Fewest empty clusters first, then least cost. Rounding hides the order of summation."""
+    return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9g}")

@@ -35,10 +35,11 @@ def revision() -> Column:
     return F.struct(*REVISION_ORDER)
 
 
-def newest_revisions(events: DataFrame, *keep: str) -> DataFrame:
+def newest_revisions(events: DataFrame, keep: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
     """The newest row of each ``event_id`` with Silver's columns and those in ``keep``.
 
-    Rows without a key cannot be merged and stay behind in Bronze.
+    With ``per``, a key has one newest row for each value of those columns. Rows without a key cannot
+    be merged and stay behind in Bronze.
     """
-    keyed = require_values(events, "event_id").select(*EVENT_FIELDS, *keep)
-    return latest_per_key(parse_fetch_time(keyed), ["event_id"], REVISION_ORDER)
+    keyed = require_values(events, "event_id").select(*EVENT_FIELDS, *keep, *per)
+    return latest_per_key(parse_fetch_time(keyed), ["event_id", *per], REVISION_ORDER)

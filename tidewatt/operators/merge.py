@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatt.operators.latest import REVISION_ORDER
+from tidewatt.operators.latest import REVISION_ORDER, revision
 
 
 class MergePolicy(StrEnum):
@@ -21,14 +21,13 @@ class MergePolicy(StrEnum):
     NEWEST_ROW = "newest-row"
     """Only if it is the newer revision, ties included, so that batching has no bearing."""
 
-    def accepts(self, new: Column, stored: Column) -> Column:
-        """The condition on two structs of Silver fields under which ``new`` is taken."""
+    def accepts(self, new: str, stored: str) -> Column:
+        """When ``new`` is taken. Both arguments name a table alias or a struct with Silver's fields."""
         if self is MergePolicy.LAST_BATCH:
             return F.lit(True)
         order = REVISION_ORDER if self is MergePolicy.NEWEST_ROW else ("fetched_at_ts",)
-        new_rank, stored_rank = (
-            F.struct(*(row[name].alias(name) for name in order)) for row in (new, stored)
-        )
+        # Inside structs, nulls equal each other and sort lowest.
+        new_rank, stored_rank = (F.struct(*(f"{side}.{name}" for name in order)) for side in (new, stored))
         return new_rank >= stored_rank
 
 
@@ -53,14 +52,27 @@ def merge_actions(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return source.select(*keys).join(stored, list(keys), "left").fillna({"action": "inserted"})
 
 
+def apply_revisions(silver: DataFrame, revisions: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Silver with the new keys added and with the rows replaced that ``policy`` gives up.
+
+    Both joins on Silver only filter it, so it is not shuffled if the revisions are small.
+    """
+    stored, new = silver.alias("stored"), revisions.select(silver.columns).alias("new")
+    if policy is MergePolicy.LAST_BATCH:
+        return merge_upsert(stored, new, ["event_id"])
+    same_key, accepted = F.expr("stored.event_id = new.event_id"), policy.accepts("new", "stored")
+    kept = stored.join(new, same_key & accepted, "left_anti")
+    defended = stored.join(new, same_key & ~accepted, "left_semi")
+    return kept.unionByName(new.join(defended, "event_id", "left_anti"))
+
+
 def accepted_changes(silver: DataFrame, revisions: DataFrame, policy: MergePolicy) -> DataFrame:
     """The revisions that ``policy`` accepts and that differ from what Silver holds.
 
     Each comes with the struct ``stored``, the row it replaces, which is null for a new key. The
     semi join comes first so that a small batch can filter Silver without shuffling it.
     """
-    replaced = silver.join(revisions, "event_id", "left_semi")
-    replaced = replaced.select("event_id", F.struct(*REVISION_ORDER).alias("stored"))
-    new, stored = F.struct(*REVISION_ORDER), F.col("stored")
-    is_change = stored.isNull() | (policy.accepts(new, stored) & (new != stored))
-    return revisions.join(replaced, "event_id", "left").where(is_change)
+    replaced = silver.join(revisions, "event_id", "left_semi").select("event_id", revision().alias("stored"))
+    stored = F.col("stored")
+    is_change = stored.isNull() | (policy.accepts("new", "stored") & (revision() != stored))
+    return revisions.alias("new").join(replaced, "event_id", "left").where(is_change)

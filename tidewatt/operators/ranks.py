@@ -26,15 +26,23 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], value: str, value_bin: Column, ranks: Mapping[str, Rank]
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    value_bin: Column,
+    ranks: Mapping[str, Rank],
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group of ``value_counts``, its ``row_count`` and the value at each named rank.
+    """Per group of ``value_counts``: its ``row_count``, the value at each rank and the sums of ``totals``.
 
     ``value_bin`` must not decrease with ``value``. A histogram over it tells which bin holds a
     rank, and only the values in that bin are sorted.
     """
+    totals = totals or {}
     counts = counts.withColumn("_bin", value_bin)
-    histogram = counts.groupBy(*keys, "_bin").agg(F.sum("occurrences").alias("_in_bin"))
+    histogram = counts.groupBy(*keys, "_bin").agg(
+        F.sum("occurrences").alias("_in_bin"), *(F.sum(part).alias(name) for name, part in totals.items())
+    )
     by_bin = Window.partitionBy(*keys).orderBy("_bin")
     in_bin = F.col("_in_bin")
     wanted_bins = (
@@ -42,6 +50,7 @@ def values_at_ranks(
             {
                 "row_count": F.sum(in_bin).over(by_bin.rowsBetween(*ALL_ROWS)),
                 "_below": F.sum(in_bin).over(by_bin.rowsBetween(*ROWS_SO_FAR)) - in_bin,
+                **{name: F.sum(name).over(by_bin.rowsBetween(*ALL_ROWS)) for name in totals},
             }
         )
         .withColumns(
@@ -61,7 +70,7 @@ def values_at_ranks(
         counts.join(wanted_bins, [*keys, "_bin"])
         .withColumn("_last_place", F.sum("occurrences").over(by_value))
         .groupBy(*keys)
-        .agg(F.max("row_count").alias("row_count"), *picks)
+        .agg(F.max("row_count").alias("row_count"), *picks, *(F.max(name).alias(name) for name in totals))
     )
 
 

@@ -1,6 +1,7 @@
-"""Joining rows to a summary of their own group when a few groups hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from tidewatt.workspace import materialize
 
 ROWS_PER_TASK = 100_000
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # More parts than a job has tasks would not spread a group any further.
 MAX_PARTS = 100_000
 
@@ -30,7 +33,7 @@ def salted_join(
 
     Groups larger than ``rows_per_task`` are split by a hash of ``spread_by``, and only their
     summary rows are replicated. The salt depends on the data alone, so a retried task sends each
-    row where it went before.
+    row where it went before. A null key is a group like any other.
     """
     summary = materialize(summary)
     group = F.xxhash64(*keys).alias("_group")
@@ -45,10 +48,32 @@ def salted_join(
     left, right = (
         side.select("*", group)
         .join(split_groups, "_group", "left")
-        .select(*side.columns, salt.alias("_salt"))
+        .withColumn("_salt", salt)
+        .select(*side.columns, F.struct(*keys, "_salt").alias("_salted_key"))
         for side, salt in (
             (rows, F.pmod(F.xxhash64(spread_by), parts)),
             (summary, F.explode(F.sequence(F.lit(0), parts - 1))),
         )
     )
-    return left.join(right, [*keys, "_salt"]).drop("_salt")
+    return left.join(right.drop(*keys), "_salted_key").drop("_salted_key")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    *,
+    spread_by: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join ``rows`` to ``table``, which has one row per ``key``, such as the feeds by source.
+
+    The table is measured, and broadcast if it is small. Otherwise the keys' rows are counted and
+    the large ones are split as in ``salted_join``.
+    """
+    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    if size <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), key, how)
+    summary = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(table, key, how)
+    return salted_join(rows, summary, [key], size="_rows", spread_by=spread_by).drop("_rows")

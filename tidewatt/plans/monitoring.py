@@ -8,7 +8,6 @@ from tidewatt.functions.times import DAY, HOUR, MINUTE
 from tidewatt.plans.defaults import BRONZE_END, BRONZE_START
 from tidewatt.sources.dataset import API_RESPONSES, BRONZE_EVENTS, FEEDS
 from tidewatt.streaming import deliveries, gold, monitors, outcomes, uptime
-from tidewatt.streaming.replay import replay_by_day
 from tidewatt.streaming.runner import finish
 from tidewatt.workspace import new_run_folder
 
@@ -40,11 +39,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str, max_lateness: timedelta = HOUR) -> DataFrame:
     """The rows that a lateness limit would lose if Bronze came in daily batches."""
     output, checkpoint = _locations(spark, "late-rows")
-    table = deliveries.late_row_table(spark, output)
-    replay_by_day(
-        BRONZE_EVENTS.read(spark, data_dir).select("event_id", "source", "fetched_at", "ingested_at"),
-        lambda rows: deliveries.start_reporting_late_rows(rows, table, checkpoint, max_lateness),
-    )
+    table, bronze = deliveries.late_row_table(spark, output), BRONZE_EVENTS.stream(spark, data_dir)
+    finish(deliveries.start_reporting_late_rows(bronze, table, checkpoint, max_lateness))
     return table.read()
 
 

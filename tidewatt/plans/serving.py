@@ -26,10 +26,8 @@ def responses_to_dashboard(
     lakehouse = Lakehouse(spark, root, policy=MergePolicy.NEWEST_ROW, trust_keys=True)
     lakehouse.publish(landed_responses(spark, data_dir, streaming=True))
     lakehouse.catch_up()
-    readings = views.typed_readings(lakehouse.silver.read_since(as_of - DAY))
-    return views.trailing_range(readings, as_of).select(
-        "event_id", "source", "start_ts", "end_ts", *MEASURES, DELTA, "index", "fetch_ts"
-    )
+    recent = views.trailing_range(lakehouse.silver.read_since(as_of - DAY), as_of)
+    return recent.select("event_id", "source", "start_ts", "end_ts", *MEASURES, DELTA, "index", "fetch_ts")
 
 
 def live_serving(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_END) -> DataFrame:
@@ -53,8 +51,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SILV
 
 def recent_readings(spark: SparkSession, data_dir: str, as_of: datetime = BRONZE_END) -> DataFrame:
     """The latest revision of each half hour of the last day, straight from Bronze."""
-    readings = views.typed_readings(newest_revisions(BRONZE_EVENTS.read(spark, data_dir)))
-    recent = views.trailing_range(readings, as_of)
+    recent = views.trailing_range(newest_revisions(BRONZE_EVENTS.read(spark, data_dir)), as_of)
     return recent.select("event_id", "source", "start_ts", *MEASURES, DELTA, "index")
 
 
@@ -75,14 +72,14 @@ def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_24h(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
     """Each feed's trend chart over the last day."""
-    return panels.trend_by_feed(_readings(spark, data_dir), as_of)
+    return panels.trend_by_feed(trailing_range(spark, data_dir, as_of))
 
 
 def index_distribution_24h(
     spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF
 ) -> DataFrame:
     """The last day's intervals per label, numbered from the largest."""
-    return panels.ranked_index_distribution(_readings(spark, data_dir), as_of)
+    return panels.ranked_index_distribution(trailing_range(spark, data_dir, as_of))
 
 
 def latest_kpis_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +109,7 @@ def forecast_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_range(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
     """The readings of the last day and of the future."""
-    return views.trailing_range(_readings(spark, data_dir), as_of)
+    return views.trailing_range(SILVER_INTERVALS.read(spark, data_dir), as_of)
 
 
 def sort_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +119,12 @@ def sort_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
     """The trend chart over all feeds."""
-    return panels.trend_series(_readings(spark, data_dir), as_of)
+    return panels.trend_series(trailing_range(spark, data_dir, as_of))
 
 
 def index_distribution(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
     """The label chart over all feeds."""
-    return panels.index_distribution(_readings(spark, data_dir), as_of)
+    return panels.index_distribution(trailing_range(spark, data_dir, as_of))
 
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,45 +10,41 @@ from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.dataset import BRONZE_EVENTS, SILVER_INTERVALS
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.silver import SilverTable
-from tidewatt.streaming.replay import replay_by_day
 from tidewatt.streaming.runner import finish, start
-from tidewatt.streaming.upsert import change_table, start_upsert, start_upsert_with_change_feed
+from tidewatt.streaming.upsert import Batching, change_table, start_upsert, start_upsert_with_change_feed
 from tidewatt.workspace import new_run_folder
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from the Bronze stream, one ingestion day per batch; the last batch wins."""
-    return _upsert_days(spark, data_dir, new_silver(spark), MergePolicy.LAST_BATCH)
+    return _upserted(spark, data_dir, new_silver(spark), MergePolicy.LAST_BATCH, Batching.DAILY)
 
 
 def upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze's days in reverse into a copy of Silver without losing any newer fetch."""
     silver = copy_of_silver(spark, data_dir)
-    return _upsert_days(spark, data_dir, silver, MergePolicy.NEWER_FETCH, latest_first=True)
+    return _upserted(spark, data_dir, silver, MergePolicy.NEWER_FETCH, Batching.DAILY_LATEST_FIRST)
 
 
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze's days in reverse without a guard, so that late batches overwrite newer rows."""
     silver = new_silver(spark)
-    return _upsert_days(spark, data_dir, silver, MergePolicy.LAST_BATCH, latest_first=True)
+    return _upserted(spark, data_dir, silver, MergePolicy.LAST_BATCH, Batching.DAILY_LATEST_FIRST)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze's days into a copy of Silver and return what each of them really changed."""
     folder = new_run_folder(spark, "changes")
     silver, feed = copy_of_silver(spark, data_dir), change_table(spark, f"{folder}/changes")
-    replay_by_day(
-        BRONZE_EVENTS.read(spark, data_dir),
-        lambda rows: start_upsert_with_change_feed(rows, silver, feed, f"{folder}/checkpoint"),
-    )
+    bronze, checkpoint = _bronze_stream(spark, data_dir), f"{folder}/checkpoint"
+    finish(start_upsert_with_change_feed(bronze, silver, feed, checkpoint, batching=Batching.DAILY))
     return feed.read()
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a copy of Silver up with the whole Bronze backlog."""
     silver = copy_of_silver(spark, data_dir)
-    finish(start_upsert(_bronze_stream(spark, data_dir), silver, new_run_folder(spark, "checkpoint")))
-    return silver.read()
+    return _upserted(spark, data_dir, silver, MergePolicy.LAST_BATCH, Batching.WHOLE)
 
 
 def read_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +101,9 @@ def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return BronzeTable(BRONZE_EVENTS.path(data_dir)).read_stream(spark)
 
 
-def _upsert_days(
-    spark: SparkSession,
-    data_dir: str,
-    silver: SilverTable,
-    policy: MergePolicy,
-    latest_first: bool = False,
+def _upserted(
+    spark: SparkSession, data_dir: str, silver: SilverTable, policy: MergePolicy, batching: Batching
 ) -> DataFrame:
     checkpoint = new_run_folder(spark, "checkpoint")
-    replay_by_day(
-        BRONZE_EVENTS.read(spark, data_dir),
-        lambda rows: start_upsert(rows, silver, checkpoint, policy),
-        latest_first,
-    )
+    finish(start_upsert(_bronze_stream(spark, data_dir), silver, checkpoint, policy, batching))
     return silver.read()

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tidewatt.functions.keys import interval_key
 from tidewatt.functions.measures import finite_measures
-from tidewatt.functions.times import MINUTE, floor_div, micros, micros_between, utc_day
+from tidewatt.functions.times import MINUTE, SECOND, floor_div, micros, micros_between, utc_day
 from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.operators.ranks import nearest_rank, value_counts, values_at_ranks
+from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import ACTUAL, READING
 
 # No task sorts more distinct latencies than there are microseconds in this.
-_LATENCY_BIN = timedelta(seconds=10)
+_LATENCY_BIN = SECOND
 
 
 def key_audit(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def key_audit(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        groups.join(feeds.select("source", "scope"), "source", "left")
+        lookup_join(groups, feeds.select("source", "scope"), "source", "left", spread_by="event_id")
         .withColumn("expected_id", interval_key("from_ts", "to_ts", "scope"))
         .where(~F.col("event_id").eqNullSafe(F.col("expected_id")))
         .select(*identity, reason.alias("reason"), "expected_id", "row_count")
@@ -65,6 +66,6 @@ def ingest_latency(bronze: DataFrame, slow_after: timedelta = MINUTE) -> DataFra
         "p95_us": nearest_rank(95),
         "max_us": nearest_rank(100),
     }
-    ranked = values_at_ranks(counts, keys, "latency", floor_div(latency, micros(_LATENCY_BIN)), ranks)
     slow = F.when(latency > micros(slow_after), F.col("occurrences")).otherwise(0)
-    return ranked.join(counts.groupBy(*keys).agg(F.sum(slow).alias("slow_rows")), keys)
+    latency_bin = floor_div(latency, micros(_LATENCY_BIN))
+    return values_at_ranks(counts, keys, "latency", latency_bin, ranks, totals={"slow_rows": slow})

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidewatt.functions.times import DAY
 from tidewatt.serving import panels
-from tidewatt.serving.views import sort_by_interval, typed_readings
+from tidewatt.serving.views import sort_by_interval, trailing_range, typed_readings
 from tidewatt.sources.silver import SilverTable, days_since
 from tidewatt.sources.versioned import Version, VersionedTable
 
@@ -53,16 +53,11 @@ class Dashboard:
             *days_since(version, as_of - DAY),
         }
         settled = self._panel("days", shown).where(F.col("day").isin(set(version.partitions) - days))
-        self._publish(
-            typed_readings(silver.read(days, version)),
-            as_of,
-            version,
-            settled.withColumn("rows_24h", F.lit(0)),
-        )
+        self._publish(silver.read(days, version), as_of, version, settled.withColumn("rows_24h", F.lit(0)))
 
     def show(self, silver_rows: DataFrame, as_of: datetime | None = None) -> None:
         """Show Silver rows from any other source. ``as_of`` defaults to now."""
-        self._publish(typed_readings(silver_rows), as_of or datetime.now(UTC), Version())
+        self._publish(silver_rows, as_of or datetime.now(UTC), Version())
 
     def try_refresh(self, silver: SilverTable, as_of: datetime | None = None) -> bool:
         """Refresh, or log why that failed and leave the previous refresh in place."""
@@ -93,13 +88,13 @@ class Dashboard:
         return self._table.read([name], shown).select(StructType.fromDDL(_PANEL_COLUMNS[name]).names)
 
     def _publish(
-        self, readings: DataFrame, as_of: datetime, source: Version, settled_days: DataFrame | None = None
+        self, rows: DataFrame, as_of: datetime, source: Version, settled_days: DataFrame | None = None
     ) -> None:
-        days = panels.daily_overviews(readings, as_of)
+        days, recent = panels.daily_overviews(typed_readings(rows), as_of), trailing_range(rows, as_of)
         computed = {
             "days": days if settled_days is None else days.unionByName(settled_days),
-            "trend": panels.trend_points(readings, as_of),
-            "distribution": panels.index_counts(readings, as_of),
+            "trend": panels.trend_points(recent),
+            "distribution": panels.index_counts(recent),
         }
         rows = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),

@@ -1,7 +1,8 @@
 """Tiles, captions and chart data, for all readings together or feed by feed.
 
-``readings`` are always ``views.typed_readings``. The tiles and captions all come from one aggregate,
-``overview``, of which Spark computes only the parts that a panel selects.
+``readings`` are always ``views.typed_readings``, and ``recent`` is their ``views.trailing_range``. The
+tiles and captions all come from one aggregate, ``overview``, of which Spark computes only the parts
+that a panel selects.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from tidewatt.operators.columns import require_values
 from tidewatt.operators.positions import with_position
 from tidewatt.operators.skew import salted_join
 from tidewatt.schemas import ACTUAL, DELTA, FORECAST, MEASURES, READING
-from tidewatt.serving.views import is_recent, sort_by_interval, trailing_range
+from tidewatt.serving.views import is_recent, sort_by_interval
 
 WARM_UP_ROWS = 10
 MIN_TREND_POINTS = 2
@@ -26,6 +27,8 @@ NOT_AVAILABLE = "N/A"
 NO_DATA = "No data yet."
 NO_TIME = "NaT"
 
+_TREND_COLUMNS = ("event_id", "source", "start_ts", *MEASURES)
+
 
 def overview(readings: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """Row count, coverage, latest fetch and the ``latest`` reading; without ``by``, always one row.
@@ -148,49 +151,47 @@ def summary(overall: DataFrame) -> DataFrame:
     )
 
 
-def trend_points(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The last day's forecasts and actuals; empty if they are too few to draw a line."""
-    recent = trailing_range(readings, as_of).select("event_id", "source", "start_ts", *MEASURES)
-    drawable = len(recent.head(MIN_TREND_POINTS)) == MIN_TREND_POINTS
-    return recent.where(F.lit(drawable))
+def trend_points(recent: DataFrame) -> DataFrame:
+    """The recent forecasts and actuals; empty if they are too few to draw a line."""
+    points = recent.select(*_TREND_COLUMNS)
+    drawable = len(points.head(MIN_TREND_POINTS)) == MIN_TREND_POINTS
+    return points.where(F.lit(drawable))
 
 
-def trend_series(readings: DataFrame, as_of: datetime) -> DataFrame:
+def trend_series(recent: DataFrame) -> DataFrame:
     """``trend_points`` in time order."""
-    return sort_by_interval(trend_points(readings, as_of))
+    return sort_by_interval(trend_points(recent))
 
 
-def trend_by_feed(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """One trend per source, null included, with each row's ``position`` in its chart."""
-    recent = trailing_range(readings, as_of).select("event_id", "source", "start_ts", *MEASURES)
-    # Wrapped in a struct, a null source joins like any other.
-    ordered = with_position(recent, ["source", "start_ts", "event_id"]).withColumn(
-        "chart", F.struct("source")
-    )
+def trend_by_feed(recent: DataFrame) -> DataFrame:
+    """One trend per source, null included, with each row's ``position`` in its chart.
+
+    All charts are numbered in one sort over many tasks, since a window would give a hot feed to one.
+    """
+    ordered = with_position(recent.select(*_TREND_COLUMNS), ["source", "start_ts", "event_id"])
     charts = (
-        ordered.groupBy("chart")
+        ordered.groupBy("source")
         .agg(F.min("position").alias("first_position"), F.count("*").alias("points"))
         .where(F.col("points") >= MIN_TREND_POINTS)
     )
-    return salted_join(ordered, charts, ["chart"], size="points", spread_by="position").select(
-        *recent.columns, (F.col("position") - F.col("first_position") + 1).alias("position")
+    return salted_join(ordered, charts, ["source"], size="points", spread_by="position").select(
+        *_TREND_COLUMNS, (F.col("position") - F.col("first_position") + 1).alias("position")
     )
 
 
-def index_counts(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The last day's rows per non-null label."""
-    recent = require_values(trailing_range(readings, as_of), "index")
-    return recent.groupBy("index").agg(F.count("*").alias("row_count"))
+def index_counts(recent: DataFrame) -> DataFrame:
+    """The recent rows per non-null label."""
+    return require_values(recent, "index").groupBy("index").agg(F.count("*").alias("row_count"))
 
 
-def index_distribution(readings: DataFrame, as_of: datetime) -> DataFrame:
+def index_distribution(recent: DataFrame) -> DataFrame:
     """``index_counts``, largest first."""
-    return index_counts(readings, as_of).orderBy(*largest_first())
+    return index_counts(recent).orderBy(*largest_first())
 
 
-def ranked_index_distribution(readings: DataFrame, as_of: datetime) -> DataFrame:
+def ranked_index_distribution(recent: DataFrame) -> DataFrame:
     """``index_distribution`` with each label's ``position``."""
-    return with_position(index_counts(readings, as_of), largest_first())
+    return with_position(index_counts(recent), largest_first())
 
 
 def largest_first() -> list[Column]:

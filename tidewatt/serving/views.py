@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import delta_text, finite_measures
-from tidewatt.functions.times import DAY, parse_instant
+from tidewatt.functions.times import DAY, may_be_since, parse_instant
 from tidewatt.operators.columns import with_column_once
 from tidewatt.operators.positions import with_position
 from tidewatt.schemas import ACTUAL, DELTA, FORECAST, READING
@@ -44,9 +44,10 @@ def is_recent(as_of: datetime, span: timedelta = DAY) -> Column:
     return F.col("start_ts") >= as_of - span
 
 
-def trailing_range(readings: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
-    """The readings for which ``is_recent`` holds."""
-    return readings.where(is_recent(as_of, span))
+def trailing_range(silver: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
+    """The ``typed_readings`` for which ``is_recent`` holds. Much older rows are skipped in the scan."""
+    candidates = silver.where(may_be_since("from_ts", as_of - span))
+    return typed_readings(candidates).where(is_recent(as_of, span))
 
 
 def sort_by_interval(readings: DataFrame) -> DataFrame:

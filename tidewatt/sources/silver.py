@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
-from tidewatt.operators.latest import REVISION_ORDER
-from tidewatt.operators.merge import MergePolicy, accepted_changes, merge_upsert
+from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
 from tidewatt.schemas import SILVER, SILVER_FIELDS
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.versioned import Batch, Version, VersionedTable
-from tidewatt.workspace import cached
 
 
 class SilverTable(VersionedTable):
@@ -39,32 +37,29 @@ class SilverTable(VersionedTable):
         batch: Batch | None = None,
         on_changes: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Upsert one row per key, rewriting only the days that gain, lose or change a row.
+        """Upsert one row per key, rewriting only the days on which those keys lay or now lie.
 
-        A missing table is created from the batch. ``on_changes`` gets the ``accepted_changes``
-        before they are published, so that after a failure it sees the same ones again.
+        A missing table is created from the batch. ``revisions`` is read several times, so it should
+        be cached or stored. ``on_changes`` gets the ``accepted_changes`` before they are published,
+        so that after a failure it sees the same ones again.
         """
         base = self.current()
         if base.includes(batch):
             return
-        if not base.partitions and on_changes is None:
-            self.publish(base, revisions, batch=batch)
-            return
-
-        with cached(revisions):
-            # This also fills the cache, so Spark knows the batch's real size when it plans joins.
-            own_days = self.partitions_of(revisions)
-            candidates = self.read(own_days if self._trust_keys else None, base)
-            with cached(accepted_changes(candidates, revisions, policy)) as changes:
-                replaced = changes.where(F.isnotnull("stored")).select("stored.from_ts")
-                days = self.partitions_of(changes.select("from_ts").union(replaced))
-                if not days:
-                    return
-                if on_changes is not None:
-                    on_changes(changes)
-                new_rows = changes.select(*SILVER_FIELDS)
-                merged = merge_upsert(self.read(days, base), new_rows, ["event_id"])
-                self.publish(base, merged, replacing=days, batch=batch)
+        days = self._days_reached(revisions, base)
+        stored = self.read(days, base)
+        if on_changes is not None:
+            on_changes(accepted_changes(stored, revisions, policy))
+        self.publish(base, apply_revisions(stored, revisions, policy), replacing=days, batch=batch)
+
+    def _days_reached(self, revisions: DataFrame, base: Version) -> list[str]:
+        """The stored days that get a revision or hold its key. Of the others, two columns are read."""
+        days = self.stored_partitions_of(revisions, base)
+        other_days = set(base.partitions) - set(days)
+        if self._trust_keys or not other_days:
+            return days
+        moving = self.read(other_days, base).join(revisions, "event_id", "left_semi")
+        return days + self.partitions_of(moving)
 
 
 def days_since(version: Version, instant: datetime) -> list[str]:
@@ -104,14 +99,10 @@ class CatalogSilver:
         if not self.spark.catalog.tableExists(self._name):
             rows.write.format(self._format).saveAsTable(self._name)
             return
-        new, stored = (
-            F.struct(*(F.col(f"{side}.{name}").alias(name) for name in REVISION_ORDER))
-            for side in ("incoming", self._name)
-        )
         (
             rows.alias("incoming")
             .mergeInto(self._name, F.expr(f"incoming.event_id = {self._name}.event_id"))
-            .whenMatched(policy.accepts(new, stored))
+            .whenMatched(policy.accepts("incoming", self._name))
             .updateAll()
             .whenNotMatched()
             .insertAll()

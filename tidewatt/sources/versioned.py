@@ -33,10 +33,15 @@ MAX_APPENDS = 64
 
 
 class Batch(NamedTuple):
-    """Identifies a micro-batch. A retry has the same identity."""
+    """Identifies a micro-batch, or one of the steps in which it is applied. A retry is the same batch."""
 
     stream_id: str
     number: int
+    step: int = 0
+
+    @property
+    def progress(self) -> list[int]:
+        return [self.number, self.step]
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class Version:
 
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    last_batches: dict[str, list[int]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -53,8 +58,21 @@ class Version:
         return sorted(self.writes)
 
     @property
-    def folders(self) -> set[str]:
-        return {f"data/{write}" for writes in self.writes.values() for write in writes}
+    def file(self) -> str:
+        return f"versions/{self.number:010d}.json"
+
+    @property
+    def paths(self) -> set[str]:
+        """This version's file and data folders, relative to the table."""
+        return {self.file} | {f"data/{write}" for writes in self.writes.values() for write in writes}
+
+    def partition_folders(self, root: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders of some or all partitions of the table at ``root``."""
+        return [
+            f"{root}/data/{write}/{_PARTITION_COLUMN}={label}"
+            for label in (self.partitions if partitions is None else sorted(set(partitions)))
+            for write in self.writes.get(label, [])
+        ]
 
     def changed_since(self, earlier_writes: Mapping[str, list[str]]) -> list[str]:
         """The partitions that were added, replaced or emptied since the table had those ``writes``."""
@@ -63,7 +81,7 @@ class Version:
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has already been applied."""
-        return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
+        return batch is not None and self.last_batches.get(batch.stream_id, []) >= batch.progress
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -95,23 +113,14 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The latest published version."""
-        versions = self._root / "versions"
-        published = [name for name in versions.names() if name.endswith(".json")]
-        if not published:
-            return Version()
-        return Version(**json.loads((versions / published[-1]).read_text()))
+        return _latest_version(self._root)
 
     def exists(self) -> bool:
         return self.current().number > 0
 
     def read(self, partitions: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """Some or all partitions of one version. Later writes do not change what it holds."""
-        version = version or self.current()
-        folders = [
-            f"{self._root.path}/data/{write}/{_PARTITION_COLUMN}={label}"
-            for label in (version.partitions if partitions is None else sorted(set(partitions)))
-            for write in version.writes.get(label, [])
-        ]
+        folders = (version or self.current()).partition_folders(self._root.path, partitions)
         return read_parquet(self.spark, self.schema, *folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -178,23 +187,17 @@ class VersionedTable:
         version = Version(
             number=base.number + 1,
             writes=kept | {label: [*kept.get(label, []), write] for label in written},
-            last_batches=base.last_batches | ({batch.stream_id: batch.number} if batch else {}),
+            last_batches=base.last_batches | ({batch.stream_id: batch.progress} if batch else {}),
             notes=base.notes | dict(notes or {}),
         )
         if self.current().number != base.number:
             raise ConcurrentWriteError(f"{self._root.path} has moved on from version {base.number}")
-        version_file = f"versions/{version.number:010d}.json"
         draft = self._root / f"versions/{write}.draft"
         draft.write_new_text(json.dumps(asdict(version), sort_keys=True))
-        draft.move_to(self._root / version_file)
-
-        self._own_unused_since |= {f"data/{write}": None, version_file: None}
-        self._remove_own_leftovers(in_use={version_file, *version.folders})
+        draft.move_to(self._root / version.file)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not need, for an operator to archive."""
-        present = {f"data/{name}" for name in (self._root / "data").names()}
-        return [f"{self._root.path}/{name}" for name in sorted(present - self.current().folders)]
+        self._own_unused_since |= {f"data/{write}": None, version.file: None}
+        self._remove_own_leftovers(in_use=version.paths)
 
     def _remove_own_leftovers(self, in_use: set[str]) -> None:
         now = time.monotonic()
@@ -205,3 +208,24 @@ class VersionedTable:
             elif now - unused_since >= self._retention:
                 (self._root / name).remove()
                 del self._own_unused_since[name]
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up a table now. Any Parquet reader can open them."""
+    root = Location(spark, path)
+    return _latest_version(root).partition_folders(root.path)
+
+
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """What a table's current version does not need, for an operator to archive while no job writes."""
+    root = Location(spark, path)
+    present = {f"{folder}/{name}" for folder in ("data", "versions") for name in (root / folder).names()}
+    return [f"{root.path}/{name}" for name in sorted(present - _latest_version(root).paths)]
+
+
+def _latest_version(root: Location) -> Version:
+    versions = root / "versions"
+    published = [name for name in versions.names() if name.endswith(".json")]
+    if not published:
+        return Version()
+    return Version(**json.loads((versions / published[-1]).read_text()))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,16 +52,16 @@ def start_reporting_late_rows(
 ) -> StreamingQuery:
     """Append the rows that a watermark of ``max_lateness`` would drop without a trace.
 
-    The newest fetch of all earlier batches is published in the same step as the late rows, so the
-    limit survives a restart and a retried batch is judged by the limit it had before.
+    A backlog is judged as one batch per UTC day of ingestion. The newest fetch so far is published
+    in the same step as the late rows, so the limit survives a restart and a retried batch is judged
+    by the limit it had before.
     """
 
     def append_late(rows: DataFrame, batch: Batch) -> None:
         base = late_rows.current()
         if base.includes(batch):
             return
-        newest_before = F.lit(base.notes.get("newest_fetch_micros")).cast("bigint")
-        (newest,) = rows.agg(F.greatest(F.max(F.unix_micros("fetch_ts")), newest_before)).first()
+        newest_before, newest = _newest_before_each_day(rows, base.notes.get("newest_fetch_micros"))
         late = (
             rows.withColumn("limit_ts", F.timestamp_micros(newest_before - micros(max_lateness)))
             .where(F.col("fetch_ts") < F.col("limit_ts"))
@@ -73,3 +73,18 @@ def start_reporting_late_rows(
         utc_day("ingested_at").alias("batch_day"), "event_id", "source", "fetch_ts"
     )
     return start_batches(timed, append_late, checkpoint, every)
+
+
+def _newest_before_each_day(rows: DataFrame, newest: int | None) -> tuple[Column, int | None]:
+    """The newest fetch before each row's ``batch_day`` and the newest of all, in microseconds.
+
+    ``newest`` is that of earlier batches. One number per day is collected.
+    """
+    daily = rows.groupBy("batch_day").agg(F.max(F.unix_micros("fetch_ts"))).collect()
+    days, newest_before = [], []
+    for day, own_newest in sorted(daily):
+        days.append(day)
+        newest_before.append(newest)
+        newest = own_newest if newest is None else max(newest, own_newest)
+    by_day = F.map_from_arrays(F.lit(days).cast("array<date>"), F.lit(newest_before).cast("array<bigint>"))
+    return by_day[F.col("batch_day")], newest

@@ -92,4 +92,4 @@ class Lakehouse:
 
     def _start_upsert(self, every: timedelta | None) -> StreamingQuery:
         rows = self.bronze.read_stream(self.spark)
-        return start_upsert(rows, self.silver, f"{self._checkpoints}/upsert", self._policy, every)
+        return start_upsert(rows, self.silver, f"{self._checkpoints}/upsert", self._policy, every=every)

@@ -1,37 +1,55 @@
 """Bronze to Silver. There is no watermark: a revision is taken however late it comes."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatt.functions.times import utc_day
+from tidewatt.functions.times import day_label, utc_day
 from tidewatt.operators.latest import newest_revisions
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.schemas import ACTUAL, FORECAST, READING
+from tidewatt.sources.parquet import read_parquet, write_partitioned
 from tidewatt.sources.silver import CatalogSilver, SilverTable
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
+from tidewatt.workspace import cached, scratch_folder
 
 _CHANGE_COLUMNS = """
     batch_day date, event_id string, change_type string, old_forecast double, new_forecast double,
     old_actual double, new_actual double, old_index string, new_index string"""
 
 
+class Batching(StrEnum):
+    """How the rows that the stream delivers at once, such as a backlog, are cut into batches."""
+
+    WHOLE = "whole"
+    """All of them are one batch."""
+
+    DAILY = "daily"
+    """One batch per UTC day of ingestion, earliest first."""
+
+    DAILY_LATEST_FIRST = "daily-latest-first"
+    """One batch per UTC day of ingestion, so that the dashboard is current after the first."""
+
+
 def start_upsert(
     bronze: DataFrame,
     silver: SilverTable | CatalogSilver,
     checkpoint: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
+    batching: Batching = Batching.WHOLE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Merge each batch's newest row per key into Silver, creating it from the first batch."""
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        silver.merge(newest_revisions(rows), policy, batch)
+    def merge(revisions: DataFrame, batch: Batch) -> None:
+        silver.merge(revisions, policy, batch)
 
-    return start_batches(bronze, merge, checkpoint, every)
+    return start_batches(bronze, _in_batches(merge, batching), checkpoint, every)
 
 
 def change_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -45,19 +63,37 @@ def start_upsert_with_change_feed(
     feed: VersionedTable,
     checkpoint: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
+    batching: Batching = Batching.WHOLE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Like ``start_upsert``, and append each new key and changed reading to ``feed``, once."""
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        silver.merge(
-            newest_revisions(rows, "ingested_at"),
-            policy,
-            batch,
-            on_changes=lambda changes: feed.append(_describe(changes), batch),
-        )
+    def merge(revisions: DataFrame, batch: Batch) -> None:
+        silver.merge(revisions, policy, batch, lambda changes: feed.append(_describe(changes), batch))
+
+    return start_batches(bronze, _in_batches(merge, batching, keep=["ingested_at"]), checkpoint, every)
+
+
+def _in_batches(
+    merge: Callable[[DataFrame, Batch], None], batching: Batching, keep: Sequence[str] = ()
+) -> Callable[[DataFrame, Batch], None]:
+    """A micro-batch handler that calls ``merge`` with the newest row per key of each batch."""
+
+    def merge_whole(rows: DataFrame, batch: Batch) -> None:
+        with cached(newest_revisions(rows, keep)) as revisions:
+            merge(revisions, batch)
+
+    def merge_days(rows: DataFrame, batch: Batch) -> None:
+        # One pass reduces all days. Each merge then reads a small folder whose size Spark knows.
+        daily = newest_revisions(rows.withColumn("day", day_label("ingested_at")), keep, per=["day"])
+        schema = daily.drop("day").schema
+        with scratch_folder(rows.sparkSession, "revisions") as folder:
+            days = write_partitioned(daily, folder, "day")
+            for step, day in enumerate(sorted(days, reverse=batching is Batching.DAILY_LATEST_FIRST)):
+                revisions = read_parquet(rows.sparkSession, schema, f"{folder}/day={day}")
+                merge(revisions, batch._replace(step=step))
 
-    return start_batches(bronze, merge, checkpoint, every)
+    return merge_whole if batching is Batching.WHOLE else merge_days
 
 
 def _describe(changes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tidewatt.functions.times import MINUTE, SECOND, day_label, micros, micros_b
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.responses import answered_polls
 from tidewatt.operators.sessions import session_pieces, unite_sessions
+from tidewatt.operators.skew import lookup_join
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
 from tidewatt.workspace import cached
@@ -85,7 +86,7 @@ class SilenceWatch:
         """Follow Bronze. After each batch, alerts reach up to the latest delivery of any feed."""
 
         def update(rows: DataFrame, batch: Batch) -> None:
-            deliveries = rows.distinct().join(self._feeds, "source")
+            deliveries = lookup_join(rows, self._feeds, "source", spread_by="ingested_at")
             _extend(self._heard, deliveries, ["source", "patience"], "ingested_at", F.col("patience"), batch)
             (latest,) = self._heard.read().agg(F.max(F.unix_micros("session_end"))).first()
             if latest is not None:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatt.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,6 +31,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tidewatt/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A ``new_run_folder`` that is removed again when the block ends."""
+    folder = new_run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later passes need no lineage."""
     spark = rows.sparkSession
