@@ -4,19 +4,26 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
+from tidewatt.plans.catalog import expand_sql
 from tidewatt.sources.dataset import INPUT_TABLES
 
 
-def run_sql(sql: str, data_dir: Path) -> duckdb.DuckDBPyRelation:
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         if Path(table.path(data_dir)).exists():
             connection.read_parquet(table.path(data_dir)).create_view(table.name)
-    return connection.sql(sql)
+    return connection.sql(expand_sql(sql))
 
 
-def assert_matches_sql(result, sql: str, data_dir: Path) -> None:
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    result = run_sql(sql, data_dir)
+    return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
+def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())

@@ -46,3 +46,8 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return str(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
