@@ -22,6 +22,7 @@ UNKNOWN_DAY = "unknown"
 _TIME_TEXT = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 _USUAL_TIME_TEXT = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d(?:Z|:\d\d\.\d\d\d\d\d\d\+00:00)\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EXACT_SECONDS = "DECIMAL(18, 6)"
 
 
 def micros(span: timedelta) -> int:
@@ -39,12 +40,12 @@ def parse_instant(name: str) -> Column:
     text = f"`{name}`"
     usual_wall_clock = f"string(substr(binary({text}), 1, if(endswith({text}, 'Z'), 16, 26)))"
     wall_clock = f"try_cast(regexp_extract({text}, r'{_TIME_TEXT}', 1) AS TIMESTAMP_NTZ)"
-    offset = f"bigint(try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)) * {micros(MINUTE)}"
+    offset_minutes = f"bigint(try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE))"
     return F.expr(f"""
         if(current_timezone() IN ('UTC', 'Etc/UTC') AND {text} RLIKE r'{_USUAL_TIME_TEXT}',
            try_cast({usual_wall_clock} AS TIMESTAMP),
-           timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {wall_clock})
-                            - if(substr({text}, -6, 1) IN ('+', '-'), {offset}, 0)))""")
+           timestamp_seconds(cast({wall_clock} - {_EPOCH} AS {_EXACT_SECONDS})
+                             - if(substr({text}, -6, 1) IN ('+', '-'), {offset_minutes} * 60, 0)))""")
 
 
 def may_be_since(name: str, instant: datetime) -> Column:
@@ -120,7 +121,7 @@ def local_day(instant: Column | str, zone: Column) -> Column:
 def local_midnight(day: Column, zone: Column) -> Column:
     """The instant at which ``day`` begins in ``zone``."""
     wall_clock = F.convert_timezone(zone, F.lit("UTC"), day.cast("timestamp_ntz"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_clock))
+    return F.timestamp_seconds((wall_clock - F.expr(_EPOCH)).cast(_EXACT_SECONDS))
 
 
 def format_instant(instant: Column | str, separator: str = "T") -> Column:

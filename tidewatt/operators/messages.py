@@ -19,10 +19,12 @@ _UNTYPED_EVENT = StructType([StructField(name, VariantType()) for name in EVENT_
 
 def encode_events(events: DataFrame) -> DataFrame:
     """A binary ``key`` and a UTF-8 JSON ``value`` that spells out null fields too."""
-    value = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
-    return events.select(
-        F.col("event_id").cast("binary").alias("key"), value.cast("binary").alias("value")
-    )
+    text = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
+    # to_json puts NaN and infinities in quotes, and a quoted measure would be ingested as null.
+    non_finite = F.greatest(*(F.abs(name) for name in MEASURES)) >= float("inf")
+    unquoted = F.regexp_replace(text, '(_gco2_kwh":)"(NaN|-?Infinity)"', "$1$2")
+    value = F.when(non_finite, unquoted).otherwise(text)
+    return events.select(F.col("event_id").cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
