@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,12 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(result.fetchall(), columns=result.columns)
 
 
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.columns

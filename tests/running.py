@@ -1,8 +1,9 @@
-"""Running the jobs of many test cases side by side."""
+"""Running the jobs of many test cases side by side, and interrupting streams."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -26,3 +27,14 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[st
         yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def forget_last_batch(checkpoint: Path, file_sink: Path | None = None) -> None:
+    """Leave a stream as if it had died just before recording that its last batch was done.
+
+    With ``file_sink``, it died a little earlier: the batch's files are written but not yet logged.
+    """
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda entry: int(entry.name))
+    for entry in [last] if file_sink is None else [last, file_sink / "_spark_metadata" / last.name]:
+        entry.unlink()
+        entry.with_name(f".{entry.name}.crc").unlink(missing_ok=True)

@@ -3,15 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.building import land
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.running import run_ahead
 from tidewatt.plans.catalog import has_sql, jobs, sql_for
 from tidewatt.sources.dataset import INPUT_TABLES
 
 EXACT_JOBS = [name for name in jobs() if has_sql(name)]
 SORTED_JOBS = {"sort_by_interval", "trend_series", "index_distribution"}
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -24,9 +26,9 @@ def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    def run(name: str, tables: str) -> tuple[list[str], list]:
+    def run(name: str, tables: str) -> tuple[DataFrame, list]:
         result = jobs()[name](spark, folders[tables])
-        return result.columns, result.collect()
+        return result, result.collect()
 
     with run_ahead(request, run) as futures:
         yield futures
@@ -37,10 +39,11 @@ def results(request, spark, folders):
 def test_job_matches_its_sql(request, results, folders, name, tables):
     expected = run_sql(sql_for(name), folders[tables])
     expected_rows = expected.fetchall()
-    columns, rows = results[request.node.nodeid].result()
+    result, rows = results[request.node.nodeid].result()
 
-    assert columns == expected.columns
+    assert result.columns == expected.columns
     assert_same_rows(rows, expected_rows)
+    assert not set(SLOW_OPERATORS) & set(physical_plan(result).split())
     if name in SORTED_JOBS:
         assert [row[0] for row in rows] == [row[0] for row in expected_rows]
     if tables == "awkward":
