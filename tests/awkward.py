@@ -141,7 +141,8 @@ class _Maker:
             fetched = datetime(2025, 4, 5, 18, tzinfo=UTC) + timedelta(
                 minutes=10 * self.chance.randrange(180), microseconds=self.chance.choice([0, 0, 1, 500_000])
             )
-            start = EPOCH + (fetched - EPOCH) // (4 * HALF_HOUR) * 4 * HALF_HOUR
+            current = EPOCH + (fetched - EPOCH) // (4 * HALF_HOUR) * 4 * HALF_HOUR
+            start = self.chance.choice([current] * 10 + [SILVER_END, SILVER_END - HALF_HOUR])
             elements = [self.element(start + slot * HALF_HOUR) for slot in range(self.chance.randrange(1, 4))]
             row = response(number, fetched, *elements, source=self.chance.choice(["nation", "long", "LONG"]))
             flaws = [{"body": self.chance.choice(broken)}, {"body": row["body"] + " trailing"}]

@@ -20,14 +20,11 @@ _PAIR_MOMENTS = """
 
 def against_national(silver: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per zone and UTC day, the mean gap to the national actual and how often it was cleaner."""
-
-    def points_of(chosen: DataFrame) -> DataFrame:
-        return measured_points(lookup_join(silver, chosen.select("source"), "source", spread_by="event_id"))
-
-    is_national = F.col("scope") == NATIONAL_SCOPE
-    national = points_of(feeds.where(is_national)).groupBy("slot").agg(F.avg(ACTUAL).alias("national"))
+    roles = feeds.select("source", (F.col("scope") == NATIONAL_SCOPE).alias("is_national"))
+    points = lookup_join(measured_points(silver), roles, "source", spread_by="slot")
+    national = points.where("is_national").groupBy("slot").agg(F.avg(ACTUAL).alias("national"))
     return (
-        points_of(feeds.where(~is_national))
+        points.where("NOT is_national")
         .join(national, "slot")
         .groupBy("source", slot_day())
         .agg(

@@ -62,6 +62,28 @@ def as_known_at(bronze: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def withdrawn_actuals(bronze: DataFrame) -> DataFrame:
+    """Keys whose newest row has no usable actual although an earlier one had, with that last value.
+
+    An upsert takes rows whole, so only Bronze still knows these measurements.
+    """
+    measured = F.when(finite(ACTUAL).isNotNull(), revision())
+    return (
+        parse_fetch_time(require_values(bronze, "event_id"))
+        .groupBy("event_id")
+        .agg(F.max(measured).alias("measured"), F.max(revision()).alias("newest"))
+        .where(F.col("measured") < F.col("newest"))
+        .select(
+            "event_id",
+            "measured.source",
+            "measured.from_ts",
+            F.col("measured")[ACTUAL].alias("last_actual"),
+            F.col("measured.fetched_at_ts").alias("last_measured_ts"),
+            F.col("newest.fetched_at_ts").alias("newest_fetch_ts"),
+        )
+    )
+
+
 def measured_rows(bronze: DataFrame) -> DataFrame:
     """The rows that have a finite actual and a fetch time, which is added as ``fetch_ts``."""
     return require_instants(bronze.where(finite(ACTUAL).isNotNull()), fetch_ts="fetched_at")

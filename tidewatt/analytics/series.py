@@ -1,11 +1,12 @@
 """Each feed's half-hourly series thinned, filled, averaged and smoothed."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewatt.analytics.points import half_hour_points, measured_points, slot_day, slot_start
+from tidewatt.analytics.points import half_hour_points, measured_points, slot_start
 from tidewatt.functions.times import HALF_HOUR, SLOTS_PER_DAY, floor_div, period_number, period_start
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.sequences import (
@@ -20,6 +21,9 @@ from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
 # Weights within a block of smoothing differ by at most two to this power, which a double holds.
 _MAX_HALF_LIVES_PER_BLOCK = 256
 
+# After this many half-lives a weight is exactly zero as a double.
+_HALF_LIVES_TO_ZERO = 1_075
+
 
 def downsample(silver: DataFrame, bucket: timedelta = timedelta(hours=6)) -> DataFrame:
     """Keep the first, last, lowest and highest actual of each bucket, so a chart loses no peak."""
@@ -95,34 +99,6 @@ def fill_gaps(silver: DataFrame, max_span: timedelta = timedelta(hours=3)) -> Da
     )
 
 
-def cleanest_window(silver: DataFrame, points: int = 4) -> DataFrame:
-    """Per feed and UTC day, the earliest unbroken stretch with the lowest mean forecast."""
-    stretch = Window.partitionBy("source", "utc_day").orderBy("slot").rangeBetween(0, points - 1)
-
-    def mean_if_complete(name: str) -> Column:
-        return F.when(F.count(name).over(stretch) == points, F.avg(name).over(stretch))
-
-    candidates = (
-        half_hour_points(silver, *MEASURES)
-        .select("*", slot_day())
-        .withColumns(
-            {"mean_forecast": mean_if_complete(FORECAST), "mean_actual": mean_if_complete(ACTUAL)}
-        )
-    )
-    return (
-        require_values(candidates, "mean_forecast")
-        .groupBy("source", "utc_day")
-        .agg(F.min(F.struct("mean_forecast", "slot", "mean_actual")).alias("best"))
-        .select(
-            "source",
-            "utc_day",
-            slot_start("best.slot").alias("window_start"),
-            "best.mean_forecast",
-            "best.mean_actual",
-        )
-    )
-
-
 def smooth(silver: DataFrame, half_life: timedelta = timedelta(hours=3)) -> DataFrame:
     """Exponentially smoothed actuals, where the past fades by elapsed time rather than by rows.
 
@@ -143,8 +119,7 @@ def smooth(silver: DataFrame, half_life: timedelta = timedelta(hours=3)) -> Data
     step = (actual - F.lag(actual).over(in_block)) * faded(block_end - F.lag(slot).over(in_block))
     trail = F.sum("step").over(in_block.rowsBetween(*ROWS_SO_FAR)) / faded(block_end - slot)
     local = (
-        measured_points(silver)
-        .withColumn("block", floor_div(slot, width))
+        require_values(measured_points(silver).withColumn("block", floor_div(slot, width)), "block")
         .withColumn("step", F.coalesce(step, F.lit(0.0)))
         .withColumn("local", actual - trail)
     )
@@ -161,8 +136,9 @@ def smooth(silver: DataFrame, half_life: timedelta = timedelta(hours=3)) -> Data
         F.max(slot).alias("last_slot"),
         F.max_by("local", slot).alias("last_local"),
     )
+    blocks_with_weight = math.ceil(_HALF_LIVES_TO_ZERO * slots_per_half_life / width) + 1
     earlier_blocks = F.collect_list(F.struct("first_actual", "last_slot", "last_local")).over(
-        Window.partitionBy("source").orderBy("block").rowsBetween(*EARLIER_ROWS)
+        Window.partitionBy("source").orderBy("block").rowsBetween(-blocks_with_weight, -1)
     )
     no_state = F.lit(None).cast("struct<slot: bigint, value: double>")
     carried = blocks.withColumn("earlier", earlier_blocks).select(

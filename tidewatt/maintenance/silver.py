@@ -9,7 +9,7 @@ from tidewatt.functions.keys import interval_key
 from tidewatt.functions.times import MINUTE, format_bound, is_aligned, parse_instant, utc_day
 from tidewatt.operators.columns import require_instants
 from tidewatt.operators.latest import newest_revisions
-from tidewatt.operators.merge import MergePolicy, accepted_changes, merge_actions
+from tidewatt.operators.merge import MergePolicy, merge_actions
 from tidewatt.operators.responses import events_from_responses
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
@@ -43,8 +43,7 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
     """
     revisions = require_instants(newest_revisions(bronze), start_ts="from_ts")
     in_range = revisions.where(utc_day("start_ts").between(first_day, last_day))
-    changes = accepted_changes(silver.read(), in_range, MergePolicy.LAST_BATCH)
-    with cached(changes.select(*SILVER_FIELDS)) as restated:
+    with cached(in_range), cached(silver.unseen(in_range)) as restated:
         silver.merge(restated)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import magnitude_bin
 from tidewatt.functions.times import floor_div
+from tidewatt.operators.columns import require_values
 from tidewatt.operators.sequences import ALL_ROWS, ROWS_SO_FAR
 
 Rank = Callable[[Column], Column]
@@ -39,7 +40,8 @@ def values_at_ranks(
     rank, and only the values in that bin are sorted.
     """
     totals = totals or {}
-    counts = counts.withColumn("_bin", value_bin)
+    # The join implies this filter. With it on both sides, Spark computes the counts only once.
+    counts = require_values(counts.withColumn("_bin", value_bin), "_bin")
     histogram = counts.groupBy(*keys, "_bin").agg(
         F.sum("occurrences").alias("_in_bin"), *(F.sum(part).alias(name) for name, part in totals.items())
     )

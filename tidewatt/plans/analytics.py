@@ -4,7 +4,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatt.analytics import accuracy, comparisons, episodes, labels, revisions, series, summaries
+from tidewatt.analytics import (
+    accuracy,
+    comparisons,
+    episodes,
+    labels,
+    load_shifting,
+    revisions,
+    series,
+    summaries,
+)
 from tidewatt.functions.times import HOUR
 from tidewatt.plans.defaults import KNOWN_AT
 from tidewatt.sources.dataset import BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
@@ -28,6 +37,11 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_summary(BRONZE_EVENTS.read(spark, data_dir))
 
 
+def withdrawn_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals whose actual a later revision erased, with the last value that they had."""
+    return revisions.withdrawn_actuals(BRONZE_EVENTS.read(spark, data_dir))
+
+
 def carried_over_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals whose first actual repeats the previous half hour's."""
     return revisions.carried_over_actuals(BRONZE_EVENTS.read(spark, data_dir))
@@ -97,7 +111,12 @@ def gap_filled_series(spark: SparkSession, data_dir: str, max_span: timedelta =
 
 def cleanest_window(spark: SparkSession, data_dir: str, points: int = 4) -> DataFrame:
     """Each feed's stretch of lowest forecast per day, for shifting load."""
-    return series.cleanest_window(SILVER_INTERVALS.read(spark, data_dir), points)
+    return load_shifting.cleanest_window(SILVER_INTERVALS.read(spark, data_dir), points)
+
+
+def load_shift_savings(spark: SparkSession, data_dir: str, points: int = 4) -> DataFrame:
+    """What running load in the cleanest forecast window saved per feed, and what was possible."""
+    return load_shifting.savings(SILVER_INTERVALS.read(spark, data_dir), points)
 
 
 def smoothed_intensity(spark: SparkSession, data_dir: str, half_life: timedelta = 3 * HOUR) -> DataFrame:

@@ -1,8 +1,11 @@
 """Audits of polls, topic, Bronze and Silver."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatt.analytics import episodes
+from tidewatt.functions.times import HOUR
 from tidewatt.plans.tables import landed_responses, waiting_topic
 from tidewatt.quality import bronze, merges, polls, sketches, topic, validation
 from tidewatt.sources.dataset import BRONZE_EVENTS, FEEDS, SILVER_INTERVALS, TOPIC_MESSAGES
@@ -14,6 +17,11 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.poll_health(landed_responses(spark, data_dir))
 
 
+def stuck_caches(spark: SparkSession, data_dir: str, max_age: timedelta = 2 * HOUR) -> DataFrame:
+    """Feeds whose polls succeed but keep returning a half hour that is long over."""
+    return polls.stuck_caches(landed_responses(spark, data_dir), max_age)
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers really send."""
     return topic.schema_drift(waiting_topic(data_dir).read(spark))
@@ -24,6 +32,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.offset_gaps(TOPIC_MESSAGES.read(spark, data_dir))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each topic partition is, and how much of that is one key."""
+    return topic.partition_load(TOPIC_MESSAGES.read(spark, data_dir))
+
+
 def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split Bronze into a clean and a quarantine table, and report failures per day and rule."""
     output = new_run_folder(spark, "validated")
@@ -36,6 +49,11 @@ def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.key_audit(BRONZE_EVENTS.read(spark, data_dir), FEEDS.read(spark, data_dir))
 
 
+def misspelled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregistered source tags that are a registered feed in another case or with padding."""
+    return bronze.misspelled_sources(BRONZE_EVENTS.read(spark, data_dir), FEEDS.read(spark, data_dir))
+
+
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with different readings under one fetch time."""
     return bronze.conflicting_observations(BRONZE_EVENTS.read(spark, data_dir))

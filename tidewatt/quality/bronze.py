@@ -13,14 +13,15 @@ from tidewatt.operators.ranks import nearest_rank, value_counts, values_at_ranks
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import ACTUAL, READING
 
+_IDENTITY = ("event_id", "from_ts", "to_ts", "source")
+
 # No task sorts more distinct latencies than there are microseconds in this.
 _LATENCY_BIN = SECOND
 
 
 def key_audit(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
     """Keys that cannot be confirmed as the hash of their own bounds and their feed's scope."""
-    identity = ["event_id", "from_ts", "to_ts", "source"]
-    groups = require_values(bronze, "event_id").groupBy(*identity).agg(F.count("*").alias("row_count"))
+    groups = require_values(bronze, "event_id").groupBy(*_IDENTITY).agg(F.count("*").alias("row_count"))
     reason = (
         F.when(F.isnull("scope"), "unknown_source")
         .when(F.isnull("expected_id"), "missing_bound")
@@ -30,7 +31,28 @@ def key_audit(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
         lookup_join(groups, feeds.select("source", "scope"), "source", "left", spread_by="event_id")
         .withColumn("expected_id", interval_key("from_ts", "to_ts", "scope"))
         .where(~F.col("event_id").eqNullSafe(F.col("expected_id")))
-        .select(*identity, reason.alias("reason"), "expected_id", "row_count")
+        .select(*_IDENTITY, reason.alias("reason"), "expected_id", "row_count")
+    )
+
+
+def misspelled_sources(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Source tags that match exactly one feed once case and padding are ignored, but not otherwise.
+
+    Reports treat each as a feed of its own. ``confirmed_rows`` have a key that was made with that
+    feed's scope, which proves where they came from.
+    """
+    folded = F.lower(F.trim("source")).alias("folded")
+    candidates = (
+        feeds.groupBy(folded)
+        .agg(F.count("*").alias("feeds"), F.min("source").alias("feed"), F.min("scope").alias("scope"))
+        .where(F.col("feeds") == 1)
+    )
+    is_confirmed = F.col("event_id") == interval_key("from_ts", "to_ts", "scope")
+    return (
+        lookup_join(bronze.select("*", folded), candidates, "folded", spread_by="fetched_at")
+        .where(F.col("source") != F.col("feed"))
+        .groupBy("source", "feed")
+        .agg(F.count("*").alias("row_count"), F.count_if(is_confirmed).alias("confirmed_rows"))
     )
 
 

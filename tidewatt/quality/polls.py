@@ -1,10 +1,13 @@
 """How well the pollers are doing."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatt.functions.times import SECOND, micros, period_number, utc_day
-from tidewatt.operators.responses import FIRST_ERROR_STATUS, parse_bodies
+from tidewatt.functions.times import HOUR, SECOND, micros, micros_between, period_number, utc_day
+from tidewatt.operators.columns import require_instants
+from tidewatt.operators.responses import FIRST_ERROR_STATUS, answered_polls, parse_bodies
 from tidewatt.operators.sequences import EARLIER_ROWS
 
 OUTCOMES = ("failed", "unreadable", "empty", "good")
@@ -85,3 +88,26 @@ def poll_health(responses: DataFrame) -> DataFrame:
             F.when(F.sum("good_polls") >= 2, longest_wait).alias("longest_wait_seconds"),
         )
     )
+
+
+def stuck_caches(responses: DataFrame, max_age: timedelta = 2 * HOUR) -> DataFrame:
+    """The feeds and UTC days on which polls for the current reading were answered with an old one.
+
+    Such a poll has exactly one reading, and it is stale if that ended more than ``max_age`` before the
+    poll. ``stuck_on`` is the interval end served most often in stale answers; ties take the latest.
+    """
+    current = parse_bodies(answered_polls(responses)).where(F.array_size("payload.data") == 1)
+    polls = require_instants(current.withColumn("to_ts", F.col("payload.data")[0]["to"]), end_ts="to_ts")
+    stale_end = F.when(micros_between("end_ts", "fetched_at") > micros(max_age), F.col("end_ts"))
+    stale_polls = F.when(F.isnotnull("stale_end"), F.col("count"))
+    return (
+        polls.groupBy("source", utc_day("fetched_at").alias("utc_day"), stale_end.alias("stale_end"))
+        .agg(F.count_distinct("response_id").alias("count"))
+        .groupBy("source", "utc_day")
+        .agg(
+            F.sum("count").alias("polls"),
+            F.sum(stale_polls).alias("stale_polls"),
+            F.max_by("stale_end", F.struct(stale_polls, "stale_end")).alias("stuck_on"),
+        )
+        .where(F.col("stale_polls") > 0)
+    )

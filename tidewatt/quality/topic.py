@@ -1,4 +1,4 @@
-"""What producers really send, and what the topic may have lost."""
+"""What producers really send, how it is spread over the topic, and what may have been lost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +56,22 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         before["appended_at"].alias("before_ts"),
         F.col("appended_at").alias("after_ts"),
     )
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes, and the share of them that its most frequent key has.
+
+    A high share means that more partitions would not help. Ties take the greatest key.
+    """
+    hottest = F.max(F.when(F.isnotnull("key"), F.struct("messages", "key")))
+    return (
+        messages.groupBy("partition_id", "key")
+        .agg(F.count("*").alias("messages"), F.sum(F.length("value")).alias("value_bytes"))
+        .groupBy("partition_id")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.zeroifnull(F.sum("value_bytes")).alias("value_bytes"),
+            F.try_validate_utf8(hottest["key"].cast("string")).alias("hottest_key"),
+            (hottest["messages"] / F.sum("messages")).alias("hottest_share"),
+        )
+    )
