@@ -4,7 +4,6 @@ Its series are long enough to cross the blocks that operators cut them into, its
 many times a minute, and ties, nulls, non-finite numbers and deliberately corrupted text are common.
 """
 
-import json
 import random
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
@@ -85,7 +84,8 @@ class _Maker:
             rows += self.stretch(source, BLOCK_EDGE - timedelta(hours=30), 120, **constant)
         rows += self.stretch("long", datetime(2024, 11, 2, tzinfo=UTC), 130)
         rows += self.stretch("old", EPOCH - timedelta(hours=30), 120)
-        rows += series([55.5] * (BLOCK_SLOTS + 9), "long", BLOCK_EDGE - 3 * block - 4 * HALF_HOUR, index="high")
+        before_an_edge = BLOCK_EDGE - 3 * block - 4 * HALF_HOUR
+        rows += series([55.5] * (BLOCK_SLOTS + 9), "long", before_an_edge, index="high")
         rows += series([1.0, None, None, None, 9.0], "long", BLOCK_EDGE - block - 2 * HALF_HOUR)
         rows += [event(source="timeless", from_ts=None, to_ts="soon", fetched_at="", fetched_at_ts=None)]
         for _ in range(40):
@@ -121,21 +121,24 @@ class _Maker:
         return rows
 
     def messages(self) -> list[dict]:
-        broken = [None, b"", b"probe", b"\xff\xfe", b'{"source":"\xe9"}', b"[{}]", b"null", b"{}", b'{"a":1} x']
+        broken = [None, b"", b"probe", b"\xff\xfe", b'{"source":"\xe9"}']
+        broken += [b"[{}]", b"null", b"{}", b'{"a":1} x']
         changes = [{"index": 3}, {"index": [True]}, {"actual_gco2_kwh": "137"}, {"actual_gco2_kwh": "NaN"}]
         rows, offset = [], 2**18 - 200
         for _ in range(900):
             offset += self.chance.choice([1] * 30 + [2, 5, 2**18])
             arrival = datetime(2025, 4, 4, 18, tzinfo=UTC) + timedelta(minutes=len(rows) // 10 * 15)
             observed = self.observation(arrival) | self.chance.choice([{}] * 20 + changes)
-            row = message(0, observed, msg_offset=offset, partition_id=len(rows) // 100 % 4, appended_at=arrival)
+            partition = len(rows) // 100 % 4
+            row = message(0, observed, msg_offset=offset, partition_id=partition, appended_at=arrival)
             flaws = [{"value": self.chance.choice(broken)}, {"key": self.chance.choice([None, b"other"])}]
             flaws.append({"value": row["value"][:-1] + b', "Index": {"a": [1]}, "ok": false}'})
             rows.append(row | self.chance.choice([{}] * 10 + flaws))
         return rows
 
     def responses(self) -> list[dict]:
-        broken = [None, "", "<html>", "{}", "[]", '{"data":[]}', '{"data":"soon"}', '{"data":{}}', '{"data":[{"fr']
+        broken = [None, "", "<html>", "{}", "[]"]
+        broken += ['{"data":[]}', '{"data":"soon"}', '{"data":{}}', '{"data":[{"fr']
         rows = []
         for number in range(700):
             fetched = datetime(2025, 4, 5, 18, tzinfo=UTC) + timedelta(
@@ -151,7 +154,9 @@ class _Maker:
         return rows + self.chance.sample(rows, 60)
 
     def element(self, start: datetime):
-        sound = reading(start, forecast=self.chance.choice([99, 100.5, None]), actual=self.chance.randrange(3))
-        odd = [None, 5, "text", [sound], sound | {"from": None}, sound | {"from": 7}, sound | {"intensity": [1]}]
+        forecast = self.chance.choice([99, 100.5, None])
+        sound = reading(start, forecast=forecast, actual=self.chance.randrange(3))
+        odd = [None, 5, "text", [sound]]
+        odd += [sound | {"from": None}, sound | {"from": 7}, sound | {"intensity": [1]}]
         odd += [reading(start, actual="12", index=4), reading(start, actual=True), {"to": sound["to"]}]
         return self.chance.choice([sound] * 25 + odd)

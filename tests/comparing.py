@@ -25,9 +25,9 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(result.fetchall(), columns=result.columns)
 
 
-def physical_plan(rows) -> str:
+def physical_plan(rows, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

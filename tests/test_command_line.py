@@ -40,6 +40,11 @@ def test_incomplete_commands_are_refused(line):
         cli.build_parser().parse_args(line.split())
 
 
+def test_a_missing_input_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match=r"tidewatt: error: \[PATH_NOT_FOUND\].*nowhere"):
+        run("refresh --silver ~/nowhere --dashboard ~/dashboard")
+
+
 def test_every_job_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in jobs() if f"| `{name}` |" not in listing] == []

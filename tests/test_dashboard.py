@@ -93,7 +93,8 @@ def test_warm_up_ends_at_ten_rows(spark, rows, warming_up):
 
 def test_a_refresh_skips_settled_days_and_equals_a_full_one(spark, dashboard, tmp_path):
     silver, full = SilverTable(spark, str(tmp_path / "silver")), Dashboard(spark, str(tmp_path / "full"))
-    silver.overwrite(frame(spark, SILVER, [event(NOON + day * DAY, event_id=str(day)) for day in range(-4, 2)]))
+    one_per_day = [event(NOON + day * DAY, event_id=str(day)) for day in range(-4, 2)]
+    silver.overwrite(frame(spark, SILVER, one_per_day))
     dashboard.refresh(silver, NOON)
     silver.merge(frame(spark, SILVER, [event(NOON - 2 * DAY, event_id="-4"), event(from_ts=None)]))
     full.refresh(silver, NOON + DAY)

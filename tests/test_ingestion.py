@@ -16,6 +16,7 @@ from tidewatt.schemas import ACTUAL, EVENT, EVENT_FIELDS, FORECAST, MESSAGE, RES
 from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic
 from tidewatt.streaming.ingest import read_dead_letters, start_ingestion, stream_from_latest
+from tidewatt.streaming.lakehouse import Lakehouse
 from tidewatt.streaming.publish import read_unnested_files
 from tidewatt.streaming.runner import finish
 
@@ -55,20 +56,24 @@ def test_decoding_undoes_encoding(spark):
     messages = encode_events(events)
 
     assert_same_rows(events_from_messages(messages).collect(), events.collect())
-    assert [row.key for row in messages.collect()] == [rows[0]["event_id"].encode(), rows[1]["event_id"].encode(), None]
-    assert all(tuple(json.loads(row.value)) == EVENT_FIELDS for row in messages.collect())
+    keys, values = zip(*messages.collect())
+    assert keys == (rows[0]["event_id"].encode(), rows[1]["event_id"].encode(), None)
+    assert all(tuple(json.loads(value)) == EVENT_FIELDS for value in values)
 
 
 def test_a_bad_reading_is_skipped_alone_and_a_bad_measure_is_null_alone(spark):
-    elements = [None, 5, reading() | {"from": None}, reading(actual="7"), reading(at(30)) | {"intensity": None}]
+    skipped = [None, 5, reading() | {"from": None}]
     responses = [
-        response(1, at(31), *elements),
+        response(1, at(31), *skipped, reading(actual="7"), reading(at(30)) | {"intensity": None}),
         response(2, at(31), reading(), http_status=429),
         response(3, at(31), reading(), http_status=None),
         response(4, at(31), body="<html>"),
         response(5, at(31), body=json.dumps({"data": reading()})),
     ]
-    expected = [event(NOON, at(31), actual=None), event(at(30), at(31), forecast=None, actual=None, index=None)]
+    expected = [
+        event(NOON, at(31), actual=None),
+        event(at(30), at(31), forecast=None, actual=None, index=None),
+    ]
     events = events_from_responses(frame(spark, RESPONSE, responses))
     assert_same_rows(events.collect(), frame(spark, EVENT, expected).collect())
 
@@ -123,10 +128,23 @@ def test_publishing_and_ingestion_survive_a_batch_that_is_cut_off(spark, tmp_pat
     assert len({row.ingested_at for row in stored}) == 3
 
 
+def test_a_restart_without_new_input_changes_neither_bronze_nor_silver(spark, tmp_path):
+    land(tmp_path / "topic", MESSAGE, [message(1, event()), message(2, event())])
+    states = []
+    for _ in range(2):
+        lakehouse = Lakehouse(spark, str(tmp_path))
+        lakehouse.catch_up()
+        states.append((lakehouse.bronze.read(spark).inputFiles(), lakehouse.silver.current()))
+
+    assert states[0] == states[1]
+    assert [row.bronze_rows for row in lakehouse.silver_with_bronze_counts().collect()] == [2]
+
+
 def test_each_message_lands_in_bronze_or_in_the_dead_letters(spark, tmp_path):
     bronze, dead_letters, checkpoint = (tmp_path / name for name in ("bronze", "dead", "checkpoint"))
     for first in (0, 2):
-        topic = land(tmp_path / "topic", MESSAGE, [message(first, event()), message(first + 1, {}, value=b"\xff")])
+        sound, broken = message(first, event()), message(first + 1, {}, value=b"\xff")
+        topic = land(tmp_path / "topic", MESSAGE, [sound, broken])
         if first:
             forget_last_batch(checkpoint / "rejected", dead_letters)
             forget_last_batch(checkpoint / "accepted")

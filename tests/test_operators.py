@@ -130,7 +130,8 @@ def test_the_earlier_maximum_is_carried_over_many_blocks(spark, chance):
         where=F.col("covered") < F.col("start"),
     )
     covered = {span: max(end for _, end in spans[:place]) for place, span in enumerate(spans) if place}
-    assert_same_rows(uncovered.collect(), [("a", *span, end) for span, end in covered.items() if end < span[0]])
+    expected = [("a", start, end, until) for (start, end), until in covered.items() if until < start]
+    assert_same_rows(uncovered.collect(), expected)
 
 
 @pytest.mark.parametrize("change_rate", [0.01, 0.6])
@@ -177,7 +178,8 @@ def test_a_pause_of_exactly_the_limit_keeps_the_session(spark):
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(cluster_like):
     keys = ["hot"] * 6_000 + [None] * 500 + [str(n % 300) for n in range(1_500)]
     rows = cluster_like.createDataFrame(enumerate(keys), "id int, key string")
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], size="count", spread_by="id", rows_per_task=50)
+    counts = rows.groupBy("key").count()
+    joined = salted_join(rows, counts, ["key"], size="count", spread_by="id", rows_per_task=50)
     placed, sizes = joined.withColumn("task", F.spark_partition_id()).collect(), Counter(keys)
 
     assert_same_rows([row[:3] for row in placed], [(n, key, sizes[key]) for n, key in enumerate(keys)])

@@ -22,7 +22,9 @@ def test_row_wise_steps_do_not_shuffle(plan):
     assert shuffles(plan) == 0
 
 
-@pytest.mark.parametrize("job", ["latest_per_key", "recent_readings", "stale_overwrites", "silver_as_known_at"])
+@pytest.mark.parametrize(
+    "job", ["latest_per_key", "recent_readings", "stale_overwrites", "silver_as_known_at"]
+)
 def test_a_hot_key_is_reduced_before_the_only_shuffle(plan):
     assert shuffles(plan) == 1
     assert "partial_max" in plan and "Window" not in plan
@@ -58,3 +60,11 @@ def test_only_the_needed_columns_are_read(plan, columns):
 )
 def test_top_rows_are_chosen_in_each_task_first(plan, operator):
     assert operator in plan
+
+
+@pytest.mark.parametrize("job", ["ingest_latency", "smoothed_intensity", "feed_vs_national"])
+def test_a_job_that_joins_rows_to_their_own_summary_scans_them_once(spark, awkward_dir, job):
+    result = jobs()[job](spark, awkward_dir)
+    result.collect()
+    executed, _, _ = physical_plan(result, "simple").partition("== Initial Plan ==")
+    assert len(re.findall(r"FileScan parquet \[[^]]*fetched_at", executed)) == 1

@@ -74,7 +74,8 @@ def test_bands_hold_most_actuals_and_beat_a_fixed_band(spark, sample_dir):
         return (high - low + 10 * (scored[ACTUAL] - scored[ACTUAL].clip(low, high)).abs()).mean()
 
     assert 0.7 <= scored[ACTUAL].between(scored.band_low, scored.band_high).mean() <= 0.9
-    assert score(scored.band_low, scored.band_high) < score(scored[FORECAST] + below, scored[FORECAST] + above)
+    fixed_score = score(scored[FORECAST] + below, scored[FORECAST] + above)
+    assert score(scored.band_low, scored.band_high) < fixed_score
 
 
 def test_day_ahead_forecast_beats_the_feeds_mean(spark, sample_dir):

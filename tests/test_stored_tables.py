@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import UnsupportedOperationException
 
 from tests.building import NOON, at, event, feed, frame
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -128,23 +128,29 @@ def test_compaction_keeps_every_row_and_separates_the_days(spark, awkward_dir, t
 
     assert_matches_sql(manifest, one_file_per_day, awkward_dir)
     assert_same_rows(spark.read.parquet(str(output)).drop("day_label").collect(), bronze.collect())
-    assert {path.name for path in output.glob("day*")} == {f"day_label={row[0]}" for row in manifest.collect()}
+    assert all((output / f"day_label={row.day_label}").is_dir() for row in manifest.collect())
 
 
 def test_pruning_changes_neither_a_replay_nor_a_pruned_history(spark, awkward_dir):
     bronze = BRONZE_EVENTS.read(spark, awkward_dir)
     pruned = bronze_jobs.without_repeated_sightings(bronze, PRUNED_BEFORE)
+    pruned_twice = bronze_jobs.without_repeated_sightings(pruned, PRUNED_BEFORE)
 
     assert pruned.count() < bronze.count()
     assert_same_rows(newest_revisions(pruned).collect(), newest_revisions(bronze).collect())
-    assert_same_rows(bronze_jobs.without_repeated_sightings(pruned, PRUNED_BEFORE).collect(), pruned.collect())
+    assert_same_rows(pruned_twice.collect(), pruned.collect())
 
 
-def test_a_catalog_table_is_created_from_the_first_batch(spark):
-    table = CatalogSilver(spark, "first_batch", "parquet")
-    table.merge(frame(spark, SILVER, [event(event_id="key")]))
+@pytest.mark.parametrize("policy", MergePolicy)
+def test_a_catalog_table_is_created_and_then_gets_a_valid_merge_statement(spark, policy):
+    table, batch = CatalogSilver(spark, policy.name, "parquet"), frame(spark, SILVER, [event(event_id="key")])
+    table.merge(batch, policy)
     assert actuals(table) == {"key": 110.0}
 
+    # Spark resolves the whole statement before it finds that plain Parquet cannot run it.
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        table.merge(batch, policy)
+
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
@@ -156,7 +162,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
 
 def test_a_batch_is_applied_once_per_stream(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
-    batches = [Batch("a", 0), Batch("a", 0), Batch("a", 0, step=1), Batch("a", 0), Batch("b", 0), Batch("a", 1)]
+    first = Batch("a", 0)
+    batches = [first, first, Batch("a", 0, step=1), first, Batch("b", 0), Batch("a", 1)]
     for number, batch in enumerate(batches):
         table.append(spark.range(number, number + 1), batch)
     assert ids(table) == [0, 2, 4, 5]

@@ -126,12 +126,14 @@ def test_interrupted_stream_gives_the_result_of_its_job(request, spark, outputs,
 
 @pytest.mark.usefixtures("failures")
 def test_interrupted_silence_watch_raises_each_alert_once(spark, awkward_dir, tmp_path):
+    feeds, span = FEEDS.path(awkward_dir), (BRONZE_START, BRONZE_END)
+
     def watch(spark, bronze: str, output: str, checkpoint: str, close: bool = False) -> None:
-        feeds = FEEDS.path(awkward_dir)
-        commands.watch_silences(spark, bronze, feeds, output, checkpoint, BRONZE_START, BRONZE_END, close=close)
+        commands.watch_silences(spark, bronze, feeds, output, checkpoint, *span, close=close)
 
     run_in_parts(spark, Stream(watch), awkward_dir, tmp_path)
-    until_done(watch, spark, *(str(tmp_path / name) for name in ("input", "output", "checkpoint")), close=True)
+    locations = [str(tmp_path / name) for name in ("input", "output", "checkpoint")]
+    until_done(watch, spark, *locations, close=True)
 
     alerts = spark.read.parquet(*current_folders(spark, str(tmp_path / "output")))
     assert_matches_sql(alerts, sql_for("stream_silent_feeds"), awkward_dir)

@@ -45,8 +45,8 @@ def daily_summary(silver: DataFrame) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored ``daily_summary``, split by day like Silver."""
-    return VersionedTable(spark, path, _GOLD_COLUMNS, F.col("utc_day"))
+    """The stored ``daily_summary``, split by month, since a day has only one row per feed."""
+    return VersionedTable(spark, path, _GOLD_COLUMNS, F.trunc("utc_day", "month"))
 
 
 def area_rollup(silver: DataFrame, feeds: DataFrame) -> DataFrame:

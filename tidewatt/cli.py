@@ -5,11 +5,13 @@ A function's parameters become options, and the first line of its docstring beco
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from enum import Enum
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidewatt import commands
@@ -58,11 +60,17 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     function, destination = options.pop("function"), options.pop("save", None)
-    result = function(spark or build_session(f"tidewatt {function.__name__}"), **options)
-    if destination is not None:
-        result.write.parquet(destination)
-    elif result is not None:
-        result.show(truncate=40)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tidewatt").setLevel(logging.INFO)
+    try:
+        result = function(spark or build_session(f"tidewatt {function.__name__}"), **options)
+        if destination is not None:
+            result.write.parquet(destination)
+        elif result is not None:
+            result.show(truncate=40)
+    except AnalysisException as error:
+        # Usually an input that is missing or an output that exists, which a traceback would bury.
+        raise SystemExit(f"tidewatt: error: {error}") from error
 
 
 def _add_command(choices, name: str, function: Callable) -> argparse.ArgumentParser:

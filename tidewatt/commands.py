@@ -112,13 +112,20 @@ def upsert_catalog(
 
 
 def refresh(spark: SparkSession, silver: str, dashboard: str, as_of: datetime | None = None) -> None:
-    """Refresh the dashboard once, as of now unless told otherwise, and print its summary."""
+    """Refresh the dashboard once, as of now unless told otherwise, and print it."""
     target, table = Dashboard(spark, dashboard), SilverTable(spark, silver)
     if table.exists():
         target.refresh(table, as_of)
     else:
         target.show(read_silver(spark, silver), as_of)
-    target.read()["summary"].show(vertical=True, truncate=False)
+    _print_panels(target)
+
+
+def refresh_catalog(spark: SparkSession, table: str, dashboard: str, as_of: datetime | None = None) -> None:
+    """Refresh the dashboard once from a catalog table, and print it."""
+    target = Dashboard(spark, dashboard)
+    target.show(CatalogSilver(spark, table).read(), as_of)
+    _print_panels(target)
 
 
 def run_all(spark: SparkSession, responses: str, root: str, as_of: datetime | None = None) -> None:
@@ -127,7 +134,7 @@ def run_all(spark: SparkSession, responses: str, root: str, as_of: datetime | No
     lakehouse.publish(read_response_table(spark, responses, streaming=True))
     lakehouse.catch_up()
     lakehouse.dashboard.refresh(lakehouse.silver, as_of)
-    lakehouse.dashboard.read()["summary"].show(vertical=True, truncate=False)
+    _print_panels(lakehouse.dashboard)
 
 
 def serve(
@@ -135,11 +142,12 @@ def serve(
     topic: str,
     root: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
+    trust_keys: bool = False,
     refresh_every: timedelta = REFRESH_EVERY,
     until_caught_up: bool = False,
 ) -> None:
     """Run ingestion, upserts and dashboard refreshes side by side."""
-    lakehouse = Lakehouse(spark, root, open_topic(topic), policy)
+    lakehouse = Lakehouse(spark, root, open_topic(topic), policy, trust_keys)
     lakehouse.serve(refresh_every=refresh_every, until_caught_up=until_caught_up)
 
 
@@ -311,3 +319,9 @@ def watch_silences(
     finish(watch.start(BronzeTable(bronze).read_stream(spark), every))
     if close:
         watch.close()
+
+
+def _print_panels(dashboard: Dashboard) -> None:
+    for name, panel in dashboard.read().items():
+        print(name)
+        panel.show(truncate=60, vertical=name in ("summary", "status"))

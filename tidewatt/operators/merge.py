@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.operators.latest import REVISION_ORDER, revision
@@ -21,14 +21,15 @@ class MergePolicy(StrEnum):
     NEWEST_ROW = "newest-row"
     """Only if it is the newer revision, ties included, so that batching has no bearing."""
 
-    def accepts(self, new: str, stored: str) -> Column:
-        """When ``new`` is taken. Both arguments name a table alias or a struct with Silver's fields."""
+    @property
+    def condition(self) -> str:
+        """SQL that tells whether the row ``new`` replaces the row ``stored``."""
         if self is MergePolicy.LAST_BATCH:
-            return F.lit(True)
+            return "true"
         order = REVISION_ORDER if self is MergePolicy.NEWEST_ROW else ("fetched_at_ts",)
+        new, stored = (", ".join(f"{side}.{name}" for name in order) for side in ("new", "stored"))
         # Inside structs, nulls equal each other and sort lowest.
-        new_rank, stored_rank = (F.struct(*(f"{side}.{name}" for name in order)) for side in (new, stored))
-        return new_rank >= stored_rank
+        return f"struct({new}) >= struct({stored})"
 
 
 def merge_updates(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +61,7 @@ def apply_revisions(silver: DataFrame, revisions: DataFrame, policy: MergePolicy
     stored, new = silver.alias("stored"), revisions.select(silver.columns).alias("new")
     if policy is MergePolicy.LAST_BATCH:
         return merge_upsert(stored, new, ["event_id"])
-    same_key, accepted = F.expr("stored.event_id = new.event_id"), policy.accepts("new", "stored")
+    same_key, accepted = F.expr("stored.event_id = new.event_id"), F.expr(policy.condition)
     kept = stored.join(new, same_key & accepted, "left_anti")
     defended = stored.join(new, same_key & ~accepted, "left_semi")
     return kept.unionByName(new.join(defended, "event_id", "left_anti"))
@@ -74,5 +75,5 @@ def accepted_changes(silver: DataFrame, revisions: DataFrame, policy: MergePolic
     """
     replaced = silver.join(revisions, "event_id", "left_semi").select("event_id", revision().alias("stored"))
     stored = F.col("stored")
-    is_change = stored.isNull() | (policy.accepts("new", "stored") & (revision() != stored))
+    is_change = stored.isNull() | (F.expr(policy.condition) & (revision() != stored))
     return revisions.alias("new").join(replaced, "event_id", "left").where(is_change)

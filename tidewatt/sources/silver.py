@@ -4,7 +4,6 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
@@ -99,12 +98,8 @@ class CatalogSilver:
         if not self.spark.catalog.tableExists(self._name):
             rows.write.format(self._format).saveAsTable(self._name)
             return
-        (
-            rows.alias("incoming")
-            .mergeInto(self._name, F.expr(f"incoming.event_id = {self._name}.event_id"))
-            .whenMatched(policy.accepts("incoming", self._name))
-            .updateAll()
-            .whenNotMatched()
-            .insertAll()
-            .merge()
-        )
+        statement = f"""
+            MERGE INTO {self._name} AS stored USING {{rows}} AS new ON stored.event_id = new.event_id
+            WHEN MATCHED AND {policy.condition} THEN UPDATE SET *
+            WHEN NOT MATCHED THEN INSERT *"""
+        rows.sparkSession.sql(statement, rows=rows)

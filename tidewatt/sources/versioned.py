@@ -9,6 +9,7 @@ is published last. Partitions that a write does not touch keep their folders.
 """
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -26,6 +27,8 @@ from tidewatt.sources.filesystem import Location
 from tidewatt.sources.parquet import read_parquet, write_partitioned
 from tidewatt.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _PARTITION_COLUMN = "part"
 
 # A partition that a stream has appended to this often is rewritten as one, to keep its files few.
@@ -195,6 +198,7 @@ class VersionedTable:
         draft = self._root / f"versions/{write}.draft"
         draft.write_new_text(json.dumps(asdict(version), sort_keys=True))
         draft.move_to(self._root / version.file)
+        logger.info("%s: version %d has %d new partitions", self._root.path, version.number, len(written))
 
         self._own_unused_since |= {f"data/{write}": None, version.file: None}
         self._remove_own_leftovers(in_use=version.paths)
