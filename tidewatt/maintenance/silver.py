@@ -14,7 +14,7 @@ from tidewatt.operators.responses import events_from_responses
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
-from tidewatt.workspace import cached, materialize
+from tidewatt.workspace import materialize, staged
 
 
 def replay(bronze: DataFrame, silver: SilverTable) -> None:
@@ -28,10 +28,9 @@ def merge_batch(events: DataFrame, silver: SilverTable) -> DataFrame:
     A row is ``inserted``, ``updated`` (even if to the same values) or ``untouched``.
     """
     before = silver.read()
-    revisions = newest_revisions(events)
-    with cached(revisions):
+    with staged(newest_revisions(events)) as revisions:
         silver.merge(revisions)
-    actions = merge_actions(before, revisions, ["event_id"])
+    actions = merge_actions(before, events.select("event_id").distinct(), ["event_id"])
     return silver.read().join(actions, "event_id", "left").fillna({"action": "untouched"})
 
 
@@ -43,13 +42,13 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
     """
     revisions = require_instants(newest_revisions(bronze), start_ts="from_ts")
     in_range = revisions.where(utc_day("start_ts").between(first_day, last_day))
-    with cached(in_range), cached(silver.unseen(in_range)) as restated:
+    with staged(in_range) as candidates, staged(silver.unseen(candidates)) as restated:
         silver.merge(restated)
 
 
 def backfill(responses: DataFrame, silver: SilverTable) -> None:
     """Load archived responses straight into Silver, keeping stored rows that were fetched later."""
-    with cached(newest_revisions(events_from_responses(responses))) as revisions:
+    with staged(newest_revisions(events_from_responses(responses))) as revisions:
         silver.merge(revisions, MergePolicy.NEWER_FETCH)
 
 

@@ -39,8 +39,8 @@ class SilverTable(VersionedTable):
         """Upsert one row per key, rewriting only the days on which those keys lay or now lie.
 
         A missing table is created from the batch. ``revisions`` is read several times, so it should
-        be cached or stored. ``on_changes`` gets the ``accepted_changes`` before they are published,
-        so that after a failure it sees the same ones again.
+        be ``staged``. ``on_changes`` gets the ``accepted_changes`` before they are published, so
+        that after a failure it sees the same ones again.
         """
         base = self.current()
         if base.includes(batch):

@@ -12,7 +12,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatt.functions.times import HOUR
-from tidewatt.operators.merge import merge_upsert
 from tidewatt.sources.filesystem import Location
 from tidewatt.sources.parquet import read_parquet, write_partitioned
-from tidewatt.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -163,13 +161,6 @@ class VersionedTable:
         known = stored.select(whole_row).join(arrived, "row", "left_semi")
         return arrived.join(known, "row", "left_anti").select("row.*")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows whose ``keys`` decide their partition. No other is read."""
-        base = self.current()
-        with cached(rows.repartition(*keys)) as rows:
-            touched = self.stored_partitions_of(rows, base)
-            self.publish(base, merge_upsert(self.read(touched, base), rows, keys), replacing=touched)
-
     def publish(
         self,
         base: Version,

@@ -15,7 +15,7 @@ from tidewatt.serving.views import typed_readings
 from tidewatt.sources.silver import SilverTable
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import cached
+from tidewatt.workspace import staged
 
 _GOLD_COLUMNS = """
     source string, utc_day date, intervals bigint, actual_intervals bigint, mean_actual double,
@@ -38,7 +38,7 @@ def start_live_gold(
     newest = SilverTable(gold.spark, f"{checkpoint}/newest")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(newest_revisions(rows)) as revisions:
+        with staged(newest_revisions(rows)) as revisions:
             newest.merge(revisions, MergePolicy.NEWEST_ROW, batch)
         summarise_changed_days(newest, gold)
 

@@ -87,10 +87,9 @@ def start_current_readings(
 ) -> StreamingQuery:
     """Keep each feed's current reading, latest fetch and row count; the state is one row per feed.
 
-    The stream emits the complete new row of every feed that a batch changed, so writing a batch a
-    second time is harmless.
+    Each batch replaces the table by the whole state, so writing a batch a second time is harmless.
     """
-    changed = (
+    current = (
         displayable_readings(bronze)
         .groupBy("source")
         .agg(
@@ -100,7 +99,7 @@ def start_current_readings(
         )
         .select("source", "current.*", "latest_fetch", "rows_seen")
     )
-    return start_batches(changed, lambda rows, _: readings.upsert(rows, ["source"]), checkpoint, every)
+    return start_batches(current, lambda rows, _: readings.overwrite(rows), checkpoint, every, "complete")
 
 
 def _duration(span: timedelta) -> str:

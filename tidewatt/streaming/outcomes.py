@@ -13,9 +13,9 @@ from tidewatt.operators.as_of import as_of_join
 from tidewatt.operators.columns import require_values
 from tidewatt.schemas import ACTUAL, FORECAST
 from tidewatt.serving.views import forecast_delta
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.sources.versioned import Batch, Version, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import cached
+from tidewatt.workspace import staged
 
 _PREDICTION = ["event_id", "forecast_ts", FORECAST]
 
@@ -49,15 +49,22 @@ def start_pairing_outcomes(
     )
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(_actuals(rows)) as new_actuals:
+        base = outcomes.current()
+        with staged(_actuals(rows)) as new_actuals:
             actuals.append(new_actuals, batch)
-            reached = outcomes.read(_days_within(new_actuals, "actual_ts", -horizon))
-            reached = reached.join(new_actuals, "event_id", "left_semi").select(*_PREDICTION)
-            brought = advance_forecasts(rows).withColumnRenamed("fetch_ts", "forecast_ts")
-            with cached(reached.union(brought.select(*_PREDICTION)).distinct()) as predictions:
-                candidates = actuals.read(_days_within(predictions, "forecast_ts", horizon))
-                candidates = candidates.join(predictions, "event_id", "left_semi")
-                outcomes.upsert(with_outcomes(predictions, candidates, horizon), _PREDICTION)
+            asked = advance_forecasts(rows).withColumnRenamed("fetch_ts", "forecast_ts").select(*_PREDICTION)
+            if base.partitions:
+                in_reach = outcomes.read(_days_within(new_actuals, "actual_ts", -horizon), base)
+                asked = asked.union(in_reach.join(new_actuals, "event_id", "left_semi").select(*_PREDICTION))
+            with staged(asked.distinct()) as predictions:
+                answer(predictions, base)
+
+    def answer(predictions: DataFrame, base: Version) -> None:
+        candidates = actuals.read(_days_within(predictions, "forecast_ts", horizon))
+        answered = with_outcomes(predictions, candidates.join(predictions, "event_id", "left_semi"), horizon)
+        days = outcomes.stored_partitions_of(predictions, base)
+        untouched = outcomes.read(days, base).join(predictions, _PREDICTION, "left_anti")
+        outcomes.publish(base, untouched.unionByName(answered), replacing=days)
 
     return start_batches(bronze, update, checkpoint, every)
 

@@ -27,15 +27,16 @@ def start_batches(
     handle: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     every: timedelta | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or updated rows to ``handle``, which must tolerate a retry."""
+    """Pass each micro-batch's rows to ``handle``, which must tolerate a retry."""
 
     def handle_identified(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(stream_id, number))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_identified)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_identified)
     return start(writer, checkpoint, every)
 
 

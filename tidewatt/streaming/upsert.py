@@ -16,7 +16,7 @@ from tidewatt.sources.parquet import read_parquet, write_partitioned
 from tidewatt.sources.silver import CatalogSilver, SilverTable
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import cached, scratch_folder
+from tidewatt.workspace import scratch_folder, staged
 
 _CHANGE_COLUMNS = """
     batch_day date, event_id string, change_type string, old_forecast double, new_forecast double,
@@ -80,7 +80,7 @@ def _in_batches(
     """A micro-batch handler that calls ``merge`` with the newest row per key of each batch."""
 
     def merge_whole(rows: DataFrame, batch: Batch) -> None:
-        with cached(newest_revisions(rows, keep)) as revisions:
+        with staged(newest_revisions(rows, keep)) as revisions:
             merge(revisions, batch)
 
     def merge_days(rows: DataFrame, batch: Batch) -> None:

@@ -18,7 +18,7 @@ from tidewatt.operators.sessions import session_pieces, unite_sessions
 from tidewatt.operators.skew import lookup_join
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import cached
+from tidewatt.workspace import staged
 
 _SESSION_COLUMNS = "source string, session_start timestamp, session_end timestamp"
 _POLL_COLUMNS = "response_id bigint, source string, fetched_at timestamp"
@@ -44,7 +44,7 @@ def start_poll_sessions(
     counted = VersionedTable(sessions.spark, f"{checkpoint}/polls", _POLL_COLUMNS, utc_day("fetched_at"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(counted.unseen(rows)) as new_polls:
+        with staged(counted.unseen(rows)) as new_polls:
             # In this order, a retry between the two steps still finds the same polls new.
             _extend(sessions, new_polls, ["source"], "fetched_at", F.lit(micros(max_pause)), batch)
             counted.append(new_polls, batch)
@@ -129,7 +129,7 @@ def _extend(
     if base.includes(batch):
         return
     count = table.schema.names[-1]
-    with cached(session_pieces(rows, keys, instant, max_pause_micros)) as pieces:
+    with staged(session_pieces(rows, keys, instant, max_pause_micros)) as pieces:
         reach = F.timestamp_micros(F.min(F.unix_micros("session_start") - max_pause_micros))
         (first_day,) = pieces.agg(day_label(reach)).first()
         days = [day for day in base.partitions if day >= first_day]

@@ -50,10 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as a Parquet table in the shared folder for the length of a block.
+
+    Unlike a cache, it outlasts lost executors, and Spark plans its joins by the files' real size.
+    """
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
