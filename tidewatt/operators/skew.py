@@ -72,8 +72,13 @@ def lookup_join(
     The table is measured, and broadcast if it is small. Otherwise the keys' rows are counted and
     the large ones are split as in ``salted_join``.
     """
-    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
-    if size <= max_broadcast_bytes:
+    if is_broadcastable(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
     summary = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(table, key, how)
     return salted_join(rows, summary, [key], size="_rows", spread_by=spread_by).drop("_rows")
+
+
+def is_broadcastable(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``table`` takes at most ``max_bytes`` as uncompressed JSON. This runs a job."""
+    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return size <= max_bytes

@@ -30,9 +30,10 @@ def distinct_keys(bronze: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so neither order nor repeats affect the estimate.
     """
-    daily = (
+    partial = (
         require_values(bronze, "event_id")
-        .groupBy(utc_day("ingested_at").alias("day"))
+        .select("event_id", utc_day("ingested_at").alias("day"), _merge_group())
+        .groupBy("day", "group")
         .agg(
             F.count("*").alias("rows"),
             F.theta_sketch_agg(F.xxhash64("event_id"), _DISTINCT_SKETCH_BITS).alias("sketch"),
@@ -43,8 +44,8 @@ def distinct_keys(bronze: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.theta_sketch_estimate(union).alias("distinct_keys"),
     ]
-    per_day = daily.groupBy(_period(F.col("day"))).agg(*totals)
-    return per_day.unionByName(daily.agg(F.lit(ALL_DAYS).alias("period"), *totals))
+    per_day = partial.groupBy(_period(F.col("day"))).agg(*totals)
+    return per_day.unionByName(partial.agg(F.lit(ALL_DAYS).alias("period"), *totals))
 
 
 def intensity_quantiles(
@@ -71,7 +72,7 @@ def hot_values(
     most_possible = int(1 / min_share) + 1
     sketches = [F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES})").alias(name) for name in fields]
     return (
-        bronze.select(*fields, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        bronze.select(*fields, _merge_group())
         .groupBy("group")
         .agg(F.count("*").alias("rows"), *sketches)
         .unpivot("rows", list(fields), "field", "sketch")
@@ -86,5 +87,9 @@ def hot_values(
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+
+
 def _period(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(ALL_DAYS)).alias("period")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tidewatt.functions.times import utc_day
 from tidewatt.schemas import BRONZE, MESSAGE
 from tidewatt.sources.parquet import read_parquet, stream_parquet
 
@@ -15,10 +16,14 @@ POSITION_FIELDS = ("partition_id", "msg_offset")
 
 _STORED = StructType([*BRONZE, *(MESSAGE[name] for name in POSITION_FIELDS)])
 
+# A stream must know the folders' column even if it starts before the first folder exists.
+_FOLDER_COLUMN = "ingestion_day"
+_STREAMED = StructType([*BRONZE]).add(_FOLDER_COLUMN, "date")
+
 
 @dataclass(frozen=True)
 class BronzeTable:
-    """Bronze as the sink of one stream and the source of any number of others.
+    """Bronze as the sink of one stream and the source of any number of others, with a folder per day.
 
     On Parquet, Spark's file sink logs the files of each finished batch, so readers never see half
     a batch or a retried one. Another format, such as ``delta``, needs its connector.
@@ -28,6 +33,7 @@ class BronzeTable:
     table_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all finished batches, with their positions in the topic."""
         if self.table_format == "parquet":
             return read_parquet(spark, _STORED, self.path)
         return spark.read.format(self.table_format).load(self.path)
@@ -35,11 +41,12 @@ class BronzeTable:
     def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows stored so far, then new ones as they are appended."""
         if self.table_format == "parquet":
-            return stream_parquet(spark, BRONZE, self.path, max_batch_bytes)
+            return stream_parquet(spark, _STREAMED, self.path, max_batch_bytes).drop(_FOLDER_COLUMN)
         options = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
         return spark.readStream.format(self.table_format).options(**options).load(self.path)
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """Append all rows, repeats included, stamped with the time of their batch."""
-        rows = events.withColumn("ingested_at", F.current_timestamp())
-        return rows.writeStream.format(self.table_format).option("path", self.path)
+        now = F.current_timestamp()
+        writer = events.withColumns({"ingested_at": now, _FOLDER_COLUMN: utc_day(now)}).writeStream
+        return writer.format(self.table_format).partitionBy(_FOLDER_COLUMN).option("path", self.path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatt.operators.messages import events_from_messages, flatten_events, inspect_messages
+from tidewatt.operators.skew import is_broadcastable
 from tidewatt.schemas import MESSAGE
 from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
 from tidewatt.sources.parquet import read_parquet
@@ -49,8 +50,10 @@ def stream_from_latest(
     is_new = F.when(F.isnull("msg_offset"), F.col("appended_at") >= started).otherwise(
         F.isnull("last_offset") | (F.col("msg_offset") > F.col("last_offset"))
     )
-    messages = topic.read_stream(spark).join(ends.read(), "partition_id", "left")
-    return messages.where(is_new).select(*MESSAGE.names)
+    offsets = ends.read()
+    if is_broadcastable(offsets):
+        offsets = F.broadcast(offsets)
+    return topic.read_stream(spark).join(offsets, "partition_id", "left").where(is_new).select(*MESSAGE.names)
 
 
 def start_strict_ingestion(
