@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import UnsupportedOperationException
 
-from tests.building import NOON, at, event, feed, frame
+from tests.building import NOON, at, event, feed, frame, land
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tidewatt.maintenance import bronze as bronze_jobs
 from tidewatt.maintenance import silver as silver_jobs
@@ -22,6 +24,15 @@ from tidewatt.sources.versioned import Batch, ConcurrentWriteError, VersionedTab
 
 DAY = timedelta(days=1)
 
+# Few keys, days and fetch times, so that keys often move between days and tie.
+OBSERVATIONS = st.builds(
+    event,
+    start=st.sampled_from([NOON - DAY, NOON, NOON + DAY]),
+    fetched=st.sampled_from([at(1), at(2), at(3)]),
+    event_id=st.sampled_from("abcde"),
+    actual=st.sampled_from([1.0, 2.0]),
+)
+
 
 @pytest.fixture
 def silver(spark, tmp_path) -> SilverTable:
@@ -63,6 +74,24 @@ def test_the_policy_decides_which_rows_are_replaced_whole(spark, silver, policy,
     assert actuals(silver) == expected | {"untouched": 1.0, "new": 2.0}
 
 
+@pytest.mark.parametrize("policy", MergePolicy)
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(batches=st.lists(st.lists(OBSERVATIONS, min_size=5, max_size=9), min_size=3, max_size=3))
+def test_merging_batches_equals_updating_a_dictionary(spark, tmp_path_factory, policy, batches):
+    def rank(row: dict) -> tuple:
+        return row["fetched_at_ts"], row["from_ts"], row[ACTUAL]
+
+    compared = {MergePolicy.LAST_BATCH: 0, MergePolicy.NEWER_FETCH: 1, MergePolicy.NEWEST_ROW: 3}[policy]
+    silver, expected = SilverTable(spark, str(tmp_path_factory.mktemp("silver"))), {}
+    for batch in batches:
+        newest = {row["event_id"]: row for row in sorted(batch, key=rank)}
+        silver.merge(frame(spark, SILVER, newest.values()), policy)
+        for key, row in newest.items():
+            if key not in expected or rank(row)[:compared] >= rank(expected[key])[:compared]:
+                expected[key] = row
+    assert_same_rows(silver.read().collect(), frame(spark, SILVER, expected.values()).collect())
+
+
 def test_a_key_that_changes_day_leaves_its_old_day_and_no_other_is_rewritten(spark, silver):
     stored = [event(event_id="moves"), event(event_id="undated", from_ts=None), event(NOON - DAY)]
     silver.overwrite(frame(spark, SILVER, stored))
@@ -160,6 +189,13 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert (snapshot.count(), ids(table)) == (3, [7, 8])
 
 
+def test_a_table_is_not_created_over_plain_parquet_files(spark, tmp_path):
+    plain = land(tmp_path, SILVER, [event()])
+    with pytest.raises(FileExistsError):
+        SilverTable(spark, plain).merge(frame(spark, SILVER, [event(actual=1.0)]))
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_batch_is_applied_once_per_stream(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     first = Batch("a", 0)

@@ -42,6 +42,7 @@ _CONVERTERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result names the ``function`` to call and holds its arguments."""
     parser = argparse.ArgumentParser(prog="tidewatt", description="Grid emission readings on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in public_functions(commands).items():
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` or else in a new session."""
     options = vars(build_parser().parse_args(argv))
     function, destination = options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -68,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.write.parquet(destination)
         elif result is not None:
             result.show(truncate=40)
-    except AnalysisException as error:
+    except (AnalysisException, FileExistsError) as error:
         # Usually an input that is missing or an output that exists, which a traceback would bury.
         raise SystemExit(f"tidewatt: error: {error}") from error
 

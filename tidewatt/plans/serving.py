@@ -39,14 +39,14 @@ def live_serving(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_END
     lakehouse.silver.overwrite(SILVER_INTERVALS.read(spark, data_dir))
     lakehouse.serve(as_of, until_caught_up=True)
     version = F.lit(lakehouse.dashboard.provenance()["silver_version"]).cast("bigint")
-    return lakehouse.dashboard.read()["summary"].withColumn("silver_version", version)
+    return lakehouse.dashboard.summary().withColumn("silver_version", version)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
     """Store one refresh of the dashboard, with both charts, and return its summary row."""
     dashboard = Dashboard(spark, new_run_folder(spark, "dashboard"))
     dashboard.show(SILVER_INTERVALS.read(spark, data_dir), as_of)
-    return dashboard.read()["summary"]
+    return dashboard.summary()
 
 
 def recent_readings(spark: SparkSession, data_dir: str, as_of: datetime = BRONZE_END) -> DataFrame:

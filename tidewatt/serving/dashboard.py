@@ -79,6 +79,10 @@ class Dashboard:
             "distribution": self._panel("distribution", shown).orderBy(*panels.largest_first()),
         }
 
+    def summary(self) -> DataFrame:
+        """Only the ``summary`` row of ``read``."""
+        return panels.summary(panels.combined_overview(self._panel("days", self._table.current())))
+
     def provenance(self) -> dict[str, Any]:
         """The ``as_of`` and ``silver_version`` of the latest refresh."""
         notes = self._table.current().notes
@@ -96,9 +100,9 @@ class Dashboard:
             "trend": panels.trend_points(recent),
             "distribution": panels.index_counts(recent),
         }
-        rows = reduce(
+        all_panels = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),
             (panel.withColumn("panel", F.lit(name)) for name, panel in computed.items()),
         )
         notes = {"as_of": as_of.isoformat(), "silver_version": source.number, "silver_writes": source.writes}
-        self._table.overwrite(rows, notes)
+        self._table.overwrite(all_panels, notes)

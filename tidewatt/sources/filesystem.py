@@ -31,6 +31,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob. Unlike ``names``, it fetches only one."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -57,4 +62,5 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Remove this file or folder. Jobs call this only on what they have made in the same run."""
         self._files.delete(self._path, True)

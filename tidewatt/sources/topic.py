@@ -25,15 +25,19 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now."""
         return read_documents(spark, MESSAGE, self.path, streaming=False)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now, then new ones as they come."""
         return read_documents(spark, MESSAGE, self.path, streaming=True)
 
     def write(self, messages: DataFrame) -> None:
+        """Append a batch of ``key`` and ``value`` pairs."""
         _stamped(messages).write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Append a stream of ``key`` and ``value`` pairs, each exactly once."""
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)
 
 
@@ -50,6 +54,7 @@ class KafkaTopic:
     start: str | datetime = "earliest"
 
     def reader_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -63,15 +68,19 @@ class KafkaTopic:
         }
 
     def writer_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The messages from ``start`` on."""
         return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def write(self, messages: DataFrame) -> None:
+        """Send a batch of ``key`` and ``value`` pairs."""
         messages.write.format("kafka").options(**self.writer_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Send a stream of ``key`` and ``value`` pairs. A retry can send some of them twice."""
         return messages.writeStream.format("kafka").options(**self.writer_options())
 
 

@@ -27,6 +27,7 @@ from tidewatt.sources.parquet import read_parquet, write_partitioned
 
 logger = logging.getLogger(__name__)
 
+_FOLDERS = ("data", "versions")
 _PARTITION_COLUMN = "part"
 
 # A partition that a stream has appended to this often is rewritten as one, to keep its files few.
@@ -42,12 +43,17 @@ class Batch(NamedTuple):
 
     @property
     def progress(self) -> list[int]:
+        """The batch's place in its stream, in a form that can be stored as JSON and compared."""
         return [self.number, self.step]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is a table that was never written."""
+    """One published state of a table. Number 0 is a table that was never written.
+
+    ``writes`` lists each partition's write ids and ``last_batches`` each stream's progress. ``notes``
+    are small values that a job must store in the same step as its rows.
+    """
 
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
@@ -173,6 +179,8 @@ class VersionedTable:
 
         ``batch`` and ``notes`` become visible in the same step as the rows.
         """
+        if base.number == 0 and set(self._root.names()) - set(_FOLDERS):
+            raise FileExistsError(f"{self._root.path} holds other files, which a table there would hide")
         write = uuid.uuid4().hex
         labelled = rows.select(*self.schema.names, self._label.alias(_PARTITION_COLUMN))
         written = write_partitioned(labelled, f"{self._root.path}/data/{write}", _PARTITION_COLUMN)
@@ -214,13 +222,11 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
 def unused_paths(spark: SparkSession, path: str) -> list[str]:
     """What a table's current version does not need, for an operator to archive while no job writes."""
     root = Location(spark, path)
-    present = {f"{folder}/{name}" for folder in ("data", "versions") for name in (root / folder).names()}
+    present = {f"{folder}/{name}" for folder in _FOLDERS for name in (root / folder).names()}
     return [f"{root.path}/{name}" for name in sorted(present - _latest_version(root).paths)]
 
 
 def _latest_version(root: Location) -> Version:
     versions = root / "versions"
-    published = [name for name in versions.names() if name.endswith(".json")]
-    if not published:
-        return Version()
-    return Version(**json.loads((versions / published[-1]).read_text()))
+    latest = versions.last_name("*.json")
+    return Version(**json.loads((versions / latest).read_text())) if latest else Version()
