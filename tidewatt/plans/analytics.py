@@ -21,126 +21,199 @@ from tidewatt.workspace import new_run_folder
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of every interval with the time in which it was valid."""
+    """Store every version of every interval with the time in which it was valid.
+
+    Silver keeps only the last version, and Bronze buries the changes among repeats.
+    """
     table = revisions.history_table(spark, new_run_folder(spark, "history"))
     table.overwrite(revisions.revision_history(BRONZE_EVENTS.read(spark, data_dir)))
     return table.read()
 
 
 def silver_as_known_at(spark: SparkSession, data_dir: str, moment: datetime = KNOWN_AT) -> DataFrame:
-    """The readings as they were known at a past moment, with those revised since flagged."""
+    """The readings as they were known at a past moment, with those revised since flagged.
+
+    Backtests must not see corrections that arrived later.
+    """
     return revisions.as_known_at(BRONZE_EVENTS.read(spark, data_dir), moment)
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each interval's actual moved, and how long it took to settle."""
+    """How far each interval's actual moved, and how long it took to settle.
+
+    This tells consumers how long to wait before they rely on a value.
+    """
     return revisions.revision_summary(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def withdrawn_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intervals whose actual a later revision erased, with the last value that they had."""
+    """Intervals whose actual a later revision erased, with the last value that they had.
+
+    They look as if they had never been measured.
+    """
     return revisions.withdrawn_actuals(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def carried_over_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intervals whose first actual repeats the previous half hour's."""
+    """Intervals whose first actual repeats the previous half hour's.
+
+    Feeds publish that stand-in until the measurement is ready, and it passes for a real value.
+    """
     return revisions.carried_over_actuals(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How forecast error grows with how far ahead the forecast was fetched."""
+    """How forecast error grows with how far ahead the forecast was fetched.
+
+    It shows how far ahead load can usefully be planned.
+    """
     return accuracy.error_by_lead(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's forecast errors, week by week."""
+    """Each feed's forecast errors, week by week.
+
+    A steady bias can be corrected for; a growing spread cannot.
+    """
     return accuracy.weekly_accuracy(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feed's forecast beats repeating the last half hour or yesterday."""
+    """Whether each feed's forecast beats repeating the last half hour or yesterday.
+
+    A small error means little on a grid that hardly varies. A skill above zero beats yesterday's value.
+    """
     return accuracy.forecast_skill(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def largest_forecast_misses(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
-    """Each day's worst forecast misses over all feeds."""
+    """Each day's worst forecast misses over all feeds.
+
+    This is a short list to check by hand for outages and bad data.
+    """
     return accuracy.largest_misses(SILVER_INTERVALS.read(spark, data_dir), per_day)
 
 
 def error_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Readings that are unusually far from their forecast for their feed."""
+    """Readings that are unusually far from their forecast for their feed.
+
+    Medians define what is usual, so the outliers themselves cannot widen it.
+    """
     return accuracy.error_outliers(SILVER_INTERVALS.read(spark, data_dir), threshold)
 
 
 def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the Gold table, one summary per feed and day."""
+    """Store the Gold table, one summary per feed and day.
+
+    It has one row where Silver has up to 48, and answers most reports.
+    """
     table = summaries.gold_table(spark, new_run_folder(spark, "gold"))
     table.overwrite(summaries.daily_summary(SILVER_INTERVALS.read(spark, data_dir)))
     return table.read()
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intensity by area and day, with subtotals and a grand total."""
+    """Intensity by area and day, with subtotals and a grand total.
+
+    Each level is computed from the points, so a feed with few of them does not count as much as a full
+    one.
+    """
     return summaries.area_rollup(*_silver_and_feeds(spark, data_dir))
 
 
 def local_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each feed's local days are, clock changes included."""
+    """How complete each feed's local days are, clock changes included.
+
+    A local day can have 46 or 50 half hours, so a fixed count of 48 would misjudge it.
+    """
     return summaries.local_day_completeness(*_silver_and_feeds(spark, data_dir))
 
 
 def half_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's typical day."""
+    """Each feed's typical day.
+
+    The percentiles show which hours are reliably clean and which only on average.
+    """
     return summaries.half_hour_profile(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def trend_downsample(spark: SparkSession, data_dir: str, bucket: timedelta = 6 * HOUR) -> DataFrame:
-    """Each feed's history thinned for long-range charts."""
+    """Each feed's history thinned for long-range charts.
+
+    Averaging would flatten the peaks that such charts are read for.
+    """
     return series.downsample(SILVER_INTERVALS.read(spark, data_dir), bucket)
 
 
 def rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 24-hour view for every half hour of history."""
+    """The trailing 24-hour view for every half hour of history.
+
+    A full day's range removes the daily cycle and leaves the trend.
+    """
     return series.rolling_day(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str, max_span: timedelta = 3 * HOUR) -> DataFrame:
-    """An unbroken half-hourly series per feed, with the origin of each value."""
+    """An unbroken half-hourly series per feed, with the origin of each value.
+
+    Emissions accounting needs a value for every half hour, and needs to know which are estimates.
+    """
     return series.fill_gaps(SILVER_INTERVALS.read(spark, data_dir), max_span)
 
 
 def cleanest_window(spark: SparkSession, data_dir: str, points: int = 4) -> DataFrame:
-    """Each feed's stretch of lowest forecast per day, for shifting load."""
+    """Each feed's stretch of lowest forecast per day, for shifting load.
+
+    The actual is given alongside, to show how the choice turned out.
+    """
     return load_shifting.cleanest_window(SILVER_INTERVALS.read(spark, data_dir), points)
 
 
 def load_shift_savings(spark: SparkSession, data_dir: str, points: int = 4) -> DataFrame:
-    """What running load in the cleanest forecast window saved per feed, and what was possible."""
+    """What running load in the cleanest forecast window saved per feed, and what was possible.
+
+    The gap between the two is what a better forecast could still gain.
+    """
     return load_shifting.savings(SILVER_INTERVALS.read(spark, data_dir), points)
 
 
 def smoothed_intensity(spark: SparkSession, data_dir: str, half_life: timedelta = 3 * HOUR) -> DataFrame:
-    """Each feed's actuals smoothed with a memory that fades by elapsed time."""
+    """Each feed's actuals smoothed with a memory that fades by elapsed time.
+
+    After a long gap the old values have faded, which a moving average over rows gets wrong.
+    """
     return series.smooth(SILVER_INTERVALS.read(spark, data_dir), half_life)
 
 
 def high_intensity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which a feed was labelled high or very high."""
+    """The unbroken periods in which a feed was labelled high or very high.
+
+    Their length is how long flexible load has to be held back.
+    """
     return episodes.high_intensity_episodes(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def index_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the labels follow one another from one half hour to the next."""
+    """How the labels follow one another from one half hour to the next.
+
+    The shares are the chances of each label in the next half hour.
+    """
     return labels.index_transitions(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def feed_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone compared with the national series, per day."""
+    """Every zone compared with the national series, per day.
+
+    It shows where the national figure misstates local emissions.
+    """
     return comparisons.against_national(*_silver_and_feeds(spark, data_dir))
 
 
 def area_feed_correlation(spark: SparkSession, data_dir: str, min_points: int = 48) -> DataFrame:
-    """How closely the feeds of an area move together, to find stand-ins for a failed one."""
+    """How closely the feeds of an area move together, to find stand-ins for a failed one.
+
+    A good stand-in has both a high correlation and a small gap.
+    """
     return comparisons.area_correlation(*_silver_and_feeds(spark, data_dir), min_points)
 
 

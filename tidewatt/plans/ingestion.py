@@ -20,7 +20,10 @@ from tidewatt.workspace import new_run_folder
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the responses onto a topic and return the messages written, decoded."""
+    """Stream the responses onto a topic and return the messages written, decoded.
+
+    Revisions of an interval get the same key, which is what later stages merge them by.
+    """
     folder = new_run_folder(spark, "publish")
     landed, topic = landed_responses(spark, data_dir, streaming=True), FolderTopic(f"{folder}/topic")
     finish(start_publisher(landed, topic, f"{folder}/checkpoint"))
@@ -28,7 +31,10 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic from its beginning into Bronze and return the events stored."""
+    """Stream the topic from its beginning into Bronze and return the events stored.
+
+    Nothing is dropped or cleaned here, so every later table can be rebuilt from Bronze.
+    """
     folder = new_run_folder(spark, "ingest")
     stream, bronze = waiting_topic(data_dir).read_stream(spark), BronzeTable(f"{folder}/bronze")
     finish(ingest.start_ingestion(stream, bronze, f"{folder}/checkpoint"))
@@ -38,7 +44,10 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_from_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = FIRST_INGESTION_START
 ) -> DataFrame:
-    """Stream the topic into Bronze without the backlog that it held at ``first_start``."""
+    """Stream the topic into Bronze without the backlog that it held at ``first_start``.
+
+    A new deployment shows live data at once instead of first working through old messages.
+    """
     folder = new_run_folder(spark, "ingest")
     bronze, checkpoint = BronzeTable(f"{folder}/bronze"), f"{folder}/checkpoint"
     recent = ingest.stream_from_latest(spark, waiting_topic(data_dir), checkpoint, first_start)
@@ -47,7 +56,11 @@ def ingest_from_latest(
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream sound messages into Bronze and the rest into dead letters, and list the latter."""
+    """Stream sound messages into Bronze and the rest into dead letters, and list the latter.
+
+    Plain ingestion turns a broken message into nulls. This keeps its bytes, so that its producer can be
+    fixed and the message sent again.
+    """
     folder = new_run_folder(spark, "quarantine")
     bronze, dead_letters = BronzeTable(f"{folder}/bronze"), f"{folder}/dead_letters"
     stream = waiting_topic(data_dir).read_stream(spark)

@@ -14,14 +14,20 @@ from tidewatt.workspace import new_run_folder
 
 
 def replay_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver from the whole Bronze history."""
+    """Rebuild Silver from the whole Bronze history.
+
+    This recovers a lost table, and undoes whatever the order of past batches did to it.
+    """
     table = new_silver(spark)
     silver.replay(BRONZE_EVENTS.read(spark, data_dir), table)
     return table.read()
 
 
 def merge_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all of Bronze into a copy of Silver and tell what happened to each row."""
+    """Merge all of Bronze into a copy of Silver and tell what happened to each row.
+
+    The actions show the reach of a bulk load before it is run on the real table.
+    """
     return silver.merge_batch(BRONZE_EVENTS.read(spark, data_dir), copy_of_silver(spark, data_dir))
 
 
@@ -31,34 +37,49 @@ def restate_days(
     first_day: date = FIRST_RESTATED_DAY,
     last_day: date = LAST_RESTATED_DAY,
 ) -> DataFrame:
-    """Restate a range of days in a copy of Silver from Bronze."""
+    """Restate a range of days in a copy of Silver from Bronze.
+
+    A fault that is confined to a few days does not need a full replay.
+    """
     table = copy_of_silver(spark, data_dir)
     silver.restate_days(BRONZE_EVENTS.read(spark, data_dir), table, first_day, last_day)
     return table.read()
 
 
 def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the responses straight into a copy of Silver, keeping rows that were fetched later."""
+    """Load the responses straight into a copy of Silver, keeping rows that were fetched later.
+
+    An archive loads faster in one batch than through the topic, and does not hold up live messages.
+    """
     table = copy_of_silver(spark, data_dir)
     silver.backfill(landed_responses(spark, data_dir), table)
     return table.read()
 
 
 def rekey_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a Silver table in which differently spelled keys of one interval are merged."""
+    """Write a Silver table in which differently spelled keys of one interval are merged.
+
+    Otherwise such a half hour is counted and charted once per spelling.
+    """
     rows, feeds = SILVER_INTERVALS.read(spark, data_dir), FEEDS.read(spark, data_dir)
     return silver.rekey(rows, feeds, new_silver(spark))
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write Bronze as large files by interval day and return the copy's manifest."""
+    """Write Bronze as large files by interval day and return the copy's manifest.
+
+    Each micro-batch adds a few small files, and in time opening them costs more than reading them.
+    """
     output = new_run_folder(spark, "compacted")
     bronze.compact(BRONZE_EVENTS.read(spark, data_dir), output)
     return bronze.compaction_manifest(spark, output)
 
 
 def prune_bronze(spark: SparkSession, data_dir: str, keep_from: datetime = PRUNED_BEFORE) -> DataFrame:
-    """Write Bronze without the repeated sightings ingested before ``keep_from``."""
+    """Write Bronze without the repeated sightings ingested before ``keep_from``.
+
+    Pollers see the same reading many times. Its last sighting is all that a replay needs.
+    """
     output = new_run_folder(spark, "pruned")
     bronze.prune(BRONZE_EVENTS.read(spark, data_dir), keep_from, output)
     return read_parquet(spark, BRONZE, output)

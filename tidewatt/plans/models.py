@@ -10,53 +10,80 @@ from tidewatt.sources.dataset import BRONZE_EVENTS, SILVER_INTERVALS
 
 
 def robust_forecast_calibration(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
-    """A correction line from forecast to actual per feed that spikes cannot drag away."""
+    """A correction line from forecast to actual per feed that spikes cannot drag away.
+
+    Applying it to new forecasts removes a feed's systematic error.
+    """
     return calibration.huber_calibration(SILVER_INTERVALS.read(spark, data_dir), threshold)
 
 
 def level_and_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's actuals split into a level per day and a daily cycle."""
+    """Each feed's actuals split into a level per day and a daily cycle.
+
+    Unlike a plain daily mean, the level stays comparable when part of a day is missing.
+    """
     return cycle.level_and_cycle(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def day_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Feed days grouped by the shape of their curve."""
+    """Feed days grouped by the shape of their curve.
+
+    Each curve is divided by its mean, so clean and dirty zones with the same rhythm fall together.
+    """
     return shapes.day_shape_clusters(SILVER_INTERVALS.read(spark, data_dir), clusters)
 
 
 def level_shifts(spark: SparkSession, data_dir: str, min_change: float = 0.15) -> DataFrame:
-    """The moments at which a feed moves to a lasting new level."""
+    """The moments at which a feed moves to a lasting new level.
+
+    These usually mark a change of plant or of method, and history before them should not be trained on.
+    """
     return shifts.level_shifts(SILVER_INTERVALS.read(spark, data_dir), min_change)
 
 
 def nowcast_actuals(
     spark: SparkSession, data_dir: str, train_before: datetime = SILVER_TRAINED_BEFORE
 ) -> DataFrame:
-    """Each interval's actual predicted from its forecast and the feed's recent errors."""
+    """Each interval's actual predicted from its forecast and the feed's recent errors.
+
+    The measurement comes only after the half hour is over, which is too late to act on.
+    """
     return nowcast.nowcast(SILVER_INTERVALS.read(spark, data_dir), train_before)
 
 
 def forecast_bands(
     spark: SparkSession, data_dir: str, train_before: datetime = SILVER_TRAINED_BEFORE
 ) -> DataFrame:
-    """An 80% band for the actual to go with each published forecast."""
+    """An 80% band for the actual to go with each published forecast.
+
+    Its width follows the feed's recent misses, so it tells how far to trust that forecast.
+    """
     return nowcast.forecast_bands(SILVER_INTERVALS.read(spark, data_dir), train_before)
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str, day_start: datetime = FORECAST_DAY) -> DataFrame:
-    """Each feed's next 48 half hours, from its history alone."""
+    """Each feed's next 48 half hours, from its history alone.
+
+    It stands in when a feed stops publishing forecasts of its own.
+    """
     return day_ahead.day_ahead_forecast(SILVER_INTERVALS.read(spark, data_dir), day_start)
 
 
 def infer_index_labels(
     spark: SparkSession, data_dir: str, train_before: datetime = SILVER_TRAINED_BEFORE
 ) -> DataFrame:
-    """The label that each recent, unlabelled or garbled row should have."""
+    """The label that each recent, unlabelled or garbled row should have.
+
+    Feeds do not publish their thresholds, so these are learned from older rows.
+    """
     return labels.infer_labels(SILVER_INTERVALS.read(spark, data_dir), train_before)
 
 
 def revision_risk(
     spark: SparkSession, data_dir: str, train_before: datetime = BRONZE_TRAINED_BEFORE
 ) -> DataFrame:
-    """How likely each freshly fetched actual is to be revised."""
+    """How likely each freshly fetched actual is to be revised.
+
+    A dashboard can mark values with a high risk as provisional.
+    """
     return risk.revision_risk(BRONZE_EVENTS.read(spark, data_dir), train_before)

@@ -13,7 +13,10 @@ from tidewatt.workspace import new_run_folder
 
 
 def stream_rolling_windows(spark: SparkSession, data_dir: str, slide: timedelta = 10 * MINUTE) -> DataFrame:
-    """Each feed's observations and actuals in rolling half-hour windows."""
+    """Each feed's observations and actuals in rolling half-hour windows.
+
+    The windows overlap, so a surge or a drop in polling shows within one slide.
+    """
     output, checkpoint = _locations(spark, "windows")
     table, bronze = monitors.window_table(spark, output), BRONZE_EVENTS.stream(spark, data_dir)
     finish(monitors.start_rolling_windows(bronze, table, checkpoint, slide))
@@ -21,7 +24,10 @@ def stream_rolling_windows(spark: SparkSession, data_dir: str, slide: timedelta
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's current reading and freshness."""
+    """Each feed's current reading and freshness.
+
+    Tiles can read this small table instead of Silver.
+    """
     output, checkpoint = _locations(spark, "current")
     table = monitors.current_reading_table(spark, output)
     finish(monitors.start_current_readings(BRONZE_EVENTS.stream(spark, data_dir), table, checkpoint))
@@ -29,7 +35,10 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed events without their redelivered copies."""
+    """The keyed events without their redelivered copies.
+
+    Only copies of all eight fields go. Dropping by key alone would lose the revisions.
+    """
     output, checkpoint = _locations(spark, "first-copies")
     table, bronze = deliveries.first_copy_table(spark, output), BRONZE_EVENTS.stream(spark, data_dir)
     finish(deliveries.start_dropping_redeliveries(bronze, table, checkpoint))
@@ -37,7 +46,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, max_lateness: timedelta = HOUR) -> DataFrame:
-    """The rows that a lateness limit would lose if Bronze came in daily batches."""
+    """The rows that a lateness limit would lose if Bronze came in daily batches.
+
+    Run it before giving any stream a watermark.
+    """
     output, checkpoint = _locations(spark, "late-rows")
     table, bronze = deliveries.late_row_table(spark, output), BRONZE_EVENTS.stream(spark, data_dir)
     finish(deliveries.start_reporting_late_rows(bronze, table, checkpoint, max_lateness))
@@ -45,7 +57,10 @@ def stream_late_rows(spark: SparkSession, data_dir: str, max_lateness: timedelta
 
 
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures in which a revision replaces its interval's earlier contribution."""
+    """Daily figures in which a revision replaces its interval's earlier contribution.
+
+    A plain streaming sum would count an interval once per fetch.
+    """
     output, checkpoint = _locations(spark, "gold")
     table = gold.live_gold_table(spark, output)
     finish(gold.start_live_gold(BRONZE_EVENTS.stream(spark, data_dir), table, checkpoint))
@@ -53,7 +68,10 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_forecast_outcomes(spark: SparkSession, data_dir: str, horizon: timedelta = DAY) -> DataFrame:
-    """Advance forecasts with the actual that followed them, if any."""
+    """Advance forecasts with the actual that followed them, if any.
+
+    Forecasts can be scored as their outcomes arrive, and those never answered stay visible.
+    """
     output, checkpoint = _locations(spark, "outcomes")
     table, bronze = outcomes.outcome_table(spark, output), BRONZE_EVENTS.stream(spark, data_dir)
     finish(outcomes.start_pairing_outcomes(bronze, table, checkpoint, horizon))
@@ -63,7 +81,10 @@ def stream_forecast_outcomes(spark: SparkSession, data_dir: str, horizon: timede
 def stream_poll_sessions(
     spark: SparkSession, data_dir: str, max_pause: timedelta = 20 * MINUTE
 ) -> DataFrame:
-    """Each feed's unbroken sessions of answered polls."""
+    """Each feed's unbroken sessions of answered polls.
+
+    The time between two sessions is an outage of the feed or of its poller.
+    """
     output, checkpoint = _locations(spark, "sessions")
     table, responses = uptime.poll_session_table(spark, output), API_RESPONSES.stream(spark, data_dir)
     finish(uptime.start_poll_sessions(responses, table, checkpoint, max_pause))
@@ -77,7 +98,10 @@ def stream_silent_feeds(
     watch_until: datetime = BRONZE_END,
     missed_polls: int = 5,
 ) -> DataFrame:
-    """An alert for every period in which a registered feed delivered nothing."""
+    """An alert for every period in which a registered feed delivered nothing.
+
+    A silent feed has no rows, so it can only be noticed by starting from the list of feeds.
+    """
     output, checkpoint = _locations(spark, "silences")
     feeds = FEEDS.read(spark, data_dir)
     watch = uptime.SilenceWatch(feeds, output, checkpoint, watch_from, watch_until, missed_polls)

@@ -13,93 +13,149 @@ from tidewatt.workspace import new_run_folder
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each feed's polls ended per day, and the longest wait between good ones."""
+    """How each feed's polls ended per day, and the longest wait between good ones.
+
+    The outcomes tell an unreachable feed from one that answers with nothing usable.
+    """
     return polls.poll_health(landed_responses(spark, data_dir))
 
 
 def stuck_caches(spark: SparkSession, data_dir: str, max_age: timedelta = 2 * HOUR) -> DataFrame:
-    """Feeds whose polls succeed but keep returning a half hour that is long over."""
+    """Feeds whose polls succeed but keep returning a half hour that is long over.
+
+    Such polls count as good everywhere else, while they flood a single key.
+    """
     return polls.stuck_caches(landed_responses(spark, data_dir), max_age)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that producers really send."""
+    """The fields and types that producers really send.
+
+    Ingestion ignores unknown fields and nulls mistyped ones, so a producer's change is otherwise
+    unseen.
+    """
     return topic.schema_drift(waiting_topic(data_dir).read(spark))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in the topic's offsets, where messages may have been lost."""
+    """Holes in the topic's offsets, where messages may have been lost.
+
+    The append times on either side tell which polls to publish again.
+    """
     return topic.offset_gaps(TOPIC_MESSAGES.read(spark, data_dir))
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each topic partition is, and how much of that is one key."""
+    """How full each topic partition is, and how much of that is one key.
+
+    Messages are partitioned by key, so one flooded key slows every consumer of its partition.
+    """
     return topic.partition_load(TOPIC_MESSAGES.read(spark, data_dir))
 
 
 def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split Bronze into a clean and a quarantine table, and report failures per day and rule."""
+    """Split Bronze into a clean and a quarantine table, and report failures per day and rule.
+
+    Each quarantined row lists all the rules that it fails. The clean table can be merged into Silver.
+    """
     output = new_run_folder(spark, "validated")
     validation.split_bronze(BRONZE_EVENTS.read(spark, data_dir), output)
     return validation.failure_report(validation.read_checked(spark, output))
 
 
 def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that are not the hash of their own bounds and scope."""
+    """Keys that are not the hash of their own bounds and scope.
+
+    Such an event overwrites another interval's row. If there are none, upserts may trust their keys.
+    """
     return bronze.key_audit(BRONZE_EVENTS.read(spark, data_dir), FEEDS.read(spark, data_dir))
 
 
 def misspelled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unregistered source tags that are a registered feed in another case or with padding."""
+    """Unregistered source tags that are a registered feed in another case or with padding.
+
+    Their rows are missing from that feed's reports until the tag is corrected.
+    """
     return bronze.misspelled_sources(BRONZE_EVENTS.read(spark, data_dir), FEEDS.read(spark, data_dir))
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys with different readings under one fetch time."""
+    """Keys with different readings under one fetch time.
+
+    Silver holds one of them, and there is no telling whether it is the right one.
+    """
     return bronze.conflicting_observations(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long observations take from fetch to Bronze, per feed and day."""
+    """How long observations take from fetch to Bronze, per feed and day.
+
+    A delay of more than one poll interval means that the dashboard is at least a poll behind.
+    """
     return bronze.ingest_latency(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def merge_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each daily batch inserts, updates, makes stale or blanks."""
+    """What each daily batch inserts, updates, makes stale or blanks.
+
+    Many stale updates are a reason to switch to a guarded merge policy.
+    """
     return merges.batch_metrics(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that unguarded daily upserts leave with an older fetch than Bronze holds."""
+    """Keys that unguarded daily upserts leave with an older fetch than Bronze holds.
+
+    These are the rows that a replay would move forward.
+    """
     return merges.stale_overwrites(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver compared with the Bronze history, key by key."""
+    """Silver compared with the Bronze history, key by key.
+
+    The status tells a stalled upsert, which leaves Silver behind, from a Bronze table that lacks
+    history.
+    """
     silver = SILVER_INTERVALS.read(spark, data_dir)
     return merges.reconcile(silver, BRONZE_EVENTS.read(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches missing inside each feed's coverage, as a work list for fetching again."""
+    """The stretches missing inside each feed's coverage, as a work list for fetching again.
+
+    The dashboard's coverage is only a first start and a last end, which hides these.
+    """
     return episodes.coverage_gaps(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def flatline_runs(spark: SparkSession, data_dir: str, min_points: int = 6) -> DataFrame:
-    """Feeds that report the same actual for hours."""
+    """Feeds that report the same actual for hours.
+
+    Real intensity always moves a little, so such a feed is repeating itself rather than measuring.
+    """
     return episodes.flatline_runs(SILVER_INTERVALS.read(spark, data_dir), min_points)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many intervals stand behind the Bronze rows, per day and overall."""
+    """About how many intervals stand behind the Bronze rows, per day and overall.
+
+    Distinct keys predict the size of Silver, and rows per key show how redundant the polling is.
+    """
     return sketches.distinct_keys(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of the actual, per day and overall."""
+    """The approximate distribution of the actual, per day and overall.
+
+    It shows at a glance whether a day was clean, or whether implausible values have crept in.
+    """
     return sketches.intensity_quantiles(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys and sources that flood Bronze."""
+    """Keys and sources that flood Bronze.
+
+    They are found in one pass, without shuffling a count for every key.
+    """
     return sketches.hot_values(BRONZE_EVENTS.read(spark, data_dir))

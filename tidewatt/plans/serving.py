@@ -21,7 +21,10 @@ from tidewatt.workspace import new_run_folder
 def responses_to_dashboard(
     spark: SparkSession, data_dir: str, as_of: datetime = RESPONSES_AS_OF
 ) -> DataFrame:
-    """Run the responses through topic, Bronze and Silver, and serve the last day's readings."""
+    """Run the responses through topic, Bronze and Silver, and serve the last day's readings.
+
+    All stages run as they do in a deployment, each stream with a checkpoint of its own.
+    """
     root = new_run_folder(spark, "lakehouse")
     lakehouse = Lakehouse(spark, root, policy=MergePolicy.NEWEST_ROW, trust_keys=True)
     lakehouse.publish(landed_responses(spark, data_dir, streaming=True))
@@ -43,14 +46,20 @@ def live_serving(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_END
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
-    """Store one refresh of the dashboard, with both charts, and return its summary row."""
+    """Store one refresh of the dashboard, with both charts, and return its summary row.
+
+    All panels come from the same rows and the same moment, so tiles and charts never disagree.
+    """
     dashboard = Dashboard(spark, new_run_folder(spark, "dashboard"))
     dashboard.show(SILVER_INTERVALS.read(spark, data_dir), as_of)
     return dashboard.summary()
 
 
 def recent_readings(spark: SparkSession, data_dir: str, as_of: datetime = BRONZE_END) -> DataFrame:
-    """The latest revision of each half hour of the last day, straight from Bronze."""
+    """The latest revision of each half hour of the last day, straight from Bronze.
+
+    It needs no stored table, which helps while Silver is behind or in doubt.
+    """
     recent = views.trailing_range(newest_revisions(BRONZE_EVENTS.read(spark, data_dir)), as_of)
     return recent.select("event_id", "source", "start_ts", *MEASURES, DELTA, "index")
 
@@ -61,39 +70,60 @@ def dashboard_history(
     first_tick: datetime = FIRST_TICK,
     last_tick: datetime = BRONZE_END,
 ) -> DataFrame:
-    """The reading that each feed showed at every past hour."""
+    """The reading that each feed showed at every past hour.
+
+    A decision taken on a live value has to be judged by that value, not by its later correction.
+    """
     return history.dashboard_history(BRONZE_EVENTS.read(spark, data_dir), first_tick, last_tick)
 
 
 def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver typed and numbered in time order."""
+    """Silver typed and numbered in time order.
+
+    A front end can page through it by position and never has to parse a time.
+    """
     return views.serving_table(SILVER_INTERVALS.read(spark, data_dir))
 
 
 def trend_24h(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
-    """Each feed's trend chart over the last day."""
+    """Each feed's trend chart over the last day.
+
+    A feed needs two points to have a line. Holes stay visible rather than being filled.
+    """
     return panels.trend_by_feed(trailing_range(spark, data_dir, as_of))
 
 
 def index_distribution_24h(
     spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF
 ) -> DataFrame:
-    """The last day's intervals per label, numbered from the largest."""
+    """The last day's intervals per label, numbered from the largest.
+
+    Labels are counted as the feeds spell them, so a garbled one shows up as a bar of its own.
+    """
     return panels.ranked_index_distribution(trailing_range(spark, data_dir, as_of))
 
 
 def latest_kpis_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline tiles of every feed."""
+    """The headline tiles of every feed.
+
+    All four tiles come from one reading, so a missing actual is never papered over by an older one.
+    """
     return panels.latest_kpis_by_feed(_readings(spark, data_dir))
 
 
 def status_captions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status line of every registered feed."""
+    """The status line of every registered feed.
+
+    Feeds that have never delivered are listed too, since those are the ones to look into.
+    """
     return panels.status_captions(_readings(spark, data_dir), FEEDS.read(spark, data_dir))
 
 
 def feed_readiness(spark: SparkSession, data_dir: str, as_of: datetime = SILVER_AS_OF) -> DataFrame:
-    """Whether each feed has data and can be charted, and how fresh it is."""
+    """Whether each feed has data and can be charted, and how fresh it is.
+
+    Sources that deliver without being registered are listed too.
+    """
     return panels.feed_readiness(_readings(spark, data_dir), FEEDS.read(spark, data_dir), as_of)
 
 

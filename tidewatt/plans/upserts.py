@@ -16,12 +16,18 @@ from tidewatt.workspace import new_run_folder
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver from the Bronze stream, one ingestion day per batch; the last batch wins."""
+    """Build Silver from the Bronze stream, one ingestion day per batch; the last batch wins.
+
+    Readings are corrected after they appear, so the first row seen for a key is rarely the right one.
+    """
     return _upserted(spark, data_dir, new_silver(spark), MergePolicy.LAST_BATCH, Batching.DAILY)
 
 
 def upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze's days in reverse into a copy of Silver without losing any newer fetch."""
+    """Stream Bronze's days in reverse into a copy of Silver without losing any newer fetch.
+
+    This is the safe way to load batches whose order is unknown.
+    """
     silver = copy_of_silver(spark, data_dir)
     return _upserted(spark, data_dir, silver, MergePolicy.NEWER_FETCH, Batching.DAILY_LATEST_FIRST)
 
@@ -33,7 +39,10 @@ def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze's days into a copy of Silver and return what each of them really changed."""
+    """Stream Bronze's days into a copy of Silver and return what each of them really changed.
+
+    Most fetches repeat what is stored. Consumers of this feed hear only of new keys and new readings.
+    """
     folder = new_run_folder(spark, "changes")
     silver, feed = copy_of_silver(spark, data_dir), change_table(spark, f"{folder}/changes")
     bronze, checkpoint = _bronze_stream(spark, data_dir), f"{folder}/checkpoint"
