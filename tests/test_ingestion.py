@@ -30,6 +30,7 @@ PARSED_VALUES = [
     (b'{"source": "a"', {}),
     (b'{"source": "a"} trailing', {}),
     (b'{"source": "a"}, {"source": "b"}', {}),
+    (b'{"source": "a"}], "seal": 0}', {}),
     (b"{'source': 'a'}", {}),
     (b'[{"source": "a"}]', {}),
     (b'{"source": "\xe9"}', {}),
@@ -41,6 +42,10 @@ PARSED_VALUES = [
     (b'{"actual_gco2_kwh": NaN, "forecast_gco2_kwh": "NaN"}', {ACTUAL: NAN}),
     (b'{"actual_gco2_kwh": {"value": 1}, "forecast_gco2_kwh": true, "index": "low"}', {"index": "low"}),
     (b'{"index": 3, "source": true, "to_ts": [1]}', {"index": "3", "source": "true", "to_ts": "[1]"}),
+    (rb'{"source": " \" \\\" \u0022 \\", "index": 3.0}', {"source": ' " \\" " \\', "index": "3.0"}),
+    (rb'{"source": {"a": [" \" b", ""]}}', {"source": r'{"a":[" \" b",""]}'}),
+    (b'{"index": "", " source": "a"}', {"index": ""}),
+    (b'{"actual_gco2_kwh": {"a": 1, "a": 2}, "index": "null"}', {"index": "null"}),
 ]
 
 
@@ -50,6 +55,15 @@ def test_each_message_gives_one_event_with_the_fields_that_can_be_read(spark):
     assert_same_rows(events_from_messages(frame(spark, MESSAGE, messages), "msg_offset").collect(), expected)
 
 
+def test_a_mistyped_measure_does_not_change_how_the_other_fields_are_read(spark):
+    sound = [{"value": value} for value, fields in PARSED_VALUES if fields]
+    mistyped = [{"value": row["value"].rstrip()[:-1] + b', "forecast_gco2_kwh": "1"}'} for row in sound]
+    expected, parsed = (events_from_messages(frame(spark, MESSAGE, rows)) for rows in (sound, mistyped))
+
+    assert {row[FORECAST] for row in parsed.collect()} == {None}
+    assert_same_rows(parsed.drop(FORECAST).collect(), expected.drop(FORECAST).collect())
+
+
 def test_decoding_undoes_encoding(spark):
     rows = [event(), event(actual=NAN, forecast=None, index='"\\\n\U0001f600', source=""), {}]
     events = frame(spark, EVENT, rows)
@@ -62,7 +76,7 @@ def test_decoding_undoes_encoding(spark):
 
 
 def test_a_bad_reading_is_skipped_alone_and_a_bad_measure_is_null_alone(spark):
-    skipped = [None, 5, reading() | {"from": None}]
+    skipped = [None, 5, reading() | {"from": None}, json.dumps(reading()), [reading()]]
     responses = [
         response(1, at(31), *skipped, reading(actual="7"), reading(at(30)) | {"intensity": None}),
         response(2, at(31), reading(), http_status=429),

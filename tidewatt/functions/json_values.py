@@ -2,21 +2,25 @@
 
 On its own, ``from_json`` is the other way around: it accepts text after the closing brace and
 reads a quoted "NaN" as a number, but gives up on a whole array over one odd element.
+
+Into a string field it reads any value, though, as its JSON text. If every string has been given a
+leading space beforehand, the first character of that *raw value* still tells its JSON type.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+_MARK = " "
+
+# The JSON type of a raw value by its first character. All others are numbers.
+_TYPE_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+# Ends the frame that documents are parsed in. No document can know it and end the frame early.
+_SEAL = secrets.randbits(62)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -26,87 +30,85 @@ def parse_object(text: Column, schema: StructType) -> Column:
     JSON text. A bare NaN counts as a number. Documents that fit the schema are parsed once; only
     the others take the slower path that converts field by field.
     """
-    untyped = StructType(
-        [
-            field if field.dataType == StringType() else StructField(field.name, VariantType())
-            for field in schema
-        ]
+    return F.coalesce(
+        _parse_exactly(text, schema, allow_nan=False),
+        _evaluated_once(raw_fields(text, schema), lambda fields: typed_fields(fields, schema)),
     )
 
-    def convert(document: Column) -> Column:
-        fields = [
-            document[field.name].alias(field.name)
-            if field.dataType == StringType()
-            else from_variant(document[field.name], field.dataType).alias(field.name)
-            for field in schema
-        ]
-        return F.when(document.isNotNull(), F.struct(*fields))
 
-    return F.coalesce(
-        parse_exactly(text, schema, allow_nan=False),
-        _evaluated_once(parse_exactly(text, untyped), convert),
-    )
+def raw_fields(text: Column, schema: StructType) -> Column:
+    """A struct with the raw value of each field of ``schema``, or null if ``text`` is no object."""
+    return _parse_exactly(_marked(text), _as_text(schema, _MARK)).cast(_as_text(schema))
+
+
+def raw_entries(text: Column) -> Column:
+    """A map from each raw name to its raw value, repeats included, or null if ``text`` is no object."""
+    return _parse_exactly(_marked(text), MapType(StringType(), StringType()))
+
+
+def typed_fields(fields: Column, schema: StructType) -> Column:
+    """Convert ``raw_fields`` to the types of ``schema``."""
+    typed = [typed_value(fields[field.name], field.dataType).alias(field.name) for field in schema]
+    return F.when(fields.isNotNull(), F.struct(*typed))
+
+
+def typed_value(raw: Column, target: DataType) -> Column:
+    """Convert a raw value to ``target``, with null wherever the JSON type does not fit."""
+    if isinstance(target, StructType):
+        fields = F.when(raw.startswith("{"), F.from_json(raw, _as_text(target, _MARK)))
+        return _evaluated_once(fields.cast(_as_text(target)), lambda parsed: typed_fields(parsed, target))
+    if isinstance(target, ArrayType):
+        items = F.when(raw.startswith("["), F.from_json(raw, "array<string>"))
+        return F.transform(items, lambda item: typed_value(item, target.elementType))
+    if isinstance(target, StringType):
+        return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2))).otherwise(_unmarked(raw))
+    # The text of a bare NaN comes in quotes.
+    return F.when(~raw.startswith(_MARK), F.btrim(raw, F.lit('"')).try_cast(target))
+
 
+def json_type(raw: Column) -> Column:
+    """Name a raw value's JSON type: string, number, boolean, null, array or object."""
+    named = F.when(raw.isNull(), "null")
+    for initial, name in _TYPE_BY_INITIAL.items():
+        named = named.when(raw.startswith(initial), name)
+    return named.otherwise("number")
 
-def parse_exactly(text: Column, schema: DataType, allow_nan: bool = True) -> Column:
+
+def _marked(text: Column) -> Column:
+    """Put the mark after each quote, once escaped ones are respelled. Outside a string it is ignored."""
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}')):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"{_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
+
+
+def _as_text(schema: StructType, prefix: str = "") -> StructType:
+    return StructType([StructField(prefix + name, StringType()) for name in schema.names])
+
+
+def _parse_exactly(text: Column, schema: DataType, allow_nan: bool = True) -> Column:
     """Parse ``text`` if all of it is one JSON value that fits ``schema``, else give null.
 
     The text is set into a frame whose last field is only reached if nothing trails the value.
     """
-    frame = StructType(
-        [
-            StructField("items", ArrayType(schema)),
-            StructField("closed", BooleanType()),
-            StructField("error", StringType()),
-        ]
-    )
+    frame = StructType().add("items", ArrayType(schema)).add("seal", "long").add("error", "string")
     options = {
         "columnNameOfCorruptRecord": "error",
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
     }
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":{_SEAL}}}'))
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["items"]) == 1)
+        whole = (parsed["seal"] == _SEAL) & parsed["error"].isNull() & (F.size(parsed["items"]) == 1)
         return F.when(whole, parsed["items"][0])
 
     return _evaluated_once(F.from_json(framed, frame, options), only_item)
 
 
-def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, array or object."""
-
-    def name(sql_type: Column) -> Column:
-        return (
-            F.when(sql_type == "STRING", "string")
-            .when(sql_type.isNull() | (sql_type == "VOID"), "null")
-            .when(sql_type == "BOOLEAN", "boolean")
-            .when(sql_type.startswith("ARRAY"), "array")
-            .when(sql_type.startswith("OBJECT"), "object")
-            .otherwise("number")
-        )
-
-    return _evaluated_once(F.schema_of_variant(value), name)
-
-
-def from_variant(value: Column, target: DataType) -> Column:
-    """Convert a variant to ``target``, with null wherever the JSON type does not fit."""
-    if isinstance(target, StructType):
-        fields = [
-            from_variant(F.try_variant_get(value, f"$.{name}", "variant"), target[name].dataType)
-            for name in target.names
-        ]
-        is_object = value.try_cast("map<string, variant>").isNotNull()
-        return F.when(is_object, F.struct(*fields).cast(target))
-    if isinstance(target, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.transform(items, lambda item: from_variant(item, target.elementType))
-    if isinstance(target, StringType):
-        return value.try_cast(target)
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(target))
-
-
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

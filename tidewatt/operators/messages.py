@@ -5,17 +5,14 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
-from tidewatt.functions.json_values import json_type, parse_exactly, parse_object
+from tidewatt.functions.json_values import json_type, parse_object, raw_fields, typed_fields
 from tidewatt.operators.columns import with_column_once
 from tidewatt.schemas import EVENT, EVENT_FIELDS, MEASURES
 
 # The fields without which an event cannot be keyed, ordered or attributed.
 REQUIRED_FIELDS = ("event_id", "from_ts", "to_ts", "fetched_at", "source")
 
-_UNTYPED_EVENT = StructType([StructField(name, VariantType()) for name in EVENT_FIELDS])
-
 
 def encode_events(events: DataFrame) -> DataFrame:
     """A binary ``key`` and a UTF-8 JSON ``value`` that spells out null fields too."""
@@ -48,32 +45,26 @@ def events_from_messages(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Add ``reason``, the first flaw of each message, and the ``event`` of those without any.
+    """Add the parsed ``event`` and ``reason``, the message's first flaw, which is null if it has none.
 
     The flaws are, in this order: ``empty``, ``malformed``, ``missing_field``, ``wrong_type`` and
     ``key_mismatch``. Only the form is judged, not what the strings say.
     """
-    fields = F.col("fields")
-    rows = with_column_once(
-        decode_messages(messages), "fields", parse_exactly(F.col("text"), _UNTYPED_EVENT)
-    )
-    rows = with_column_once(
-        rows, "types", F.struct(*(json_type(fields[name]).alias(name) for name in EVENT_FIELDS))
-    )
-
-    types = F.col("types")
-    missing = [types[name] == "null" for name in REQUIRED_FIELDS]
+    fields, event = F.col("fields"), F.col("event")
+    missing = [fields[name].isNull() for name in REQUIRED_FIELDS]
     mistyped = [
-        ~types[name].isin("null", "number" if name in MEASURES else "string")
+        ~json_type(fields[name]).isin("null", "number" if name in MEASURES else "string")
         for name in EVENT_FIELDS
     ]
-    own_key = fields["event_id"].try_cast("string").cast("binary")
     reason = (
-        F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
+        F.when(F.zeroifnull(F.length("value")) == 0, "empty")
         .when(fields.isNull(), "malformed")
         .when(reduce(or_, missing), "missing_field")
         .when(reduce(or_, mistyped), "wrong_type")
-        .when(~F.col("key").eqNullSafe(own_key), "key_mismatch")
+        .when(~F.col("key").eqNullSafe(event["event_id"].cast("binary")), "key_mismatch")
+    )
+    return (
+        with_column_once(decode_messages(messages), "fields", raw_fields(F.col("text"), EVENT))
+        .withColumn("event", typed_fields(fields, EVENT))
+        .select(*messages.columns, reason.alias("reason"), "event")
     )
-    event = F.when(F.isnull("reason"), fields.try_cast(EVENT))
-    return rows.withColumn("reason", reason).select(*messages.columns, "reason", event.alias("event"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import StringType
 
-from tidewatt.functions.json_values import json_type, parse_exactly
+from tidewatt.functions.json_values import json_type, raw_entries, typed_value
 from tidewatt.operators.columns import with_column_once
 from tidewatt.operators.messages import decode_messages
 from tidewatt.operators.sequences import with_earlier_max
@@ -16,7 +16,6 @@ _OFFSET_BLOCK_BITS = 18
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON type in the messages: how often and when it was seen."""
-    fields = parse_exactly(F.col("text"), MapType(StringType(), VariantType()))
     names, entries = F.map_keys("fields"), F.map_entries("fields")
     # The parser keeps every occurrence of a repeated name, but only the last one counts.
     last_occurrences = F.filter(
@@ -24,9 +23,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
     all_distinct = F.size(F.array_distinct(names)) == F.size(names)
     return (
-        with_column_once(decode_messages(messages), "fields", fields)
+        with_column_once(decode_messages(messages), "fields", raw_entries(F.col("text")))
         .select("appended_at", F.inline(F.when(all_distinct, entries).otherwise(last_occurrences)))
-        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        .groupBy(
+            typed_value(F.col("key"), StringType()).alias("field_name"),
+            json_type(F.col("value")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("messages"),
             F.min("appended_at").alias("first_seen"),
