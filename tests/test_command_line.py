@@ -56,6 +56,18 @@ def test_a_job_takes_its_parameters_and_saves_its_result(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/runs").select("points", ACTUAL).collect() == [(2, 5.0)]
 
 
+def test_the_tables_that_the_stages_write_can_serve_as_a_data_folder(run, tmp_path):
+    polls = [response(1, at(31), reading(actual=143)), response(2, at(41), reading(actual=137))]
+    land(tmp_path / "responses", RESPONSE, polls)
+    run("publish --responses ~/responses --topic ~/topic --checkpoint ~/publish")
+    run("ingest --topic ~/topic --bronze ~/bronze_events.parquet --checkpoint ~/ingest")
+    run("upsert --bronze ~/bronze_events.parquet --silver ~/silver_intervals.parquet --checkpoint ~/upsert")
+
+    assert "+37.0" in run("job latest_kpis --data-dir ~")
+    assert "same" in run("job reconcile_silver --data-dir ~")
+    assert "137.0" in run("job stream_latest_reading --data-dir ~")
+
+
 def test_silver_is_rebuilt_repaired_and_summarised(spark, run, tmp_path):
     land(tmp_path / "bronze", BRONZE, [*series([10.0, 20.0]), event(fetched=NOON, to_ts="2025-03-30T12:30")])
     land(tmp_path / "responses", RESPONSE, [response(1, at(99), reading(at(60), actual=60))])

@@ -1,6 +1,7 @@
 """Parsing and printing instants, in sessions with different time zones."""
 
 import random
+import re
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest
@@ -10,6 +11,8 @@ from tidewatt.functions import times
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+TIME_TEXT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?"
+
 SPELLINGS = [
     "2025-03-30T17:00Z",
     "2025-03-30T17:00",
@@ -74,6 +77,22 @@ def test_junk_gives_null(session):
     assert parsed(session, JUNK) == [None] * len(JUNK)
 
 
+def test_text_with_one_wrong_character_is_read_only_if_it_is_still_a_real_time(session):
+    def expected(text: str) -> datetime | None:
+        try:
+            return datetime.fromisoformat(text).astimezone(UTC) if re.fullmatch(TIME_TEXT, text) else None
+        except ValueError:
+            return None
+
+    texts = [
+        text[:place] + wrong + text[place + 1 :]
+        for text in SPELLINGS
+        for place in range(1, len(text) + 1)
+        for wrong in ["", *"0269:.+-ZT é"]
+    ]
+    assert dict(zip(texts, parsed(session, texts))) == {text: expected(text) for text in texts}
+
+
 def test_instants_are_printed_and_dated_in_utc(session, instants):
     printed = session.createDataFrame(zip(instants), "at timestamp").select(
         times.format_instant("at"), times.format_bound("at"), times.utc_day("at"), times.day_label("at")
