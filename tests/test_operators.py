@@ -111,6 +111,18 @@ def test_a_window_in_blocks_equals_the_uncut_window(spark, slots):
     )
 
 
+def test_totals_from_running_sums_equal_those_of_the_sliding_range(spark, slots):
+    values = [("a", slot, slot % 7 or None) for slot in slots]
+    rows = spark.createDataFrame(values, "key string, slot int, x int")
+    window = Window.partitionBy("key").orderBy("slot")
+    for first, last in ((-48, -1), (0, 2)):
+        sliding = window.rangeBetween(first, last)
+        assert_same_rows(
+            rows.select("slot", *sequences.range_totals("x", first, last, window)).collect(),
+            rows.select("slot", F.zeroifnull(F.sum("x").over(sliding)), F.count("x").over(sliding)).collect(),
+        )
+
+
 def test_runs_of_slots_continue_across_blocks(spark, slots):
     rows = spark.createDataFrame([("a", slot) for slot in slots], "source string, slot bigint")
     runs = [list(run) for _, run in groupby(enumerate(slots), lambda placed: placed[1] - placed[0])]

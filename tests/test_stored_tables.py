@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import functions as F
 
 from tests.building import NOON, at, event, feed, frame, land
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -19,6 +20,7 @@ from tidewatt.plans.defaults import PRUNED_BEFORE
 from tidewatt.schemas import ACTUAL, BRONZE, FEED, SILVER
 from tidewatt.sources import versioned
 from tidewatt.sources.dataset import API_RESPONSES, BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
+from tidewatt.sources.parquet import write_partitioned
 from tidewatt.sources.silver import CatalogSilver, SilverTable
 from tidewatt.sources.versioned import Batch, ConcurrentWriteError, VersionedTable, unused_paths
 
@@ -181,6 +183,16 @@ def test_a_catalog_table_is_created_and_then_gets_a_valid_merge_statement(spark,
         table.merge(batch, policy)
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    day = F.when(F.col("id") % 10_000 == 0, "quiet").otherwise("hot")
+    write_partitioned(session.range(400_000, numPartitions=8).withColumn("day", day), f"{tmp_path}/t", "day")
+
+    assert len(list(tmp_path.glob("t/day=hot/*.parquet"))) >= 4
+    assert len(list(tmp_path.glob("t/day=quiet/*.parquet"))) == 1
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.overwrite(spark.range(3))

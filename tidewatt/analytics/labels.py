@@ -7,6 +7,7 @@ from tidewatt.analytics.points import half_hour_points
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.sequences import over_neighbours, slots_ago
 from tidewatt.operators.skew import salted_join
+from tidewatt.workspace import materialize
 
 
 def index_transitions(silver: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def index_transitions(silver: DataFrame) -> DataFrame:
         lambda points, window: points.withColumn("from_index", slots_ago("index", 1, window)),
         before=1,
     )
-    pairs = (
+    pairs = materialize(
         require_values(steps, "from_index")
         .groupBy("from_index", F.col("index").alias("to_index"))
         .agg(F.count("*").alias("pairs"))

@@ -15,9 +15,12 @@ _COMPACTED = StructType([*BRONZE]).add("day_label", "string")
 
 
 def compact(bronze: DataFrame, output: str) -> None:
-    """Copy all rows into large files, in one folder per UTC day on which their interval starts."""
+    """Copy all rows into large files, in one folder per UTC day on which their interval starts.
+
+    Within a file the sightings of a key lie together, which lets them compress far better.
+    """
     by_day = bronze.withColumn("day_label", day_label(parse_instant("from_ts")))
-    write_partitioned(by_day, output, "day_label")
+    write_partitioned(by_day, output, "day_label", sort_by=["from_ts", "event_id"])
 
 
 def compaction_manifest(spark: SparkSession, compacted: str) -> DataFrame:

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatt.analytics.points import first_slot_from, half_hour_points, slot_start
 from tidewatt.functions.measures import magnitude_bin
 from tidewatt.functions.times import SLOTS_PER_DAY
 from tidewatt.operators.columns import require_values
-from tidewatt.operators.sequences import over_neighbours
+from tidewatt.operators.sequences import over_neighbours, range_totals
 from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
 from tidewatt.workspace import materialize
 
@@ -48,7 +48,7 @@ def forecast_bands(silver: DataFrame, train_before: datetime, coverage: float =
     (usual_miss,) = _quantiles(points.where("training"), F.col("ordinary_miss"), [0.5])
 
     def with_spread(series: DataFrame, window: WindowSpec) -> DataFrame:
-        total, count = _trailing_totals("ordinary_miss", _LOOKBACKS[0], window)
+        total, count = range_totals("ordinary_miss", -_LOOKBACKS[0], -1, window)
         return series.withColumn("spread", (total + usual_miss * _PRIOR_POINTS) / (count + _PRIOR_POINTS))
 
     points = materialize(over_neighbours(points, with_spread, before=_LOOKBACKS[0]))
@@ -83,24 +83,13 @@ def _with_predictions(silver: DataFrame, train_before: datetime) -> DataFrame:
 def _with_features(series: DataFrame, window: WindowSpec) -> DataFrame:
     """A lookback without any error takes the next longer one's mean, and a new feed has zero."""
     means = {
-        name: F.try_divide(*_trailing_totals("error", slots, window))
+        name: F.try_divide(*range_totals("error", -slots, -1, window))
         for name, slots in zip(_FEATURES, _LOOKBACKS)
     }
     filled = {name: F.coalesce(*_FEATURES[i::-1], F.lit(0.0)) for i, name in enumerate(_FEATURES)}
     return series.withColumns(means).withColumns(filled)
 
 
-def _trailing_totals(name: str, slots: int, window: WindowSpec) -> tuple[Column, Column]:
-    """Sum and count over the preceding ``slots``, from running totals that cost one step a row."""
-    up_to_now = window.rangeBetween(Window.unboundedPreceding, -1)
-    too_old = window.rangeBetween(Window.unboundedPreceding, -slots - 1)
-    total, count = F.sum(name), F.count(name)
-    return (
-        F.zeroifnull(total.over(up_to_now)) - F.zeroifnull(total.over(too_old)),
-        count.over(up_to_now) - count.over(too_old),
-    )
-
-
 def _quantiles(rows: DataFrame, value: Column, shares: Sequence[float]) -> list[float]:
     """Quantiles read off a histogram of bounded size; unlike a sketch's, they ignore row order."""
     histogram = sorted(

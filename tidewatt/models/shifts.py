@@ -9,7 +9,7 @@ from tidewatt.analytics.points import half_hour_points, slot_start
 from tidewatt.functions.times import SLOTS_PER_DAY
 from tidewatt.models.cycle import with_daily_cycle
 from tidewatt.operators.columns import require_values
-from tidewatt.operators.sequences import over_neighbours
+from tidewatt.operators.sequences import over_neighbours, range_totals
 from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
 
 # The two points on either side of a jump must lie within this many slots of it.
@@ -42,8 +42,8 @@ def level_shifts(silver: DataFrame, min_change: float = 0.15) -> DataFrame:
             return F.when(distance <= _JUMP_REACH, F.lead(value, offset).over(window))
 
         def level(first: int, last: int) -> Column:
-            day = window.rangeBetween(first, last)
-            return F.when(F.count(value).over(day) >= _MIN_LEVEL_POINTS, F.avg(value).over(day))
+            total, count = range_totals(value, first, last, window)
+            return F.when(count >= _MIN_LEVEL_POINTS, total / count)
 
         before, after = [neighbour(-2), neighbour(-1)], [value, neighbour(1)]
         rise, fall = F.least(*after) - F.greatest(*before), F.least(*before) - F.greatest(*after)

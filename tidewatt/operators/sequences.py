@@ -54,6 +54,20 @@ def slots_ago(value: Column | str, slots: int, window: WindowSpec) -> Column:
     return F.max(value).over(window.rangeBetween(-slots, -slots))
 
 
+def range_totals(value: Column | str, first: int, last: int, window: WindowSpec) -> tuple[Column, Column]:
+    """Sum and count of ``value`` from ``first`` through ``last`` slots away.
+
+    Spark adds up a sliding range anew for each row. Two running totals cost one step a row.
+    """
+    through_last = window.rangeBetween(Window.unboundedPreceding, last)
+    before_first = window.rangeBetween(Window.unboundedPreceding, first - 1)
+    total, count = F.sum(value), F.count(value)
+    return (
+        F.zeroifnull(total.over(through_last)) - F.zeroifnull(total.over(before_first)),
+        count.over(through_last) - count.over(before_first),
+    )
+
+
 def consecutive_runs(
     series: DataFrame,
     keys: Sequence[str],

@@ -16,6 +16,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot source in a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hexadecimal keys are most of the data. Snappy cannot shrink them, and Zstandard halves them.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Unlike INT96, microsecond timestamps carry the statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,5 +1,7 @@
 """Plain Parquet tables, read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,12 +50,14 @@ def read_documents(spark: SparkSession, schema: StructType, path: str, streaming
     return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str) -> list[str]:
+def write_partitioned(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> list[str]:
     """Write a new table with one folder per value of ``column``, and return those values.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. The rows of
+    each file are in the order of ``sort_by``.
     """
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    arranged.write.partitionBy(column).parquet(path)
     prefix = f"{column}="
     names = Location(rows.sparkSession, path).names()
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
