@@ -28,8 +28,7 @@ def merge_batch(events: DataFrame, silver: SilverTable) -> DataFrame:
     A row is ``inserted``, ``updated`` (even if to the same values) or ``untouched``.
     """
     before = silver.read()
-    with staged(newest_revisions(events)) as revisions:
-        silver.merge(revisions)
+    silver.merge(newest_revisions(events))
     actions = merge_actions(before, events.select("event_id").distinct(), ["event_id"])
     return silver.read().join(actions, "event_id", "left").fillna({"action": "untouched"})
 
@@ -42,14 +41,13 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
     """
     revisions = require_instants(newest_revisions(bronze), start_ts="from_ts")
     in_range = revisions.where(utc_day("start_ts").between(first_day, last_day))
-    with staged(in_range) as candidates, staged(silver.unseen(candidates)) as restated:
-        silver.merge(restated)
+    with staged(in_range) as candidates:
+        silver.merge(silver.unseen(candidates))
 
 
 def backfill(responses: DataFrame, silver: SilverTable) -> None:
     """Load archived responses straight into Silver, keeping stored rows that were fetched later."""
-    with staged(newest_revisions(events_from_responses(responses))) as revisions:
-        silver.merge(revisions, MergePolicy.NEWER_FETCH)
+    silver.merge(newest_revisions(events_from_responses(responses)), MergePolicy.NEWER_FETCH)
 
 
 def canonical_rows(silver: DataFrame, feeds: DataFrame) -> DataFrame:

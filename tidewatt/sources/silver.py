@@ -1,6 +1,7 @@
 """The stored Silver table: the latest revision of every interval, split by the day it starts."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisi
 from tidewatt.schemas import SILVER, SILVER_FIELDS
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.versioned import Batch, Version, VersionedTable
+from tidewatt.workspace import staged
 
 
 class SilverTable(VersionedTable):
@@ -34,22 +36,29 @@ class SilverTable(VersionedTable):
         revisions: DataFrame,
         policy: MergePolicy = MergePolicy.LAST_BATCH,
         batch: Batch | None = None,
+        *,
+        is_staged: bool = False,
         on_changes: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Upsert one row per key, rewriting only the days on which those keys lay or now lie.
 
-        A missing table is created from the batch. ``revisions`` is read several times, so it should
-        be ``staged``. ``on_changes`` gets the ``accepted_changes`` before they are published, so
-        that after a failure it sees the same ones again.
+        A missing table is created from the batch. Otherwise the batch is read several times, so it
+        is first ``staged``, unless it already ``is_staged``. ``on_changes`` gets the
+        ``accepted_changes`` before they are published, so after a failure it sees the same ones again.
         """
         base = self.current()
         if base.includes(batch):
             return
-        days = self._days_reached(revisions, base)
-        stored = self.read(days, base)
-        if on_changes is not None:
-            on_changes(accepted_changes(stored, revisions, policy))
-        self.publish(base, apply_revisions(stored, revisions, policy), replacing=days, batch=batch)
+        if not base.partitions and on_changes is None:
+            self.publish(base, revisions, batch=batch)
+            return
+
+        with nullcontext(revisions) if is_staged else staged(revisions) as rows:
+            days = self._days_reached(rows, base)
+            stored = self.read(days, base)
+            if on_changes is not None:
+                on_changes(accepted_changes(stored, rows, policy))
+            self.publish(base, apply_revisions(stored, rows, policy), replacing=days, batch=batch)
 
     def _days_reached(self, revisions: DataFrame, base: Version) -> list[str]:
         """The stored days that get a revision or hold its key. Of the others, two columns are read."""
@@ -92,8 +101,14 @@ class CatalogSilver:
         revisions: DataFrame,
         policy: MergePolicy = MergePolicy.LAST_BATCH,
         batch: Batch | None = None,
+        *,
+        is_staged: bool = False,
     ) -> None:
-        """Upsert one row per key. Repeating a merge is harmless, so ``batch`` is not recorded."""
+        """Upsert one row per key, like ``SilverTable.merge``.
+
+        Repeating a merge is harmless and the format plans its own passes, so ``batch`` and
+        ``is_staged`` make no difference here.
+        """
         rows = revisions.select(*SILVER_FIELDS)
         if not self.spark.catalog.tableExists(self._name):
             rows.write.format(self._format).saveAsTable(self._name)

@@ -16,7 +16,7 @@ from tidewatt.sources.parquet import read_parquet, write_partitioned
 from tidewatt.sources.silver import CatalogSilver, SilverTable
 from tidewatt.sources.versioned import Batch, VersionedTable
 from tidewatt.streaming.runner import start_batches
-from tidewatt.workspace import scratch_folder, staged
+from tidewatt.workspace import scratch_folder
 
 _CHANGE_COLUMNS = """
     batch_day date, event_id string, change_type string, old_forecast double, new_forecast double,
@@ -35,6 +35,10 @@ class Batching(StrEnum):
     DAILY_LATEST_FIRST = "daily-latest-first"
     """One batch per UTC day of ingestion, so that the dashboard is current after the first."""
 
+    @property
+    def is_daily(self) -> bool:
+        return self is not Batching.WHOLE
+
 
 def start_upsert(
     bronze: DataFrame,
@@ -47,7 +51,7 @@ def start_upsert(
     """Merge each batch's newest row per key into Silver, creating it from the first batch."""
 
     def merge(revisions: DataFrame, batch: Batch) -> None:
-        silver.merge(revisions, policy, batch)
+        silver.merge(revisions, policy, batch, is_staged=batching.is_daily)
 
     return start_batches(bronze, _in_batches(merge, batching), checkpoint, every)
 
@@ -69,7 +73,13 @@ def start_upsert_with_change_feed(
     """Like ``start_upsert``, and append each new key and changed reading to ``feed``, once."""
 
     def merge(revisions: DataFrame, batch: Batch) -> None:
-        silver.merge(revisions, policy, batch, lambda changes: feed.append(_describe(changes), batch))
+        silver.merge(
+            revisions,
+            policy,
+            batch,
+            is_staged=batching.is_daily,
+            on_changes=lambda changes: feed.append(_describe(changes), batch),
+        )
 
     return start_batches(bronze, _in_batches(merge, batching, keep=["ingested_at"]), checkpoint, every)
 
@@ -80,11 +90,10 @@ def _in_batches(
     """A micro-batch handler that calls ``merge`` with the newest row per key of each batch."""
 
     def merge_whole(rows: DataFrame, batch: Batch) -> None:
-        with staged(newest_revisions(rows, keep)) as revisions:
-            merge(revisions, batch)
+        merge(newest_revisions(rows, keep), batch)
 
     def merge_days(rows: DataFrame, batch: Batch) -> None:
-        # One pass reduces all days. Each merge then reads a small folder whose size Spark knows.
+        # One pass reduces and stages all days. Each merge then reads only its own day's folder.
         daily = newest_revisions(rows.withColumn("day", day_label("ingested_at")), keep, per=["day"])
         schema = daily.drop("day").schema
         with scratch_folder(rows.sparkSession, "revisions") as folder:
@@ -93,7 +102,7 @@ def _in_batches(
                 revisions = read_parquet(rows.sparkSession, schema, f"{folder}/day={day}")
                 merge(revisions, batch._replace(step=step))
 
-    return merge_whole if batching is Batching.WHOLE else merge_days
+    return merge_days if batching.is_daily else merge_whole
 
 
 def _describe(changes: DataFrame) -> DataFrame:
