@@ -1,5 +1,7 @@
 """Working storage that outlives any one executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,18 +13,22 @@ from tidewatt.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatt-"))
+    temporary = tempfile.mkdtemp(prefix="tidewatt-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -41,12 +47,24 @@ def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later passes need no lineage."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, so that later passes need no lineage.
+
+    With ``free_shuffles``, Spark releases the disk of the shuffles that led there at once, rather than
+    at some later garbage collection. A job of several large steps then needs room for only one.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    if not free_shuffles:
+        return rows.checkpoint()
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # Spark reads the setting when a frame is made, so it takes a new one.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
