@@ -94,7 +94,7 @@ class Encoder:
         ids = {listed: [self._ranks[listed]] for listed in distinct if listed in self._ranks}
         others = list(distinct.difference(ids))
         ids.update(zip(others, self._processor.encode([_spell(other) for other in others], num_threads=1)))
-        return id_bytes([[i for pre_token in pre_tokens for i in ids[pre_token]] for pre_tokens in split])
+        return id_bytes([i for pre_token in pre_tokens for i in ids[pre_token]] for pre_tokens in split)
 
 
 def _spell(token: bytes) -> str:

@@ -1,11 +1,13 @@
 """Tokenizing each distinct word of a task once.
 
-No pre-token of a byte-level BPE runs over the point before a space that a visible character
-follows. Texts are cut there into chunks, mostly a word with its space and punctuation, and the
-tokens of a text are those of its chunks. A corpus repeats few chunks very often.
+No pre-token of a byte-level BPE runs over the point before a space or line break that a visible
+character follows, nor from a letter into a punctuation mark. Texts are cut there into chunks, mostly a
+word with its space, and the tokens of a text are those of its chunks. A corpus repeats them very often.
 """
 
-from collections.abc import Callable, Sequence
+import string
+import struct
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -17,6 +19,9 @@ TOKEN_ID = np.dtype("<u4")
 # Control characters, the space, and the first UTF-8 bytes of all other white space.
 _MAY_BEGIN_WHITESPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
+_LETTERS = byte_class(string.ascii_letters.encode())
+_SPACE, _LINE_BREAK = byte_class(b" "), byte_class(b"\n")
+
 _CACHE_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 150
 
@@ -24,21 +29,20 @@ _BYTES_PER_ENTRY = 150
 class ChunkCache:
     """Applies ``compute`` to the chunks that it has not seen yet, and starts afresh when it is full.
 
-    No cut is made before one of the ``special_strings``, which a tokenizer matches before it splits.
+    No cut is made in or before ``special_strings``, which a tokenizer matches before it splits.
     """
 
     def __init__(self, compute: Callable[[list[str]], Sequence], special_strings: Sequence[str] = ()) -> None:
         self._compute = compute
-        self._blocks_cut = byte_class([*_MAY_BEGIN_WHITESPACE, *(s.encode()[0] for s in special_strings)])
+        unclear = {*_MAY_BEGIN_WHITESPACE, *(special.encode()[0] for special in special_strings)}
+        self._visible = byte_class(set(range(256)) - unclear)
+        self._marks = byte_class(set(string.punctuation.encode()) - set("".join(special_strings).encode()))
         self._known: dict[bytes, object] = {}
         self._size = 0
 
     def look_up(self, texts: TextBatch) -> tuple[list, np.ndarray, np.ndarray]:
         """The value of each distinct chunk, each chunk's index among them, and the texts' chunk bounds."""
-        is_cut = np.zeros(len(texts.data) + 1, dtype=bool)
-        is_cut[:-2] = texts.flags(byte_class(b" "))[:-1] & ~texts.flags(self._blocks_cut)[1:]
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(texts)
         chunks = texts.cut_at(cuts).dictionary_encode()
         values = self._values(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         return values, chunks.indices.to_numpy(), np.searchsorted(cuts, texts.bounds)
@@ -51,6 +55,15 @@ class ChunkCache:
         chunk_lengths = lengths[chunks]
         return ids[ranges(bounds_of(lengths)[chunks], chunk_lengths)], bounds_of(chunk_lengths)[bounds]
 
+    def _cuts(self, texts: TextBatch) -> np.ndarray:
+        before_visible = texts.flags(self._visible)[1:]
+        line_break = texts.flags(_LINE_BREAK)[:-1] & before_visible
+        is_cut = np.zeros(len(texts.data) + 1, dtype=bool)
+        is_cut[:-2] = line_break | (texts.flags(_SPACE)[:-1] & before_visible)
+        is_cut[1:-1] |= line_break | (texts.flags(_LETTERS)[:-1] & texts.flags(self._marks)[1:])
+        is_cut[texts.bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _values(self, chunks: list[bytes]) -> list:
         if self._size > _CACHE_BYTES:
             self._known, self._size = {}, 0
@@ -61,7 +74,6 @@ class ChunkCache:
         return list(map(self._known.__getitem__, chunks))
 
 
-def id_bytes(rows: Sequence[Sequence[int]]) -> list[bytes]:
+def id_bytes(rows: Iterable[Sequence[int]]) -> list[bytes]:
     """Each list of ids as ``TOKEN_ID`` bytes."""
-    data = np.array([token for row in rows for token in row], TOKEN_ID).tobytes()
-    return list(TextBatch(data, bounds_of([len(row) for row in rows]) * TOKEN_ID.itemsize))
+    return [struct.pack(f"<{len(row)}I", *row) for row in rows]

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tidewatt.llm.arrays import bounds_of, list_array, rank_in_run, row_numbers, struct_array
 from tidewatt.llm.chunks import TOKEN_ID, ChunkCache, id_bytes
 from tidewatt.llm.texts import TextBatch, text_column
-from tidewatt.llm.vocabulary import read_definition, special_strings
+from tidewatt.llm.tokenizer import ChunkTokenizer, read_definition
 from tidewatt.workspace import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
@@ -66,12 +65,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_
     definition = read_definition(tokenizer_path)
 
     def prepare():
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode(chunks: list[str]) -> list[bytes]:
-            return id_bytes([tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks])
-
-        cache = ChunkCache(encode, special_strings(tokenizer))
+        tokenizer = ChunkTokenizer(definition)
+        cache = ChunkCache(lambda new: id_bytes(map(tokenizer.encode, new)), tokenizer.special_strings)
         return lambda texts: _cut(*cache.token_ids(texts), end_id, max_tokens)
 
     return documents.select("doc_id", F.inline_outer(text_column(prepare, _PIECES, "text")))

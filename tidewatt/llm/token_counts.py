@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tidewatt.llm.arrays import row_sums, struct_array
 from tidewatt.llm.chunks import ChunkCache
 from tidewatt.llm.texts import TextBatch, text_column, with_fields
-from tidewatt.llm.vocabulary import read_definition, special_strings
+from tidewatt.llm.tokenizer import ChunkTokenizer, read_definition
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -24,26 +24,23 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = read_definition(tokenizer_path)
     whole_tokens = prove_whole_tokens(Tokenizer.from_str(definition))
-    counts = text_column(lambda: TokenCounter(definition, whole_tokens), "n_bytes long, n_tokens long", "text")
-    return with_fields(documents, counts)
+    counts = "n_bytes long, n_tokens long"
+    return with_fields(documents, text_column(lambda: TokenCounter(definition, whole_tokens), counts, "text"))
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The vocabulary strings that the merges turn into exactly one token."""
-    merge = tokenizer.model.tokenize
-    return frozenset(entry for entry in tokenizer.get_vocab(with_added_tokens=False) if len(merge(entry)) == 1)
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    return frozenset(entry for entry in entries if len(tokenizer.model.tokenize(entry)) == 1)
 
 
 class TokenCounter:
     """Counts the bytes and tokens of one task's texts."""
 
     def __init__(self, definition: str, whole_tokens: frozenset[str]) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = self._tokenizer.model.tokenize
-        self._specials = special_strings(self._tokenizer)
+        self._tokenizer = ChunkTokenizer(definition)
         self._whole_tokens = whole_tokens
-        self._chunks = ChunkCache(lambda chunks: [self._count(chunk) for chunk in chunks], self._specials)
+        self._chunks = ChunkCache(lambda new: list(map(self._count, new)), self._tokenizer.special_strings)
 
     def __call__(self, texts: TextBatch) -> pa.Array:
         counts, chunks, bounds = self._chunks.look_up(texts)
@@ -51,9 +48,7 @@ class TokenCounter:
         return struct_array(n_bytes=np.diff(texts.bounds), n_tokens=n_tokens)
 
     def _count(self, chunk: str) -> int:
-        if any(special in chunk for special in self._specials):
-            return len(self._tokenizer.encode(chunk, add_special_tokens=False))
-        return sum(
-            1 if pre_token in self._whole_tokens else len(self._merge(pre_token))
-            for pre_token, _ in self._split(chunk)
-        )
+        pre_tokens = self._tokenizer.pre_tokens(chunk)
+        if pre_tokens is None:
+            return len(self._tokenizer.encode(chunk))
+        return sum(1 if p in self._whole_tokens else len(self._tokenizer.merge(p)) for p in pre_tokens)

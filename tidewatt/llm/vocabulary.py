@@ -1,7 +1,6 @@
 """Reading the vocabulary files of byte-level BPE tokenizers."""
 
 import base64
-import json
 import os
 from pathlib import Path
 
@@ -21,29 +20,3 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a tiktoken file with their ranks, which are also their ids."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in lines}
-
-
-def read_definition(path: str) -> str:
-    """A tokenizers JSON file, refused unless its texts can be encoded word by word."""
-    text = Path(path).read_text(encoding="utf-8")
-    definition = json.loads(text)
-    splitter = definition.get("pre_tokenizer") or {}
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or definition.get("normalizer")
-        or definition["model"].get("dropout")
-        or any(_reaches_over_spaces(token) for token in definition.get("added_tokens", []))
-    ):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-    return json.dumps(definition | {"truncation": None, "padding": None}, ensure_ascii=False)
-
-
-def _reaches_over_spaces(token: dict) -> bool:
-    return " " in token["content"] or token["lstrip"] or token["rstrip"]
-
-
-def special_strings(tokenizer) -> list[str]:
-    """The strings that a tokenizers ``Tokenizer`` matches before it splits a text."""
-    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
