@@ -25,7 +25,8 @@ _OTHER_WORD = "xxx"
 class LicenceModel:
     """``weights`` has a row per n-gram and a column per family; ``UNKNOWN`` is the first family.
 
-    ``templates`` holds each template's family, text and n-gram numbers.
+    ``templates`` holds each template's family, its text, and the numbers of its n-grams after the opening,
+    which notices word freely.
     """
 
     families: tuple[str, ...]
@@ -75,7 +76,11 @@ def fit_licence_model(
         return inputs, np.array([families.index(family) for family, _ in rows])
 
     weights = _calibrate(_fit_softmax(*examples(seed=1), len(families), penalty, steps), *examples(seed=2))
-    confirming = tuple((family, text, numbers(words_of(text))) for family, text in texts if family != UNKNOWN)
+    confirming = tuple(
+        (family, text, numbers(words_of(text.removeprefix(_opening(text)))))
+        for family, text in texts
+        if family != UNKNOWN
+    )
     return LicenceModel(families, ngrams, weights[:-1], weights[-1], confirming)
 
 
@@ -83,8 +88,12 @@ def _is_telling(word: str) -> bool:
     return word not in FUNCTION_WORDS and not word.isdigit()
 
 
+def _opening(text: str) -> str:
+    return next((opening for opening in NOTICE_OPENINGS if text.startswith(opening)), "")
+
+
 def _variations(text: str, count: int, chance: random.Random) -> Iterator[list[str]]:
-    opening = next((opening for opening in NOTICE_OPENINGS if text.startswith(opening)), None)
+    opening = _opening(text)
     yield words_of(text)
     for _ in range(count - 1):
         words = words_of(text.replace(opening, chance.choice(NOTICE_OPENINGS), 1) if opening else text)

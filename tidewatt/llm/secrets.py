@@ -45,6 +45,9 @@ _DIGESTS = (
 _NAME_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
 _MEAN_NAME_PART = 3.5
 
+# A string of fewer different characters is a filler or a mask, however badly it tokenizes.
+_MIN_DISTINCT = 8
+
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -125,15 +128,13 @@ class SecretScanner:
 
     def _is_random(self, candidate: str) -> bool:
         rest = self._digest.sub("", candidate)
-        parts = self._name_part.findall(rest)
-        if len(rest) < self._test.min_length or self._is_identifier(parts):
+        if len(rest) < self._test.min_length or len(set(rest)) < _MIN_DISTINCT or self._is_identifier(rest):
             return False
         return len(rest) < self._test.max_characters_per_token * len(self._encoding.encode_ordinary(rest))
 
-    @staticmethod
-    def _is_identifier(parts: list[str]) -> bool:
+    def _is_identifier(self, text: str) -> bool:
         """Made of parts as long as words, or, like a date or a serial number, of numbers and a few letters."""
-        words = [part for part in parts if not part.isdigit()]
+        words = [part for part in self._name_part.findall(text) if not part.isdigit()]
         return len(words) < 3 or sum(map(len, words)) >= _MEAN_NAME_PART * len(words)
 
     def _suspects(self, texts: TextBatch) -> Iterator[str | None]:
