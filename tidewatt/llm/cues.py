@@ -48,18 +48,24 @@ def _shared_vocabulary(batches: Sequence[Words]) -> tuple[np.ndarray, list[np.nd
     return features, np.split(rows[encoded.indices.to_numpy()], bounds_of(list(map(len, batches)))[1:-1])
 
 
-def _candidates(features: np.ndarray, word: np.ndarray, document: np.ndarray, counts: np.ndarray, toxic: np.ndarray):
-    """Feature, toxic document and number of occurrences, for the features with enough lift."""
+def _candidates(
+    features: np.ndarray, word: np.ndarray, document: np.ndarray, counts: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature, toxic document and how strongly the one speaks for the other, for lifted features.
+
+    A word that is harmless once can be telling when it is repeated, so both cases are judged.
+    """
     distinct, number = np.unique(features, return_inverse=True)
     present = features[word] != NO_FEATURE
     pairs, pair = np.unique(number[word[present]] * len(toxic) + document[present], return_inverse=True)
     feature, holder = np.divmod(pairs, len(toxic))
-    in_toxic = np.bincount(feature[toxic[holder]], minlength=len(distinct))
-    in_clean = np.bincount(feature[~toxic[holder]], minlength=len(distinct))
-    lifted = (in_toxic >= 2) & (in_toxic * (~toxic).sum() >= MIN_LIFT * in_clean * toxic.sum())
-    kept = lifted[feature] & toxic[holder]
-    purity = in_toxic / np.maximum(in_toxic + in_clean, 1)
-    strength = purity[feature] * np.sqrt(np.minimum(np.bincount(pair, counts[present], len(pairs)), 4))
+    occurrences, strength = np.bincount(pair, counts[present], len(pairs)), np.zeros(len(pairs))
+    for counted in (occurrences >= 1, occurrences >= 2):
+        in_toxic = np.bincount(feature[counted & toxic[holder]], minlength=len(distinct))
+        in_clean = np.bincount(feature[counted & ~toxic[holder]], minlength=len(distinct))
+        lifted = (in_toxic >= 2) & (in_toxic * (~toxic).sum() >= MIN_LIFT * in_clean * toxic.sum())
+        strength += counted * (lifted * in_toxic / np.maximum(in_toxic + in_clean, 1))[feature]
+    kept = (strength > 0) & toxic[holder]
     return distinct[feature[kept]], holder[kept], strength[kept]
 
 
