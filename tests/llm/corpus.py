@@ -58,7 +58,9 @@ def batch_of(texts: list[str]) -> TextBatch:
 
 def folder_of(folder: Path, texts: list) -> str:
     """A data folder with these documents, numbered from 0."""
-    table = pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+    table = pa.table(
+        {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    )
     pq.write_table(table, folder / "documents.parquet")
     return str(folder)
 

@@ -29,7 +29,9 @@ def recall_of(rows, vectors: np.ndarray, k: int) -> float:
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         own = sorted(row[1:] for row in rows if row.query_id == query)
         ids = [vec_id for _, vec_id, _ in own]
-        assert own == [(rank, i, scores[i]) for rank, i in enumerate(sorted(ids, key=lambda i: (-scores[i], i)), 1)]
+        assert own == [
+            (rank, i, scores[i]) for rank, i in enumerate(sorted(ids, key=lambda i: (-scores[i], i)), 1)
+        ]
         assert len(set(ids) - {query}) == k
         scores[query] = -np.inf
         hits.append(np.isin(np.argsort(-scores, kind="stable")[:k], ids).mean())
@@ -38,7 +40,9 @@ def recall_of(rows, vectors: np.ndarray, k: int) -> float:
 
 def test_recall_on_the_sample_embeddings(spark, data_root):
     folder = data_root / "sf0.1"
-    vectors = np.array(pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
+    vectors = np.array(
+        pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
+    )
     assert recall_of(jobs.nearest_embeddings(spark, str(folder)).collect(), vectors, 20) >= 0.9
 
 
@@ -91,14 +95,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, label, cell_size):
     vectors = clustered(1200, 25, 0.3)
     vectors[::3] = vectors[0]
     labels = np.arange(len(vectors)) % 7 // 5
-    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & ((labels[:, None] == labels) | (label is None))
+    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & (
+        (labels[:, None] == labels) | (label is None)
+    )
     rows = embeddings_of(spark, vectors.tolist(), labels.tolist())
-    expected = [(n, linked[n].sum() - 1, first, n == first) for n, first in enumerate(smallest_reachable(linked))]
+    expected = [
+        (n, linked[n].sum() - 1, first, n == first) for n, first in enumerate(smallest_reachable(linked))
+    ]
     assert in_order(near_duplicate_vectors(rows, 0.93, label, cell_size)) == expected
 
 
 def test_unusable_vectors_null_labels_and_other_lengths_link_with_nothing(spark):
     vectors = [[1.0, 1.0], [1.0, 1.0], [2.0, 2.1], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0, 0.0], *UNUSABLE * 2]
     ids = [1, 1, None, *range(3, len(vectors))]
-    rows = in_order(near_duplicate_vectors(embeddings_of(spark, vectors, [0, 0, 0, None, None] + [0] * 13, ids)))
+    rows = in_order(
+        near_duplicate_vectors(embeddings_of(spark, vectors, [0, 0, 0, None, None] + [0] * 13, ids))
+    )
     assert rows == [(1, 2, 1, True)] * 2 + [(n, 0, n, True) for n in ids[3:]] + [(None, 2, 1, False)]

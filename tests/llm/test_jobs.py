@@ -89,11 +89,15 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     clean = [" ".join(prose(n, 80)) for n in range(60)]
     toxic = [" ".join([*prose(100 + n, 40), "grazzle", *prose(200 + n, 9), "grazzle"]) for n in range(15)]
     quoting = " ".join([*prose(300, 90), *prose(1, 30)])
-    texts = [*clean, *toxic, clean[0].upper().replace("Ä", "ä"), quoting, " ".join(prose(2, 25)), "password=abcdef"]
+    texts = [
+        *clean, *toxic, clean[0].upper().replace("Ä", "ä"), quoting, " ".join(prose(2, 25)), "password=abcdef"
+    ]
     folder = write_tables(tmp_path, texts, range(len(texts)), [int(text in toxic) for text in texts], [])
     after_simhash = dict(enumerate(clean)) | {n: texts[n] for n in (76, 77, 78)}
     after_substrings = dict(enumerate(clean)) | {76: " ".join(prose(300, 90)) + " ", 78: texts[78]}
-    expected = [after_simhash | {75: texts[75]}, after_simhash, after_substrings, after_substrings | {78: "[SECRET]"}]
+    expected = [
+        after_simhash | {75: texts[75]}, after_simhash, after_substrings, after_substrings | {78: "[SECRET]"}
+    ]
 
     docs = documents = jobs.read_table(spark, folder, "documents")
     for (name, stage), wanted in zip(corpus_pipeline.STAGES, expected):

@@ -53,7 +53,12 @@ def test_nearly_all_random_keys_are_exposed(scanner):
 def test_base_spans_equal_the_plain_patterns(spark, tmp_path, sample_dir):
     texts = [*ODD_TEXTS, *sample_texts(sample_dir)]
     rules = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", 2, 6),
+        (
+            "assign",
+            r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""",
+            2,
+            6,
+        ),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
@@ -104,7 +109,9 @@ def licence_model():
 
 
 def test_held_out_notices_get_their_family_and_other_texts_none(spark, licence_model):
-    rows = in_order(licences.scan_licences(documents_of(spark, [*HELD_OUT_NOTICES, *ODD_TEXTS]), licence_model))
+    rows = in_order(
+        licences.scan_licences(documents_of(spark, [*HELD_OUT_NOTICES, *ODD_TEXTS]), licence_model)
+    )
     assert dict(zip(HELD_OUT_NOTICES, (row.licence for row in rows))) == HELD_OUT_NOTICES
     assert all(row[1:] == ("unknown", [], []) for row in rows[len(HELD_OUT_NOTICES) :])
     assert (licence_model.weights == 0).mean() > 0.5
@@ -112,7 +119,9 @@ def test_held_out_notices_get_their_family_and_other_texts_none(spark, licence_m
 
 def test_each_paragraph_is_a_finding_and_each_repeated_row_a_result(spark, licence_model):
     text = "Some words.\nReleased under the MIT License.\r\nMore words\n\nLicensed under CC BY-NC 4.0."
-    first, second = licences.scan_licences(documents_of(spark, [text] * 2, [None] * 2), licence_model).collect()
+    first, second = licences.scan_licences(
+        documents_of(spark, [text] * 2, [None] * 2), licence_model
+    ).collect()
     assert first == second and first.licences == ["CC-BY-NC", "MIT"]
     assert [(f.paragraph, f.overlap, f.confirmed) for f in first.findings] == [(1, 1.0, True), (3, 1.0, True)]
 
@@ -126,6 +135,8 @@ def test_the_samples_licence_lines_are_found_without_python(spark, sample_dir):
         "All rights reserved.": "proprietary",
     }
     found = jobs.licence_findings(spark, sample_dir)
-    expected = [[family for line, family in lines.items() if line in text] for text in sample_texts(sample_dir)]
+    expected = [
+        [family for line, family in lines.items() if line in text] for text in sample_texts(sample_dir)
+    ]
     assert [row.licences for row in in_order(found)] == expected and any(expected)
     assert not re.search("Python|Arrow|Pandas|RDD", found._jdf.queryExecution().executedPlan().toString())

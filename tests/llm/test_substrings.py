@@ -29,10 +29,14 @@ def kept_words(texts, window):
 def repetitive_texts():
     chance = random.Random(5)
     passage, long = prose(1, 60), prose(2, 1500)
-    texts = [" ".join([*prose(100 + n, n % 30), *passage[n % 7 : 60 - n % 43], *prose(n, 9)]) for n in range(80)]
+    texts = [
+        " ".join([*prose(100 + n, n % 30), *passage[n % 7 : 60 - n % 43], *prose(n, 9)]) for n in range(80)
+    ]
     texts += [" ".join(word if chance.random() > 0.03 else "edit" for word in long) for _ in range(6)]
     texts += [" ".join(chance.choices("ab", weights=[9, 1], k=400)) for _ in range(4)]
-    texts += ["la " * 20, "na " * 21, "ta da " * 300, " ".join(prose(3, 300) * 3), "\n".join(long), *ODD_TEXTS]
+    texts += [
+        "la " * 20, "na " * 21, "ta da " * 300, " ".join(prose(3, 300) * 3), "\n".join(long), *ODD_TEXTS
+    ]
     texts += [" ".join(passage).upper(), " ".join(long[:10]), " ".join(long[10:20])]
     chance.shuffle(texts)
     return texts
@@ -54,7 +58,9 @@ def test_the_rest_of_a_text_keeps_its_white_space(spark):
 
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     documents = documents_of(spark, ["a b c"] * 3 + ["d e f", "d e f g"], [5, 5, None, 9, 9])
-    removed = sorted((str(row.doc_id), row.n_removed) for row in remove_repeats(documents, window=3).collect())
+    removed = sorted(
+        (str(row.doc_id), row.n_removed) for row in remove_repeats(documents, window=3).collect()
+    )
     assert removed == [("5", 0), ("5", 0), ("9", 0), ("9", 3), ("None", 3)]
 
 
@@ -77,4 +83,6 @@ def test_matching_statistics_equal_a_search_for_every_suffix(known, rows, cap):
             expected.append((len(longest), first_ends[longest]))
     symbols = np.array([symbol for row in rows for symbol in row], dtype=np.int32)
     automaton = SuffixAutomaton.build(np.array(known))
-    assert list(zip(*automaton.matching_statistics(symbols, bounds_of(list(map(len, rows))), cap))) == expected
+    assert list(
+        zip(*automaton.matching_statistics(symbols, bounds_of(list(map(len, rows))), cap))
+    ) == expected

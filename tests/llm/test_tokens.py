@@ -14,7 +14,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from tests.llm.corpus import ODD_TEXTS, batch_of, documents_of, folder_of, in_order, sample_texts, tricky_texts
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    batch_of,
+    documents_of,
+    folder_of,
+    in_order,
+    sample_texts,
+    tricky_texts,
+)
 from tidewatt.llm import byte_bpe, jobs, packing, token_counts
 from tidewatt.llm.packing import PackingRule
 from tidewatt.llm.tokenizer import read_definition
@@ -82,7 +90,9 @@ def test_encoding_equals_tiktokens_and_decoding_undoes_it(spark, tmp_path, encod
         return hashlib.sha256(text.encode()).hexdigest()
 
     ids = [encoding.encode_ordinary(text or "") for text in texts]
-    expected = [(len(own), digest(",".join(map(str, own))), digest(text or "")) for own, text in zip(ids, texts)]
+    expected = [
+        (len(own), digest(",".join(map(str, own))), digest(text or "")) for own, text in zip(ids, texts)
+    ]
     assert [row[1:] for row in in_order(jobs.byte_bpe_digests(spark, folder_of(tmp_path, texts)))] == expected
 
 

@@ -47,7 +47,9 @@ def insulting_texts():
 def test_spans_are_learned_from_marked_words_or_from_document_labels(spark, marked):
     texts = insulting_texts()
     starts = [text.find("wuxful") for text in texts]
-    rows = [(n, int(start >= 0), [(start, start + 14)] if start >= 0 else None) for n, start in enumerate(starts)]
+    rows = [
+        (n, int(start >= 0), [(start, start + 14)] if start >= 0 else None) for n, start in enumerate(starts)
+    ]
     labels = spark.createDataFrame(
         [*rows, rows[0], (1, None, None), (None, 1, None)], f"{LABELS}, spans array<struct<start: long, end: long>>"
     )

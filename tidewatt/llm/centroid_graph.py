@@ -42,11 +42,15 @@ class CentroidGraph:
     def build(cls, centroids: np.ndarray, degree: int = 16) -> "CentroidGraph":
         count, degree = len(centroids), min(degree, len(centroids) - 1)
         blocks = np.array_split(centroids, count // 256 + 1)
-        nearest = [np.argpartition(-block @ centroids.T, degree, axis=1)[:, : degree + 1].copy() for block in blocks]
+        nearest = [
+            np.argpartition(-block @ centroids.T, degree, axis=1)[:, : degree + 1].copy() for block in blocks
+        ]
         strides = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
         return cls(centroids, np.hstack([np.concatenate(nearest), strides]))
 
-    def search(self, points: np.ndarray, beam: int, ratio: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(
+        self, points: np.ndarray, beam: int, ratio: float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Point, centroid and distance, by point and then nearest first.
 
         A point gets its ``beam`` nearest centroids found, and all found within ``ratio`` times the
@@ -85,5 +89,7 @@ class CentroidGraph:
 
     def _distances(self, points: np.ndarray, point: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         parts = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(point), _PAIRS_AT_ONCE))
-        cosines = [np.einsum("ij,ij->i", points[point[part]], self.centroids[centroid[part]]) for part in parts]
+        cosines = [
+            np.einsum("ij,ij->i", points[point[part]], self.centroids[centroid[part]]) for part in parts
+        ]
         return chord(np.concatenate(cosines))

@@ -74,7 +74,9 @@ def _greedy_net(points: np.ndarray, scale: float) -> np.ndarray:
     return centre
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of row numbers that hold every pair of unit vectors with at least ``min_cosine`` once.
 
     Both trees are descended together. Two nodes are dropped once their centres lie further apart than

@@ -39,7 +39,9 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([*columns[_SHORTEST_PREFIX - 1 :], whole]), rows
 
 
-def forward_backward(scores: np.ndarray, coupling: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    scores: np.ndarray, coupling: float, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each word is flagged, and that it and the next word both are."""
     odds = np.exp(np.clip(scores, -40, 40))
     factors = np.full(len(odds) + 1, np.exp(coupling))
@@ -87,7 +89,9 @@ class Tagger:
         slots = pc.index_in(features.ravel(), pa.array(self.features)).fill_null(len(self.features))
         return slots.to_numpy().reshape(features.shape), rows
 
-    def posteriors(self, slots: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def posteriors(
+        self, slots: np.ndarray, rows: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         bias, coupling = self.weights[-2:]
         return forward_backward((self.weights[slots].sum(axis=1) + bias)[rows], coupling, bounds)
 
@@ -124,7 +128,9 @@ def _gradient(tagger: Tagger, slots: np.ndarray, rows: np.ndarray, bounds: np.nd
     """How much more often each feature is flagged in the labels than the model expects."""
     flagged, both = tagger.posteriors(slots, rows, bounds)
     surplus = np.bincount(rows, tags - flagged, len(slots))
-    gradient = np.bincount(slots.ravel(), np.repeat(surplus, slots.shape[1]), len(tagger.weights)).astype(float)
+    gradient = np.bincount(
+        slots.ravel(), np.repeat(surplus, slots.shape[1]), len(tagger.weights)
+    ).astype(float)
     adjacent = np.ones(len(tags) + 1, dtype=bool)
     adjacent[bounds] = False
     gradient[-3:] = 0, surplus.sum(), ((tags[:-1] & tags[1:]) - both)[adjacent[1:-1]].sum()

@@ -69,7 +69,9 @@ def _candidates(
     return distinct[feature[kept]], holder[kept], strength[kept]
 
 
-def _cover(features: np.ndarray, document: np.ndarray, strength: np.ndarray, n_documents: int, surprise: float):
+def _cover(
+    features: np.ndarray, document: np.ndarray, strength: np.ndarray, n_documents: int, surprise: float
+):
     """Take the feature that explains most of what is unexplained, until none explains enough."""
     weights, cues = np.ones(n_documents), []
     distinct, feature = np.unique(features, return_inverse=True)

@@ -55,9 +55,16 @@ def near_duplicate_vectors(
     summary = (
         with_component_id(classes.select("node", "first_id", "content", "copies"), found)
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .select("content", "copies", "component_id", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
+        .select(
+            "content",
+            "copies",
+            "component_id",
+            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+        )
+    )
+    linked = salted_join(
+        rows.select("vec_id", "content"), summary, ["content"], size="copies", spread_by="vec_id"
     )
-    linked = salted_join(rows.select("vec_id", "content"), summary, ["content"], size="copies", spread_by="vec_id")
     alone = embeddings.where(~takes_part).select("vec_id", F.lit(0).cast("long"), "vec_id")
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     return linked.select("vec_id", "n_links", "component_id").union(alone).withColumn("kept", kept)
@@ -100,7 +107,9 @@ def _link_cells(assigned: DataFrame, min_cosine: float, cell_size: int) -> DataF
     """``node``, an ``other`` node that it is connected to or itself, and a share of its ``links``."""
 
     def link(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        nodes, copies, homes = columns_of(pa.concat_tables([residents, visitors], promote_options="default"), *carried)
+        nodes, copies, homes = columns_of(
+            pa.concat_tables([residents, visitors], promote_options="default"), *carried
+        )
         links, forest = np.zeros(len(nodes), np.int64), Forest(nodes)
         vectors = (unit_rows(matrix_of(table["embedding"])) for table in (residents, visitors))
         for left, right in close_pairs(*vectors, min_cosine):
@@ -116,7 +125,9 @@ def _link_cells(assigned: DataFrame, min_cosine: float, cell_size: int) -> DataF
     carried = ("node", "copies", "home")
     return cogroup_in_tiles(
         Side(assigned.select(F.col("home").alias("group"), "embedding", *carried), 2 * cell_size, ["node"]),
-        Side(assigned.select(F.explode("cells").alias("group"), "embedding", *carried), 2 * cell_size, ["node"]),
+        Side(
+            assigned.select(F.explode("cells").alias("group"), "embedding", *carried), 2 * cell_size, ["node"]
+        ),
         link,
         "node long, other long, links long",
     )

@@ -65,7 +65,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(documents, tokenizer_path(TOKENIZER))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +120,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     patterns = ("assign", "access", "hex")
     return secrets.find_secrets(documents, tokenizer_path(TOKENIZER_RANKS)).select(

@@ -69,7 +69,9 @@ def fit_licence_model(
     def examples(seed: int) -> tuple[np.ndarray, np.ndarray]:
         chance = random.Random(seed)
         rows = [(family, words) for family, text in texts for words in _variations(text, variations, chance)]
-        rows += [(UNKNOWN, chance.sample(ngrams, min(size % 3, len(ngrams)))) for size in range(len(rows) // 5)]
+        rows += [
+            (UNKNOWN, chance.sample(ngrams, min(size % 3, len(ngrams)))) for size in range(len(rows) // 5)
+        ]
         inputs = np.zeros((len(rows), len(ngrams) + 1), dtype=np.float32)
         for row, (_, words) in enumerate(rows):
             inputs[row, [*numbers(words), -1]] = 1
@@ -109,7 +111,9 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def _fit_softmax(inputs: np.ndarray, labels: np.ndarray, classes: int, penalty: float, steps: int) -> np.ndarray:
+def _fit_softmax(
+    inputs: np.ndarray, labels: np.ndarray, classes: int, penalty: float, steps: int
+) -> np.ndarray:
     """Proximal AdaGrad. The last input is the constant, whose weights are not penalised."""
     weights = np.zeros((inputs.shape[1], classes), dtype=np.float32)
     squares = np.full_like(weights, 1e-5)
@@ -129,7 +133,9 @@ def _calibrate(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> n
     unknown = np.eye(weights.shape[1])[0]
 
     def loss(setting: tuple[float, float]) -> float:
-        return -_log_softmax(setting[0] * logits + setting[1] * unknown)[np.arange(len(labels)), labels].mean()
+        return -_log_softmax(setting[0] * logits + setting[1] * unknown)[
+            np.arange(len(labels)), labels
+        ].mean()
 
     scale, offset = min(product(np.geomspace(0.5, 2, 13), np.linspace(-2, 2, 17)), key=loss)
     calibrated = scale * weights

@@ -80,7 +80,8 @@ TEMPLATES = {
     "proprietary": (
         "All rights reserved.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+        "No part of this publication may be reproduced without the prior written permission of the "
+        "publisher.",
     ),
 }
 

@@ -48,7 +48,9 @@ def scan_licences(
     )
     findings = F.coalesce("findings", F.array())
     confirmed = F.filter(findings, lambda own: own["confirmed"])
-    likeliest = F.array_max(F.transform(confirmed, lambda own: F.struct(own["probability"], own["family"].alias("f"))))
+    likeliest = F.array_max(
+        F.transform(confirmed, lambda own: F.struct(own["probability"], own["family"].alias("f")))
+    )
     return (
         documents.select("doc_id", *document_key())
         .join(found, _DOCUMENT, "left")
@@ -93,8 +95,12 @@ def classify_paragraphs(documents: DataFrame, model: LicenceModel) -> DataFrame:
         lambda sums, number: F.zip_with(sums, F.get(weights, number), lambda a, b: a + b),
     )
     scored = with_column_once(known, "logits", logits).withColumn("top", F.array_max("logits"))
-    family = F.get(_constant(model.families, "array<string>"), (F.array_position("logits", F.col("top")) - 1).cast("int"))
-    probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
+    family = F.get(
+        _constant(model.families, "array<string>"), (F.array_position("logits", F.col("top")) - 1).cast("int")
+    )
+    probability = 1 / F.aggregate(
+        "logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top"))
+    )
     return (
         scored.withColumns({"family": family, "probability": probability})
         .withColumn("closest", _closest_template(model))
@@ -113,7 +119,9 @@ def _closest_template(model: LicenceModel) -> Column:
         overlap = F.try_divide(shared, F.size(template["numbers"]))
         return F.struct(overlap.alias("overlap"), template["text"].alias("template"))
 
-    return F.array_max(F.transform(F.filter(templates, lambda own: own["family"] == F.col("family")), compared))
+    return F.array_max(
+        F.transform(F.filter(templates, lambda own: own["family"] == F.col("family")), compared)
+    )
 
 
 def _constant(value, data_type: str) -> Column:

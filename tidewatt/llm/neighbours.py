@@ -76,7 +76,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     """Post every usable row of ``vec_id`` and ``embedding``."""
     vectors = _usable(embeddings)
     squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    count, width, scale = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))).first()
+    count, width, scale = vectors.agg(
+        F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))
+    ).first()
 
     def on_sphere(rows: pa.Array) -> np.ndarray:
         # One more coordinate gives all vectors the same length, so the nearest has the largest product.
@@ -87,7 +89,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     if count:
         distinct = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
         sample = on_sphere(distinct.limit(settings.sample_size).toArrow()["embedding"])
-        centroids = balanced_centroids(sample, min(-(-count // settings.list_size), settings.max_lists, len(sample)))
+        centroids = balanced_centroids(
+            sample, min(-(-count // settings.list_size), settings.max_lists, len(sample))
+        )
     graph = CentroidGraph.build(centroids)
     lists_per_group = max(1, len(centroids) * settings.rows_per_task // max(count * settings.max_replicas, 1))
 
@@ -138,7 +142,9 @@ def tune_ratio(
     """The smallest ratio at which ``sample_size`` queries reach ``recall``, and the recall measured there."""
     sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow().sort_by("vec_id")
     truth = F.broadcast(brute_force(index.vectors, sample, k).select("query_id", "vec_id"))
-    posted = index.postings.join(truth, "vec_id").select("query_id", "vec_id", F.explode("lists").alias("list"))
+    posted = index.postings.join(truth, "vec_id").select(
+        "query_id", "vec_id", F.explode("lists").alias("list")
+    )
     wanted = posted.distinct().toArrow().sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
     if not len(wanted):
         return np.inf, 1.0
@@ -160,7 +166,9 @@ def tune_ratio(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return embeddings.where(is_usable() & F.isnotnull("vec_id")).select(F.col("vec_id").cast("long"), "embedding")
+    return embeddings.where(is_usable() & F.isnotnull("vec_id")).select(
+        F.col("vec_id").cast("long"), "embedding"
+    )
 
 
 def _lists_to_read(graph: CentroidGraph, queries: pa.Array, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +230,9 @@ class _BestSoFar:
         start = 0
         while start < len(vectors):
             # Small blocks come first, so that the floor has risen before the large ones.
-            block = vectors[start : start + min(start + 2 * self._k, _SCORES_AT_ONCE // (len(queries) + 1) + 1)]
+            block = vectors[
+                start : start + min(start + 2 * self._k, _SCORES_AT_ONCE // (len(queries) + 1) + 1)
+            ]
             scores = self._queries[queries] @ self._vectors[block].T
             rows, columns = np.nonzero(scores >= (self._floor - self._tolerance)[queries, None])
             self._pending.append((queries[rows], block[columns]))

@@ -55,7 +55,9 @@ class PackingRule:
         return np.array([self.max_tokens, self.max_documents, attention], dtype=float)
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 1024) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 1024
+) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what is longer than ``max_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned
@@ -80,12 +82,16 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, end_id: int, max_tokens: int) -> p
     piece = rank_in_run(document)
     ends = sizes[document] - (counts[document] - 1 - piece) * max_tokens
     starts = np.maximum(ends - max_tokens, 0)
-    data = TextBatch(np.insert(ids, bounds[1:], end_id).tobytes(), bounds_of(ends - starts) * TOKEN_ID.itemsize)
+    data = TextBatch(
+        np.insert(ids, bounds[1:], end_id).tobytes(), bounds_of(ends - starts) * TOKEN_ID.itemsize
+    )
     pieces = struct_array(piece=piece, start=starts, length=ends - starts, ids=data.cut_at(data.bounds))
     return list_array(piece_bounds, pieces)
 
 
-def pack_pieces(pieces: DataFrame, rule: PackingRule = PackingRule(), pieces_per_shard: int = 25_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, rule: PackingRule = PackingRule(), pieces_per_shard: int = 25_000
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``piece`` and a ``length``.
 
     Offsets run from 0 without gaps. Equal lengths are placed in the order of ``doc_id`` and ``piece``,

@@ -44,7 +44,9 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
 
     ``texts`` has the ``DOCUMENT`` columns and ``text`` as bytes.
     """
-    anchors = texts.mapInArrow(lambda batches: _anchors(batches, window), f"{PLACE_FIELDS}, stop long, hash long")
+    anchors = texts.mapInArrow(
+        lambda batches: _anchors(batches, window), f"{PLACE_FIELDS}, stop long, hash long"
+    )
     stretches = (
         anchors.withColumn("holders", F.count("*").over(Window.partitionBy(F.expr(_SAME_HASH))))
         .where("hash IS NULL OR holders > 1")
@@ -124,7 +126,9 @@ def _cut_out(texts: TextBatch, stretches: pa.ListArray) -> pa.Array:
     bounds = bounds_of(stretches.value_lengths().to_numpy())
     starts, sizes = (field.to_numpy() for field in stretches.flatten().flatten())
     spellings = words.spellings().take(ranges(words.bounds[row_numbers(bounds)] + starts, sizes))
-    return list_array(bounds, struct_array(start=starts, n_words=sizes, text=join_words(spellings, bounds_of(sizes))))
+    return list_array(
+        bounds, struct_array(start=starts, n_words=sizes, text=join_words(spellings, bounds_of(sizes)))
+    )
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -140,6 +144,8 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         sources = places.take(source).to_struct_array()
         yield (
             places.take(np.concatenate([passage[sent], later]))
-            .append_column("hash", pa.concat_arrays([pa.array(hashes[sent]), pa.nulls(len(later), pa.int64())]))
+            .append_column(
+                "hash", pa.concat_arrays([pa.array(hashes[sent]), pa.nulls(len(later), pa.int64())])
+            )
             .append_column("source", pa.concat_arrays([pa.nulls(sent.sum(), sources.type), sources]))
         )

@@ -24,7 +24,12 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Kind, pattern, the group that is measured and its least length. Shorter matches are dropped.
 _PATTERNS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
@@ -71,7 +76,9 @@ def find_secrets(documents: DataFrame, ranks_path: str, test: RandomnessTest = R
     """
     ranks = read_ranks(ranks_path)
     spans = "array<struct<kind: string, start: long, end: long>>"
-    return documents.withColumn("secrets", text_column(lambda: SecretScanner(ranks, test).scan, spans, "text"))
+    return documents.withColumn(
+        "secrets", text_column(lambda: SecretScanner(ranks, test).scan, spans, "text")
+    )
 
 
 def redact_secrets(
@@ -95,7 +102,9 @@ class SecretScanner:
 
     def __init__(self, ranks: dict[bytes, int], test: RandomnessTest) -> None:
         self._test = test
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._patterns = [(kind, re.compile(pattern), *rule) for kind, pattern, *rule in _PATTERNS]
         self._candidates = re.compile(f"([{re.escape(_KEY_CHARACTERS)}]{{{test.min_length},}})={{0,2}}")
         self._digest = re.compile(f"(?<![a-z0-9])(?:{'|'.join(_DIGESTS)})(?![a-z0-9])", re.IGNORECASE)
@@ -133,7 +142,7 @@ class SecretScanner:
         return len(rest) < self._test.max_characters_per_token * len(self._encoding.encode_ordinary(rest))
 
     def _is_identifier(self, text: str) -> bool:
-        """Made of parts as long as words, or, like a date or a serial number, of numbers and a few letters."""
+        """Made of parts as long as words, or, like a date, of numbers and a few letters."""
         words = [part for part in self._name_part.findall(text) if not part.isdigit()]
         return len(words) < 3 or sum(map(len, words)) >= _MEAN_NAME_PART * len(words)
 

@@ -93,7 +93,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     kept = near_duplicate_groups(documents, shingle_words, max_distance).where("kept")
     # Repeated rows are reduced before the shuffle, whose partitions the join then uses again.
     rows = documents.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(["doc", "variant"])
-    return rows.join(kept.select("doc", "variant").distinct(), ["doc", "variant"], "left_semi").select("row.*")
+    return rows.join(
+        kept.select("doc", "variant").distinct(), ["doc", "variant"], "left_semi"
+    ).select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, visits_per_task: int) -> DataFrame:
@@ -117,10 +119,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, visits_per_tas
 
     residents = side([at_home] * len(balls), int(4 * visits_per_task / visits_each) + 1)
     visitors = side([ball.around for ball in balls], visits_per_task)
-    return cogroup_in_tiles(residents, visitors, lambda *tile: _link(*tile, max_distance), "node long, other long")
+    return cogroup_in_tiles(
+        residents, visitors, lambda *tile: _link(*tile, max_distance), "node long, other long"
+    )
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], anchors_by_half: list, groups: int) -> Iterator[pa.RecordBatch]:
+def _by_group(
+    batches: Iterator[pa.RecordBatch], anchors_by_half: list, groups: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
             (nodes,) = columns_of(batch.slice(start, _FINGERPRINTS_AT_ONCE), "node")
@@ -128,7 +134,9 @@ def _by_group(batches: Iterator[pa.RecordBatch], anchors_by_half: list, groups:
                 index, anchors = anchors_of((nodes >> WORD_BITS * half).astype(np.uint32))
                 # Flipping bit 1 leaves the code, which keeps the two halves' anchors apart.
                 anchors = anchors ^ np.uint32(2 * half)
-                group = ((anchors * np.uint64(0x9E3779B97F4A7C15) >> 32) % groups).astype(np.min_scalar_type(groups))
+                group = ((anchors * np.uint64(0x9E3779B97F4A7C15) >> 32) % groups).astype(
+                    np.min_scalar_type(groups)
+                )
                 order = np.argsort(group, kind="stable")
                 bounds = run_bounds(group[order])
                 yield pa.record_batch(

@@ -32,7 +32,8 @@ WITH RECURSIVE usable AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
         AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), links AS (
-    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END
 ), reached(vec_id, other) AS (
     SELECT vec_id, vec_id FROM embeddings

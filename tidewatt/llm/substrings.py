@@ -28,7 +28,14 @@ from tidewatt.llm.arrays import (
     row_sums,
     struct_array,
 )
-from tidewatt.llm.passages import BLOCK_WORDS, DOCUMENT, PLACE, PLACE_FIELDS, candidate_passages, first_holders
+from tidewatt.llm.passages import (
+    BLOCK_WORDS,
+    DOCUMENT,
+    PLACE,
+    PLACE_FIELDS,
+    candidate_passages,
+    first_holders,
+)
 from tidewatt.llm.suffix_automaton import UNKNOWN_SYMBOL, SuffixAutomaton
 from tidewatt.llm.texts import TextBatch, bounded_slices, document_key, text_bytes, text_column, with_fields
 from tidewatt.llm.tiles import Side, cogroup_in_tiles
@@ -71,13 +78,17 @@ def remove_repeats(
     return cut.withColumn("row", F.col("row").withField("text", text)).select("row.*", *added)
 
 
-def repeated_spans(texts: DataFrame, window: int, words_per_shard: int, max_broadcast_bytes: int) -> DataFrame:
+def repeated_spans(
+    texts: DataFrame, window: int, words_per_shard: int, max_broadcast_bytes: int
+) -> DataFrame:
     """``DOCUMENT``, ``start`` and ``stop`` of word spans that together cover just the repeated windows."""
     passages = materialize(candidate_passages(texts, window), free_shuffles=True)
     links = materialize(first_holders(passages, window), free_shuffles=True)
     passages = passages.dropDuplicates(PLACE)
     reference = materialize(passages.join(links.select("source.*").distinct(), PLACE), free_shuffles=True)
-    n_words, n_bytes = reference.agg(F.zeroifnull(F.sum("n_words")), F.zeroifnull(F.sum(F.length("text")))).first()
+    n_words, n_bytes = reference.agg(
+        F.zeroifnull(F.sum("n_words")), F.zeroifnull(F.sum(F.length("text")))
+    ).first()
 
     def shard_of(place: str) -> Column:
         # Neighbouring passages share a shard, so a copy that overlaps two of them is streamed once.
@@ -136,10 +147,14 @@ def _places(passages: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _match_by_broadcast(shards: DataFrame, probes: DataFrame, window: int) -> DataFrame:
     def build(passages: pa.Table) -> pa.Table:
-        return pa.table({"group": passages["group"][:1], "shard": [cloudpickle.dumps(ReferenceShard(passages))]})
+        return pa.table(
+            {"group": passages["group"][:1], "shard": [cloudpickle.dumps(ReferenceShard(passages))]}
+        )
 
     built = shards.groupBy("group").applyInArrow(build, "group long, shard binary")
-    automata = shards.sparkSession.sparkContext.broadcast({group: bytes(data) for group, data in built.collect()})
+    automata = shards.sparkSession.sparkContext.broadcast(
+        {group: bytes(data) for group, data in built.collect()}
+    )
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,5 +192,7 @@ def _remove(texts: TextBatch, spans: pa.ListArray) -> pa.Array:
         text=kept.cut_at(kept.bounds),
         n_words=np.diff(words.bounds),
         n_removed=row_sums(removed, words.bounds),
-        removed=list_array(bounds, struct_array(start=first - words.bounds[text], stop=after - words.bounds[text])),
+        removed=list_array(
+            bounds, struct_array(start=first - words.bounds[text], stop=after - words.bounds[text])
+        ),
     )

@@ -59,7 +59,9 @@ class SuffixAutomaton(NamedTuple):
         order = np.argsort(keys)
         return cls(*(np.array(a, np.int32) for a in (longest, link, first_end)), keys[order], targets[order])
 
-    def matching_statistics(self, symbols: np.ndarray, bounds: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    def matching_statistics(
+        self, symbols: np.ndarray, bounds: np.ndarray, cap: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each position of many rows: the length of the longest known run, of ``cap`` symbols at
         most, that ends there, and where that run first ends in the automaton's sequence.
 

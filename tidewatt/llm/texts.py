@@ -155,5 +155,7 @@ def rewrite_texts(documents: DataFrame, operator: Callable[[DataFrame], DataFram
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(length != F.col("old_length"), length).otherwise(F.col("row.n_chars")))
+        row = row.withField(
+            "n_chars", F.when(length != F.col("old_length"), length).otherwise(F.col("row.n_chars"))
+        )
     return operator(wrapped).select(row.alias("row")).select("row.*")

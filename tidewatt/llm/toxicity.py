@@ -162,7 +162,9 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -700, 700)))
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.05) -> np.ndarray:
+def _fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.05
+) -> np.ndarray:
     """Ridge logistic regression by Newton's method, with steps shortened while they are long."""
     coefficients = np.zeros(inputs.shape[1])
     while True:
