@@ -9,7 +9,6 @@ unread; ``n_chars``, if present, follows the text where a stage changes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatt.llm import jobs, secrets, simhash, substrings, toxicity
 from tidewatt.llm.texts import rewrite_texts
@@ -31,14 +30,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Cut out the passages that repeat earlier text, and drop the documents that lose every word."""
 
     def cut(texts: DataFrame) -> DataFrame:
-        return substrings.remove_repeats(texts, jobs.REPEAT_WINDOW).where("n_removed = 0 OR n_removed < n_words")
+        shortened = substrings.remove_repeats(texts, jobs.REPEAT_WINDOW)
+        return shortened.where("n_removed = 0 OR n_removed < n_words")
 
     return rewrite_texts(docs, cut)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder. Every document stays."""
-    return rewrite_texts(docs, lambda texts: secrets.redact_secrets(texts, tokenizer_path(jobs.TOKENIZER_RANKS)))
+    ranks = tokenizer_path(jobs.TOKENIZER_RANKS)
+    return rewrite_texts(docs, lambda texts: secrets.redact_secrets(texts, ranks))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
