@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -69,6 +70,11 @@ def reading(start: datetime = NOON, **intensity) -> dict:
     return {"from": bound(start), "to": bound(start + HALF_HOUR), "intensity": values}
 
 
+def as_json(value) -> str:
+    """With infinities as numbers that overflow, since JSON has no word for them."""
+    return re.sub(r'(?<![\w"])Infinity(?![\w"])', "1e999", json.dumps(value))
+
+
 def response(response_id: int, fetched: datetime, *readings, **fields) -> dict:
     source = fields.get("source", "a")
     return {
@@ -77,14 +83,14 @@ def response(response_id: int, fetched: datetime, *readings, **fields) -> dict:
         "scope": f"ZONE-{source}",
         "fetched_at": fetched,
         "http_status": 200,
-        "body": json.dumps({"data": list(readings)}),
+        "body": as_json({"data": list(readings)}),
     } | fields
 
 
 def message(offset: int, row: dict, **fields) -> dict:
     return {
         "key": (row.get("event_id") or "").encode(),
-        "value": json.dumps({name: row[name] for name in EVENT_FIELDS if name in row}).encode(),
+        "value": as_json({name: row[name] for name in EVENT_FIELDS if name in row}).encode(),
         "partition_id": 0,
         "msg_offset": offset,
         "appended_at": at(offset),

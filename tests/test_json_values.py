@@ -9,10 +9,11 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tests.building import frame, message
+from tests.building import event, frame, message
 from tidewatt.functions.json_values import parse_object
+from tidewatt.operators.messages import encode_events, events_from_messages, inspect_messages
 from tidewatt.quality.topic import schema_drift
-from tidewatt.schemas import EVENT, MESSAGE, RESPONSE_BODY
+from tidewatt.schemas import ACTUAL, EVENT, FORECAST, MESSAGE, RESPONSE_BODY
 
 TEXTS = ["low", "", " 12", "NaN", "null", 'a "b" c', "\\", '\\" ', '{"to": 1}', "é"]
 ANYTHING = [*TEXTS, None, True, False, 3, -2.5, 3.0, [], [1, ' "'], {}, {"to": "x"}]
@@ -74,3 +75,32 @@ def test_field_names_and_types_are_those_that_python_finds(spark):
     )
     drift = schema_drift(frame(spark, MESSAGE, [message(0, {}, value=text.encode()) for text in texts]))
     assert {(row.field_name, row.json_type): row.messages for row in drift.collect()} == expected
+
+
+def message_with(name: str, token: str) -> dict:
+    sound = message(0, event(**{name: "TOKEN"}))
+    return sound | {"value": sound["value"].replace(b'"TOKEN"', token.encode())}
+
+
+def test_no_bare_word_but_nan_is_a_number(spark):
+    tokens = [
+        "Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "-NaN", "NaNa", "+1", "01", "1.", "{1: 2}"
+    ]
+    messages = frame(spark, MESSAGE, [message_with("actual", token) for token in tokens])
+
+    assert {value for row in events_from_messages(messages).collect() for value in row} == {None}
+    assert {row.reason for row in inspect_messages(messages).collect()} == {"malformed"}
+    assert schema_drift(messages).isEmpty()
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    tokens = ["NaN", "1e2", "-0.50", "12345678901234567890.5", '[1E+2,{"a":NaN,"1":"2"}]']
+    events = events_from_messages(frame(spark, MESSAGE, [message_with("index", token) for token in tokens]))
+    assert events.select("index", ACTUAL).collect() == [(token, 110.0) for token in tokens]
+
+
+def test_infinite_measures_are_published_as_json_numbers(spark):
+    infinity = float("inf")
+    messages = encode_events(frame(spark, EVENT, [event(forecast=infinity, actual=-infinity)]))
+    assert b"Infinity" not in messages.first().value
+    assert events_from_messages(messages).select(FORECAST, ACTUAL).first() == (infinity, -infinity)

@@ -4,11 +4,13 @@ On its own, ``from_json`` is the other way around: it accepts text after the clo
 reads a quoted "NaN" as a number, but gives up on a whole array over one odd element.
 
 Into a string field it reads any value, though, as its JSON text. If every string has been given a
-leading space beforehand, the first character of that *raw value* still tells its JSON type.
+leading space beforehand, the first character of that *raw value* still tells its JSON type. Numbers
+are put in quotes without that space, so that they keep their spelling.
 """
 
+import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ _MARK = " "
 # The JSON type of a raw value by its first character. All others are numbers.
 _TYPE_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# The text up to the next number outside a string, and that number. It must not stand for a name.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\dN-]++|"[^"]*+")*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN)(?!\s*:)"
+)
+
 # Ends the frame that documents are parsed in. No document can know it and end the frame early.
 _SEAL = secrets.randbits(62)
 
@@ -27,11 +34,13 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """Parse one JSON object against ``schema``; anything but a well-formed object gives null.
 
     A value of the wrong type is null by itself, except that a text field takes any value as its
-    JSON text. A bare NaN counts as a number. Documents that fit the schema are parsed once; only
-    the others take the slower path that converts field by field.
+    JSON text. A bare NaN counts as a number, but no other word does. Documents that fit the schema
+    are parsed once; only the others take the slower path that converts field by field.
     """
+    # Spark would respell the numbers in a text field's value.
+    may_hold_number = rf'"(?:{"|".join(map(re.escape, _text_names(schema)))})"\s*+:\s*+[-\d\[{{]'
     return F.coalesce(
-        _parse_exactly(text, schema, allow_nan=False),
+        F.when(~text.rlike(may_hold_number), _parse_exactly(text, schema)),
         _evaluated_once(raw_fields(text, schema), lambda fields: typed_fields(fields, schema)),
     )
 
@@ -62,8 +71,7 @@ def typed_value(raw: Column, target: DataType) -> Column:
         return F.transform(items, lambda item: typed_value(item, target.elementType))
     if isinstance(target, StringType):
         return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2))).otherwise(_unmarked(raw))
-    # The text of a bare NaN comes in quotes.
-    return F.when(~raw.startswith(_MARK), F.btrim(raw, F.lit('"')).try_cast(target))
+    return F.when(~raw.startswith(_MARK), raw.try_cast(target))
 
 
 def json_type(raw: Column) -> Column:
@@ -78,18 +86,27 @@ def _marked(text: Column) -> Column:
     """Put the mark after each quote, once escaped ones are respelled. Outside a string it is ignored."""
     for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}')):
         text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, rf'"{_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
+    return F.regexp_replace(text, rf'("){_MARK}((?:[^"\\]++|\\.)*+")|"([^"]*+)"', "$1$2$3")
+
+
+def _text_names(kind: DataType) -> Iterator[str]:
+    """The names of the text fields at any depth."""
+    if isinstance(kind, ArrayType):
+        yield from _text_names(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from [field.name] if isinstance(field.dataType, StringType) else _text_names(field.dataType)
 
 
 def _as_text(schema: StructType, prefix: str = "") -> StructType:
     return StructType([StructField(prefix + name, StringType()) for name in schema.names])
 
 
-def _parse_exactly(text: Column, schema: DataType, allow_nan: bool = True) -> Column:
+def _parse_exactly(text: Column, schema: DataType) -> Column:
     """Parse ``text`` if all of it is one JSON value that fits ``schema``, else give null.
 
     The text is set into a frame whose last field is only reached if nothing trails the value.
@@ -98,7 +115,7 @@ def _parse_exactly(text: Column, schema: DataType, allow_nan: bool = True) -> Co
     options = {
         "columnNameOfCorruptRecord": "error",
         "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "allowNonNumericNumbers": "false",
     }
     framed = F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":{_SEAL}}}'))
 

@@ -18,8 +18,10 @@ def encode_events(events: DataFrame) -> DataFrame:
     """A binary ``key`` and a UTF-8 JSON ``value`` that spells out null fields too."""
     text = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
     # to_json puts NaN and infinities in quotes, and a quoted measure would be ingested as null.
+    # JSON has no word for infinity, but a number that is too large for a double is read as one.
     non_finite = F.greatest(*(F.abs(name) for name in MEASURES)) >= float("inf")
-    unquoted = F.regexp_replace(text, '(_gco2_kwh":)"(NaN|-?Infinity)"', "$1$2")
+    unquoted = F.regexp_replace(text, '(_gco2_kwh":)"NaN"', "$1NaN")
+    unquoted = F.regexp_replace(unquoted, '(_gco2_kwh":)"(-?)Infinity"', r"$1$2\1e999")
     value = F.when(non_finite, unquoted).otherwise(text)
     return events.select(F.col("event_id").cast("binary").alias("key"), value.cast("binary").alias("value"))
 
