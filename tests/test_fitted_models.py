@@ -10,12 +10,14 @@ import pytest
 
 from tests.building import HALF_HOUR, event, frame, naive, series
 from tests.comparing import assert_same_rows, sql_frame
+from tidewatt.models import ConvergenceError, calibration
 from tidewatt.models.calibration import huber_calibration
 from tidewatt.models.cycle import level_and_cycle
 from tidewatt.models.shapes import day_shape_clusters
 from tidewatt.models.shifts import level_shifts
 from tidewatt.plans import models
 from tidewatt.schemas import SILVER
+from tidewatt.sources.dataset import SILVER_INTERVALS
 
 MIDNIGHT = datetime(2025, 3, 1, tzinfo=UTC)
 NAN = float("nan")
@@ -154,3 +156,31 @@ def test_level_shifts_are_told_from_cycle_weather_spikes_and_stuck_values(spark)
     assert [row.shift_ts for row in found] == [naive(MIDNIGHT + shift * HALF_HOUR)] * 3
     changes = {row.source: row.relative_change for row in found}
     assert changes == pytest.approx({"up": 0.4, "down": -0.3, "holes": 0.5}, abs=0.02)
+
+
+def test_a_shift_under_weather_gets_its_own_size_and_a_loosening_feed_is_none(spark):
+    chance, shift = random.Random(8), 4 * 48 + 20
+
+    def under_a_front(jump: float) -> list[float]:
+        weather = [1.2 + 0.2 * math.tanh((slot - shift) / 40) for slot in range(9 * 48)]
+        cycle = [1 + 0.3 * math.sin(slot * math.tau / 48) for slot in range(9 * 48)]
+        noise = [chance.uniform(0.99, 1.01) for _ in cycle]
+        return [150 * math.prod(f) * jump ** (n >= shift) for n, f in enumerate(zip(weather, cycle, noise))]
+
+    loosening = under_a_front(1.0)
+    loosening[shift - 24 : shift] = [120.0] * 23 + [117.0]
+    feeds = {"with the front": under_a_front(1.4), "against it": under_a_front(0.55), "loosening": loosening}
+    rows = [row for name, values in feeds.items() for row in series(values, name, MIDNIGHT, forecast=None)]
+    changes = {row.source: row.relative_change for row in level_shifts(frame(spark, SILVER, rows)).collect()}
+    assert changes == pytest.approx({"with the front": 0.4, "against it": -0.45}, abs=0.04)
+
+
+def test_a_line_that_is_not_proven_best_is_never_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(calibration, "_OUTLIER_SHARES", (1e30,))
+    with pytest.raises(ConvergenceError):
+        huber_calibration(SILVER_INTERVALS.read(spark, sample_dir))
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark, sample_dir):
+    with pytest.raises(ConvergenceError):
+        day_shape_clusters(SILVER_INTERVALS.read(spark, sample_dir), max_passes=1)

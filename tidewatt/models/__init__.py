@@ -1 +1,5 @@
 """Models fitted on the intensity series. All of them give the same result on a rerun."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit has ended before reaching its optimum, and no result is given rather than a poor one."""

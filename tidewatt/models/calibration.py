@@ -2,30 +2,26 @@
 
 Each pass is one Spark aggregation that scores a few candidate lines per feed. The best one gives
 the next candidates: a reweighted least-squares step, which always lowers the loss but slowly, and
-steps ever closer to Newton's, which finishes once the outliers are known. Feeds drop out of the
-passes as they converge.
+steps ever closer to Newton's, which finishes once the outliers are known. A feed drops out of the
+passes once a solution of the dual problem proves that its loss is as good as the least possible.
 """
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.analytics.points import scored_points
+from tidewatt.models import ConvergenceError
 from tidewatt.operators.sequences import slot_block
 from tidewatt.schemas import ACTUAL, FORECAST
 from tidewatt.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 # How much of its reweighted curvature an outlier keeps in each candidate step. Newton's has none.
 _OUTLIER_SHARES = (1.0, 0.2, 0.03, 1e-3, 1e-7)
 
-# A feed has converged when the slope of its loss is this small a part of the greatest possible.
-_TOLERANCE = 1e-5
-
-_MAX_PASSES = 200
+# A line is final when its loss is proven to be within this share, or this amount, of the least.
+_RELATIVE_GAP, _ABSOLUTE_GAP = 5e-5, 5e-7
 
 _FEED = ("source", "points", "blocks", "centre", "scale")
 
@@ -34,7 +30,8 @@ def huber_calibration(silver: DataFrame, threshold: float = 10.0, min_points: in
     """Per feed, the ``intercept`` and ``slope`` of least mean Huber loss, and that ``mean_loss``.
 
     Residuals beyond ``threshold`` count linearly instead of squared, so spikes cannot drag the line
-    away. Feeds need ``min_points`` points and two different forecasts.
+    away. Feeds need ``min_points`` points and two different forecasts. Raises ``ConvergenceError``
+    if a loss stops falling before it is proven to be the least.
     """
     blocks = materialize(
         scored_points(silver)
@@ -42,16 +39,16 @@ def huber_calibration(silver: DataFrame, threshold: float = 10.0, min_points: in
         .agg(F.sort_array(F.collect_list(F.struct(FORECAST, ACTUAL))).alias("pairs"))
     )
     feeds, finished = _starting_lines(blocks, min_points), []
-    for _ in range(_MAX_PASSES):
+    while True:
         scored = materialize(_best_lines(blocks, feeds, threshold))
         finished.append(scored.where("converged"))
         unfinished = scored.where("NOT converged")
-        if unfinished.isEmpty():
+        remaining, stalled = unfinished.agg(F.count("*"), F.min(F.expr("IF(stalled, source, NULL)"))).first()
+        if stalled is not None:
+            raise ConvergenceError(f"The line of feed {stalled} cannot be proven to have the least loss")
+        if not remaining:
             break
         feeds = _next_lines(unfinished)
-    else:
-        logger.warning("Some feeds have not converged; they keep the best line found")
-        finished.append(unfinished)
 
     slope = F.col("tilt") / F.col("scale")
     return reduce(DataFrame.unionByName, finished).select(
@@ -104,6 +101,10 @@ def _best_lines(blocks: DataFrame, feeds: DataFrame, threshold: float) -> DataFr
         "tilt": F.min("tilt"),
         "pull_0": F.avg(pull),
         "pull_1": F.avg(pull * x),
+        "pull_squared": F.avg(pull * pull),
+        "residual_0": F.avg(residual),
+        "residual_1": F.avg(residual * x),
+        "reach": F.max(F.abs(x)),
         **{
             f"{kind}_{power}": F.avg(weight * factor)
             for kind, weight in weights.items()
@@ -122,9 +123,26 @@ def _best_lines(blocks: DataFrame, feeds: DataFrame, threshold: float) -> DataFr
         .groupBy("source")
         .agg(F.min("score").alias("score"))
     )
-    is_flat = F.hypot("score.pull_0", "score.pull_1") <= _TOLERANCE * threshold
-    is_stalled = F.col("score.mean_loss") >= F.col("previous_loss")
-    return feeds.join(best, "source").select(*_FEED, "score.*", (is_flat | is_stalled).alias("converged"))
+    loss, least = F.col("mean_loss"), _least_loss_bound(threshold)
+    converged = loss - least <= F.greatest(_RELATIVE_GAP * least, F.lit(_ABSOLUTE_GAP))
+    return (
+        feeds.join(best, "source")
+        .select(*_FEED, "previous_loss", "score.*")
+        .withColumns({"converged": converged, "stalled": loss >= F.col("previous_loss")})
+    )
+
+
+def _least_loss_bound(threshold: float) -> Column:
+    """No line has a smaller mean loss than this.
+
+    For any ``u`` within the threshold that is uncorrelated with 1 and the forecast, the mean of
+    ``u * residual - u² / 2`` is such a bound. The pulls give one: less their own regression line, and
+    shrunk to fit within the threshold again. At the best line the bound equals the loss.
+    """
+    g0, g1, squared = F.col("pull_0"), F.col("pull_1"), F.col("pull_squared")
+    shrink = threshold / (threshold + F.abs(g0) + F.abs(g1) * F.col("reach"))
+    with_residual = F.col("mean_loss") + squared / 2 - g0 * F.col("residual_0") - g1 * F.col("residual_1")
+    return F.greatest(shrink * with_residual - shrink**2 * (squared - g0**2 - g1**2) / 2, F.lit(0.0))
 
 
 def _next_lines(scored: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.analytics.points import half_hour_points, slot_day
 from tidewatt.functions.times import SLOTS_PER_DAY
+from tidewatt.models import ConvergenceError
 from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
 from tidewatt.workspace import materialize
 
@@ -37,14 +38,20 @@ def day_shapes(silver: DataFrame) -> DataFrame:
     )
 
 
-def day_shape_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each day's k-means ``cluster_no`` and squared ``distance`` to that cluster's mean shape."""
+def day_shape_clusters(silver: DataFrame, clusters: int = 4, max_passes: int = 10_000) -> DataFrame:
+    """Each day's k-means ``cluster_no`` and squared ``distance`` to that cluster's mean shape.
+
+    Raises ``ConvergenceError`` if the means still move after ``max_passes``.
+    """
     days = materialize(day_shapes(silver))
     count = days.count()
     if count == 0:
         return days.select("source", "utc_day", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    assigned = _fit(days, count, clusters).transform(days.withColumn("features", array_to_vector("shape")))
+    model = _fit(days, count, clusters, max_passes)
+    if model.summary.numIter >= max_passes:
+        raise ConvergenceError(f"The day shapes have not settled into clusters in {max_passes} passes")
+    assigned = model.transform(days.withColumn("features", array_to_vector("shape")))
     means = assigned.groupBy("cluster_no").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_shape")
     )
@@ -56,7 +63,7 @@ def day_shape_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def _fit(days: DataFrame, count: int, clusters: int) -> KMeansModel:
+def _fit(days: DataFrame, count: int, clusters: int, max_passes: int) -> KMeansModel:
     """The better of two fits.
 
     Spread-out seeding can spend a cluster on one spiky day, which random seeding does not. Both
@@ -70,7 +77,7 @@ def _fit(days: DataFrame, count: int, clusters: int) -> KMeansModel:
         .select(array_to_vector("shape").alias("features"), "days")
     )
     # The block solver fails if there are fewer distinct shapes than clusters.
-    kmeans = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=1e-5, solver="row")
+    kmeans = KMeans(k=clusters, seed=_SEED, maxIter=max_passes, tol=1e-5, solver="row")
     kmeans.setWeightCol("days").setPredictionCol("cluster_no")
     return min((kmeans.fit(shapes, {kmeans.initMode: mode}) for mode in ("k-means||", "random")), key=_rank)
 

@@ -9,31 +9,36 @@ from tidewatt.analytics.points import half_hour_points, slot_start
 from tidewatt.functions.times import SLOTS_PER_DAY
 from tidewatt.models.cycle import with_daily_cycle
 from tidewatt.operators.columns import require_values
-from tidewatt.operators.sequences import over_neighbours, range_totals
+from tidewatt.operators.sequences import over_neighbours, range_totals, slots_ago
 from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
 
 # The two points on either side of a jump must lie within this many slots of it.
 _JUMP_REACH = 6
 
-# A level is the mean of a day's points, of which there must be at least this many.
-_MIN_LEVEL_POINTS = SLOTS_PER_DAY // 2
+# The levels at a jump are the medians of this many points on either side.
+_LEVEL_POINTS = 5
 
-# A jump that ends this many slots of one and the same value is a stuck feed coming loose.
-_STUCK_SLOTS = 5
+# A shift must show in the means of this many days on either side, each of at least half a day's points.
+_LASTING_DAYS = 3
+_MIN_LASTING_POINTS = SLOTS_PER_DAY // 2
+
+# This many equal values in a row come from a stuck feed and say nothing about its level.
+_STUCK_POINTS = 4
 
 
 def level_shifts(silver: DataFrame, min_change: float = 0.15) -> DataFrame:
     """Points at which a feed's intensity jumps by at least ``min_change`` and stays there.
 
-    The series is the logarithm of the actual, or of the forecast where that is missing, with the
-    feed's daily cycle removed. A shift has to be abrupt, which weather is not: two points in a row
-    clear the two before them by ``min_change``. It also has to last, which a spike does not: the
-    day after differs from the day before by as much, in the same direction.
+    The series is the logarithm of the actual, or of the forecast where that is missing, without stuck
+    values and with the feed's daily cycle removed. A shift has to be abrupt, which weather is not: two
+    points in a row clear the two before them by ``min_change``. It also has to last, which a spike does
+    not: the three days after differ from the three before by as much, in the same direction.
 
-    Returns ``shift_ts``, the first half hour at the new level, the geometric means ``level_before``
-    and ``level_after``, and their ``relative_change``.
+    Weather moves a level over days but hardly within hours, so a shift is measured right at the jump,
+    less what the same time of day brings on the days around it. Returns ``shift_ts``, the first half
+    hour at the new level, ``level_before``, ``level_after`` and their ``relative_change``.
     """
-    threshold = math.log1p(min_change)
+    threshold, lasting = math.log1p(min_change), _LASTING_DAYS * SLOTS_PER_DAY
     value, jump = F.col("adjusted"), F.col("jump")
 
     def with_evidence(series: DataFrame, window: WindowSpec) -> DataFrame:
@@ -41,39 +46,67 @@ def level_shifts(silver: DataFrame, min_change: float = 0.15) -> DataFrame:
             distance = F.abs(F.lead("slot", offset).over(window) - F.col("slot"))
             return F.when(distance <= _JUMP_REACH, F.lead(value, offset).over(window))
 
-        def level(first: int, last: int) -> Column:
+        def mean(first: int, last: int) -> Column:
             total, count = range_totals(value, first, last, window)
-            return F.when(count >= _MIN_LEVEL_POINTS, total / count)
+            return F.when(count >= _MIN_LASTING_POINTS, total / count)
 
         before, after = [neighbour(-2), neighbour(-1)], [value, neighbour(1)]
         rise, fall = F.least(*after) - F.greatest(*before), F.least(*before) - F.greatest(*after)
-        lead_up = window.rowsBetween(-_STUCK_SLOTS, -1)
-        stuck = F.min("log_value").over(lead_up) == F.max("log_value").over(lead_up)
-        moves_on = F.lead("log_value").over(window) != F.col("log_value")
-        judged = before[0].isNotNull() & after[1].isNotNull() & ~(stuck & moves_on)
+        judged = before[0].isNotNull() & after[1].isNotNull()
         return series.withColumns(
             {
                 "jump": F.when(judged & (rise > 0), rise).when(judged & (fall > 0), -fall),
-                "before": level(-SLOTS_PER_DAY, -1),
-                "after": level(0, SLOTS_PER_DAY - 1),
+                "lasting": mean(0, lasting - 1) - mean(-lasting, -1),
+                "before": _median([neighbour(offset) for offset in range(-_LEVEL_POINTS, 0)]),
+                "after": _median([neighbour(offset) for offset in range(_LEVEL_POINTS)]),
             }
         )
 
-    logs = half_hour_points(silver, *MEASURES).select(
-        "source", "slot", F.coalesce(F.log(ACTUAL), F.log(FORECAST)).alias("log_value")
-    )
-    series = with_daily_cycle(require_values(logs, "log_value"), "log_value").withColumn(
+    def with_step(series: DataFrame, window: WindowSpec) -> DataFrame:
+        turn = F.col("after") - F.col("before")
+        days = [day for day in range(-_LASTING_DAYS, _LASTING_DAYS + 1) if day]
+        usual = _median([slots_ago(turn, day * SLOTS_PER_DAY, window) for day in days])
+        return series.withColumn("step", turn - F.zeroifnull(usual))
+
+    series = with_daily_cycle(_moving_logs(silver), "log_value").withColumn(
         "adjusted", F.col("log_value") - F.col("daily_cycle")
     )
-    change = F.col("after") - F.col("before")
+    reach = lasting + _JUMP_REACH
     return (
-        over_neighbours(series, with_evidence, before=SLOTS_PER_DAY, after=SLOTS_PER_DAY)
-        .where((F.abs(jump) >= threshold) & (change * F.signum(jump) >= threshold))
+        over_neighbours(series, lambda rows, w: with_step(with_evidence(rows, w), w), reach, reach)
+        .where((F.abs(jump) >= threshold) & (F.col("lasting") * F.signum(jump) >= threshold))
+        .where(F.col("step") * F.signum(jump) >= threshold)
         .select(
             "source",
             slot_start().alias("shift_ts"),
             F.exp("before").alias("level_before"),
-            F.exp("after").alias("level_after"),
-            F.expm1(change).alias("relative_change"),
+            F.exp(F.col("before") + F.col("step")).alias("level_after"),
+            F.expm1("step").alias("relative_change"),
         )
     )
+
+
+def _moving_logs(silver: DataFrame) -> DataFrame:
+    """Each point's ``log_value``, without the points of stuck runs."""
+    span = 2 * _STUCK_POINTS
+
+    def with_stuck(series: DataFrame, window: WindowSpec) -> DataFrame:
+        nearby = F.collect_list("log_value").over(window.rangeBetween(-span, span))
+        earlier = F.count("*").over(window.rangeBetween(-span, -1)).cast("int")
+        run = F.array_repeat("log_value", _STUCK_POINTS)
+        starts = F.sequence(F.greatest(F.col("earlier") - _STUCK_POINTS + 2, F.lit(1)), F.col("earlier") + 1)
+        stuck = F.exists(starts, lambda start: F.slice("nearby", start, _STUCK_POINTS) == run)
+        return series.withColumns({"nearby": nearby, "earlier": earlier}).withColumn("stuck", stuck)
+
+    logs = half_hour_points(silver, *MEASURES).select(
+        "source", "slot", F.coalesce(F.log(ACTUAL), F.log(FORECAST)).alias("log_value")
+    )
+    judged = over_neighbours(require_values(logs, "log_value"), with_stuck, span, span)
+    return judged.where("NOT stuck").select(logs.columns)
+
+
+def _median(values: list[Column]) -> Column:
+    """The median of those that are not null."""
+    ordered = F.sort_array(F.array_compact(F.array(*values)))
+    size = F.size(ordered)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
