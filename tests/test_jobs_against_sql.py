@@ -24,8 +24,31 @@ def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
     return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": str(empty)}
 
 
+def assert_no_slow_operator(rows: DataFrame) -> None:
+    assert not set(SLOW_OPERATORS) & set(physical_plan(rows).split())
+
+
+@pytest.fixture(scope="module")
+def guarded_writes(spark):
+    """Checks the plan of every frame that a job writes or checkpoints on the way to its result."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def guarded(action):
+        def after_check(rows: DataFrame):
+            assert_no_slow_operator(rows)
+            return action(rows)
+
+        return after_check
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(guarded(write)))
+        patch.setattr(frame, "checkpoint", guarded(checkpoint))
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folders, guarded_writes):
     def run(name: str, tables: str) -> tuple[DataFrame, list]:
         result = jobs()[name](spark, folders[tables])
         return result, result.collect()
@@ -43,7 +66,7 @@ def test_job_matches_its_sql(request, results, folders, name, tables):
 
     assert result.columns == expected.columns
     assert_same_rows(rows, expected_rows)
-    assert not set(SLOW_OPERATORS) & set(physical_plan(result).split())
+    assert_no_slow_operator(result)
     if name in SORTED_JOBS:
         assert [row[0] for row in rows] == [row[0] for row in expected_rows]
     if tables == "awkward":
