@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import NOON, at, event, feed, land, reading, response, series
+from tests.building import NOON, at, event, feed, land, message, reading, response, series
 from tidewatt import cli
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.plans.catalog import jobs
-from tidewatt.schemas import ACTUAL, BRONZE, FEED, RESPONSE, SILVER
+from tidewatt.schemas import ACTUAL, BRONZE, FEED, MESSAGE, RESPONSE, SILVER
 from tidewatt.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
 
 
@@ -68,6 +68,41 @@ def test_the_tables_that_the_stages_write_can_serve_as_a_data_folder(run, tmp_pa
     assert "137.0" in run("job stream_latest_reading --data-dir ~")
 
 
+def test_a_limit_on_batch_bytes_is_refused_wherever_it_could_change_the_result(spark, run, tmp_path):
+    for fetched, actual in ((50, 200.0), (40, 100.0)):
+        land(tmp_path / "bronze", BRONZE, [event(fetched=at(fetched), actual=actual)])
+    upsert = "upsert --bronze ~/bronze --silver ~/silver --checkpoint ~/upsert --max-batch-bytes 1"
+    for options in ("", "--policy newer-fetch", "--policy newest-row --changes ~/changes"):
+        with pytest.raises(SystemExit, match="newest-row"):
+            run(f"{upsert} {options}")
+    run(f"{upsert} --policy newest-row")
+
+    assert (tmp_path / "upsert" / "commits" / "1").exists()
+    assert spark.read.parquet(*run("list-current --table ~/silver").split()).first()[ACTUAL] == 200
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "serve --root ~ --until-caught-up",
+        "ingest-strictly --bronze ~/bronze --dead-letters ~/dead --checkpoint ~/checkpoint",
+    ],
+)
+def test_from_latest_skips_the_backlog_of_the_first_start_only(spark, run, tmp_path, command):
+    for offset in range(2):
+        land(tmp_path / "topic", MESSAGE, [message(offset, event(at(30 * offset), actual=offset))])
+        run(f"{command} --topic ~/topic --from-latest")
+    assert spark.read.parquet(f"{tmp_path}/bronze").select("msg_offset", ACTUAL).collect() == [(1, 1.0)]
+
+
+@pytest.mark.parametrize("command", ["replay --silver ~/s", "watch-gold --output ~/g --checkpoint ~/c"])
+def test_delta_bronze_is_never_read_as_bare_parquet(run, tmp_path, command):
+    land(tmp_path / "bronze", BRONZE, [event()])
+    (tmp_path / "bronze" / "_delta_log").mkdir()
+    with pytest.raises(Exception, match="(?i)delta"):
+        run(f"{command} --bronze ~/bronze")
+
+
 def test_silver_is_rebuilt_repaired_and_summarised(spark, run, tmp_path):
     land(tmp_path / "bronze", BRONZE, [*series([10.0, 20.0]), event(fetched=NOON, to_ts="2025-03-30T12:30")])
     land(tmp_path / "responses", RESPONSE, [response(1, at(99), reading(at(60), actual=60))])
@@ -80,7 +115,7 @@ def test_silver_is_rebuilt_repaired_and_summarised(spark, run, tmp_path):
     run("rekey --feeds ~/feeds --silver ~/silver")
     run("build-gold --silver ~/silver --output ~/gold")
 
-    gold = spark.read.parquet(*run("list-current --table ~/gold").split())
+    gold = spark.read.parquet(f"{tmp_path}/gold/month=2025-03-01")
     assert gold.select("points", "mean_actual").collect() == [(3, 30.0)]
     assert "-40.0" in run("refresh --silver ~/silver --dashboard ~/dashboard")
 
@@ -94,7 +129,7 @@ def test_bronze_is_validated_pruned_and_compacted(spark, run, tmp_path):
     run("build-history --bronze ~/compacted --output ~/history")
 
     quarantined = spark.read.parquet(f"{tmp_path}/checked/verdict=quarantine").collect()
-    history = spark.read.parquet(*run("list-current --table ~/history").split()).collect()
+    history = spark.read.parquet(f"{tmp_path}/history").collect()
     assert [row.failed_rules for row in quarantined] == [["no_source", "bad_measure"]]
     assert [row.observations for row in history] == [1]
 

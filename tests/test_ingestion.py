@@ -203,7 +203,8 @@ def test_response_files_are_read_once_and_malformed_lines_are_skipped(spark, tmp
 
 
 def test_a_location_names_a_kafka_topic_or_a_folder():
-    assert open_topic("kafka://a:9092,b:9092/readings") == KafkaTopic("a:9092,b:9092", "readings")
+    assert open_topic("kafka://a:9092,b:9092/readings") == KafkaTopic("a:9092,b:9092", "readings", "latest")
+    assert open_topic("kafka://a:9092/readings?start=earliest").start == "earliest"
     assert open_topic("hdfs:///lake/topic") == FolderTopic("hdfs:///lake/topic")
 
 

@@ -22,14 +22,23 @@ def test_row_wise_steps_do_not_shuffle(plan):
     assert shuffles(plan) == 0
 
 
-@pytest.mark.parametrize(
-    "job", ["latest_per_key", "recent_readings", "stale_overwrites", "silver_as_known_at"]
-)
+@pytest.mark.parametrize("job", ["latest_per_key", "stale_overwrites", "silver_as_known_at"])
 def test_a_hot_key_is_reduced_before_the_only_shuffle(plan):
     assert shuffles(plan) == 1
     assert "partial_max" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("job", ["recent_readings"])
+def test_recent_keys_are_chosen_at_the_scan_and_reduced_in_each_task(plan):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(from_ts,2025-04-02T18:00\)", plan)
+    assert "LeftSemi" in plan and "partial_max" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("job", ["shape_events", "flatten_events"])
+def test_a_large_single_file_is_not_shuffled_either(spark, data_root, job):
+    assert shuffles(physical_plan(jobs()[job](spark, str(data_root / "sf0.1")))) == 0
+
+
 @pytest.mark.parametrize(
     ("job", "predicate"),
     [

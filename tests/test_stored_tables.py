@@ -1,4 +1,4 @@
-"""Merging into Silver, repairing it, and the versioned tables underneath."""
+"""Merging into Silver, repairing it, and the stored tables underneath."""
 
 import shutil
 from datetime import date, timedelta
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
-from tests.building import NOON, at, event, feed, frame, land
+from tests.building import NOON, at, event, feed, frame, land, series
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tidewatt.maintenance import bronze as bronze_jobs
 from tidewatt.maintenance import silver as silver_jobs
@@ -18,11 +18,11 @@ from tidewatt.operators.latest import newest_revisions
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.plans.defaults import PRUNED_BEFORE
 from tidewatt.schemas import ACTUAL, BRONZE, FEED, SILVER
-from tidewatt.sources import versioned
 from tidewatt.sources.dataset import API_RESPONSES, BRONZE_EVENTS, FEEDS, SILVER_INTERVALS
 from tidewatt.sources.parquet import write_partitioned
-from tidewatt.sources.silver import CatalogSilver, SilverTable
-from tidewatt.sources.versioned import Batch, ConcurrentWriteError, VersionedTable, unused_paths
+from tidewatt.sources.partitioned import AppendTable, Batch
+from tidewatt.sources.published import PublishedTable, current_folders, unused_paths
+from tidewatt.sources.silver import BUCKETS_SETTING, CatalogSilver, SilverTable, days_of
 
 DAY = timedelta(days=1)
 
@@ -47,7 +47,7 @@ def actuals(table) -> dict[str, float | None]:
     return {row.event_id: row[ACTUAL] for row in rows}
 
 
-def ids(table: VersionedTable) -> list[int]:
+def ids(table: PublishedTable | AppendTable) -> list[int]:
     return sorted(row.id for row in table.read().collect())
 
 
@@ -101,16 +101,47 @@ def test_a_key_that_changes_day_leaves_its_old_day_and_no_other_is_rewritten(spa
     silver.merge(frame(spark, SILVER, [event(NOON + DAY, event_id=key) for key in ("moves", "undated")]))
 
     assert len(actuals(silver)) == 3
-    assert silver.current().partitions == ["2025-03-29", "2025-03-31"]
-    assert silver.current().changed_since(before.writes) == ["2025-03-30", "2025-03-31", "unknown"]
+    assert days_of(silver.current().partitions) == {"2025-03-29", "2025-03-31"}
+    assert days_of(silver.current().changed_since(before.writes)) == {"2025-03-30", "2025-03-31", "unknown"}
 
 
 def test_with_trusted_keys_a_merge_reads_no_other_day(spark, tmp_path):
     silver = SilverTable(spark, str(tmp_path), trust_keys=True)
     silver.overwrite(frame(spark, SILVER, [event(NOON - DAY), event()]))
-    shutil.rmtree(next(tmp_path.glob("data/*/part=2025-03-29")))
-    silver.merge(frame(spark, SILVER, [event(actual=7.0)]))
-    assert [row[ACTUAL] for row in silver.read_since(NOON).collect()] == [7.0]
+    shutil.rmtree(next(tmp_path.glob("data/*/part=2025-03-29_*")))
+    silver.merge(frame(spark, SILVER, series([7.0] * 20)))
+    assert [row[ACTUAL] for row in silver.read_since(NOON).collect()] == [7.0] * 20
+
+
+@pytest.mark.parametrize("policy", MergePolicy)
+def test_a_batch_that_changes_nothing_writes_nothing(spark, silver, tmp_path, policy):
+    stored = [event(event_id="same"), event(NOON - DAY, at(99), event_id="newer")]
+    silver.overwrite(frame(spark, SILVER, stored))
+    files = set(tmp_path.rglob("*"))
+    stale = [] if policy is MergePolicy.LAST_BATCH else [event(NOON + DAY, at(1), event_id="newer")]
+    silver.merge(frame(spark, SILVER, [stored[0], *stale]), policy)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_known_key_reads_and_rewrites_only_its_own_partition(spark, silver, tmp_path):
+    silver.overwrite(frame(spark, SILVER, series([1.0] * 96, start=NOON - DAY)))
+    revised = frame(spark, SILVER, [event(actual=7.0)])
+    before, (own,) = silver.current(), silver.partitions_of(revised)
+    for folder in before.folders(set(before.partitions) - {own}):
+        shutil.rmtree(tmp_path / "silver" / folder)
+    silver.merge(revised)
+
+    assert silver.current().changed_since(before.writes) == [own]
+    assert silver.read([own]).agg(F.max(ACTUAL), F.count("*") < 24).first() == (7.0, True)
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    SilverTable(session, str(tmp_path)).overwrite(frame(session, SILVER, series([1.0] * 20)))
+    reopened = SilverTable(spark, str(tmp_path))
+    reopened.merge(frame(spark, SILVER, series([2.0] * 20)))
+    assert list(actuals(reopened).values()) == [2.0] * 20 and len(reopened.current().partitions) == 3
 
 
 def test_restating_rewrites_only_the_days_that_change(spark, silver):
@@ -121,7 +152,7 @@ def test_restating_rewrites_only_the_days_that_change(spark, silver):
     silver_jobs.restate_days(bronze, silver, date(2025, 3, 29), date(2025, 3, 30))
 
     assert sorted(actuals(silver).values()) == [1.0, 110.0, 110.0]
-    assert silver.current().changed_since(before.writes) == ["2025-03-30"]
+    assert days_of(silver.current().changed_since(before.writes)) == {"2025-03-30"}
 
 
 def test_rekeying_unites_the_spellings_of_an_interval(spark, silver):
@@ -194,7 +225,7 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table = PublishedTable(spark, str(tmp_path), "id bigint")
     table.overwrite(spark.range(3))
     snapshot = table.read()
     table.overwrite(spark.range(7, 9))
@@ -209,7 +240,7 @@ def test_a_table_is_not_created_over_plain_parquet_files(spark, tmp_path):
 
 
 def test_a_batch_is_applied_once_per_stream(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table = AppendTable(spark, str(tmp_path), "id bigint")
     first = Batch("a", 0)
     batches = [first, first, Batch("a", 0, step=1), first, Batch("b", 0), Batch("a", 1)]
     for number, batch in enumerate(batches):
@@ -217,31 +248,41 @@ def test_a_batch_is_applied_once_per_stream(spark, tmp_path):
     assert ids(table) == [0, 2, 4, 5]
 
 
-def test_a_write_based_on_an_old_version_is_refused(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    stale = table.current()
-    table.overwrite(spark.range(1))
-    with pytest.raises(ConcurrentWriteError):
-        table.publish(stale, spark.range(5))
-    assert ids(table) == [0]
+def test_a_half_appended_batch_is_completed_by_its_retry(spark, tmp_path):
+    table, batch = AppendTable(spark, str(tmp_path), "id bigint", F.col("id") % 3), Batch("a", 1)
+    table.append(spark.range(2), Batch("a", 0))
+    table.append(table.unseen(spark.range(6), batch), batch)
+    shutil.rmtree(tmp_path / "part=1" / batch.folder)
+    table.append(table.unseen(spark.range(6), batch), batch)
+    assert ids(table) == list(range(6))
 
 
-def test_many_appends_are_folded_into_one_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    for number in range(3):
-        table.append(spark.range(number, number + 1))
-    assert (ids(table), len(table.read().inputFiles())) == ([0, 1, 2], 1)
+def test_rows_cannot_hide_a_partition_that_is_not_replaced(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), "id bigint")
+    table.overwrite(spark.range(1))
+    with pytest.raises(ValueError, match="not replaced"):
+        table.publish(table.current(), spark.range(5))
+    assert ids(table) == [0]
 
 
-def test_a_run_removes_only_what_it_has_written_and_superseded(spark, tmp_path):
+def test_every_superseded_folder_is_removed_by_its_own_run_or_else_listed(spark, tmp_path):
     earlier_run, this_run = (
-        VersionedTable(spark, str(tmp_path), "id bigint", retention=timedelta(0)) for _ in range(2)
+        PublishedTable(spark, str(tmp_path), "id bigint", F.col("id"), timedelta(0)) for _ in range(2)
     )
-    versions = []
-    for table in (earlier_run, this_run, this_run, this_run):
-        table.overwrite(spark.range(1))
-        versions.append({tmp_path / path for path in table.current().paths})
-
-    assert not any(path.exists() for path in versions[1])
-    assert set(map(Path, unused_paths(spark, str(tmp_path)))) == versions[0] | versions[2]
+    first_folders = []
+    for table, count in ((earlier_run, 3), (this_run, 2), (this_run, 1), (this_run, 1)):
+        table.publish(table.current(), spark.range(count), replacing=map(str, range(count)))
+        first_folders += [tmp_path / folder for folder in table.current().folders(["0"])]
+
+    unused, used = (set(map(Path, paths(spark, str(tmp_path)))) for paths in (unused_paths, current_folders))
+    assert ids(this_run) == [0, 1, 2] and not first_folders[1].exists()
+    assert unused == {first_folders[0], first_folders[0].with_name("part=1"), first_folders[2].parent}
+    assert all({folder, folder.parent} & (unused | used) for folder in tmp_path.glob("data/*/part=*"))
+
+
+def test_the_pointer_is_replaced_on_a_file_system_that_is_not_local(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./all", tmp_path.as_uri())
+    table = PublishedTable(spark, "viewfs://tables/all/ids", "id bigint")
+    for count in (1, 2):
+        table.overwrite(spark.range(count))
+    assert ids(table) == [0, 1]

@@ -1,9 +1,10 @@
 """Streams that maintain a table give their exact result however they are interrupted.
 
 Each stream gets the awkward tables in parts and is restarted for each. Every attempt to publish a
-table version fails once, and after each part Spark is made to repeat the last batch.
+table version or append a batch fails once, and after each part Spark repeats the last batch.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from tidewatt.plans.catalog import sql_for
 from tidewatt.plans.defaults import BRONZE_END, BRONZE_START, PRUNED_BEFORE
 from tidewatt.sources.dataset import API_RESPONSES, BRONZE_EVENTS, FEEDS, SILVER_INTERVALS, InputTable
 from tidewatt.sources.filesystem import Location
-from tidewatt.sources.versioned import current_folders
+from tidewatt.sources.published import current_folders
 from tidewatt.streaming.upsert import Batching
 
 FAILURE = "made-up storage failure"
@@ -71,27 +72,40 @@ STREAMS = {
 
 @pytest.fixture(scope="module")
 def failures():
-    """Makes the first attempt at each table version fail, and collects the paths of those versions."""
-    failed, move_to = set(), Location.move_to
+    """Makes the first attempt at each table version or appended batch fail, and collects what failed."""
+    failed, move_to, replace_text = set(), Location.move_to, Location.replace_text
 
-    def fail_once(draft: Location, target: Location) -> None:
-        if target.path not in failed:
-            failed.add(target.path)
+    def fail_once(table: Path, step) -> None:
+        if (str(table), step) not in failed:
+            failed.add((str(table), step))
             raise OSError(FAILURE)
+
+    def append(draft: Location, target: Location) -> None:
         move_to(draft, target)
+        fail_once(Path(target.path).parents[1], Path(target.path).name)
+
+    def publish(pointer: Location, text: str) -> None:
+        fail_once(Path(pointer.path).parent, json.loads(text).get("number", text))
+        replace_text(pointer, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "move_to", fail_once)
+        patch.setattr(Location, "move_to", append)
+        patch.setattr(Location, "replace_text", publish)
         yield failed
 
 
+def stored_rows(spark, table: str):
+    return spark.read.parquet(*current_folders(spark, table) or [table], recursiveFileLookup=True)
+
+
 def until_done(command: Callable, *arguments, **options) -> None:
-    while True:
+    for _ in range(40):
         try:
             return command(*arguments, **options)
         except (OSError, StreamingQueryException) as error:
             if FAILURE not in str(error):
                 raise
+    pytest.fail("Retries make no progress")
 
 
 def run_in_parts(spark, stream: Stream, data_dir: str, root: Path) -> None:
@@ -120,8 +134,8 @@ def outputs(request, spark, failures, awkward_dir, tmp_path_factory):
 def test_interrupted_stream_gives_the_result_of_its_job(request, spark, outputs, failures, awkward_dir, job):
     output = outputs[request.node.nodeid].result()
 
-    assert f"{output}/versions/0000000002.json" in failures
-    assert_matches_sql(spark.read.parquet(*current_folders(spark, output)), sql_for(job), awkward_dir)
+    assert sum(table == output for table, _ in set(failures)) >= 2
+    assert_matches_sql(stored_rows(spark, output), sql_for(job), awkward_dir)
 
 
 @pytest.mark.usefixtures("failures")
@@ -135,5 +149,5 @@ def test_interrupted_silence_watch_raises_each_alert_once(spark, awkward_dir, tm
     locations = [str(tmp_path / name) for name in ("input", "output", "checkpoint")]
     until_done(watch, spark, *locations, close=True)
 
-    alerts = spark.read.parquet(*current_folders(spark, str(tmp_path / "output")))
+    alerts = stored_rows(spark, str(tmp_path / "output"))
     assert_matches_sql(alerts, sql_for("stream_silent_feeds"), awkward_dir)

@@ -3,37 +3,48 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import finite, finite_measures
 from tidewatt.functions.times import (
     HALF_HOUR,
     micros,
+    parse_instant,
     period_number,
     seconds_between,
     utc_day,
 )
 from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.operators.latest import parse_fetch_time, revision
-from tidewatt.operators.sequences import instant_block, over_neighbours, slots_ago, value_runs
+from tidewatt.operators.sequences import (
+    instant_block,
+    over_neighbours,
+    slots_ago,
+    value_runs,
+    whole_value_runs,
+)
+from tidewatt.operators.skew import ROWS_PER_TASK, by_group_size
 from tidewatt.schemas import ACTUAL, READING, SILVER_FIELDS
-from tidewatt.sources.versioned import VersionedTable
+from tidewatt.sources.parquet import store_partitioned
 
-_HISTORY_COLUMNS = """
-    event_id string, version_no bigint, forecast_gco2_kwh double, actual_gco2_kwh double,
-    index string, valid_from timestamp, valid_to timestamp, observations bigint"""
 
+def revision_history(bronze: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every version of every key with the span of fetch time in which it was the current one.
 
-def revision_history(bronze: DataFrame) -> DataFrame:
-    """Every version of every key with the span of fetch time in which it was the current one."""
-    observations = (
-        require_instants(require_values(bronze, "event_id"), fetch_ts="fetched_at")
-        .withColumns(finite_measures())
-        .groupBy("fetch_ts", "event_id")
-        .agg(F.max(F.struct(*READING)).alias("reading"))
-    )
-    return value_runs(observations, "event_id", "fetch_ts", "reading").select(
+    A key is shuffled once, unless it has over ``rows_per_task`` rows and must be cut into blocks.
+    """
+
+    def versions(keyed: DataFrame, is_hot: bool) -> DataFrame:
+        rows = require_instants(keyed, fetch_ts="fetched_at").withColumns(finite_measures())
+        observations = (
+            (rows if is_hot else rows.repartition("event_id"))
+            .groupBy("event_id", "fetch_ts")
+            .agg(F.max(F.struct(*READING)).alias("reading"))
+        )
+        return (value_runs if is_hot else whole_value_runs)(observations, "event_id", "fetch_ts", "reading")
+
+    return by_group_size(require_values(bronze, "event_id"), ["event_id"], versions, rows_per_task).select(
         "event_id",
         F.col("run_no").alias("version_no"),
         "reading.*",
@@ -43,9 +54,9 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     )
 
 
-def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored ``revision_history``, split by the UTC day on which a version began."""
-    return VersionedTable(spark, path, _HISTORY_COLUMNS, utc_day("valid_from"))
+def store_history(bronze: DataFrame, path: str) -> DataFrame:
+    """Write the ``revision_history`` as a new Parquet table with a folder per day, and return it."""
+    return store_partitioned(revision_history(bronze), path, first_day=utc_day("valid_from"))
 
 
 def as_known_at(bronze: DataFrame, moment: datetime) -> DataFrame:
@@ -65,14 +76,15 @@ def as_known_at(bronze: DataFrame, moment: datetime) -> DataFrame:
 def withdrawn_actuals(bronze: DataFrame) -> DataFrame:
     """Keys whose newest row has no usable actual although an earlier one had, with that last value.
 
-    An upsert takes rows whole, so only Bronze still knows these measurements.
+    An upsert takes rows whole, so only Bronze still knows these measurements. Only fetch times say
+    what came later, so rows without one are left out, and the erasing row is fetched strictly later.
     """
     measured = F.when(finite(ACTUAL).isNotNull(), revision())
     return (
-        parse_fetch_time(require_values(bronze, "event_id"))
+        require_instants(require_values(bronze, "event_id"), fetched_at_ts="fetched_at")
         .groupBy("event_id")
         .agg(F.max(measured).alias("measured"), F.max(revision()).alias("newest"))
-        .where(F.col("measured") < F.col("newest"))
+        .where(F.col("measured.fetched_at_ts") < F.col("newest.fetched_at_ts"))
         .select(
             "event_id",
             "measured.source",
@@ -89,10 +101,13 @@ def measured_rows(bronze: DataFrame) -> DataFrame:
     return require_instants(bronze.where(finite(ACTUAL).isNotNull()), fetch_ts="fetched_at")
 
 
-def revision_summary(bronze: DataFrame) -> DataFrame:
+def revision_summary(bronze: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per key, how far the actual moved after first sight and how long it took to settle."""
-    moves = _actual_moves(measured_rows(require_values(bronze, "event_id")), ["event_id"])
-    return moves.select(
+
+    def moves(keyed: DataFrame, is_hot: bool) -> DataFrame:
+        return _actual_moves(measured_rows(keyed), ["event_id"], is_hot)
+
+    return by_group_size(require_values(bronze, "event_id"), ["event_id"], moves, rows_per_task).select(
         "event_id",
         "observations",
         "first_actual",
@@ -103,11 +118,16 @@ def revision_summary(bronze: DataFrame) -> DataFrame:
     )
 
 
-def carried_over_actuals(bronze: DataFrame) -> DataFrame:
+def carried_over_actuals(bronze: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Intervals whose first actual only repeats the final one of the half hour before."""
-    rows = require_instants(measured_rows(require_values(bronze, "source")), start_ts="from_ts")
+
+    def moves(sourced: DataFrame, is_hot: bool) -> DataFrame:
+        rows = require_instants(measured_rows(sourced), start_ts="from_ts")
+        return _actual_moves(rows, ["start_ts", "source"], is_hot)
+
+    interval = [parse_instant("from_ts"), "source"]
     # Starts off the grid form half-hourly series of their own, told apart by their phase.
-    intervals = _actual_moves(rows, ["start_ts", "source"]).withColumns(
+    intervals = by_group_size(require_values(bronze, "source"), interval, moves, rows_per_task).withColumns(
         {
             "slot": period_number("start_ts", HALF_HOUR),
             "phase": F.pmod(F.unix_micros("start_ts"), micros(HALF_HOUR)),
@@ -128,19 +148,21 @@ def carried_over_actuals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _actual_moves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _actual_moves(rows: DataFrame, keys: Sequence[str], is_hot: bool) -> DataFrame:
     """Summarise each key's actuals in fetch order, taking the greatest one per instant.
 
-    Blocks of fetch time are summarised on their own and then joined up, so that a key which is
-    fetched without end never sits in one task.
+    For hot keys, blocks of fetch time are summarised on their own and then joined up, so that a key
+    which is fetched without end never sits in one task. Other keys are shuffled once.
     """
+    block = [*keys, "block"] if is_hot else keys
+    rows = rows if is_hot else rows.repartition(*keys)
     observations = rows.groupBy(*keys, "fetch_ts").agg(F.max(ACTUAL).alias("actual"))
-    in_block = Window.partitionBy(*keys, "block").orderBy("fetch_ts")
+    in_block = Window.partitionBy(*block).orderBy("fetch_ts")
     change = F.when(F.col("actual") != F.lag("actual").over(in_block), F.col("fetch_ts"))
     blocks = (
         observations.withColumn("block", instant_block("fetch_ts"))
         .withColumn("change", change)
-        .groupBy(*keys, "block")
+        .groupBy(*block)
         .agg(
             F.count("*").alias("observations"),
             F.min("fetch_ts").alias("first_ts"),
@@ -151,6 +173,8 @@ def _actual_moves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("change").alias("last_change"),
         )
     )
+    if not is_hot:
+        return blocks
     previous_block = F.lag("final_actual").over(Window.partitionBy(*keys).orderBy("block"))
     return (
         blocks.withColumn("change", F.when(F.col("first_actual") != previous_block, F.col("first_ts")))

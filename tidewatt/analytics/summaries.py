@@ -2,7 +2,7 @@
 
 from zoneinfo import available_timezones
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt.analytics.points import (
@@ -18,12 +18,7 @@ from tidewatt.operators.ranks import nearest_rank
 from tidewatt.operators.sequences import ALL_ROWS
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import ACTUAL, FORECAST, READING
-from tidewatt.sources.versioned import VersionedTable
-
-_GOLD_COLUMNS = """
-    source string, utc_day date, points bigint, actual_points bigint, mean_forecast double,
-    mean_actual double, min_actual double, max_actual double, mean_delta double,
-    top_index string"""
+from tidewatt.sources.parquet import store_partitioned
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
@@ -44,9 +39,9 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored ``daily_summary``, split by month, since a day has only one row per feed."""
-    return VersionedTable(spark, path, _GOLD_COLUMNS, F.trunc("utc_day", "month"))
+def store_gold(silver: DataFrame, path: str) -> DataFrame:
+    """Write the ``daily_summary`` as a new Parquet table with a folder per month, and return it."""
+    return store_partitioned(daily_summary(silver), path, month=F.trunc("utc_day", "month"))
 
 
 def area_rollup(silver: DataFrame, feeds: DataFrame) -> DataFrame:

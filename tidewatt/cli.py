@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.write.parquet(destination)
         elif result is not None:
             result.show(truncate=40)
-    except (AnalysisException, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, commands.UsageError) as error:
         # Usually an input that is missing or an output that exists, which a traceback would bury.
         raise SystemExit(f"tidewatt: error: {error}") from error
 

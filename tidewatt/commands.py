@@ -6,7 +6,7 @@ is there and stops, unless ``every`` tells it to keep running.
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewatt.analytics import revisions, summaries
 from tidewatt.functions.times import DAY, HOUR, MINUTE
@@ -21,16 +21,20 @@ from tidewatt.sources.parquet import read_parquet, stream_parquet
 from tidewatt.sources.responses import read_response_table
 from tidewatt.sources.silver import CatalogSilver, SilverTable, read_silver
 from tidewatt.sources.topic import open_topic
-from tidewatt.sources.versioned import current_folders, unused_paths
+from tidewatt.sources.published import current_folders, unused_paths
 from tidewatt.streaming import deliveries, monitors, outcomes, uptime
 from tidewatt.streaming.gold import live_gold_table, start_live_gold
-from tidewatt.streaming.ingest import start_ingestion, start_strict_ingestion, stream_from_latest
+from tidewatt.streaming.ingest import start_ingestion, start_strict_ingestion, stream_topic
 from tidewatt.streaming.lakehouse import REFRESH_EVERY, Lakehouse
 from tidewatt.streaming.publish import start_publisher, start_unnesting_files
 from tidewatt.streaming.runner import finish
 from tidewatt.streaming.upsert import Batching, change_table, start_upsert, start_upsert_with_change_feed
 
 
+class UsageError(ValueError):
+    """Options that do not go together."""
+
+
 def publish(
     spark: SparkSession, responses: str, topic: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
@@ -56,8 +60,7 @@ def ingest(
     every: timedelta | None = None,
 ) -> None:
     """Append every message of the topic to Bronze, or only those after the first start."""
-    source = open_topic(topic)
-    messages = stream_from_latest(spark, source, checkpoint) if from_latest else source.read_stream(spark)
+    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest)
     finish(start_ingestion(messages, BronzeTable(bronze, bronze_format), checkpoint, every))
 
 
@@ -67,11 +70,14 @@ def ingest_strictly(
     bronze: str,
     dead_letters: str,
     checkpoint: str,
+    from_latest: bool = False,
+    bronze_format: str = "parquet",
     every: timedelta | None = None,
 ) -> None:
     """Append sound messages to Bronze and all others to a dead-letter table."""
-    messages = open_topic(topic).read_stream(spark)
-    finish(*start_strict_ingestion(messages, BronzeTable(bronze), dead_letters, checkpoint, every))
+    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest)
+    table = BronzeTable(bronze, bronze_format)
+    finish(*start_strict_ingestion(messages, table, dead_letters, checkpoint, every))
 
 
 def upsert(
@@ -86,8 +92,14 @@ def upsert(
     max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
-    """Keep Silver current from Bronze, and log what changes if a change table is given."""
-    rows = BronzeTable(bronze).read_stream(spark, max_batch_bytes)
+    """Keep Silver current from Bronze, and log what changes if a change table is given.
+
+    A limit on a batch's bytes cuts batches at arbitrary files. It is therefore accepted only where
+    batching has no bearing: under the policy newest-row, and without a change table.
+    """
+    if max_batch_bytes is not None and (policy is not MergePolicy.NEWEST_ROW or changes is not None):
+        raise UsageError("--max-batch-bytes needs --policy newest-row, and cannot go with --changes")
+    rows = BronzeTable.at(spark, bronze).read_stream(spark, max_batch_bytes)
     table = SilverTable(spark, silver, trust_keys)
     if changes is None:
         finish(start_upsert(rows, table, checkpoint, policy, batching, every))
@@ -143,11 +155,13 @@ def serve(
     root: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
     trust_keys: bool = False,
+    from_latest: bool = False,
+    bronze_format: str = "parquet",
     refresh_every: timedelta = REFRESH_EVERY,
     until_caught_up: bool = False,
 ) -> None:
     """Run ingestion, upserts and dashboard refreshes side by side."""
-    lakehouse = Lakehouse(spark, root, open_topic(topic), policy, trust_keys)
+    lakehouse = Lakehouse(spark, root, open_topic(topic), policy, trust_keys, from_latest, bronze_format)
     lakehouse.serve(refresh_every=refresh_every, until_caught_up=until_caught_up)
 
 
@@ -158,18 +172,18 @@ def import_silver(spark: SparkSession, rows: str, silver: str) -> None:
 
 def replay(spark: SparkSession, bronze: str, silver: str) -> None:
     """Rebuild Silver from the whole Bronze history."""
-    silver_jobs.replay(read_parquet(spark, BRONZE, bronze), SilverTable(spark, silver))
+    silver_jobs.replay(_read_bronze(spark, bronze), SilverTable(spark, silver))
 
 
 def merge(spark: SparkSession, bronze: str, silver: str) -> None:
     """Merge a table of Bronze rows into Silver as one batch, and count the actions taken."""
-    merged = silver_jobs.merge_batch(read_parquet(spark, BRONZE, bronze), SilverTable(spark, silver))
+    merged = silver_jobs.merge_batch(_read_bronze(spark, bronze), SilverTable(spark, silver))
     merged.groupBy("action").count().show()
 
 
 def restate(spark: SparkSession, bronze: str, silver: str, first_day: date, last_day: date) -> None:
     """Restate a range of Silver's days from Bronze."""
-    history = read_parquet(spark, BRONZE, bronze)
+    history = _read_bronze(spark, bronze)
     silver_jobs.restate_days(history, SilverTable(spark, silver), first_day, last_day)
 
 
@@ -198,31 +212,30 @@ def list_unused(spark: SparkSession, table: str) -> None:
 
 def compact(spark: SparkSession, bronze: str, output: str) -> None:
     """Copy Bronze into large files by interval day, and print the manifest."""
-    bronze_jobs.compact(read_parquet(spark, BRONZE, bronze), output)
+    bronze_jobs.compact(_read_bronze(spark, bronze), output)
     bronze_jobs.compaction_manifest(spark, output).orderBy("day_label").show(truncate=False)
 
 
 def prune(spark: SparkSession, bronze: str, output: str, keep_from: datetime) -> None:
     """Copy Bronze without the repeated sightings that were ingested before a given time."""
-    bronze_jobs.prune(read_parquet(spark, BRONZE, bronze), keep_from, output)
+    bronze_jobs.prune(_read_bronze(spark, bronze), keep_from, output)
 
 
 def validate(spark: SparkSession, bronze: str, output: str) -> None:
     """Split Bronze into a clean and a quarantine table, and print the failures per rule."""
-    validation.split_bronze(read_parquet(spark, BRONZE, bronze), output)
+    validation.split_bronze(_read_bronze(spark, bronze), output)
     report = validation.failure_report(validation.read_checked(spark, output))
     report.groupBy("rule").sum("row_count", "failed_rows").show()
 
 
 def build_gold(spark: SparkSession, silver: str, output: str) -> None:
-    """Replace the Gold table by one summary per feed and day."""
-    summaries.gold_table(spark, output).overwrite(summaries.daily_summary(read_silver(spark, silver)))
+    """Write a new Gold table with one summary per feed and day."""
+    summaries.store_gold(read_silver(spark, silver), output)
 
 
 def build_history(spark: SparkSession, bronze: str, output: str) -> None:
-    """Replace the history table by every version of every interval."""
-    history = revisions.revision_history(read_parquet(spark, BRONZE, bronze))
-    revisions.history_table(spark, output).overwrite(history)
+    """Write a new history table with every version of every interval."""
+    revisions.store_history(_read_bronze(spark, bronze), output)
 
 
 def watch_windows(
@@ -234,7 +247,7 @@ def watch_windows(
     every: timedelta | None = None,
 ) -> None:
     """Keep each feed's observations summarised in rolling half-hour windows."""
-    rows, table = BronzeTable(bronze).read_stream(spark), monitors.window_table(spark, output)
+    rows, table = _stream_bronze(spark, bronze), monitors.window_table(spark, output)
     finish(monitors.start_rolling_windows(rows, table, checkpoint, slide, every))
 
 
@@ -242,7 +255,7 @@ def watch_current(
     spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
     """Keep each feed's current reading and freshness."""
-    rows, table = BronzeTable(bronze).read_stream(spark), monitors.current_reading_table(spark, output)
+    rows, table = _stream_bronze(spark, bronze), monitors.current_reading_table(spark, output)
     finish(monitors.start_current_readings(rows, table, checkpoint, every))
 
 
@@ -250,7 +263,7 @@ def watch_gold(
     spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
     """Keep daily figures per feed that follow revisions."""
-    rows = BronzeTable(bronze).read_stream(spark)
+    rows = _stream_bronze(spark, bronze)
     finish(start_live_gold(rows, live_gold_table(spark, output), checkpoint, every))
 
 
@@ -258,7 +271,7 @@ def watch_redeliveries(
     spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
     """Keep a copy of Bronze without redelivered events."""
-    rows, table = BronzeTable(bronze).read_stream(spark), deliveries.first_copy_table(spark, output)
+    rows, table = _stream_bronze(spark, bronze), deliveries.first_copy_table(spark, output)
     finish(deliveries.start_dropping_redeliveries(rows, table, checkpoint, every))
 
 
@@ -271,7 +284,7 @@ def watch_late_rows(
     every: timedelta | None = None,
 ) -> None:
     """Log the rows that arrive further behind the stream than a limit."""
-    rows, table = BronzeTable(bronze).read_stream(spark), deliveries.late_row_table(spark, output)
+    rows, table = _stream_bronze(spark, bronze), deliveries.late_row_table(spark, output)
     finish(deliveries.start_reporting_late_rows(rows, table, checkpoint, max_lateness, every))
 
 
@@ -284,7 +297,7 @@ def watch_outcomes(
     every: timedelta | None = None,
 ) -> None:
     """Pair advance forecasts with the actuals that follow them."""
-    rows, table = BronzeTable(bronze).read_stream(spark), outcomes.outcome_table(spark, output)
+    rows, table = _stream_bronze(spark, bronze), outcomes.outcome_table(spark, output)
     finish(outcomes.start_pairing_outcomes(rows, table, checkpoint, horizon, every))
 
 
@@ -316,11 +329,19 @@ def watch_silences(
     """Raise alerts on silent feeds; closing the watch extends them to the end of its span."""
     registered = read_parquet(spark, FEED, feeds)
     watch = uptime.SilenceWatch(registered, output, checkpoint, watch_from, watch_until, missed_polls)
-    finish(watch.start(BronzeTable(bronze).read_stream(spark), every))
+    finish(watch.start(_stream_bronze(spark, bronze), every))
     if close:
         watch.close()
 
 
+def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    return BronzeTable.at(spark, path).read(spark).select(*BRONZE.names)
+
+
+def _stream_bronze(spark: SparkSession, path: str) -> DataFrame:
+    return BronzeTable.at(spark, path).read_stream(spark)
+
+
 def _print_panels(dashboard: Dashboard) -> None:
     for name, panel in dashboard.read().items():
         print(name)

@@ -57,6 +57,12 @@ def may_be_since(name: str, instant: datetime) -> Column:
     return F.col(name) >= earliest_wall_clock.isoformat(timespec="minutes")
 
 
+def may_be_before(name: str, instant: datetime) -> Column:
+    """Like ``may_be_since``, for every spelling of a time before ``instant``."""
+    latest_wall_clock = instant.astimezone(UTC).replace(tzinfo=None) + DAY
+    return F.col(name) < latest_wall_clock.isoformat(timespec="minutes")
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Exact integer division toward minus infinity."""
     divisor = F.lit(divisor)
@@ -88,6 +94,12 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def hour_label(instant: Column | str) -> Column:
+    """A folder name for the UTC hour of ``instant``, such as ``2025-03-30T17``."""
+    hour = F.pmod(period_number(instant, HOUR), F.lit(24)).cast("string")
+    return F.concat_ws("T", day_label(instant), F.lpad(hour, 2, "0"))
+
+
 def day_label(instant: Column | str) -> Column:
     """The UTC date of ``instant`` as ``YYYY-MM-DD``, or ``unknown`` if it is null."""
     return F.coalesce(utc_wall_clock(instant).cast("date").cast("string"), F.lit(UNKNOWN_DAY))

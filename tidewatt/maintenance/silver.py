@@ -1,20 +1,29 @@
 """Rebuilding, backfilling and repairing Silver. Running any of these twice changes nothing more."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.functions.keys import interval_key
-from tidewatt.functions.times import MINUTE, format_bound, is_aligned, parse_instant, utc_day
+from tidewatt.functions.times import (
+    DAY,
+    MINUTE,
+    format_bound,
+    is_aligned,
+    may_be_before,
+    may_be_since,
+    parse_instant,
+    utc_day,
+)
 from tidewatt.operators.columns import require_instants
-from tidewatt.operators.latest import newest_revisions
+from tidewatt.operators.latest import newest_revisions, newest_revisions_where
 from tidewatt.operators.merge import MergePolicy, merge_actions
 from tidewatt.operators.responses import events_from_responses
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
-from tidewatt.workspace import materialize, staged
+from tidewatt.workspace import materialize
 
 
 def replay(bronze: DataFrame, silver: SilverTable) -> None:
@@ -37,12 +46,11 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
     """Force Bronze's newest revisions onto Silver where they start within a range of UTC days.
 
     The range is applied after the newest revision is chosen, since a revision can change the day.
-    Rows that Silver already holds are left out, so that no day is rewritten without need.
     """
-    revisions = require_instants(newest_revisions(bronze), start_ts="from_ts")
-    in_range = revisions.where(utc_day("start_ts").between(first_day, last_day))
-    with staged(in_range) as candidates:
-        silver.merge(silver.unseen(candidates))
+    start, end = (datetime.combine(day, time.min, UTC) for day in (first_day, last_day + DAY))
+    nearby = newest_revisions_where(bronze, may_be_since("from_ts", start) & may_be_before("from_ts", end))
+    revisions = require_instants(nearby, start_ts="from_ts")
+    silver.merge(revisions.where(utc_day("start_ts").between(first_day, last_day)))
 
 
 def backfill(responses: DataFrame, silver: SilverTable) -> None:

@@ -43,3 +43,13 @@ def newest_revisions(events: DataFrame, keep: Sequence[str] = (), per: Sequence[
     """
     keyed = require_values(events, "event_id").select(*EVENT_FIELDS, *keep, *per)
     return latest_per_key(parse_fetch_time(keyed), ["event_id", *per], REVISION_ORDER)
+
+
+def newest_revisions_where(events: DataFrame, condition: Column) -> DataFrame:
+    """Those of the ``newest_revisions`` that meet ``condition``.
+
+    Filtering first would let an older row win where the newest does not meet it. The condition only
+    chooses the keys, at the scan, so that the rows of no other key are parsed and sorted.
+    """
+    keys = events.where(condition).select("event_id").distinct()
+    return newest_revisions(events.join(keys, "event_id", "left_semi")).where(condition)

@@ -144,29 +144,13 @@ def value_runs(series: DataFrame, key: str, instant: str, value: str) -> DataFra
     ``series`` has one row per key and instant. Each run comes with ``run_no`` (from 1),
     ``run_start``, ``next_start`` (null for the key's last run) and ``run_rows``.
     """
+    piece_no, piece_count = F.col("_piece_no"), F.col("_piece_count")
     in_block = Window.partitionBy(key, "_block").orderBy(instant)
-    block_size = F.count("*").over(in_block.rowsBetween(*ALL_ROWS))
-    place, piece_no, piece_count = F.col("_place"), F.col("_piece_no"), F.col("_piece_count")
 
     # A piece is the part of a run that lies in one block.
     pieces = (
-        series.withColumn("_block", instant_block(instant))
-        .withColumns(
-            {
-                "_place": F.row_number().over(in_block),
-                "_end": block_size + 1,
-                "_repeats": F.col(value).eqNullSafe(F.lag(value).over(in_block)),
-            }
-        )
-        .where(~F.col("_repeats"))
-        .withColumns(
-            {
-                "_piece_no": F.row_number().over(in_block),
-                "_piece_count": block_size,
-                "run_rows": F.coalesce(F.lead(place).over(in_block), "_end") - place,
-                "next_start": F.lead(instant).over(in_block),
-            }
-        )
+        _runs_within(series.withColumn("_block", instant_block(instant)), in_block, instant, value)
+        .withColumn("_piece_count", F.count("*").over(in_block.rowsBetween(*ALL_ROWS)))
         .withColumn("_inner", F.when((piece_no > 1) & (piece_no < piece_count), F.col("_block")))
     )
 
@@ -203,3 +187,31 @@ def value_runs(series: DataFrame, key: str, instant: str, value: str) -> DataFra
         .where(~continues)
         .select(key, "run_no", value, F.col(instant).alias("run_start"), "next_start", "run_rows")
     )
+
+
+def whole_value_runs(series: DataFrame, key: str, instant: str, value: str) -> DataFrame:
+    """``value_runs`` with one window per key, for keys that are known to fit in a task."""
+    runs = _runs_within(series, Window.partitionBy(key).orderBy(instant), instant, value)
+    run_no = F.col("_piece_no").cast("bigint").alias("run_no")
+    return runs.select(key, run_no, value, F.col(instant).alias("run_start"), "next_start", "run_rows")
+
+
+def _runs_within(series: DataFrame, window: WindowSpec, instant: str, value: str) -> DataFrame:
+    """The first row of each run in a window, with ``_piece_no``, ``run_rows`` and ``next_start``."""
+    return (
+        series.withColumns(
+            {
+                "_place": F.row_number().over(window),
+                "_end": F.count("*").over(window.rowsBetween(*ALL_ROWS)) + 1,
+                "_repeats": F.col(value).eqNullSafe(F.lag(value).over(window)),
+            }
+        )
+        .where(~F.col("_repeats"))
+        .withColumns(
+            {
+                "_piece_no": F.row_number().over(window),
+                "run_rows": F.coalesce(F.lead("_place").over(window), "_end") - F.col("_place"),
+                "next_start": F.lead(instant).over(window),
+            }
+        )
+    )

@@ -1,9 +1,9 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.workspace import materialize
@@ -19,6 +19,9 @@ MAX_PARTS = 100_000
 # and is joined in full without salt.
 MAX_SPLIT_GROUPS = 10_000
 
+# A sample with this many of a full task's rows gives a group's size to within a tenth or so.
+_SAMPLED_PER_TASK = 100
+
 
 def salted_join(
     rows: DataFrame,
@@ -69,15 +72,40 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per ``key``, such as the feeds by source.
 
-    The table is measured, and broadcast if it is small. Otherwise the keys' rows are counted and
-    the large ones are split as in ``salted_join``.
+    The table is measured, and broadcast if it is small. Otherwise it is a ``counted_join``.
     """
     if is_broadcastable(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return counted_join(rows, table, key, how, spread_by=spread_by)
+
+
+def counted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left"] = "inner", *, spread_by: str
+) -> DataFrame:
+    """A ``salted_join`` to a table with one row per ``key``, for which the keys' rows are counted first."""
     summary = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(table, key, how)
     return salted_join(rows, summary, [key], size="_rows", spread_by=spread_by).drop("_rows")
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    compute: Callable[[DataFrame, bool], DataFrame],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Unite ``compute(rows, False)`` over the groups that fit in a task and ``compute(rows, True)`` over
+    the hot ones. Both must give the same result, so that a sample is enough to tell the groups apart.
+    """
+    group, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > fraction * rows_per_task).orderBy(F.desc("count"))
+    hot = [row.group for row in largest.take(MAX_SPLIT_GROUPS)]
+    if not hot:
+        return compute(rows, False)
+    is_hot = group.isin(hot)
+    return compute(rows.where(~is_hot), False).unionByName(compute(rows.where(is_hot), True))
+
+
 def is_broadcastable(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether ``table`` takes at most ``max_bytes`` as uncompressed JSON. This runs a job."""
     (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()

@@ -25,9 +25,7 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Silver keeps only the last version, and Bronze buries the changes among repeats.
     """
-    table = revisions.history_table(spark, new_run_folder(spark, "history"))
-    table.overwrite(revisions.revision_history(BRONZE_EVENTS.read(spark, data_dir)))
-    return table.read()
+    return revisions.store_history(BRONZE_EVENTS.read(spark, data_dir), new_run_folder(spark, "history"))
 
 
 def silver_as_known_at(spark: SparkSession, data_dir: str, moment: datetime = KNOWN_AT) -> DataFrame:
@@ -107,9 +105,7 @@ def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It has one row where Silver has up to 48, and answers most reports.
     """
-    table = summaries.gold_table(spark, new_run_folder(spark, "gold"))
-    table.overwrite(summaries.daily_summary(SILVER_INTERVALS.read(spark, data_dir)))
-    return table.read()
+    return summaries.store_gold(SILVER_INTERVALS.read(spark, data_dir), new_run_folder(spark, "gold"))
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

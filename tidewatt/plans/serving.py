@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.functions.times import DAY
-from tidewatt.operators.latest import newest_revisions
+from tidewatt.functions.times import DAY, may_be_since
+from tidewatt.operators.latest import newest_revisions_where
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.plans.defaults import BRONZE_END, FIRST_TICK, RESPONSES_AS_OF, SILVER_AS_OF, TOPIC_END
 from tidewatt.plans.tables import landed_responses, waiting_topic
@@ -60,7 +60,8 @@ def recent_readings(spark: SparkSession, data_dir: str, as_of: datetime = BRONZE
 
     It needs no stored table, which helps while Silver is behind or in doubt.
     """
-    recent = views.trailing_range(newest_revisions(BRONZE_EVENTS.read(spark, data_dir)), as_of)
+    bronze = BRONZE_EVENTS.read(spark, data_dir)
+    recent = views.trailing_range(newest_revisions_where(bronze, may_be_since("from_ts", as_of - DAY)), as_of)
     return recent.select("event_id", "source", "start_ts", *MEASURES, DELTA, "index")
 
 

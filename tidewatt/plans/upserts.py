@@ -73,8 +73,8 @@ def bootstrap_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the Silver rows into a stored table and read its current version."""
-    return copy_of_silver(spark, data_dir).read()
+    """Silver's current rows, whether it is plain Parquet or a table that upserts maintain."""
+    return SILVER_INTERVALS.read(spark, data_dir)
 
 
 def parse_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:

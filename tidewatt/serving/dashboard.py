@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tidewatt.functions.times import DAY
 from tidewatt.serving import panels
 from tidewatt.serving.views import sort_by_interval, trailing_range, typed_readings
-from tidewatt.sources.silver import SilverTable, days_since
-from tidewatt.sources.versioned import Version, VersionedTable
+from tidewatt.sources.silver import SilverTable, days_of, days_since
+from tidewatt.sources.published import Version, PublishedTable
 
 logger = logging.getLogger(__name__)
 
@@ -42,18 +42,17 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = ", ".join(["panel string", *_PANEL_COLUMNS.values()])
-        self._table = VersionedTable(spark, path, columns, partition_by=F.col("panel"))
+        self._table = PublishedTable(spark, path, columns, partition_by=F.col("panel"))
 
     def refresh(self, silver: SilverTable, as_of: datetime | None = None) -> None:
         """Show Silver's current version, reading only its last days and those that have changed."""
         as_of = as_of or datetime.now(UTC)
         version, shown = silver.current(), self._table.current()
-        days = {
-            *version.changed_since(shown.notes.get("silver_writes", {})),
-            *days_since(version, as_of - DAY),
-        }
-        settled = self._panel("days", shown).where(F.col("day").isin(set(version.partitions) - days))
-        self._publish(silver.read(days, version), as_of, version, settled.withColumn("rows_24h", F.lit(0)))
+        changed = days_of(version.changed_since(shown.notes.get("silver_writes", {})))
+        days = changed | days_since(version, as_of - DAY)
+        settled = self._panel("days", shown).where(F.col("day").isin(days_of(version.partitions) - days))
+        rows = silver.read_days(days, version)
+        self._publish(rows, as_of, version, settled.withColumn("rows_24h", F.lit(0)))
 
     def show(self, silver_rows: DataFrame, as_of: datetime | None = None) -> None:
         """Show Silver rows from any other source. ``as_of`` defaults to now."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidewatt.functions.times import utc_day
 from tidewatt.schemas import BRONZE, MESSAGE
+from tidewatt.sources.filesystem import Location
 from tidewatt.sources.parquet import read_parquet, stream_parquet
 
 # Ingestion records where in the topic each row came from.
@@ -32,6 +33,11 @@ class BronzeTable:
     path: str
     table_format: str = "parquet"
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "BronzeTable":
+        """An existing table, in the format that it was written in."""
+        return cls(path, "delta" if Location(spark, f"{path}/_delta_log").exists() else "parquet")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all finished batches, with their positions in the topic."""
         if self.table_format == "parquet":

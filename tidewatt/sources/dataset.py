@@ -28,7 +28,7 @@ class InputTable:
 
 
 class _SilverInput(InputTable):
-    """Silver may also be the versioned table that the upserts maintain."""
+    """Silver may also be the published table that the upserts maintain."""
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_silver(spark, self.path(data_dir))

@@ -21,21 +21,12 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def file_size(self) -> int:
-        """The length of this file in bytes; 0 for anything that is no file."""
-        return self._files.getFileStatus(self._path).getLen() if self.is_file() else 0
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob. Unlike ``names``, it fetches only one."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return matches[-1].getPath().getName() if matches else None
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -46,13 +37,24 @@ class Location:
         finally:
             stream.close()
 
-    def write_new_text(self, text: str) -> None:
-        """Create this file. Fails if it exists."""
-        stream = self._files.create(self._path, False)
+    def replace_text(self, text: str) -> None:
+        """Create or replace this file in one step, so that a reader gets the old or the new text."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        # A local file's checksum would be a second file, which cannot change in the same step.
+        is_local = self._files.getUri().getScheme() == "file"
+        files = self._files.getRawFileSystem() if is_local else self._files
+        draft = hadoop.Path(self._path.getParent(), f".{self._path.getName()}.draft")
+        stream = files.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not is_local:
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(files, draft, self._path, options)
+        elif not files.rename(draft, self._path):
+            raise OSError(f"Could not replace {self.path}")
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Fails if ``target`` exists."""

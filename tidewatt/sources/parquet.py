@@ -2,17 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewatt.sources.filesystem import Location
 
-# Compressed, this much JSON keeps a task busy for a noticeable time.
-_DOCUMENT_BYTES_PER_TASK = 128 * 1024
-
-# Larger files hold several row groups, which Spark reads in parallel by itself.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The columns of ``schema`` from files or folders. No paths give no rows."""
@@ -38,18 +32,6 @@ def stream_parquet(
     return reader.parquet(path).select(*schema.names)
 
 
-def read_documents(spark: SparkSession, schema: StructType, path: str, streaming: bool) -> DataFrame:
-    """Read or stream a table whose rows hold JSON that is about to be parsed.
-
-    JSON compresses so well that one task would get a million documents from a file of a few
-    megabytes. Such a file is dealt out to the cores. Folders and large files are never shuffled.
-    """
-    rows = stream_parquet(spark, schema, path) if streaming else read_parquet(spark, schema, path)
-    size = Location(spark, path).file_size()
-    tasks = min(size // _DOCUMENT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
-
-
 def write_partitioned(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> list[str]:
     """Write a new table with one folder per value of ``column``, and return those values.
 
@@ -61,3 +43,10 @@ def write_partitioned(rows: DataFrame, path: str, column: str, sort_by: Sequence
     prefix = f"{column}="
     names = Location(rows.sparkSession, path).names()
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def store_partitioned(rows: DataFrame, path: str, **folder: Column) -> DataFrame:
+    """Write ``rows`` with one folder per value of the named expression, and read them back."""
+    (name,) = folder
+    write_partitioned(rows.withColumns(folder), path, name)
+    return read_parquet(rows.sparkSession, rows.schema, path)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tidewatt.functions.json_values import parse_object
 from tidewatt.operators.columns import with_column_once
 from tidewatt.schemas import RESPONSE, RESPONSE_FILE_LINE
-from tidewatt.sources.parquet import read_documents
+from tidewatt.sources.parquet import read_parquet, stream_parquet
 
 
 def read_response_table(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per landed poll, with its ``body`` as text."""
-    return read_documents(spark, RESPONSE, path, streaming)
+    return (stream_parquet if streaming else read_parquet)(spark, RESPONSE, path)
 
 
 def read_response_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:

@@ -1,35 +1,51 @@
-"""The stored Silver table: the latest revision of every interval, split by the day it starts."""
+"""The stored Silver table: the latest revision of every interval, split by its day and key hash."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
 from tidewatt.schemas import SILVER, SILVER_FIELDS
 from tidewatt.sources.parquet import read_parquet
-from tidewatt.sources.versioned import Batch, Version, VersionedTable
+from tidewatt.sources.partitioned import Batch
+from tidewatt.sources.published import PublishedTable, Version
 from tidewatt.workspace import staged
 
+# How many buckets of keys a new table splits each day into. Allow one per 128 MB of a day.
+BUCKETS_SETTING = "spark.tidewatt.silver.buckets"
+_DEFAULT_BUCKETS = "4"
 
-class SilverTable(VersionedTable):
-    """Silver on plain Parquet.
 
-    A merge looks for its keys in all days, because a wrongly keyed event can move a row to another
-    day. ``trust_keys`` says that every key is the hash of its own bounds; a merge then reads only
-    the days of its batch, and its cost no longer grows with the table.
+class SilverTable(PublishedTable):
+    """Silver on plain Parquet, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
+
+    A merge reads the partitions that its rows belong in, and rewrites those in which a row changes.
+    A wrongly keyed event can move a row to another day, so a key that is not in its own partition is
+    looked up in the same bucket of the other days. ``trust_keys`` says that every key is the hash of
+    its own bounds, which saves that lookup.
     """
 
     def __init__(self, spark: SparkSession, path: str, trust_keys: bool = False) -> None:
-        super().__init__(spark, path, SILVER, day_label(parse_instant("from_ts")))
+        super().__init__(spark, path, SILVER)
         self._trust_keys = trust_keys
+        for_new_table = int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        self._buckets = self.current().notes.get("buckets", for_new_table)
+        self._label = self._label_by("from_ts")
 
     def read_since(self, instant: datetime) -> DataFrame:
         """The current rows of ``days_since``. No earlier day is read."""
         version = self.current()
-        return self.read(days_since(version, instant), version)
+        return self.read_days(days_since(version, instant), version)
+
+    def read_days(self, days: set[str], version: Version) -> DataFrame:
+        return self.read((label for label in version.partitions if _day(label) in days), version)
+
+    def publish(self, base: Version, rows: DataFrame, replacing=(), batch=None, notes=None) -> None:
+        super().publish(base, rows, replacing, batch, {**(notes or {}), "buckets": self._buckets})
 
     def merge(
         self,
@@ -40,7 +56,7 @@ class SilverTable(VersionedTable):
         is_staged: bool = False,
         on_changes: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Upsert one row per key, rewriting only the days on which those keys lay or now lie.
+        """Upsert one row per key. A batch that changes nothing writes nothing.
 
         A missing table is created from the batch. Otherwise the batch is read several times, so it
         is first ``staged``, unless it already ``is_staged``. ``on_changes`` gets the
@@ -54,26 +70,58 @@ class SilverTable(VersionedTable):
             return
 
         with nullcontext(revisions) if is_staged else staged(revisions) as rows:
-            days = self._days_reached(rows, base)
-            stored = self.read(days, base)
+            own = self.stored_partitions_of(rows, base)
+            stored = self.read(own, base)
+            changed, gaining = self._changed_partitions(accepted_changes(stored, rows, policy))
+            if former := self._former_partitions(rows, gaining, own, base):
+                stored = self.read([*own, *former], base)
+                changed, _ = self._changed_partitions(accepted_changes(stored, rows, policy))
+            if not changed:
+                return
             if on_changes is not None:
                 on_changes(accepted_changes(stored, rows, policy))
-            self.publish(base, apply_revisions(stored, rows, policy), replacing=days, batch=batch)
+            merged = apply_revisions(stored, rows, policy).where(self._label.isin(changed))
+            self.publish(base, merged, replacing=changed, batch=batch)
+
+    def _label_by(self, start: str) -> Column:
+        bucket = F.pmod(F.xxhash64("event_id"), F.lit(self._buckets))
+        return F.concat_ws("_", day_label(parse_instant(start)), bucket)
+
+    def _changed_partitions(self, changes: DataFrame) -> tuple[set[str], set[str]]:
+        """The partitions that rows enter, leave or change in, and those that get a key not seen yet."""
+        old_label = F.when(F.isnotnull("stored"), self._label_by("old_start"))
+        moves = changes.withColumn("old_start", F.col("stored.from_ts")).select(old_label, self._label)
+        pairs = moves.distinct().collect()
+        return {label for pair in pairs for label in pair if label}, {new for old, new in pairs if not old}
+
+    def _former_partitions(
+        self, rows: DataFrame, gaining: set[str], own: list[str], base: Version
+    ) -> list[str]:
+        """The other partitions that hold one of the batch's keys. Two of their columns are read."""
+        buckets = set() if self._trust_keys else set(map(_bucket, gaining))
+        others = [label for label in base.writes.keys() - own if _bucket(label) in buckets]
+        if not others:
+            return []
+        return self.partitions_of(self.read(others, base).join(rows, "event_id", "left_semi"))
 
-    def _days_reached(self, revisions: DataFrame, base: Version) -> list[str]:
-        """The stored days that get a revision or hold its key. Of the others, two columns are read."""
-        days = self.stored_partitions_of(revisions, base)
-        other_days = set(base.partitions) - set(days)
-        if self._trust_keys or not other_days:
-            return days
-        moving = self.read(other_days, base).join(revisions, "event_id", "left_semi")
-        return days + self.partitions_of(moving)
 
+def days_of(partitions: Iterable[str]) -> set[str]:
+    """The days that partitions of Silver belong to."""
+    return set(map(_day, partitions))
 
-def days_since(version: Version, instant: datetime) -> list[str]:
+
+def days_since(version: Version, instant: datetime) -> set[str]:
     """The days of a Silver version that can hold intervals which start at or after ``instant``."""
     first_day = instant.astimezone(UTC).date().isoformat()
-    return [day for day in version.partitions if day >= first_day and day != UNKNOWN_DAY]
+    return {day for day in days_of(version.partitions) if day >= first_day and day != UNKNOWN_DAY}
+
+
+def _day(label: str) -> str:
+    return label.rpartition("_")[0]
+
+
+def _bucket(label: str) -> str:
+    return label.rpartition("_")[2]
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

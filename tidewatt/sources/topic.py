@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatt.schemas import MESSAGE
-from tidewatt.sources.parquet import read_documents
+from tidewatt.sources.parquet import read_parquet, stream_parquet
 
 # A hot key fills one Kafka partition. Its offsets are split into tasks of at most this many.
 _MESSAGES_PER_TASK = 1_000_000
@@ -26,11 +26,11 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
-        return read_documents(spark, MESSAGE, self.path, streaming=False)
+        return read_parquet(spark, MESSAGE, self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, then new ones as they come."""
-        return read_documents(spark, MESSAGE, self.path, streaming=True)
+        return stream_parquet(spark, MESSAGE, self.path)
 
     def write(self, messages: DataFrame) -> None:
         """Append a batch of ``key`` and ``value`` pairs."""
@@ -51,7 +51,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    start: str | datetime = "earliest"
+    start: str | datetime = "latest"
 
     def reader_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -88,10 +88,13 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(location: str) -> Topic:
-    """``kafka://host:port[,host:port]/name`` names a Kafka topic, and anything else a folder."""
+    """``kafka://host:port[,host:port]/name`` names a Kafka topic, and anything else a folder.
+
+    A first start reads a Kafka topic from its end, unless the location ends in ``?start=earliest``.
+    """
     address = urlsplit(location)
     if address.scheme == "kafka":
-        return KafkaTopic(address.netloc, address.path.removeprefix("/"))
+        return KafkaTopic(address.netloc, address.path.removeprefix("/"), **dict(parse_qsl(address.query)))
     return FolderTopic(location)
 
 

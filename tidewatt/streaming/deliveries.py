@@ -1,73 +1,78 @@
 """Redelivered and late observations."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatt.functions.times import HOUR, day_label, micros, parse_instant, seconds_between, utc_day
+from tidewatt.functions.times import HOUR, hour_label, micros, parse_instant, seconds_between, utc_day
 from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.schemas import EVENT, EVENT_FIELDS
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.sources.filesystem import Location
+from tidewatt.sources.partitioned import AppendTable, Batch
 from tidewatt.streaming.runner import start_batches
+from tidewatt.workspace import staged
 
 _LATE_ROW_COLUMNS = """
     batch_day date, event_id string, source string, fetch_ts timestamp, limit_ts timestamp,
     late_seconds double"""
 
 
-def first_copy_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each distinct event once, split by the UTC day of its fetch."""
-    return VersionedTable(spark, path, EVENT, day_label(parse_instant("fetched_at")))
+def first_copy_table(spark: SparkSession, path: str) -> AppendTable:
+    """Each distinct event once, split by the hour of its fetch."""
+    return AppendTable(spark, path, EVENT, hour_label(parse_instant("fetched_at")))
 
 
 def start_dropping_redeliveries(
-    bronze: DataFrame, first_copies: VersionedTable, checkpoint: str, every: timedelta | None = None
+    bronze: DataFrame, first_copies: AppendTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append each keyed event the first time that its eight fields are seen together.
 
     A copy may come any time later, so ``dropDuplicates`` would hold all of Bronze as state. The
-    table itself is the memory instead: copies share their fetch day, and only those days are read.
+    table itself is the memory instead: copies share their fetch time, and only those hours are read.
     """
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        first_copies.append(first_copies.unseen(rows), batch)
+        with staged(rows) as arrived:
+            first_copies.append(first_copies.unseen(arrived, batch), batch)
 
     keyed = require_values(bronze, "event_id").select(*EVENT_FIELDS)
     return start_batches(keyed, append_unseen, checkpoint, every)
 
 
-def late_row_table(spark: SparkSession, path: str) -> VersionedTable:
+def late_row_table(spark: SparkSession, path: str) -> AppendTable:
     """The late rows, split by the UTC day of their ingestion."""
-    return VersionedTable(spark, path, _LATE_ROW_COLUMNS, F.col("batch_day"))
+    return AppendTable(spark, path, _LATE_ROW_COLUMNS, F.col("batch_day"))
 
 
 def start_reporting_late_rows(
     bronze: DataFrame,
-    late_rows: VersionedTable,
+    late_rows: AppendTable,
     checkpoint: str,
     max_lateness: timedelta = HOUR,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append the rows that a watermark of ``max_lateness`` would drop without a trace.
 
-    A backlog is judged as one batch per UTC day of ingestion. The newest fetch so far is published
-    in the same step as the late rows, so the limit survives a restart and a retried batch is judged
-    by the limit it had before.
+    A backlog is judged as one batch per UTC day of ingestion. The newest fetch before and after the
+    last batch is kept with the checkpoint, so the limit survives a restart and a retried batch is
+    judged by the limit it had before.
     """
+    progress = Location(late_rows.spark, f"{checkpoint}/newest_fetch.json")
 
     def append_late(rows: DataFrame, batch: Batch) -> None:
-        base = late_rows.current()
-        if base.includes(batch):
-            return
-        newest_before, newest = _newest_before_each_day(rows, base.notes.get("newest_fetch_micros"))
+        newest_by_batch = json.loads(progress.read_text()) if progress.exists() else {}
+        so_far = newest_by_batch.get(str(batch.number - 1))
+        newest_before, newest = _newest_before_each_day(rows, so_far)
         late = (
             rows.withColumn("limit_ts", F.timestamp_micros(newest_before - micros(max_lateness)))
             .where(F.col("fetch_ts") < F.col("limit_ts"))
             .withColumn("late_seconds", seconds_between("fetch_ts", "limit_ts"))
         )
-        late_rows.publish(base, late, batch=batch, notes={"newest_fetch_micros": newest})
+        late_rows.append(late, batch)
+        progress.replace_text(json.dumps({batch.number - 1: so_far, batch.number: newest}))
 
     timed = require_instants(bronze, fetch_ts="fetched_at").select(
         utc_day("ingested_at").alias("batch_day"), "event_id", "source", "fetch_ts"

@@ -12,8 +12,9 @@ from tidewatt.operators.latest import newest_revisions
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.schemas import ACTUAL, DELTA
 from tidewatt.serving.views import typed_readings
-from tidewatt.sources.silver import SilverTable
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.sources.silver import SilverTable, days_of
+from tidewatt.sources.partitioned import Batch
+from tidewatt.sources.published import PublishedTable
 from tidewatt.streaming.runner import start_batches
 
 _GOLD_COLUMNS = """
@@ -21,13 +22,13 @@ _GOLD_COLUMNS = """
     max_actual double, mean_delta double"""
 
 
-def live_gold_table(spark: SparkSession, path: str) -> VersionedTable:
+def live_gold_table(spark: SparkSession, path: str) -> PublishedTable:
     """One row per feed and UTC day, split by that day."""
-    return VersionedTable(spark, path, _GOLD_COLUMNS, F.col("utc_day"))
+    return PublishedTable(spark, path, _GOLD_COLUMNS, F.col("utc_day"))
 
 
 def start_live_gold(
-    bronze: DataFrame, gold: VersionedTable, checkpoint: str, every: timedelta | None = None
+    bronze: DataFrame, gold: PublishedTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep daily figures in which every key counts once, by its newest row so far.
 
@@ -43,14 +44,14 @@ def start_live_gold(
     return start_batches(bronze, update, checkpoint, every)
 
 
-def summarise_changed_days(silver: SilverTable, gold: VersionedTable) -> None:
+def summarise_changed_days(silver: SilverTable, gold: PublishedTable) -> None:
     """Recompute the days whose Silver folders are not the ones that Gold was computed from."""
     source, base = silver.current(), gold.current()
-    changed = source.changed_since(base.notes.get("silver_writes", {}))
+    changed = days_of(source.changed_since(base.notes.get("silver_writes", {})))
     if not changed:
         return
     figures = (
-        require_values(typed_readings(silver.read(changed, source)), "source", "start_ts")
+        require_values(typed_readings(silver.read_days(changed, source)), "source", "start_ts")
         .groupBy("source", utc_day("start_ts").alias("utc_day"))
         .agg(
             F.count("*").alias("intervals"),

@@ -14,7 +14,7 @@ from tidewatt.schemas import MESSAGE
 from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
 from tidewatt.sources.parquet import read_parquet
 from tidewatt.sources.topic import KafkaTopic, Topic
-from tidewatt.sources.versioned import VersionedTable
+from tidewatt.sources.published import PublishedTable
 from tidewatt.streaming.runner import start
 
 _DEAD_LETTER = StructType([*MESSAGE]).add("reason", "string").add("value_bytes", "long")
@@ -28,6 +28,11 @@ def start_ingestion(
     return start(bronze.stream_writer(events), checkpoint, every)
 
 
+def stream_topic(spark: SparkSession, topic: Topic, checkpoint: str, from_latest: bool) -> DataFrame:
+    """The topic's messages from its own start position on, or as ``stream_from_latest``."""
+    return stream_from_latest(spark, topic, checkpoint) if from_latest else topic.read_stream(spark)
+
+
 def stream_from_latest(
     spark: SparkSession, topic: Topic, checkpoint: str, first_start: datetime | None = None
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def stream_from_latest(
     if isinstance(topic, KafkaTopic):
         return replace(topic, start=first_start or "latest").read_stream(spark)
 
-    ends = VersionedTable(spark, f"{checkpoint}/backlog", "partition_id bigint, last_offset bigint")
+    ends = PublishedTable(spark, f"{checkpoint}/backlog", "partition_id bigint, last_offset bigint")
     if not ends.exists():
         first_start = first_start or datetime.now(UTC)
         backlog = read_parquet(spark, MESSAGE, topic.path).where(F.col("appended_at") < first_start)

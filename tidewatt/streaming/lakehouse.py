@@ -14,7 +14,7 @@ from tidewatt.serving.dashboard import Dashboard
 from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.silver import SilverTable
 from tidewatt.sources.topic import FolderTopic, Topic
-from tidewatt.streaming.ingest import start_ingestion
+from tidewatt.streaming.ingest import start_ingestion, stream_topic
 from tidewatt.streaming.publish import start_publisher
 from tidewatt.streaming.runner import drain, finish
 from tidewatt.streaming.upsert import start_upsert
@@ -28,7 +28,8 @@ LIVE_TRIGGER = timedelta(milliseconds=500)
 class Lakehouse:
     """Topic, Bronze, Silver and dashboard under ``root``, with one checkpoint per stream.
 
-    ``topic`` replaces the folder topic under ``root``, for instance by Kafka.
+    ``topic`` replaces the folder topic under ``root``, for instance by Kafka. With ``from_latest``, the
+    first start skips what the topic already holds.
     """
 
     def __init__(
@@ -38,13 +39,16 @@ class Lakehouse:
         topic: Topic | None = None,
         policy: MergePolicy = MergePolicy.LAST_BATCH,
         trust_keys: bool = False,
+        from_latest: bool = False,
+        bronze_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.topic = topic or FolderTopic(f"{root}/topic")
-        self.bronze = BronzeTable(f"{root}/bronze")
+        self.bronze = BronzeTable(f"{root}/bronze", bronze_format)
         self.silver = SilverTable(spark, f"{root}/silver", trust_keys)
         self.dashboard = Dashboard(spark, f"{root}/dashboard")
         self._policy = policy
+        self._from_latest = from_latest
         self._checkpoints = f"{root}/checkpoints"
 
     def publish(self, responses: DataFrame) -> None:
@@ -87,8 +91,9 @@ class Lakehouse:
         return self.silver.read().join(counts, "event_id", "left").fillna({"bronze_rows": 0})
 
     def _start_ingestion(self, every: timedelta | None) -> StreamingQuery:
-        messages = self.topic.read_stream(self.spark)
-        return start_ingestion(messages, self.bronze, f"{self._checkpoints}/ingest", every)
+        checkpoint = f"{self._checkpoints}/ingest"
+        messages = stream_topic(self.spark, self.topic, checkpoint, self._from_latest)
+        return start_ingestion(messages, self.bronze, checkpoint, every)
 
     def _start_upsert(self, every: timedelta | None) -> StreamingQuery:
         rows = self.bronze.read_stream(self.spark)

@@ -1,5 +1,6 @@
 """Running figures per feed: rolling windows and the current reading."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatt.functions.measures import finite
-from tidewatt.functions.times import HALF_HOUR, MINUTE, micros, utc_day
+from tidewatt.functions.times import HALF_HOUR, MINUTE, micros, period_number, period_start, utc_day
 from tidewatt.operators.columns import require_instants, require_values
 from tidewatt.schemas import ACTUAL
 from tidewatt.serving.history import CURRENT_READING_ORDER, displayable_readings
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.sources.partitioned import Batch
+from tidewatt.sources.published import PublishedTable, Version
 from tidewatt.streaming.runner import start_batches
+from tidewatt.workspace import staged
 
 _WINDOW_COLUMNS = """
     source string, window_start timestamp, window_end timestamp, row_count bigint,
@@ -24,28 +27,45 @@ _CURRENT_READING_COLUMNS = """
     rows_seen bigint"""
 
 
-def window_table(spark: SparkSession, path: str) -> VersionedTable:
+def window_table(spark: SparkSession, path: str) -> PublishedTable:
     """The rolling windows, split by the UTC day on which they begin."""
-    return VersionedTable(spark, path, _WINDOW_COLUMNS, utc_day("window_start"))
+    return PublishedTable(spark, path, _WINDOW_COLUMNS, utc_day("window_start"))
 
 
 def start_rolling_windows(
     bronze: DataFrame,
-    windows: VersionedTable,
+    windows: PublishedTable,
     checkpoint: str,
     slide: timedelta = 10 * MINUTE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Count each feed's observations and summarise its actuals in half-hour windows of fetch time.
 
-    No row is too late, so a streaming aggregate could never forget a window. Each batch is added to
-    the stored windows of the days that it touches instead, and the stream holds no state.
+    No row is too late, so a streaming aggregate could never forget a window. Each batch is reduced to
+    buckets that no window's edge runs through, and those are added to the stored windows of the days
+    that they touch. The stream holds no state.
     """
+    width = timedelta(microseconds=math.gcd(micros(slide), micros(HALF_HOUR)))
 
-    def add(arrivals: DataFrame, batch: Batch) -> None:
+    def update(rows: DataFrame, batch: Batch) -> None:
         base = windows.current()
         if base.includes(batch):
             return
+        reduced = rows.groupBy("source", "bucket").agg(
+            F.count("*").alias("row_count"),
+            F.count("actual").alias("actual_rows"),
+            F.sum("actual").alias("total"),
+            F.max("actual").alias("max_actual"),
+        )
+        with staged(reduced) as buckets:
+            arrivals = (
+                buckets.withColumn("window", F.window("bucket", _duration(HALF_HOUR), _duration(slide)))
+                .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+                .drop("bucket", "window")
+            )
+            add(arrivals, base, batch)
+
+    def add(arrivals: DataFrame, base: Version, batch: Batch) -> None:
         days = windows.stored_partitions_of(arrivals, base)
         stored = windows.read(days, base).withColumn("total", F.col("mean_actual") * F.col("actual_rows"))
         summed = (
@@ -60,30 +80,21 @@ def start_rolling_windows(
         )
         windows.publish(base, summed, replacing=days, batch=batch)
 
-    actual = finite(ACTUAL)
-    one_row_windows = (
-        require_instants(require_values(bronze, "source"), fetch_ts="fetched_at")
-        .withColumn("window", F.window("fetch_ts", _duration(HALF_HOUR), _duration(slide)))
-        .select(
-            "source",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.lit(1).alias("row_count"),
-            actual.isNotNull().cast("int").alias("actual_rows"),
-            actual.alias("total"),
-            actual.alias("max_actual"),
-        )
+    observations = require_instants(require_values(bronze, "source"), fetch_ts="fetched_at").select(
+        "source",
+        period_start(period_number("fetch_ts", width), width).alias("bucket"),
+        finite(ACTUAL).alias("actual"),
     )
-    return start_batches(one_row_windows, add, checkpoint, every)
+    return start_batches(observations, update, checkpoint, every)
 
 
-def current_reading_table(spark: SparkSession, path: str) -> VersionedTable:
+def current_reading_table(spark: SparkSession, path: str) -> PublishedTable:
     """One row per feed with its current reading and freshness."""
-    return VersionedTable(spark, path, _CURRENT_READING_COLUMNS)
+    return PublishedTable(spark, path, _CURRENT_READING_COLUMNS)
 
 
 def start_current_readings(
-    bronze: DataFrame, readings: VersionedTable, checkpoint: str, every: timedelta | None = None
+    bronze: DataFrame, readings: PublishedTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each feed's current reading, latest fetch and row count; the state is one row per feed.
 

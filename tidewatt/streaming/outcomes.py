@@ -13,7 +13,8 @@ from tidewatt.operators.as_of import as_of_join
 from tidewatt.operators.columns import require_values
 from tidewatt.schemas import ACTUAL, FORECAST
 from tidewatt.serving.views import forecast_delta
-from tidewatt.sources.versioned import Batch, Version, VersionedTable
+from tidewatt.sources.partitioned import AppendTable, Batch
+from tidewatt.sources.published import Version, PublishedTable
 from tidewatt.streaming.runner import start_batches
 from tidewatt.workspace import staged
 
@@ -26,14 +27,14 @@ _OUTCOME_COLUMNS = """
 _ACTUAL_COLUMNS = "event_id string, actual_ts timestamp, actual_gco2_kwh double"
 
 
-def outcome_table(spark: SparkSession, path: str) -> VersionedTable:
+def outcome_table(spark: SparkSession, path: str) -> PublishedTable:
     """One row per prediction, split by the UTC day on which it was fetched."""
-    return VersionedTable(spark, path, _OUTCOME_COLUMNS, utc_day("forecast_ts"))
+    return PublishedTable(spark, path, _OUTCOME_COLUMNS, utc_day("forecast_ts"))
 
 
 def start_pairing_outcomes(
     bronze: DataFrame,
-    outcomes: VersionedTable,
+    outcomes: PublishedTable,
     checkpoint: str,
     horizon: timedelta = DAY,
     every: timedelta | None = None,
@@ -44,9 +45,7 @@ def start_pairing_outcomes(
     each of its actuals. Here the actuals are kept in a table with the checkpoint, and a batch
     answers again only the predictions that it brings or that its actuals can reach.
     """
-    actuals = VersionedTable(
-        outcomes.spark, f"{checkpoint}/actuals", _ACTUAL_COLUMNS, utc_day("actual_ts")
-    )
+    actuals = AppendTable(outcomes.spark, f"{checkpoint}/actuals", _ACTUAL_COLUMNS, utc_day("actual_ts"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
         base = outcomes.current()

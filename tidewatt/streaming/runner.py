@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewatt.sources.versioned import Batch
+from tidewatt.sources.partitioned import Batch
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:

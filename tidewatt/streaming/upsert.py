@@ -14,7 +14,7 @@ from tidewatt.operators.merge import MergePolicy
 from tidewatt.schemas import ACTUAL, FORECAST, READING
 from tidewatt.sources.parquet import read_parquet, write_partitioned
 from tidewatt.sources.silver import CatalogSilver, SilverTable
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.sources.partitioned import AppendTable, Batch
 from tidewatt.streaming.runner import start_batches
 from tidewatt.workspace import scratch_folder
 
@@ -56,15 +56,15 @@ def start_upsert(
     return start_batches(bronze, _in_batches(merge, batching), checkpoint, every)
 
 
-def change_table(spark: SparkSession, path: str) -> VersionedTable:
+def change_table(spark: SparkSession, path: str) -> AppendTable:
     """The change feed, split by the day on which the new row was ingested."""
-    return VersionedTable(spark, path, _CHANGE_COLUMNS, F.col("batch_day"))
+    return AppendTable(spark, path, _CHANGE_COLUMNS, F.col("batch_day"))
 
 
 def start_upsert_with_change_feed(
     bronze: DataFrame,
     silver: SilverTable,
-    feed: VersionedTable,
+    feed: AppendTable,
     checkpoint: str,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
     batching: Batching = Batching.WHOLE,

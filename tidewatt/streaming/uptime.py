@@ -4,35 +4,41 @@ Spark's session windows either drop late rows or emit every session with every b
 are therefore kept in a table, where a late row can still extend one or unite two.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatt.functions.times import MINUTE, SECOND, day_label, micros, micros_between, utc_day
+from tidewatt.functions.times import MINUTE, SECOND, day_label, hour_label, micros, micros_between, utc_day
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.responses import answered_polls
+from tidewatt.operators.sequences import EARLIER_ROWS
 from tidewatt.operators.sessions import session_pieces, unite_sessions
-from tidewatt.operators.skew import lookup_join
-from tidewatt.sources.versioned import Batch, VersionedTable
+from tidewatt.operators.skew import counted_join, is_broadcastable
+from tidewatt.sources.partitioned import AppendTable, Batch
+from tidewatt.sources.published import PublishedTable, Version
 from tidewatt.streaming.runner import start_batches
 from tidewatt.workspace import staged
 
 _SESSION_COLUMNS = "source string, session_start timestamp, session_end timestamp"
 _POLL_COLUMNS = "response_id bigint, source string, fetched_at timestamp"
 _ALERT_COLUMNS = "source string, silent_from timestamp, silent_until timestamp, ongoing boolean"
+_PAUSE_COLUMNS = "source string, patience bigint, silent_from timestamp, silent_until timestamp"
 
+# The end of a feed's last pause, which is still open.
+_NEVER = datetime(9999, 1, 1, tzinfo=UTC)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-def poll_session_table(spark: SparkSession, path: str) -> VersionedTable:
+
+def poll_session_table(spark: SparkSession, path: str) -> PublishedTable:
     """The sessions of answered polls, split by the UTC day on which they end."""
-    return VersionedTable(spark, path, f"{_SESSION_COLUMNS}, polls bigint", utc_day("session_end"))
+    return PublishedTable(spark, path, f"{_SESSION_COLUMNS}, polls bigint", utc_day("session_end"))
 
 
 def start_poll_sessions(
     responses: DataFrame,
-    sessions: VersionedTable,
+    sessions: PublishedTable,
     checkpoint: str,
     max_pause: timedelta = 20 * MINUTE,
     every: timedelta | None = None,
@@ -41,12 +47,11 @@ def start_poll_sessions(
 
     A poll that lands again, however much later, is recognised from a table kept with the checkpoint.
     """
-    counted = VersionedTable(sessions.spark, f"{checkpoint}/polls", _POLL_COLUMNS, utc_day("fetched_at"))
+    counted = AppendTable(sessions.spark, f"{checkpoint}/polls", _POLL_COLUMNS, hour_label("fetched_at"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with staged(counted.unseen(rows)) as new_polls:
-            # In this order, a retry between the two steps still finds the same polls new.
-            _extend(sessions, new_polls, ["source"], "fetched_at", F.lit(micros(max_pause)), batch)
+        with staged(counted.unseen(rows, batch)) as new_polls:
+            _extend(sessions, new_polls, max_pause, batch)
             counted.append(new_polls, batch)
 
     polls = answered_polls(responses).select(*counted.schema.names)
@@ -58,6 +63,9 @@ class SilenceWatch:
 
     Both ends of the watched span count as deliveries, so a feed that is never heard is silent for
     all of it. An alert is identified by its feed and start, and is updated in place.
+
+    A delivery can only split a pause. So the state is the pauses that are too long and each feed's open
+    one, by the day on which they end, and a batch reads and rewrites no day before its first delivery.
     """
 
     def __init__(
@@ -71,26 +79,31 @@ class SilenceWatch:
     ) -> None:
         spark = feeds.sparkSession
         patience = F.col("poll_seconds").cast("bigint") * missed_polls * micros(SECOND)
-        self.alerts = VersionedTable(spark, alerts_path, _ALERT_COLUMNS)
+        last_day = utc_day("silent_until")
+        self.alerts = PublishedTable(spark, alerts_path, _ALERT_COLUMNS, last_day)
+        self._pauses = PublishedTable(spark, f"{checkpoint}/pauses", _PAUSE_COLUMNS, last_day)
         self._feeds = feeds.select("source", F.greatest(patience, F.lit(0)).alias("patience"))
         self._checkpoint = checkpoint
-        self._from, self._until = F.lit(watch_from), F.lit(watch_until)
-        self._heard = VersionedTable(
-            spark,
-            f"{checkpoint}/heard",
-            f"patience bigint, {_SESSION_COLUMNS}, deliveries bigint",
-            utc_day("session_end"),
-        )
+        self._from, self._until = watch_from.astimezone(UTC), watch_until.astimezone(UTC)
 
     def start(self, bronze: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow Bronze. After each batch, alerts reach up to the latest delivery of any feed."""
+        self._admit_new_feeds()
+        few_feeds = is_broadcastable(self._feeds)
 
         def update(rows: DataFrame, batch: Batch) -> None:
-            deliveries = lookup_join(rows, self._feeds, "source", spread_by="ingested_at")
-            _extend(self._heard, deliveries, ["source", "patience"], "ingested_at", F.col("patience"), batch)
-            (latest,) = self._heard.read().agg(F.max(F.unix_micros("session_end"))).first()
-            if latest is not None:
-                self._raise_alerts(F.timestamp_micros(F.lit(latest)))
+            if few_feeds:
+                deliveries = rows.join(F.broadcast(self._feeds), "source")
+            else:
+                deliveries = counted_join(rows, self._feeds, "source", spread_by="ingested_at")
+            pieces = session_pieces(deliveries, ["source", "patience"], "ingested_at", F.col("patience"))
+            with staged(pieces) as heard:
+                span = heard.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end")))
+                if None in (ends := span.first()):
+                    return
+                first, last = (_EPOCH + timedelta(microseconds=end) for end in ends)
+                self._split_pauses(heard, first, batch)
+            self._raise_alerts(first, last)
 
         in_span = F.col("ingested_at").between(self._from, self._until)
         watched = require_values(bronze, "source").where(in_span).select("source", "ingested_at")
@@ -98,41 +111,68 @@ class SilenceWatch:
 
     def close(self) -> None:
         """Declare the span over, which extends the alerts to its end."""
-        self._raise_alerts(self._until)
-
-    def _raise_alerts(self, now: Column) -> None:
-        ends = self._feeds.withColumn("session_start", F.explode(F.array(self._from, now)))
-        heard = self._heard.read().unionByName(
-            ends.withColumn("session_end", F.col("session_start")), allowMissingColumns=True
+        self._admit_new_feeds()
+        self._raise_alerts(self._until, self._until)
+
+    def _admit_new_feeds(self) -> None:
+        """Give each feed that is not watched yet an open pause from the start of the span."""
+        base = self._pauses.current()
+        days = _days_from(base, _NEVER)
+        known = self._pauses.read(days, base)
+        new = self._feeds.join(known, self._feeds["source"].eqNullSafe(known["source"]), "left_anti")
+        unheard = new.withColumns({"silent_from": F.lit(self._from), "silent_until": F.lit(_NEVER)})
+        if not unheard.isEmpty():
+            self._pauses.publish(base, known.unionByName(unheard), replacing=days)
+
+    def _split_pauses(self, heard: DataFrame, first: datetime, batch: Batch) -> None:
+        """Cut the stretches in which feeds were heard out of their pauses."""
+        base = self._pauses.current()
+        if base.includes(batch):
+            return
+        days = _days_from(base, first)
+        edge = F.explode(F.array("silent_from", "silent_until"))
+        edges = self._pauses.read(days, base).withColumn("session_start", edge)
+        marks = edges.withColumn("session_end", F.col("session_start")).unionByName(heard, True)
+        earlier = Window.partitionBy("source").orderBy("session_start").rowsBetween(*EARLIER_ROWS)
+        between_marks = marks.select(
+            "source",
+            "patience",
+            F.max("session_end").over(earlier).alias("silent_from"),
+            F.max("silent_until").over(earlier).alias("pause_end"),
+            F.col("session_start").alias("silent_until"),
         )
-        in_order = Window.partitionBy("source").orderBy("session_start", "session_end")
-        pauses = heard.withColumns(
-            {"silent_from": F.lag("session_end").over(in_order), "silent_until": F.col("session_start")}
+        too_long = micros_between("silent_from", "silent_until") > F.col("patience")
+        remaining = between_marks.where("silent_until <= pause_end").where(too_long)
+        self._pauses.publish(base, remaining, replacing=days, batch=batch)
+
+    def _raise_alerts(self, first: datetime, last: datetime) -> None:
+        """Rewrite the alerts that deliveries from ``first`` on can change, and those that were ongoing."""
+        base, pauses = self.alerts.current(), self._pauses.current()
+        before = datetime.fromisoformat(base.notes.get("now", self._from.isoformat()))
+        since, now = min(first, before), max(last, before)
+        silences = (
+            self._pauses.read(_days_from(pauses, since), pauses)
+            .withColumn("silent_until", F.least("silent_until", F.lit(now)))
+            .where(micros_between("silent_from", "silent_until") > F.col("patience"))
+            .withColumn("ongoing", F.col("silent_until") == now)
         )
-        silences = pauses.where(micros_between("silent_from", "silent_until") > F.col("patience"))
-        self.alerts.overwrite(silences.withColumn("ongoing", F.col("silent_until") == now))
+        self.alerts.publish(base, silences, _days_from(base, since), notes={"now": now.isoformat()})
 
 
-def _extend(
-    table: VersionedTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    instant: str,
-    max_pause_micros: Column,
-    batch: Batch,
-) -> None:
-    """Add ``rows`` to a table of sessions, whose last column counts them.
+def _days_from(version: Version, instant: datetime) -> list[str]:
+    return [day for day in version.partitions if day >= instant.date().isoformat()]
 
-    Sessions that ended too early for the batch to reach are neither read nor rewritten.
-    """
-    base = table.current()
+
+def _extend(sessions: PublishedTable, polls: DataFrame, max_pause: timedelta, batch: Batch) -> None:
+    """Add polls to the sessions. Those that ended too early to be reached are not read or rewritten."""
+    base = sessions.current()
     if base.includes(batch):
         return
-    count = table.schema.names[-1]
-    with staged(session_pieces(rows, keys, instant, max_pause_micros)) as pieces:
-        reach = F.timestamp_micros(F.min(F.unix_micros("session_start") - max_pause_micros))
+    pause = F.lit(micros(max_pause))
+    with staged(session_pieces(polls, ["source"], "fetched_at", pause)) as pieces:
+        reach = F.timestamp_micros(F.min(F.unix_micros("session_start") - pause))
         (first_day,) = pieces.agg(day_label(reach)).first()
         days = [day for day in base.partitions if day >= first_day]
-        stored = table.read(days, base).withColumnRenamed(count, "members")
-        united = unite_sessions(stored.unionByName(pieces), keys, max_pause_micros)
-        table.publish(base, united.withColumnRenamed("members", count), replacing=days, batch=batch)
+        stored = sessions.read(days, base).withColumnRenamed("polls", "members")
+        united = unite_sessions(stored.unionByName(pieces), ["source"], pause)
+        sessions.publish(base, united.withColumnRenamed("members", "polls"), replacing=days, batch=batch)
