@@ -99,7 +99,7 @@ class SilenceWatch:
             pieces = session_pieces(deliveries, ["source", "patience"], "ingested_at", F.col("patience"))
             with staged(pieces) as heard:
                 span = heard.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end")))
-                if None in (ends := span.first()):
+                if None in (ends := tuple(span.first())):
                     return
                 first, last = (_EPOCH + timedelta(microseconds=end) for end in ends)
                 self._split_pauses(heard, first, batch)
