@@ -1,6 +1,7 @@
 """SimHash groups, the covering code and the helpers beneath them, against comparing all pairs."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents_of, folder_of, in_order, prose
 from tests.llm.graphs import smallest_reachable
-from tidewatt.llm import jobs, simhash
+from tidewatt.llm import components, jobs, simhash
 from tidewatt.llm.components import connected_components
 from tidewatt.llm.covering_code import AnchorBall, nearest_anchors, syndromes
 from tidewatt.llm.tiles import Side, cogroup_in_tiles
+from tidewatt.operators.skew import lookup_join
 
 
 def plain_fingerprint(text):
@@ -67,7 +69,9 @@ def test_one_row_of_each_group_stays_even_with_repeated_and_null_ids(spark):
     assert in_order(kept) == [(3, "a b c"), (5, None), (None, "other words")]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(components, "lookup_join", partial(lookup_join, max_broadcast_bytes=broadcast_bytes))
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(1000, 1300)), (7000, 7000)]
     roots = connected_components(spark.createDataFrame(links, "node long, other long")).collect()

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatt.operators.skew import lookup_join
 from tidewatt.workspace import materialize
 
 
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until every component is a star, which takes a logarithmic number of passes. Neither step adds
-    links, and neither gathers a node's neighbours: each is a minimum and a join that Spark can split.
+    links, and neither gathers a node's neighbours: each is a minimum and a join that splits hubs.
     """
     node, other = F.greatest("node", "other"), F.least("node", "other")
     edges = links.where(node != other).select(node.alias("node"), other.alias("root"))
@@ -48,20 +49,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "smallest")
+def _with_smallest_neighbour(edges: DataFrame, of: str, spread_by: str) -> DataFrame:
+    smallest = materialize(edges.groupBy("node").agg(F.min("root")).toDF(of, "smallest"))
+    return lookup_join(edges, smallest, of, "left", spread_by=spread_by)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its smaller neighbours, to their smallest neighbours."""
-    joined = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
+    joined = _with_smallest_neighbour(edges, of="root", spread_by="node")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges, "node"), "node")
+    joined = _with_smallest_neighbour(edges, of="node", spread_by="root")
     return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
@@ -74,7 +76,10 @@ def _is_stars(edges: DataFrame) -> bool:
 
 def with_component_id(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` to one row per ``node``: the smallest ``first_id`` among the nodes it reaches."""
-    rooted = classes.join(connected_components(links), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").drop("root")
+    members = connected_components(links)
+    linked = members.union(members.select("root", "root").distinct())
+    rooted = materialize(classes.join(linked, "node", "left"))
+    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("component_id"))
+    alone = rooted.where("root IS NULL").withColumn("component_id", F.col("first_id"))
+    grouped = lookup_join(rooted, materialize(smallest), "root", spread_by="node")
+    return grouped.unionByName(alone).drop("root")
