@@ -19,14 +19,15 @@ ODD_TEXTS = [
     "one",
     "Two  words\n",
     "it's we'll I'M 12345 3.14 a,b;c\n\n\nend  ",
-    "a   b \n c　 \u0085d \x1c e\x00f",
+    "a \u00a0 b\u2003\n c\u3000 \u0085d \x1c e\x00f",
     "<|endoftext|>",
     "before\n\n <|endoftext|>  after<|endoftext|><|endoftext",
-    "Ünï çödé ẞ İstanbul Привет 世界 🙂👍🏽 é",
+    "Ünï çödé ẞ İstanbul Привет 世界 🙂👍🏽 e\u0301",
+    "a\u088f's letter is newer than the tokenizers",
     "x" * 3000,
 ]
 
-FRAGMENTS = [*" \n\t\r  \x1f'.,!<|é世1aZ", "  ", "'s", "'ll", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2028\x1f'.,!<|é世1aZ", "  ", "'s", "'ll", " the", "ing", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join)
 
 

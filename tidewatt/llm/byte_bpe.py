@@ -12,13 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tidewatt.llm.arrays import bounds_of, list_array, slices_within
-from tidewatt.llm.chunks import ChunkCache, id_bytes
+from tidewatt.llm.chunks import ChunkCache, id_bytes, is_plain_word
 from tidewatt.llm.texts import TextBatch, text_column
 from tidewatt.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
@@ -66,7 +67,8 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([b]) not in ranks for b in range(256)):
         raise ValueError("A byte-level vocabulary needs all 256 bytes, and ranks from 0 without gaps.")
     pieces = [
-        _piece(_spell(token) or "<empty>", -ranks[token], _NORMAL_PIECE) for token in sorted(ranks, key=ranks.get)
+        _piece(_spell(token) or "<empty>", -ranks[token], _NORMAL_PIECE)
+        for token in sorted(ranks, key=ranks.get)
     ]
     model_type = _field(3, _BPE_MODEL)
     # No dummy prefix (3), no removal of extra white space (4) and no escaping of it (5).
@@ -80,13 +82,19 @@ class Encoder:
     def __init__(self, model: bytes, ranks: dict[bytes, int]) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine has the same Unicode tables as tiktoken's. The regex module knows newer letters.
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         self._chunks = ChunkCache(self._encode_chunks)
 
     def __call__(self, texts: TextBatch) -> pa.Array:
         ids, bounds = self._chunks.token_ids(texts)
         return list_array(bounds, ids.astype(np.int32))
 
+    def _split(self, chunk: str) -> list[str]:
+        return [chunk] if is_plain_word(chunk) else [
+            part for part, _ in self._splitter.pre_tokenize_str(chunk)
+        ]
+
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         split = [[pre_token.encode() for pre_token in self._split(chunk)] for chunk in chunks]
         distinct = {pre_token for pre_tokens in split for pre_token in pre_tokens}

@@ -74,6 +74,11 @@ class ChunkCache:
         return list(map(self._known.__getitem__, chunks))
 
 
+def is_plain_word(chunk: str) -> bool:
+    """Whether a chunk is letters after at most one space, and so a single pre-token."""
+    return chunk.removeprefix(" ").isalpha()
+
+
 def id_bytes(rows: Iterable[Sequence[int]]) -> list[bytes]:
     """Each list of ids as ``TOKEN_ID`` bytes."""
     return [struct.pack(f"<{len(row)}I", *row) for row in rows]

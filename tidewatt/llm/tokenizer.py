@@ -6,6 +6,8 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
+from tidewatt.llm.chunks import is_plain_word
+
 # Such vocabularies spell printable bytes as themselves, and the others as the letters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
@@ -45,7 +47,7 @@ class ChunkTokenizer:
         for special in self.special_strings:
             if special in chunk:
                 return None
-        if chunk.removeprefix(" ").isalpha():
+        if is_plain_word(chunk):
             return [codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)[0]]
         return [pre_token for pre_token, _ in self._split(chunk)]
 
