@@ -55,7 +55,8 @@ def test_recall_with_uneven_norms_split_lists_and_a_third_of_copies(spark):
     ratio, measured = neighbours.tune_ratio(index, queries, 10, recall=0.95)
     assert index.postings.select("vec_id").distinct().count() == len(vectors)
     assert index.postings.selectExpr("sum(size(lists))").first()[0] > len(vectors)
-    assert recall_of(neighbours.search(index, queries, 10, ratio).collect(), vectors, 10) == pytest.approx(measured)
+    found = neighbours.search(index, queries, 10, ratio).collect()
+    assert recall_of(found, vectors, 10) == pytest.approx(measured)
     assert measured >= 0.95
     assert recall_of(neighbours.search(index, queries, 10, np.inf).collect(), vectors, 10) == 1
 

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, in_order, prose
+from tests.llm.corpus import ODD_TEXTS, folder_of, in_order, prose
 from tidewatt.llm import byte_bpe, jobs, secrets, statements, substrings, token_counts, toxicity
+from tidewatt.llm.__main__ import main
 from tidewatt.llm.vocabulary import tokenizer_path
 
 PER_DOCUMENT = [
@@ -54,7 +55,7 @@ def odd_folder(tmp_path_factory):
     very_long = " ".join(words[n * n % 4999] + words[n % 7] for n in range(170_000))
     texts = [*ODD_TEXTS, very_long, "twice", "twice", "same id", "no id", None]
     ids = [*range(len(ODD_TEXTS) + 1), 50, 50, 50, None, None]
-    labels = [(0, 1, None)[n % 3] for n in range(len(texts))]
+    labels = [1 if text == "one" else (0, 0, None)[n % 3] for n, text in enumerate(texts)]
     vectors = [[1.0, 2.0]] * 5 + [None, [], [0.0], [None, 1.0], [float("nan")], [3.0]]
     return write_tables(tmp_path_factory.mktemp("odd"), texts, ids, labels, vectors)
 
@@ -72,7 +73,7 @@ def test_operators_replace_only_the_columns_that_they_add(spark, odd_folder):
     documents = jobs.read_table(spark, odd_folder, "documents").where("doc_id = 4")
     ranks = tokenizer_path(jobs.TOKENIZER_RANKS)
     results = {
-        "Score spans": toxicity.score_toxicity(documents, jobs.toxicity_model(spark, documents, odd_folder)),
+        "spans Score": toxicity.score_toxicity(documents, jobs.toxicity_model(spark, documents, odd_folder)),
         "removed n_words": substrings.remove_repeats(documents),
         "n_tokens": token_counts.count_tokens(documents, tokenizer_path(jobs.TOKENIZER)),
         "secrets": secrets.find_secrets(documents, ranks),
@@ -84,6 +85,12 @@ def test_operators_replace_only_the_columns_that_they_add(spark, odd_folder):
         assert len(row) == len(result.columns)
 
 
+def test_the_command_line_saves_a_jobs_result(spark, tmp_path):
+    folder = folder_of(tmp_path, ["two words"])
+    main(["document_token_counts", "--data-dir", folder, "--save", f"{folder}/counts"], spark)
+    assert spark.read.parquet(f"{folder}/counts").collect() == [(0, 9, 2, False)]
+
+
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     # The insult and the password are made up for the test.
     clean = [" ".join(prose(n, 80)) for n in range(60)]
@@ -107,7 +114,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         assert {row[0]: row[1:] for row in docs.collect()} == {
             doc_id: (text, len(text), *"x" * len(CLASHING)) for doc_id, text in wanted.items()
         }
-    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, folder).collect()} == after_substrings.keys()
+    pieces = corpus_pipeline.pack(spark, docs, folder).collect()
+    assert {row.doc_id for row in pieces} == after_substrings.keys()
 
 
 @pytest.mark.parametrize(

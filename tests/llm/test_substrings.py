@@ -46,7 +46,8 @@ def repetitive_texts():
 def test_exactly_the_words_of_repeated_windows_go(spark, window, broadcast_bytes):
     texts = repetitive_texts()
     rows = in_order(remove_repeats(documents_of(spark, texts), window, 700, broadcast_bytes))
-    assert [(r.n_words, r.n_removed, (r.text or "").encode().split()) for r in rows] == kept_words(texts, window)
+    results = [(row.n_words, row.n_removed, (row.text or "").encode().split()) for row in rows]
+    assert results == kept_words(texts, window)
 
 
 def test_the_rest_of_a_text_keeps_its_white_space(spark):

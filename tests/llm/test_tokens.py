@@ -154,7 +154,8 @@ def best_fit_by_trying_every_sequence(lengths, rule):
 def test_vector_best_fit_picks_the_best_sequence_with_room(score, documents, attention):
     lengths = sorted(random.Random(1).choices(range(45), k=300), reverse=True)
     rule = PackingRule(64, documents, attention, (1.0, 0.5, 0.25), score)
-    assert packing.vector_best_fit(lengths, rule)[0].tolist() == best_fit_by_trying_every_sequence(lengths, rule)
+    sequences, _ = packing.vector_best_fit(lengths, rule)
+    assert sequences.tolist() == best_fit_by_trying_every_sequence(lengths, rule)
 
 
 def test_repeated_rows_spread_over_shards_and_assemble_into_sequences(spark, tokenizer):

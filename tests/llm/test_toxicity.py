@@ -51,7 +51,8 @@ def test_spans_are_learned_from_marked_words_or_from_document_labels(spark, mark
         (n, int(start >= 0), [(start, start + 14)] if start >= 0 else None) for n, start in enumerate(starts)
     ]
     labels = spark.createDataFrame(
-        [*rows, rows[0], (1, None, None), (None, 1, None)], f"{LABELS}, spans array<struct<start: long, end: long>>"
+        [*rows, rows[0], (1, None, None), (None, 1, None)],
+        f"{LABELS}, spans array<struct<start: long, end: long>>",
     )
     model = toxicity.fit_toxicity(documents_of(spark, texts), labels if marked else labels.drop("spans"))
     unseen = documents_of(spark, ["Bäbä 🙂 “Wuxful GRAZZLE”, kota.", " ".join(prose(999, 50)), *ODD_TEXTS])

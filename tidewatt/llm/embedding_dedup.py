@@ -85,7 +85,8 @@ def _assign_cells(classes: DataFrame, min_cosine: float, cell_size: int) -> Data
         cosines = unit_rows(matrix_of(rows["embedding"], centres.shape[1])) @ centres.T
         home = cosines.argmax(axis=1)
         # The gap in cosine over the distance of two pivots is the distance to the plane between them.
-        near = cosines.max(axis=1, keepdims=True) - cosines <= reach * chord(centres @ centres.T)[home] + SLACK
+        gaps = cosines.max(axis=1, keepdims=True) - cosines
+        near = gaps <= reach * chord(centres @ centres.T)[home] + SLACK
         near &= np.arange(len(cells)) <= home[:, None]
         visited = list_array(bounds_of(near.sum(axis=1)), cells[np.nonzero(near)[1]])
         carried = {name: rows[name] for name in ("node", "copies", "embedding")}
@@ -96,7 +97,7 @@ def _assign_cells(classes: DataFrame, min_cosine: float, cell_size: int) -> Data
         cogroup_in_tiles(
             Side(points.select("group", "node", "copies", "embedding"), cell_size, ["node"]),
             # All of a label's pivots must be in one slice, and there are about MAX_CELLS at most.
-            Side(pivots.select("group", "node", "embedding"), 1, ["node"], F.lit(0)),
+            Side(pivots.select("group", "node", "embedding"), None, ["node"]),
             assign,
             f"node long, copies long, embedding {vector}, home long, cells array<long>",
         )

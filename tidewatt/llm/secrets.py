@@ -82,7 +82,10 @@ def find_secrets(documents: DataFrame, ranks_path: str, test: RandomnessTest = R
 
 
 def redact_secrets(
-    documents: DataFrame, ranks_path: str, test: RandomnessTest = RandomnessTest(), placeholder: str = "[SECRET]"
+    documents: DataFrame,
+    ranks_path: str,
+    test: RandomnessTest = RandomnessTest(),
+    placeholder: str = "[SECRET]",
 ) -> DataFrame:
     """Put ``placeholder`` in ``text`` for each span of ``find_secrets``, once where spans overlap.
 

@@ -16,16 +16,18 @@ class Side:
     """Rows with a ``group`` column. A tile takes about ``limit`` of them, or of their ``weight``.
 
     A larger group is sliced by a hash of ``spread_by``, so a retried task slices it as before.
+    Without a limit, every tile gets the whole group.
     """
 
     rows: DataFrame
-    limit: int
+    limit: int | None
     spread_by: Sequence[Column | str]
     weight: Column | None = None
 
     def slices_per_group(self, name: str) -> DataFrame:
         load = F.count("*") if self.weight is None else F.sum(self.weight)
-        return self.rows.groupBy("group").agg(F.greatest(F.ceil(load / self.limit), F.lit(1)).alias(name))
+        slices = F.lit(1) if self.limit is None else F.greatest(F.ceil(load / self.limit), F.lit(1))
+        return self.rows.groupBy("group").agg(slices.cast("long").alias(name))
 
 
 def cogroup_in_tiles(

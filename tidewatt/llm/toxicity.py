@@ -103,7 +103,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, rows: int, size: i
         .agg(*verdict)
     )
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows) for label in (False, True)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows)
+        for label in (False, True)
     )
     texts = materialize(
         documents.select("doc_id", text_bytes().alias("text"))
