@@ -1,5 +1,7 @@
 """The command line, and the shared folder that its jobs work in."""
 
+import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,7 @@ from tests.building import NOON, at, event, feed, land, message, reading, respon
 from tidewatt import cli
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.plans.catalog import jobs
-from tidewatt.schemas import ACTUAL, BRONZE, FEED, MESSAGE, RESPONSE, SILVER
+from tidewatt.schemas import ACTUAL, BRONZE, EVENT_FIELDS, FEED, MESSAGE, RESPONSE, SILVER
 from tidewatt.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
 
 
@@ -68,6 +70,18 @@ def test_the_tables_that_the_stages_write_can_serve_as_a_data_folder(run, tmp_pa
     assert "137.0" in run("job stream_latest_reading --data-dir ~")
 
 
+def test_response_files_reach_bronze_with_key_source_and_fetch_time(spark, run, tmp_path):
+    poll = tmp_path / "polls" / "first.json"
+    poll.parent.mkdir()
+    poll.write_text(json.dumps({"data": [reading()]}, indent=2))
+    os.utime(poll, (at(30).timestamp(),) * 2)
+    run("publish-files --files ~/polls --source a --scope ZONE-a --topic ~/topic --checkpoint ~/publish")
+    run("ingest --topic ~/topic --bronze ~/bronze --checkpoint ~/ingest")
+
+    (row,) = spark.read.parquet(f"{tmp_path}/bronze").select(*EVENT_FIELDS).collect()
+    assert row.asDict().items() <= event().items()
+
+
 def test_a_limit_on_batch_bytes_is_refused_wherever_it_could_change_the_result(spark, run, tmp_path):
     for fetched, actual in ((50, 200.0), (40, 100.0)):
         land(tmp_path / "bronze", BRONZE, [event(fetched=at(fetched), actual=actual)])

@@ -18,7 +18,7 @@ from tidewatt.schemas import BRONZE, FEED, RESPONSE
 from tidewatt.serving.dashboard import Dashboard
 from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.parquet import read_parquet, stream_parquet
-from tidewatt.sources.responses import read_response_table
+from tidewatt.sources.responses import read_response_table, stream_response_documents
 from tidewatt.sources.silver import CatalogSilver, SilverTable, read_silver
 from tidewatt.sources.topic import open_topic
 from tidewatt.sources.published import current_folders, unused_paths
@@ -43,6 +43,20 @@ def publish(
     finish(start_publisher(landed, open_topic(topic), checkpoint, every))
 
 
+def publish_files(
+    spark: SparkSession,
+    files: str,
+    source: str,
+    topic: str,
+    checkpoint: str,
+    scope: str = "NATIONAL",
+    every: timedelta | None = None,
+) -> None:
+    """Publish the readings of one feed's responses, which land as one JSON file each."""
+    landed = stream_response_documents(spark, files, source, scope)
+    finish(start_publisher(landed, open_topic(topic), checkpoint, every))
+
+
 def unnest_files(
     spark: SparkSession, files: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> None:

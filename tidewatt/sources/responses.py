@@ -1,4 +1,6 @@
-"""What the pollers have landed: a Parquet table of responses, or text files of JSON lines."""
+"""What the pollers have landed: a Parquet table of responses, a file per response, or JSON lines."""
+
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,19 @@ def read_response_table(spark: SparkSession, path: str, streaming: bool = False)
     return (stream_parquet if streaming else read_parquet)(spark, RESPONSE, path)
 
 
+def stream_response_documents(spark: SparkSession, folder: str, source: str, scope: str) -> DataFrame:
+    """One feed's responses, from a folder with one body per file. A file's time is its fetch time."""
+    files = spark.readStream.text(folder, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.lit(source).alias("source"),
+        F.lit(scope).alias("scope"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_response_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One nested row per line ``{"response_id": ..., "payload": ...}``. Malformed lines are skipped."""
     lines = (spark.readStream if streaming else spark.read).text(folder)
