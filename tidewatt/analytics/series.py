@@ -17,6 +17,7 @@ from tidewatt.operators.sequences import (
     slot_block,
 )
 from tidewatt.schemas import ACTUAL, FORECAST, MEASURES
+from tidewatt.workspace import materialize
 
 # Weights within a block of smoothing differ by at most two to this power, which a double holds.
 _MAX_HALF_LIVES_PER_BLOCK = 256
@@ -82,7 +83,7 @@ def fill_gaps(silver: DataFrame, max_span: timedelta = timedelta(hours=3)) -> Da
             }
         )
 
-    grid = _unbroken(half_hour_points(silver, *MEASURES))
+    grid = _unbroken(materialize(half_hour_points(silver, *MEASURES)))
     span = after["slot"] - before["slot"]
     on_line = before[ACTUAL] + (after[ACTUAL] - before[ACTUAL]) * (slot - before["slot"]) / span
     origin = (
