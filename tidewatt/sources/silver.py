@@ -1,8 +1,9 @@
 """The stored Silver table: the latest revision of every interval, split by its day and key hash."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,14 @@ class SilverTable(PublishedTable):
     def read_days(self, days: set[str], version: Version) -> DataFrame:
         return self.read((label for label in version.partitions if _day(label) in days), version)
 
-    def publish(self, base: Version, rows: DataFrame, replacing=(), batch=None, notes=None) -> None:
+    def publish(
+        self,
+        base: Version,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         super().publish(base, rows, replacing, batch, {**(notes or {}), "buckets": self._buckets})
 
     def merge(
