@@ -30,7 +30,7 @@ DOCUMENT = ["doc", "variant"]
 PLACE = [*DOCUMENT, "start"]
 PLACE_FIELDS = "doc long, variant long, start long"
 
-# A passage holds the windows that start in one block of this many words, however long its text is.
+# A passage holds the anchors whose windows begin in one block of this many words, however long its text.
 BLOCK_WORDS = 256
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -104,9 +104,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         hashes = _run_hashes(words, run_length)
         anchor = first + sliding_window_view(hashes, window - run_length + 1).argmin(axis=1)[first]
         start = first - words.bounds[text]
-        bounds = run_bounds(anchor, start // BLOCK_WORDS)
+        bounds = run_bounds(anchor)
         text, start, anchor = text[bounds[:-1]], start[bounds[:-1]], anchor[bounds[:-1]]
-        # A block's edge can cut one anchor's windows in two. They then count as repeated, which is safe.
         earliest = _first_occurrences(hashes[anchor])
         sent = np.flatnonzero(earliest == np.arange(len(anchor)))
         settled = np.flatnonzero(np.bincount(earliest)[earliest] > 1)
