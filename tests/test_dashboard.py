@@ -98,7 +98,7 @@ def test_a_refresh_skips_settled_days_and_equals_a_full_one(spark, dashboard, tm
     dashboard.refresh(silver, NOON)
     silver.merge(frame(spark, SILVER, [event(NOON - 2 * DAY, event_id="-4"), event(from_ts=None)]))
     full.refresh(silver, NOON + DAY)
-    next(tmp_path.glob("silver/data/*/part=2025-03-27/*.parquet")).write_text("made-up damage")
+    next(tmp_path.glob("silver/data/*/part=2025-03-27_*/*.parquet")).write_text("made-up damage")
     dashboard.refresh(silver, NOON + DAY)
 
     assert shown(dashboard) == shown(full)
