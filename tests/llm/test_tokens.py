@@ -96,6 +96,12 @@ def test_encoding_equals_tiktokens_and_decoding_undoes_it(spark, tmp_path, encod
     assert [row[1:] for row in in_order(jobs.byte_bpe_digests(spark, folder_of(tmp_path, texts)))] == expected
 
 
+def test_encoding_and_decoding_also_work_as_separate_steps(spark):
+    path, documents = tokenizer_path(jobs.MULTILINGUAL_RANKS), documents_of(spark, ODD_TEXTS)
+    rows = in_order(byte_bpe.decode_ids(byte_bpe.encode_texts(documents, path), path))
+    assert rows == in_order(byte_bpe.encode_and_decode(documents, path))
+
+
 def test_the_serialised_model_scores_pieces_by_negative_rank(ranks):
     processor = SentencePieceProcessor(model_proto=byte_bpe.sentencepiece_model(ranks))
     assert processor.unk_id() == len(ranks)

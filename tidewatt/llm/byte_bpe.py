@@ -18,9 +18,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tidewatt.llm.arrays import bounds_of, list_array, slices_within
+from tidewatt.llm.arrays import bounds_of, list_array, slices_within, struct_array
 from tidewatt.llm.chunks import ChunkCache, id_bytes, is_plain_word
-from tidewatt.llm.texts import TextBatch, text_column
+from tidewatt.llm.texts import TextBatch, text_column, with_fields
 from tidewatt.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 # Byte b is written as the letter U+0100 + b, so no piece holds a space or a control character.
@@ -47,21 +47,33 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    bytes_by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+    bytes_by_id = _inverse(read_ranks(ranks_path))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in slices_within(lengths, _IDS_AT_ONCE):
-                ids = lists[part].flatten().fill_null(-1).to_numpy()
-                pieces = bytes_by_id.take(pa.array(ids, mask=(ids < 0) | (ids >= len(bytes_by_id))))
-                joined = pc.binary_join(list_array(bounds_of(lengths[part]), pieces), b"")
-                yield pc.if_else(lists[part].is_valid(), joined, None)
+            for part in slices_within(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+                yield _decode(lists[part], bytes_by_id)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def encode_and_decode(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """``decode_ids`` after ``encode_texts``, with one Python process per task instead of two."""
+    ranks = read_ranks(ranks_path)
+    model = sentencepiece_model(ranks)
+
+    def prepare():
+        encode, bytes_by_id = Encoder(model, ranks), _inverse(ranks)
+
+        def there_and_back(texts: TextBatch) -> pa.Array:
+            ids = encode(texts)
+            return struct_array(token_ids=ids, decoded=_decode(ids, bytes_by_id))
+
+        return there_and_back
+
+    return with_fields(documents, text_column(prepare, "token_ids array<int>, decoded binary", "text"))
+
+
 def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     """A serialised sentencepiece BPE model whose piece ids are the ranks. The unknown piece comes last."""
     if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([b]) not in ranks for b in range(256)):
@@ -105,6 +117,18 @@ class Encoder:
         return id_bytes([i for pre_token in pre_tokens for i in ids[pre_token]] for pre_tokens in split)
 
 
+def _inverse(ranks: dict[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
+
+def _decode(lists: pa.ListArray, bytes_by_id: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = bytes_by_id.take(pa.array(ids, mask=(ids < 0) | (ids >= len(bytes_by_id))))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(bounds, pieces), b""), None)
+
+
 def _spell(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _BYTE_LETTERS)[0]
 

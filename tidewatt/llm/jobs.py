@@ -137,7 +137,7 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of multilingual tokens, and digests of its ids and of what they decode to."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ranks = tokenizer_path(MULTILINGUAL_RANKS)
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(documents, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(documents, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
