@@ -38,7 +38,10 @@ OBSERVATIONS = st.builds(
 
 @pytest.fixture
 def silver(spark, tmp_path) -> SilverTable:
-    return SilverTable(spark, str(tmp_path / "silver"))
+    spark.conf.set(BUCKETS_SETTING, "4")
+    table = SilverTable(spark, str(tmp_path / "silver"))
+    spark.conf.unset(BUCKETS_SETTING)
+    return table
 
 
 def actuals(table) -> dict[str, float | None]:

@@ -18,7 +18,7 @@ from tidewatt.workspace import staged
 
 # How many buckets of keys a new table splits each day into. Allow one per 128 MB of a day.
 BUCKETS_SETTING = "spark.tidewatt.silver.buckets"
-_DEFAULT_BUCKETS = "4"
+_DEFAULT_BUCKETS = "1"
 
 
 class SilverTable(PublishedTable):
@@ -78,17 +78,21 @@ class SilverTable(PublishedTable):
             return
 
         with nullcontext(revisions) if is_staged else staged(revisions) as rows:
-            own = self.stored_partitions_of(rows, base)
-            stored = self.read(own, base)
-            changed, gaining = self._changed_partitions(accepted_changes(stored, rows, policy))
-            if former := self._former_partitions(rows, gaining, own, base):
-                stored = self.read([*own, *former], base)
-                changed, _ = self._changed_partitions(accepted_changes(stored, rows, policy))
+            reached = self.stored_partitions_of(rows, base)
+            changes = accepted_changes(self.read(reached, base), rows, policy)
+            changed, gaining = self._changed_partitions(changes)
+            if former := self._former_partitions(rows, gaining, reached, base):
+                reached += former
+                changes = accepted_changes(self.read(reached, base), rows, policy)
+                changed, _ = self._changed_partitions(changes)
             if not changed:
                 return
             if on_changes is not None:
-                on_changes(accepted_changes(stored, rows, policy))
-            merged = apply_revisions(stored, rows, policy).where(self._label.isin(changed))
+                on_changes(changes)
+            if unchanged := set(reached) - changed:
+                # A key that lies in one of these is either the same as before or refused.
+                rows = rows.join(self.read(unchanged, base), "event_id", "left_anti")
+            merged = apply_revisions(self.read(changed, base), rows, policy)
             self.publish(base, merged, replacing=changed, batch=batch)
 
     def _label_by(self, start: str) -> Column:
