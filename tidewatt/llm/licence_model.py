@@ -25,8 +25,7 @@ _OTHER_WORD = "xxx"
 class LicenceModel:
     """``weights`` has a row per n-gram and a column per family; ``UNKNOWN`` is the first family.
 
-    ``templates`` holds each template's family, its text, and the numbers of its n-grams after the opening,
-    which notices word freely.
+    ``templates`` holds each template's family, its text, and the n-gram numbers of its fixed wording.
     """
 
     families: tuple[str, ...]
@@ -79,7 +78,7 @@ def fit_licence_model(
 
     weights = _calibrate(_fit_softmax(*examples(seed=1), len(families), penalty, steps), *examples(seed=2))
     confirming = tuple(
-        (family, text, numbers(words_of(text.removeprefix(_opening(text)))))
+        (family, text, numbers(_fixed_wording(text)))
         for family, text in texts
         if family != UNKNOWN
     )
@@ -94,6 +93,12 @@ def _opening(text: str) -> str:
     return next((opening for opening in NOTICE_OPENINGS if text.startswith(opening)), "")
 
 
+def _fixed_wording(template: str) -> list[str]:
+    """A template's words without the opening and the mention of a version, which notices word freely."""
+    words = words_of(template.removeprefix(_opening(template)))
+    return [_OTHER_WORD if word == "version" else word for word in words]
+
+
 def _variations(text: str, count: int, chance: random.Random) -> Iterator[list[str]]:
     opening = _opening(text)
     yield words_of(text)
