@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 from tidewatt.llm.texts import Words
 
 _SHORTEST_PREFIX, _LONGEST_PREFIX = 3, 12
+FEATURES_PER_WORD = _LONGEST_PREFIX - _SHORTEST_PREFIX + 2
 
 # The multiplier and the starting value of the 64-bit FNV hash.
 _FNV_PRIME, _FNV_BASIS = np.uint64(0x100000001B3), np.uint64(0xCBF29CE484222325)

@@ -9,12 +9,10 @@ to explain and stay unlabelled.
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from tidewatt.llm.arrays import bounds_of, row_numbers
-from tidewatt.llm.crf import NO_FEATURE, word_features
-from tidewatt.llm.texts import TextBatch, Words
+from tidewatt.llm.arrays import bounds_of, row_numbers, run_bounds
+from tidewatt.llm.crf import FEATURES_PER_WORD, NO_FEATURE, word_features
+from tidewatt.llm.texts import Words
 
 # A cue is at least this many times as frequent among toxic documents as among clean ones.
 MIN_LIFT = 12
@@ -25,41 +23,46 @@ MIN_EVIDENCE = 7.0
 
 def label_words(batches: Sequence[Words], toxic: np.ndarray) -> list[np.ndarray]:
     """For each batch, which words are cues in a toxic document. ``toxic`` runs over all batches' texts."""
-    features, words_by_batch = _shared_vocabulary(batches)
     firsts = bounds_of([len(words.texts) for words in batches])
-    documents_by_batch = [first + row_numbers(words.bounds) for first, words in zip(firsts, batches)]
-    distinct = [
-        np.unique(documents * len(features) + words, return_counts=True)
-        for documents, words in zip(documents_by_batch, words_by_batch)
+    candidates = [
+        _candidates(*_occurrences(batches, firsts, kind), toxic) for kind in range(FEATURES_PER_WORD)
     ]
-    pairs, counts = (np.concatenate(column) for column in zip(*distinct))
-    document, word = np.divmod(pairs, max(len(features), 1))
-    candidates = [_candidates(column, word, document, counts, toxic) for column in features.T]
-    share = np.clip(counts[toxic[document]].sum() / max(counts.sum(), 1), 1e-6, 0.5)
+    sizes = np.concatenate([np.diff(words.bounds) for words in batches])
+    share = np.clip(sizes[toxic].sum() / max(sizes.sum(), 1), 1e-6, 0.5)
     cues = _cover(*(np.concatenate(column) for column in zip(*candidates)), len(toxic), -np.log(share))
-    is_cue = np.isin(features, cues).any(axis=1)
-    return [is_cue[words] & toxic[documents] for words, documents in zip(words_by_batch, documents_by_batch)]
+    tags = []
+    for first, words in zip(firsts, batches):
+        features, rows = word_features(words)
+        tags.append(np.isin(features, cues).any(axis=1)[rows] & toxic[first + row_numbers(words.bounds)])
+    return tags
 
 
-def _shared_vocabulary(batches: Sequence[Words]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features of all distinct words, and each batch's words as rows of them."""
-    encoded = pc.dictionary_encode(pa.concat_arrays([words.spellings() for words in batches]))
-    features, rows = word_features(TextBatch.of(encoded.dictionary).words())
-    return features, np.split(rows[encoded.indices.to_numpy()], bounds_of(list(map(len, batches)))[1:-1])
+def _occurrences(batches: Sequence[Words], firsts: np.ndarray, kind: int) -> list[np.ndarray]:
+    """Feature, document and count for one kind of feature, by feature. One kind at a time saves memory."""
+    parts = []
+    for first, words in zip(firsts, batches):
+        features, rows = word_features(words)
+        present = np.flatnonzero(features[rows, kind] != NO_FEATURE)
+        order = present[np.argsort(features[rows[present], kind], kind="stable")]
+        feature, document = features[rows[order], kind], first + row_numbers(words.bounds)[order]
+        bounds = run_bounds(feature, document)
+        starts = bounds[:-1]
+        parts.append((feature[starts], document[starts].astype(np.int32), np.diff(bounds).astype(np.int32)))
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    parts.clear()
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
 
 
 def _candidates(
-    features: np.ndarray, word: np.ndarray, document: np.ndarray, counts: np.ndarray, toxic: np.ndarray
+    features: np.ndarray, holder: np.ndarray, occurrences: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature, toxic document and how strongly the one speaks for the other, for lifted features.
 
     A word that is harmless once can be telling when it is repeated, so both cases are judged.
     """
-    distinct, number = np.unique(features, return_inverse=True)
-    present = features[word] != NO_FEATURE
-    pairs, pair = np.unique(number[word[present]] * len(toxic) + document[present], return_inverse=True)
-    feature, holder = np.divmod(pairs, len(toxic))
-    occurrences, strength = np.bincount(pair, counts[present], len(pairs)), np.zeros(len(pairs))
+    bounds = run_bounds(features)
+    distinct, feature, strength = features[bounds[:-1]], row_numbers(bounds), np.zeros(len(features))
     for counted in (occurrences >= 1, occurrences >= 2):
         in_toxic = np.bincount(feature[counted & toxic[holder]], minlength=len(distinct))
         in_clean = np.bincount(feature[counted & ~toxic[holder]], minlength=len(distinct))

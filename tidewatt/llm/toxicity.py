@@ -71,6 +71,7 @@ def fit_toxicity(
         tags = [_words_in_spans(words, sample["spans"][part]) for words, part in zip(batches, parts)]
     else:
         tags = label_words(batches, toxic)
+    pa.default_memory_pool().release_unused()
     tagger = fit_tagger(list(zip(batches, tags)))
     evidence = np.concatenate([_evidence(tagger.marginals(words), words.bounds) for words in batches])
     # The classes were sampled apart, so weights give them their true shares back.
