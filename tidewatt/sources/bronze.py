@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from tidewatt.functions.times import utc_day
 from tidewatt.schemas import BRONZE, MESSAGE
 from tidewatt.sources.filesystem import Location
-from tidewatt.sources.parquet import read_parquet, stream_parquet
+from tidewatt.sources.formats import FILE_FORMATS, format_at, read_files, stream_files
+from tidewatt.sources.parquet import write_partitioned
+from tidewatt.sources.partitioned import Batch, add_files_once, batch_marker, has_sink_log
 
 # Ingestion records where in the topic each row came from.
 POSITION_FIELDS = ("partition_id", "msg_offset")
@@ -19,15 +21,18 @@ _STORED = StructType([*BRONZE, *(MESSAGE[name] for name in POSITION_FIELDS)])
 
 # A stream must know the folders' column even if it starts before the first folder exists.
 _FOLDER_COLUMN = "ingestion_day"
-_STREAMED = StructType([*BRONZE]).add(_FOLDER_COLUMN, "date")
+_STREAMED = StructType([*_STORED]).add(_FOLDER_COLUMN, "date")
+
+_FIRST_ROWS = Batch("created", 0)
 
 
 @dataclass(frozen=True)
 class BronzeTable:
     """Bronze as the sink of one stream and the source of any number of others, with a folder per day.
 
-    On Parquet, Spark's file sink logs the files of each finished batch, so readers never see half
-    a batch or a retried one. Another format, such as ``delta``, needs its connector.
+    Spark's file sink logs the files of each finished batch, so readers never see half a batch or a
+    retried one. A table that was ``create``d from existing rows has no such log, and one would hide those
+    rows, so each batch adds its files by itself there. A format such as ``delta`` needs its connector.
     """
 
     path: str
@@ -36,23 +41,54 @@ class BronzeTable:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "BronzeTable":
         """An existing table, in the format that it was written in."""
-        return cls(path, "delta" if Location(spark, f"{path}/_delta_log").exists() else "parquet")
+        return cls(path, format_at(spark, path) or "parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all finished batches, with their positions in the topic."""
-        if self.table_format == "parquet":
-            return read_parquet(spark, _STORED, self.path)
+        if self.table_format in FILE_FORMATS:
+            return read_files(spark, _STORED, self.table_format, self.path)
         return spark.read.format(self.table_format).load(self.path)
 
     def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows stored so far, then new ones as they are appended."""
-        if self.table_format == "parquet":
-            return stream_parquet(spark, _STREAMED, self.path, max_batch_bytes).drop(_FOLDER_COLUMN)
+        if self.table_format in FILE_FORMATS:
+            rows = stream_files(spark, _STREAMED, self.table_format, self.path, max_batch_bytes)
+            return rows.select(*BRONZE.names)
         options = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
         return spark.readStream.format(self.table_format).options(**options).load(self.path)
 
+    def create(self, history: DataFrame) -> None:
+        """Begin the table with another Bronze's rows, unchanged. Doing so again adds nothing."""
+        root = Location(history.sparkSession, self.path)
+        if root.any_data_file() and not batch_marker(root, _FIRST_ROWS).exists():
+            raise FileExistsError(f"{self.path} already holds another table")
+        self._add(history.select(*_STORED.names), _FIRST_ROWS)
+
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """Append all rows, repeats included, stamped with the time of their batch."""
-        now = F.current_timestamp()
-        writer = events.withColumns({"ingested_at": now, _FOLDER_COLUMN: utc_day(now)}).writeStream
-        return writer.format(self.table_format).partitionBy(_FOLDER_COLUMN).option("path", self.path)
+        spark, stamped = events.sparkSession, events.withColumn("ingested_at", F.current_timestamp())
+        if (found := format_at(spark, self.path)) not in (None, self.table_format):
+            raise FileExistsError(f"{self.path} holds a {found} table, not a {self.table_format} one")
+        if self.table_format in FILE_FORMATS:
+            # CSV knows a column only by its place, so all of them are written, in one order.
+            stamped = _as_stored(stamped)
+        if found in FILE_FORMATS and not has_sink_log(Location(spark, self.path)):
+            return stamped.writeStream.foreachBatch(lambda rows, n: self._add(rows, Batch.of(rows, n)))
+        writer = _with_folder(stamped).writeStream.format(self.table_format).partitionBy(_FOLDER_COLUMN)
+        return writer.options(path=self.path, **FILE_FORMATS.get(self.table_format, {}))
+
+    def _add(self, rows: DataFrame, batch: Batch) -> None:
+        def write(path: str) -> None:
+            write_partitioned(_with_folder(rows), path, _FOLDER_COLUMN, file_format=self.table_format)
+
+        add_files_once(Location(rows.sparkSession, self.path), batch, write)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    absent = set(_STORED.names) - set(rows.columns)
+    nulls = {name: F.lit(None).cast(_STORED[name].dataType) for name in absent}
+    return rows.withColumns(nulls).select(*_STORED.names)
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_FOLDER_COLUMN, utc_day("ingested_at"))

@@ -3,6 +3,11 @@
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name when it reads a table."""
+    return name.startswith(("_", "."))
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 
@@ -27,6 +32,19 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def any_data_file(self) -> str | None:
+        """The name of one file at any depth that Spark would read, found without listing them all."""
+        if not self.exists():
+            return None
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if is_hidden(name := entry.getPath().getName()):
+                continue
+            if found := name if entry.isFile() else (self / name).any_data_file():
+                return found
+        return None
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

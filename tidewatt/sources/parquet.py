@@ -6,40 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewatt.sources.filesystem import Location
+from tidewatt.sources.formats import file_writer, read_files, stream_files
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The columns of ``schema`` from files or folders. No paths give no rows."""
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return read_files(spark, schema, "parquet", *paths)
 
 
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a folder's files, oldest first, or a single file.
-
-    ``max_batch_bytes`` makes a large backlog arrive as several batches instead of one.
-    """
-    if Location(spark, path).is_file():
-        # A stream accepts a folder or a pattern, but not the plain name of a file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path).select(*schema.names)
+    """``stream_files`` for Parquet."""
+    return stream_files(spark, schema, "parquet", path, max_batch_bytes)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> list[str]:
+def write_partitioned(
+    rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = (), file_format: str = "parquet"
+) -> list[str]:
     """Write a new table with one folder per value of ``column``, and return those values.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. The rows of
     each file are in the order of ``sort_by``.
     """
     arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
-    arranged.write.partitionBy(column).parquet(path)
+    file_writer(arranged, file_format).partitionBy(column).save(path)
     prefix = f"{column}="
     names = Location(rows.sparkSession, path).names()
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

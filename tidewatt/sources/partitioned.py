@@ -1,14 +1,14 @@
-"""Parquet tables that streams write to, split into partitions by a short label."""
+"""Tables that streams write to, split into partitions by a short label."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatt.sources.filesystem import Location
+from tidewatt.sources.filesystem import Location, is_hidden
 from tidewatt.sources.parquet import read_parquet, write_partitioned
 
 PARTITION_COLUMN = "part"
@@ -21,6 +21,12 @@ class Batch(NamedTuple):
     number: int
     step: int = 0
 
+    @classmethod
+    def of(cls, rows: DataFrame, number: int) -> "Batch":
+        """The batch whose ``rows`` and ``number`` were handed to ``foreachBatch``."""
+        # The id lives in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
+        return cls(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+
     def reaches(self, other: "Batch") -> bool:
         """Whether this is ``other`` or a later batch of the same stream."""
         return self.stream_id == other.stream_id and self >= other
@@ -30,6 +36,45 @@ class Batch(NamedTuple):
         return f"batch={self.stream_id}_{self.number}_{self.step}"
 
 
+def has_sink_log(table: Location) -> bool:
+    """Whether Spark's file sink writes this folder. Readers then see only the files in its log."""
+    return (table / "_spark_metadata").exists()
+
+
+def batch_marker(table: Location, batch: Batch) -> Location:
+    """The hidden folder that exists once ``add_files_once`` has written all of a batch's files."""
+    return table / f"_batches/{batch.folder}"
+
+
+def add_files_once(table: Location, batch: Batch, write: Callable[[str], object]) -> None:
+    """Add the files that ``write`` makes at a given path to a plain folder, however often it is retried.
+
+    They are written out of sight, and their folder is named after the batch once it is complete. Only
+    then are they moved in, so a retry either starts afresh or moves those that are left.
+    """
+    if has_sink_log(table):
+        raise FileExistsError(f"{table.path} belongs to a file sink, whose log would hide other files")
+    complete = batch_marker(table, batch)
+    if not complete.exists():
+        draft = table / f"_batches/draft-{uuid.uuid4().hex}"
+        try:
+            write(draft.path)
+            draft.move_to(complete)
+        finally:
+            draft.remove()
+    _move_data_files(complete, table)
+
+
+def _move_data_files(source: Location, target: Location) -> None:
+    if source.is_file():
+        source.move_to(target)
+        return
+    target.make_folder()
+    for name in source.names():
+        if not is_hidden(name):
+            _move_data_files(source / name, target / name)
+
+
 class PartitionedTable:
     """``partition_by`` gives each row a label such as its day; without it there is one partition."""
 
@@ -45,9 +90,10 @@ class PartitionedTable:
         """The partitions into which ``rows`` fall. Only their labels are collected."""
         return sorted(label for (label,) in rows.select(self._label).distinct().collect())
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> list[str]:
         labelled = rows.select(*self.schema.names, self._label.alias(PARTITION_COLUMN))
-        return write_partitioned(labelled, f"{self._root.path}/{folder}", PARTITION_COLUMN)
+        path = f"{self._root.path}/{folder}"
+        return write_partitioned(labelled, path, PARTITION_COLUMN, file_format=file_format)
 
 
 class AppendTable(PartitionedTable):

@@ -1,4 +1,4 @@
-"""Parquet tables whose partitions are replaced while others are reading them.
+"""Tables whose partitions are replaced while others are reading them.
 
 Overwriting a folder in place shows readers half a table and loses rows if the job dies. So every
 write goes to a new folder, and one small pointer file that names each partition's folder is replaced
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tidewatt.functions.times import HOUR
 from tidewatt.sources.filesystem import Location
-from tidewatt.sources.parquet import read_parquet
+from tidewatt.sources.formats import read_files
 from tidewatt.sources.partitioned import PARTITION_COLUMN, Batch, PartitionedTable
 
 _POINTER = "current.json"
@@ -38,13 +38,14 @@ class Version:
     writes: dict[str, str] = field(default_factory=dict)
     batch: list | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    file_format: str = "parquet"
 
     @property
     def partitions(self) -> list[str]:
         return sorted(self.writes)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The Parquet folders of some or all partitions, relative to the table."""
+        """The folders of some or all partitions, relative to the table."""
         labels = self.writes.keys() if partitions is None else self.writes.keys() & set(partitions)
         return [f"data/{self.writes[label]}/{PARTITION_COLUMN}={label}" for label in sorted(labels)]
 
@@ -59,7 +60,10 @@ class Version:
 
 class PublishedTable(PartitionedTable):
     """Folders that this object wrote and replaced are removed after ``retention``, when no reader
-    needs them any more. ``unused_paths`` lists those that a run leaves behind."""
+    needs them any more. ``unused_paths`` lists those that a run leaves behind.
+
+    A table keeps the format of its files. ``file_format`` chooses it while there are none.
+    """
 
     def __init__(
         self,
@@ -68,9 +72,11 @@ class PublishedTable(PartitionedTable):
         schema: StructType | str,
         partition_by: Column | None = None,
         retention: timedelta = HOUR,
+        file_format: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
         self._retention = retention.total_seconds()
+        self._first_format = file_format
         self._own_last_used: dict[str, float] = {}
 
     def current(self) -> Version:
@@ -81,8 +87,9 @@ class PublishedTable(PartitionedTable):
 
     def read(self, partitions: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """Some or all partitions of one version. Later writes do not change what it holds."""
-        folders = (version or self.current()).folders(partitions)
-        return read_parquet(self.spark, self.schema, *(f"{self._root.path}/{name}" for name in folders))
+        version = version or self.current()
+        paths = (f"{self._root.path}/{name}" for name in version.folders(partitions))
+        return read_files(self.spark, self.schema, version.file_format, *paths)
 
     def stored_partitions_of(self, rows: DataFrame, version: Version) -> list[str]:
         """Those of ``partitions_of`` that ``version`` holds. An empty table needs no job to tell."""
@@ -105,12 +112,14 @@ class PublishedTable(PartitionedTable):
         if base.number == 0 and any(name != "data" and name[0] != "." for name in self._root.names()):
             raise FileExistsError(f"{self._root.path} holds other files, which a table there would hide")
         write = uuid.uuid4().hex
-        written = self._write(rows, f"data/{write}")
+        file_format = base.file_format if base.writes else self._first_format or base.file_format
+        written = self._write(rows, f"data/{write}", file_format)
         kept = {label: base.writes[label] for label in base.writes.keys() - set(replacing)}
         if kept.keys() & written:
             raise ValueError(f"Rows fall into partitions that are not replaced: {kept.keys() & written}")
         writes = kept | dict.fromkeys(written, write)
-        version = Version(base.number + 1, writes, batch or base.batch, base.notes | dict(notes or {}))
+        all_notes = base.notes | dict(notes or {})
+        version = Version(base.number + 1, writes, batch or base.batch, all_notes, file_format)
         (self._root / _POINTER).replace_text(json.dumps(asdict(version), sort_keys=True))
 
         now = time.monotonic()
@@ -122,7 +131,7 @@ class PublishedTable(PartitionedTable):
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up a table now. Any Parquet reader can open them."""
+    """The folders that make up a table now. Any reader of its file format can open them."""
     root = Location(spark, path)
     return [f"{root.path}/{name}" for name in _read_pointer(root).folders()]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
 from tidewatt.schemas import SILVER, SILVER_FIELDS
-from tidewatt.sources.parquet import read_parquet
+from tidewatt.sources.formats import FILE_FORMATS, read_files
 from tidewatt.sources.partitioned import Batch
 from tidewatt.sources.published import PublishedTable, Version
 from tidewatt.workspace import staged
@@ -22,7 +22,7 @@ _DEFAULT_BUCKETS = "1"
 
 
 class SilverTable(PublishedTable):
-    """Silver on plain Parquet, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
+    """Silver on plain files, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
 
     A merge reads the partitions that its rows belong in, and rewrites those in which a row changes.
     A wrongly keyed event can move a row to another day, so a key that is not in its own partition is
@@ -30,8 +30,10 @@ class SilverTable(PublishedTable):
     its own bounds, which saves that lookup.
     """
 
-    def __init__(self, spark: SparkSession, path: str, trust_keys: bool = False) -> None:
-        super().__init__(spark, path, SILVER)
+    def __init__(
+        self, spark: SparkSession, path: str, trust_keys: bool = False, file_format: str | None = None
+    ) -> None:
+        super().__init__(spark, path, SILVER, file_format=file_format)
         self._trust_keys = trust_keys
         for_new_table = int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
         self._buckets = self.current().notes.get("buckets", for_new_table)
@@ -136,10 +138,13 @@ def _bucket(label: str) -> str:
     return label.rpartition("_")[2]
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a ``SilverTable``, or else plain Parquet with Silver's columns."""
-    table = SilverTable(spark, path)
-    return table.read() if table.exists() else read_parquet(spark, SILVER, path)
+def read_silver(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+    """The current rows of a ``SilverTable``, or else of a table in ``table_format`` with Silver's columns."""
+    if (table := SilverTable(spark, path)).exists():
+        return table.read()
+    if table_format in FILE_FORMATS:
+        return read_files(spark, SILVER, table_format, path)
+    return spark.read.load(path, table_format).select(*SILVER_FIELDS)
 
 
 class CatalogSilver:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatt.schemas import MESSAGE
+from tidewatt.sources.filesystem import Location
 from tidewatt.sources.parquet import read_parquet, stream_parquet
+from tidewatt.sources.partitioned import Batch, add_files_once
 
 # A hot key fills one Kafka partition. Its offsets are split into tasks of at most this many.
 _MESSAGES_PER_TASK = 1_000_000
@@ -19,7 +21,7 @@ _MESSAGES_PER_TASK = 1_000_000
 class FolderTopic:
     """Messages as Parquet files. No broker assigns positions to what is published here.
 
-    A folder takes either one streaming publisher or any number of batch writes, not both.
+    A folder takes either one ``stream_writer`` or any number of batch writes, not both.
     """
 
     path: str
@@ -36,6 +38,10 @@ class FolderTopic:
         """Append a batch of ``key`` and ``value`` pairs."""
         _stamped(messages).write.mode("append").parquet(self.path)
 
+    def write_batch(self, messages: DataFrame, batch: Batch) -> None:
+        """``write`` a stream's micro-batch. A retry adds no message twice."""
+        add_files_once(Location(messages.sparkSession, self.path), batch, _stamped(messages).write.parquet)
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream of ``key`` and ``value`` pairs, each exactly once."""
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)
@@ -79,6 +85,10 @@ class KafkaTopic:
         """Send a batch of ``key`` and ``value`` pairs."""
         messages.write.format("kafka").options(**self.writer_options()).save()
 
+    def write_batch(self, messages: DataFrame, batch: Batch) -> None:
+        """``write`` a stream's micro-batch. Kafka cannot tell a retry, which sends its messages again."""
+        self.write(messages)
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Send a stream of ``key`` and ``value`` pairs. A retry can send some of them twice."""
         return messages.writeStream.format("kafka").options(**self.writer_options())

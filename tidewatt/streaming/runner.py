@@ -32,9 +32,7 @@ def start_batches(
     """Pass each micro-batch's rows to ``handle``, which must tolerate a retry."""
 
     def handle_identified(rows: DataFrame, number: int) -> None:
-        # The id lives in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(stream_id, number))
+        handle(rows, Batch.of(rows, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_identified)
     return start(writer, checkpoint, every)
