@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidewatt import commands
+from tidewatt.maintenance.migration import MigrationError
 from tidewatt.plans.catalog import jobs, public_functions
 from tidewatt.session import build_session
 
@@ -70,7 +71,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.write.parquet(destination)
         elif result is not None:
             result.show(truncate=40)
-    except (AnalysisException, FileExistsError, commands.UsageError) as error:
+    except (AnalysisException, FileExistsError, MigrationError, commands.UsageError) as error:
         # Usually an input that is missing or an output that exists, which a traceback would bury.
         raise SystemExit(f"tidewatt: error: {error}") from error
 

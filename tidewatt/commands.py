@@ -8,25 +8,26 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatt.analytics import revisions, summaries
+from tidewatt.analytics import emissions, revisions, summaries
 from tidewatt.functions.times import DAY, HOUR, MINUTE
 from tidewatt.maintenance import bronze as bronze_jobs
+from tidewatt.maintenance import migration
 from tidewatt.maintenance import silver as silver_jobs
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.quality import validation
-from tidewatt.schemas import BRONZE, FEED, RESPONSE
+from tidewatt.schemas import BRONZE, FEED, LOAD, RESPONSE
 from tidewatt.serving.dashboard import Dashboard
 from tidewatt.sources.bronze import BronzeTable
-from tidewatt.sources.parquet import read_parquet, stream_parquet
-from tidewatt.sources.responses import read_response_table, stream_response_documents
+from tidewatt.sources.parquet import read_parquet, stream_parquet, write_partitioned
+from tidewatt.sources.published import current_folders, unused_paths
+from tidewatt.sources.responses import read_response_table, stream_poll_lines, stream_response_documents
 from tidewatt.sources.silver import CatalogSilver, SilverTable, read_silver
 from tidewatt.sources.topic import open_topic
-from tidewatt.sources.published import current_folders, unused_paths
 from tidewatt.streaming import deliveries, monitors, outcomes, uptime
 from tidewatt.streaming.gold import live_gold_table, start_live_gold
 from tidewatt.streaming.ingest import start_ingestion, start_strict_ingestion, stream_topic
 from tidewatt.streaming.lakehouse import REFRESH_EVERY, Lakehouse
-from tidewatt.streaming.publish import start_publisher, start_unnesting_files
+from tidewatt.streaming.publish import start_publisher, start_publishing_once, start_unnesting_files
 from tidewatt.streaming.runner import finish
 from tidewatt.streaming.upsert import Batching, change_table, start_upsert, start_upsert_with_change_feed
 
@@ -57,6 +58,19 @@ def publish_files(
     finish(start_publisher(landed, open_topic(topic), checkpoint, every))
 
 
+def publish_lines(
+    spark: SparkSession,
+    files: str,
+    topic: str,
+    checkpoint: str,
+    max_batch_bytes: int | None = None,
+    every: timedelta | None = None,
+) -> None:
+    """Publish the readings of polls that land as JSON lines, each poll once."""
+    polls = stream_poll_lines(spark, files, max_batch_bytes)
+    finish(start_publishing_once(polls, open_topic(topic), checkpoint, every))
+
+
 def unnest_files(
     spark: SparkSession, files: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> None:
@@ -212,8 +226,24 @@ def rekey(spark: SparkSession, feeds: str, silver: str) -> None:
     silver_jobs.rekey(table.read(), read_parquet(spark, FEED, feeds), table)
 
 
+def migrate(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    new_bronze: str,
+    new_silver: str,
+    new_format: str = "orc",
+    old_format: str | None = None,
+) -> None:
+    """Copy Bronze and Silver to another format, prove the copies, merge there and print a manifest."""
+    manifest = migration.migrate(spark, bronze, silver, new_bronze, new_silver, new_format, old_format)
+    print(*manifest.columns, sep="\t")
+    for row in manifest.orderBy("day_label", "stage").toLocalIterator():
+        print(*row, sep="\t")
+
+
 def list_current(spark: SparkSession, table: str) -> None:
-    """Print the Parquet folders that make up Silver or another maintained table now."""
+    """Print the folders that make up Silver or another maintained table now."""
     for folder in current_folders(spark, table):
         print(folder)
 
@@ -252,6 +282,12 @@ def build_history(spark: SparkSession, bronze: str, output: str) -> None:
     revisions.store_history(_read_bronze(spark, bronze), output)
 
 
+def build_emissions(spark: SparkSession, loads: str, silver: str, output: str) -> None:
+    """Write a new table with each consumer's energy and emissions per day."""
+    daily = emissions.daily_emissions(read_parquet(spark, LOAD, loads), read_silver(spark, silver))
+    write_partitioned(daily, output, "utc_day", sort_by=["user_id"])
+
+
 def watch_windows(
     spark: SparkSession,
     bronze: str,

@@ -46,6 +46,12 @@ def events_from_messages(messages: DataFrame, *keep: str) -> DataFrame:
     return flatten_events(parse_events(decode_messages(messages)), *keep)
 
 
+def keyed_events(messages: DataFrame) -> DataFrame:
+    """Each message's key as the text ``message_key``, followed by its event."""
+    keyed = messages.withColumn("message_key", F.col("key").cast("string"))
+    return events_from_messages(keyed, "message_key")
+
+
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add the parsed ``event`` and ``reason``, the message's first flaw, which is null if it has none.
 

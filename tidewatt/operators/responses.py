@@ -65,6 +65,11 @@ def readings_from_responses(responses: DataFrame) -> DataFrame:
     return explode_readings(parse_bodies(answered_polls(responses)))
 
 
+def events_from_polls(polls: DataFrame) -> DataFrame:
+    """One event per reading in each poll's nested ``payload``."""
+    return shape_events(require_bounds(explode_readings(polls)))
+
+
 def events_from_responses(responses: DataFrame) -> DataFrame:
     """One event per reading per answered poll."""
-    return shape_events(require_bounds(readings_from_responses(responses)))
+    return events_from_polls(parse_bodies(answered_polls(responses)))

@@ -27,7 +27,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "publish")
     landed, topic = landed_responses(spark, data_dir, streaming=True), FolderTopic(f"{folder}/topic")
     finish(start_publisher(landed, topic, f"{folder}/checkpoint"))
-    return _decoded(topic.read(spark))
+    return messages.keyed_events(topic.read(spark))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the responses in one batch and return the messages written, decoded."""
     topic = FolderTopic(new_run_folder(spark, "topic"))
     topic.write(messages.encode_events(shape_events(spark, data_dir)))
-    return _decoded(topic.read(spark))
+    return messages.keyed_events(topic.read(spark))
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +157,3 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ingestion would append to Bronze."""
     return messages.events_from_messages(waiting_topic(data_dir).read(spark))
-
-
-def _decoded(written: DataFrame) -> DataFrame:
-    keyed = written.withColumn("message_key", F.col("key").cast("string"))
-    return messages.events_from_messages(keyed, "message_key")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatt.maintenance import bronze, silver
+from tidewatt.maintenance import bronze, migration, silver
 from tidewatt.plans.defaults import FIRST_RESTATED_DAY, LAST_RESTATED_DAY, PRUNED_BEFORE
 from tidewatt.plans.tables import copy_of_silver, landed_responses, new_silver
 from tidewatt.schemas import BRONZE
@@ -83,3 +83,13 @@ def prune_bronze(spark: SparkSession, data_dir: str, keep_from: datetime = PRUNE
     output = new_run_folder(spark, "pruned")
     bronze.prune(BRONZE_EVENTS.read(spark, data_dir), keep_from, output)
     return read_parquet(spark, BRONZE, output)
+
+
+def migrate_lakehouse(spark: SparkSession, data_dir: str, new_format: str = "orc") -> DataFrame:
+    """Copy Bronze and Silver to another format, prove the copies, merge there and return a manifest.
+
+    This rehearses a move: the manifest shows per day what arrived and what the first merge made of it.
+    """
+    folder = new_run_folder(spark, "migrated")
+    old = BRONZE_EVENTS.path(data_dir), SILVER_INTERVALS.path(data_dir)
+    return migration.migrate(spark, *old, f"{folder}/bronze", f"{folder}/silver", new_format)

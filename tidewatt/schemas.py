@@ -56,6 +56,13 @@ _BODY_READING = _struct(
 )
 RESPONSE_BODY = _struct(data=ArrayType(_BODY_READING))
 RESPONSE_FILE_LINE = _struct(response_id=LongType(), payload=RESPONSE_BODY)
+POLL_FILE_LINE = _struct(
+    response_id=LongType(),
+    source=StringType(),
+    scope=StringType(),
+    fetched_at=StringType(),
+    payload=RESPONSE_BODY,
+)
 
 MESSAGE = _struct(
     key=BinaryType(),
@@ -82,3 +89,12 @@ BRONZE = _struct(*EVENT, ingested_at=TimestampType())
 
 SILVER = _struct(*EVENT, fetched_at_ts=TimestampType())
 SILVER_FIELDS = tuple(SILVER.names)
+
+# Electricity that a consumer drew from the grid of one feed.
+LOAD = _struct(
+    user_id=LongType(),
+    source=StringType(),
+    start_ts=TimestampType(),
+    end_ts=TimestampType(),
+    energy_kwh=DoubleType(),
+)

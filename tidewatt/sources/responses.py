@@ -4,10 +4,11 @@ from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewatt.functions.json_values import parse_object
-from tidewatt.operators.columns import with_column_once
-from tidewatt.schemas import RESPONSE, RESPONSE_FILE_LINE
+from tidewatt.operators.columns import require_instants, require_values, with_column_once
+from tidewatt.schemas import POLL_FILE_LINE, RESPONSE, RESPONSE_FILE_LINE
 from tidewatt.sources.parquet import read_parquet, stream_parquet
 
 
@@ -31,6 +32,19 @@ def stream_response_documents(spark: SparkSession, folder: str, source: str, sco
 
 def read_response_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One nested row per line ``{"response_id": ..., "payload": ...}``. Malformed lines are skipped."""
-    lines = (spark.readStream if streaming else spark.read).text(folder)
-    parsed = with_column_once(lines, "line", parse_object(F.col("value"), RESPONSE_FILE_LINE))
+    return _parsed_lines((spark.readStream if streaming else spark.read).text(folder), RESPONSE_FILE_LINE)
+
+
+def stream_poll_lines(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """One nested row per line with ``response_id``, ``source``, ``scope``, ``fetched_at`` and ``payload``.
+
+    Lines that are malformed, or do not say whose poll they are and when it began, are skipped.
+    """
+    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    polls = _parsed_lines(spark.readStream.options(**limit).text(folder), POLL_FILE_LINE)
+    return require_instants(require_values(polls, "response_id", "source", "scope"), fetched_at="fetched_at")
+
+
+def _parsed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    parsed = with_column_once(lines, "line", parse_object(F.col("value"), schema))
     return parsed.where(F.isnotnull("line")).select("line.*")

@@ -5,11 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewatt.functions.times import hour_label
 from tidewatt.operators.messages import encode_events
-from tidewatt.operators.responses import events_from_responses, explode_readings
+from tidewatt.operators.responses import events_from_polls, events_from_responses, explode_readings
+from tidewatt.sources.partitioned import AppendTable, Batch
 from tidewatt.sources.responses import read_response_lines
 from tidewatt.sources.topic import Topic
-from tidewatt.streaming.runner import start
+from tidewatt.streaming.runner import start, start_batches
+from tidewatt.workspace import staged
+
+_POLL_COLUMNS = "response_id bigint, fetched_at timestamp"
 
 _READING_COLUMNS = """
     response_id bigint, position int, from_ts string, to_ts string,
@@ -24,6 +29,29 @@ def start_publisher(
     return start(topic.stream_writer(messages), checkpoint, every)
 
 
+def start_publishing_once(
+    polls: DataFrame, topic: Topic, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Publish the readings of each ``response_id`` once, however often and however late it lands again.
+
+    The ids of published polls are kept with the checkpoint, split by the hour of their fetch. Copies
+    share that hour, so a batch reads only the hours that it reaches, and executors hold no state.
+    """
+    spark = polls.sparkSession
+    published = AppendTable(spark, f"{checkpoint}/polls", _POLL_COLUMNS, hour_label("fetched_at"))
+
+    def publish_unseen(rows: DataFrame, batch: Batch) -> None:
+        with (
+            staged(rows.dropDuplicates(["response_id"])) as arrived,
+            staged(published.unseen(arrived, batch)) as unseen,
+        ):
+            events = events_from_polls(arrived.join(unseen, "response_id", "left_semi"))
+            topic.write_batch(encode_events(events), batch)
+            published.append(unseen, batch)
+
+    return start_batches(polls, publish_unseen, checkpoint, every)
+
+
 def start_unnesting_files(
     spark: SparkSession, folder: str, output: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
