@@ -23,7 +23,7 @@ from tidewatt.operators.responses import events_from_responses
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
-from tidewatt.workspace import materialize
+from tidewatt.workspace import materialize, new_run_folder, stored_at
 
 
 def replay(bronze: DataFrame, silver: SilverTable) -> None:
@@ -34,11 +34,13 @@ def replay(bronze: DataFrame, silver: SilverTable) -> None:
 def merge_batch(events: DataFrame, silver: SilverTable) -> DataFrame:
     """Merge ``events`` as one batch, and return Silver with the ``action`` taken on each row.
 
-    A row is ``inserted``, ``updated`` (even if to the same values) or ``untouched``.
+    A row is ``inserted``, ``updated`` (even if to the same values) or ``untouched``. ``events`` are read
+    once: their newest revisions stay in the shared folder, where the result reads their keys.
     """
     before = silver.read()
-    silver.merge(newest_revisions(events))
-    actions = merge_actions(before, events.select("event_id").distinct(), ["event_id"])
+    revisions = stored_at(newest_revisions(events), new_run_folder(silver.spark, "revisions"))
+    silver.merge(revisions, is_staged=True)
+    actions = merge_actions(before, revisions.select("event_id"), ["event_id"])
     return silver.read().join(actions, "event_id", "left").fillna({"action": "untouched"})
 
 

@@ -74,5 +74,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a cache, it outlasts lost executors, and Spark plans its joins by the files' real size.
     """
     with scratch_folder(rows.sparkSession, "staged") as folder:
-        rows.write.parquet(folder)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        yield stored_at(rows, folder)
+
+
+def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and read them from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
