@@ -163,3 +163,14 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+@pytest.mark.parametrize("command", ["ingest", "ingest-strictly --dead-letters ~/dead"])
+def test_a_backlog_can_be_ingested_in_several_batches(spark, run, tmp_path, command):
+    for offset, row in enumerate(series([1.0, 2.0, 3.0])):
+        land(tmp_path / "topic", MESSAGE, [message(offset, row)])
+    run(f"{command} --topic ~/topic --bronze ~/bronze --checkpoint ~/checkpoint --max-batch-bytes 1")
+    stored = spark.read.parquet(f"{tmp_path}/bronze").collect()
+
+    assert sorted(row[ACTUAL] for row in stored) == [1.0, 2.0, 3.0]
+    assert len({row.ingested_at for row in stored}) == 3

@@ -85,10 +85,11 @@ def ingest(
     checkpoint: str,
     from_latest: bool = False,
     bronze_format: str = "parquet",
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Append every message of the topic to Bronze, or only those after the first start."""
-    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest)
+    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest, max_batch_bytes)
     finish(start_ingestion(messages, BronzeTable(bronze, bronze_format), checkpoint, every))
 
 
@@ -100,10 +101,11 @@ def ingest_strictly(
     checkpoint: str,
     from_latest: bool = False,
     bronze_format: str = "parquet",
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Append sound messages to Bronze and all others to a dead-letter table."""
-    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest)
+    messages = stream_topic(spark, open_topic(topic), checkpoint, from_latest, max_batch_bytes)
     table = BronzeTable(bronze, bronze_format)
     finish(*start_strict_ingestion(messages, table, dead_letters, checkpoint, every))
 

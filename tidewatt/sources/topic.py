@@ -16,6 +16,9 @@ from tidewatt.sources.partitioned import Batch, add_files_once
 # A hot key fills one Kafka partition. Its offsets are split into tasks of at most this many.
 _MESSAGES_PER_TASK = 1_000_000
 
+# Kafka limits a batch by its number of messages. A key and its event take about this many bytes.
+_USUAL_MESSAGE_BYTES = 400
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -30,9 +33,9 @@ class FolderTopic:
         """The messages that are there now."""
         return read_parquet(spark, MESSAGE, self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The messages that are there now, then new ones as they come."""
-        return stream_parquet(spark, MESSAGE, self.path)
+        return stream_parquet(spark, MESSAGE, self.path, max_batch_bytes)
 
     def write(self, messages: DataFrame) -> None:
         """Append a batch of ``key`` and ``value`` pairs."""
@@ -59,13 +62,15 @@ class KafkaTopic:
     name: str
     start: str | datetime = "latest"
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, max_batch_bytes: int | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
+        if max_batch_bytes is not None:
+            options["maxOffsetsPerTrigger"] = str(max(1, max_batch_bytes // _USUAL_MESSAGE_BYTES))
         if isinstance(self.start, str):
             return options | {"startingOffsets": self.start}
         return options | {
@@ -77,9 +82,9 @@ class KafkaTopic:
         """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The messages from ``start`` on."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(max_batch_bytes)))
 
     def write(self, messages: DataFrame) -> None:
         """Send a batch of ``key`` and ``value`` pairs."""

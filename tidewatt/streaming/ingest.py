@@ -13,8 +13,8 @@ from tidewatt.operators.skew import is_broadcastable
 from tidewatt.schemas import MESSAGE
 from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
 from tidewatt.sources.parquet import read_parquet
-from tidewatt.sources.topic import KafkaTopic, Topic
 from tidewatt.sources.published import PublishedTable
+from tidewatt.sources.topic import KafkaTopic, Topic
 from tidewatt.streaming.runner import start
 
 _DEAD_LETTER = StructType([*MESSAGE]).add("reason", "string").add("value_bytes", "long")
@@ -28,13 +28,24 @@ def start_ingestion(
     return start(bronze.stream_writer(events), checkpoint, every)
 
 
-def stream_topic(spark: SparkSession, topic: Topic, checkpoint: str, from_latest: bool) -> DataFrame:
-    """The topic's messages from its own start position on, or as ``stream_from_latest``."""
-    return stream_from_latest(spark, topic, checkpoint) if from_latest else topic.read_stream(spark)
+def stream_topic(
+    spark: SparkSession, topic: Topic, checkpoint: str, from_latest: bool, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The topic's messages from its own start position on, or as ``stream_from_latest``.
+
+    With ``max_batch_bytes`` a backlog comes as several batches, so that a failure repeats only one.
+    """
+    if from_latest:
+        return stream_from_latest(spark, topic, checkpoint, max_batch_bytes=max_batch_bytes)
+    return topic.read_stream(spark, max_batch_bytes)
 
 
 def stream_from_latest(
-    spark: SparkSession, topic: Topic, checkpoint: str, first_start: datetime | None = None
+    spark: SparkSession,
+    topic: Topic,
+    checkpoint: str,
+    first_start: datetime | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Stream each partition from after the last offset that it held at ``first_start``, or now.
 
@@ -42,7 +53,7 @@ def stream_from_latest(
     Kafka's connector does this by itself. Messages without an offset go by their append time.
     """
     if isinstance(topic, KafkaTopic):
-        return replace(topic, start=first_start or "latest").read_stream(spark)
+        return replace(topic, start=first_start or "latest").read_stream(spark, max_batch_bytes)
 
     ends = PublishedTable(spark, f"{checkpoint}/backlog", "partition_id bigint, last_offset bigint")
     if not ends.exists():
@@ -58,7 +69,8 @@ def stream_from_latest(
     offsets = ends.read()
     if is_broadcastable(offsets):
         offsets = F.broadcast(offsets)
-    return topic.read_stream(spark).join(offsets, "partition_id", "left").where(is_new).select(*MESSAGE.names)
+    messages = topic.read_stream(spark, max_batch_bytes)
+    return messages.join(offsets, "partition_id", "left").where(is_new).select(*MESSAGE.names)
 
 
 def start_strict_ingestion(
