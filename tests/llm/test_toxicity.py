@@ -62,6 +62,17 @@ def test_spans_are_learned_from_marked_words_or_from_document_labels(spark, mark
     assert in_order(toxicity.drop_toxic(unseen, model)) == in_order(unseen)[1:]
 
 
+def test_a_rare_insult_is_learned_from_three_texts_that_insist_on_it(spark):
+    # Made up for the test: three toxic texts repeat "zwyxel", and three clean ones quote it once.
+    texts = insulting_texts()
+    toxic = [int("wuxful" in text) for text in texts] + [1, 1, 1, 0, 0, 0]
+    texts += [" zwyxel ".join(prose(500 + n, repeats + 1)) for n, repeats in enumerate([4, 3, 3, 1, 1, 1])]
+    labels = spark.createDataFrame(list(enumerate(toxic)), LABELS)
+    model = toxicity.fit_toxicity(documents_of(spark, texts), labels)
+    unseen = documents_of(spark, [" zwyxel ".join(prose(999, 7))])
+    assert toxicity.score_toxicity(unseen, model).first().score >= toxicity.THRESHOLD
+
+
 def test_held_out_labels_have_no_bearing_on_the_model(spark, tmp_path):
     documents = documents_of(spark, insulting_texts())
     weights = []

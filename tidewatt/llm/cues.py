@@ -20,6 +20,9 @@ MIN_LIFT = 12
 # The log-likelihood that a cue must add. Below it, chance would give cues in a large vocabulary.
 MIN_EVIDENCE = 7.0
 
+# A feature is judged by the documents that have it at least this often, once for each number.
+REPEATS = (1, 2, 3)
+
 
 def label_words(batches: Sequence[Words], toxic: np.ndarray) -> list[np.ndarray]:
     """For each batch, which words are cues in a toxic document. ``toxic`` runs over all batches' texts."""
@@ -59,11 +62,11 @@ def _candidates(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature, toxic document and how strongly the one speaks for the other, for lifted features.
 
-    A word that is harmless once can be telling when it is repeated, so both cases are judged.
+    A word that is harmless once can be telling when it is repeated, so each of ``REPEATS`` is judged.
     """
     bounds = run_bounds(features)
     distinct, feature, strength = features[bounds[:-1]], row_numbers(bounds), np.zeros(len(features))
-    for counted in (occurrences >= 1, occurrences >= 2):
+    for counted in (occurrences >= least for least in REPEATS):
         in_toxic = np.bincount(feature[counted & toxic[holder]], minlength=len(distinct))
         in_clean = np.bincount(feature[counted & ~toxic[holder]], minlength=len(distinct))
         lifted = (in_toxic >= 2) & (in_toxic * (~toxic).sum() >= MIN_LIFT * in_clean * toxic.sum())
