@@ -1,8 +1,6 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,9 +24,8 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def physical_plan(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing its output would mix up the plans of concurrent jobs."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
