@@ -18,6 +18,7 @@ from tidewatt.quality import validation
 from tidewatt.schemas import BRONZE, FEED, LOAD, RESPONSE
 from tidewatt.serving.dashboard import Dashboard
 from tidewatt.sources.bronze import BronzeTable
+from tidewatt.sources.key_directory import directory_path
 from tidewatt.sources.parquet import read_parquet, stream_parquet, write_partitioned
 from tidewatt.sources.published import current_folders, unused_paths
 from tidewatt.sources.responses import read_response_table, stream_poll_lines, stream_response_documents
@@ -252,7 +253,7 @@ def list_current(spark: SparkSession, table: str) -> None:
 
 def list_unused(spark: SparkSession, table: str) -> None:
     """Print the files and folders of a maintained table that its current version does not need."""
-    for path in unused_paths(spark, table):
+    for path in (*unused_paths(spark, table), *unused_paths(spark, directory_path(table))):
         print(path)
 
 

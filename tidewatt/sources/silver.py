@@ -12,6 +12,7 @@ from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
 from tidewatt.schemas import SILVER, SILVER_FIELDS
 from tidewatt.sources.formats import FILE_FORMATS, read_files
+from tidewatt.sources.key_directory import KeyDirectory
 from tidewatt.sources.partitioned import Batch
 from tidewatt.sources.published import PublishedTable, Version
 from tidewatt.workspace import staged
@@ -20,14 +21,18 @@ from tidewatt.workspace import staged
 BUCKETS_SETTING = "spark.tidewatt.silver.buckets"
 _DEFAULT_BUCKETS = "1"
 
+# How many buckets a new table's key directory has; 0 for none. It pays where a batch has far fewer new
+# keys than that, as live ones do. Allow one per million keys that the table is to hold.
+DIRECTORY_SETTING = "spark.tidewatt.silver.directoryBuckets"
+
 
 class SilverTable(PublishedTable):
     """Silver on plain files, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
 
     A merge reads the partitions that its rows belong in, and rewrites those in which a row changes.
     A wrongly keyed event can move a row to another day, so a key that is not in its own partition is
-    looked up in the same bucket of the other days. ``trust_keys`` says that every key is the hash of
-    its own bounds, which saves that lookup.
+    looked up: in the table's ``KeyDirectory`` if it has one, and else in the same bucket of the other
+    days. ``trust_keys`` says that every key is the hash of its own bounds, which saves that lookup.
     """
 
     def __init__(
@@ -35,9 +40,10 @@ class SilverTable(PublishedTable):
     ) -> None:
         super().__init__(spark, path, SILVER, file_format=file_format)
         self._trust_keys = trust_keys
-        for_new_table = int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
-        self._buckets = self.current().notes.get("buckets", for_new_table)
+        self._layout = _layout_of(spark, self.current())
         self._label = self._label_by("from_ts")
+        buckets = self._layout["directory_buckets"]
+        self._directory = KeyDirectory(spark, path, buckets, self._label) if buckets else None
 
     def read_since(self, instant: datetime) -> DataFrame:
         """The current rows of ``days_since``. No earlier day is read."""
@@ -55,7 +61,10 @@ class SilverTable(PublishedTable):
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        super().publish(base, rows, replacing, batch, {**(notes or {}), "buckets": self._buckets})
+        with staged(rows) if self._directory else nullcontext(rows) as stored:
+            if self._directory:
+                self._directory_of(base).add(stored)
+            super().publish(base, stored, replacing, batch, {**(notes or {}), **self._layout})
 
     def merge(
         self,
@@ -82,41 +91,67 @@ class SilverTable(PublishedTable):
         with nullcontext(revisions) if is_staged else staged(revisions) as rows:
             reached = self.stored_partitions_of(rows, base)
             changes = accepted_changes(self.read(reached, base), rows, policy)
-            changed, gaining = self._changed_partitions(changes)
+            moves = self._moves(changes)
+            gaining = {new for old, new in moves if old is None}
             if former := self._former_partitions(rows, gaining, reached, base):
                 reached += former
                 changes = accepted_changes(self.read(reached, base), rows, policy)
-                changed, _ = self._changed_partitions(changes)
+                moves = self._moves(changes)
+            changed = {label for move in moves for label in move if label}
             if not changed:
                 return
+            if self._directory and any(old != new for old, new in moves):
+                arriving = self._with_old_label(changes).where(~self._label.eqNullSafe(F.col("old_label")))
+                self._directory_of(base).add(arriving)
             if on_changes is not None:
                 on_changes(changes)
             if unchanged := set(reached) - changed:
                 # A key that lies in one of these is either the same as before or refused.
                 rows = rows.join(self.read(unchanged, base), "event_id", "left_anti")
             merged = apply_revisions(self.read(changed, base), rows, policy)
-            self.publish(base, merged, replacing=changed, batch=batch)
+            super().publish(base, merged, changed, batch, self._layout)
+
+    def _directory_of(self, base: Version) -> KeyDirectory:
+        """The directory, made afresh if the table is new or was copied without it."""
+        if base.number == 0 or not self._directory.exists():
+            self._directory.rebuild(self.read(version=base))
+        return self._directory
 
     def _label_by(self, start: str) -> Column:
-        bucket = F.pmod(F.xxhash64("event_id"), F.lit(self._buckets))
+        bucket = F.pmod(F.xxhash64("event_id"), F.lit(self._layout["buckets"]))
         return F.concat_ws("_", day_label(parse_instant(start)), bucket)
 
-    def _changed_partitions(self, changes: DataFrame) -> tuple[set[str], set[str]]:
-        """The partitions that rows enter, leave or change in, and those that get a key not seen yet."""
+    def _with_old_label(self, changes: DataFrame) -> DataFrame:
         old_label = F.when(F.isnotnull("stored"), self._label_by("old_start"))
-        moves = changes.withColumn("old_start", F.col("stored.from_ts")).select(old_label, self._label)
-        pairs = moves.distinct().collect()
-        return {label for pair in pairs for label in pair if label}, {new for old, new in pairs if not old}
+        return changes.withColumn("old_start", F.col("stored.from_ts")).withColumn("old_label", old_label)
+
+    def _moves(self, changes: DataFrame) -> list[tuple[str | None, str]]:
+        """The distinct pairs of a changed row's old and new partition. A new key has no old one."""
+        return self._with_old_label(changes).select("old_label", self._label).distinct().collect()
 
     def _former_partitions(
         self, rows: DataFrame, gaining: set[str], own: list[str], base: Version
     ) -> list[str]:
-        """The other partitions that hold one of the batch's keys. Two of their columns are read."""
+        """The other partitions that can hold one of the batch's keys."""
         buckets = set() if self._trust_keys else set(map(_bucket, gaining))
         others = [label for label in base.writes.keys() - own if _bucket(label) in buckets]
         if not others:
             return []
-        return self.partitions_of(self.read(others, base).join(rows, "event_id", "left_semi"))
+        if self._directory is None:
+            return self.partitions_of(self.read(others, base).join(rows, "event_id", "left_semi"))
+        found = self.read(own, base).join(rows, "event_id", "left_semi")
+        homes = self._directory_of(base).homes_of(rows.join(found, "event_id", "left_anti"))
+        return sorted(homes.intersection(others))
+
+
+def _layout_of(spark: SparkSession, version: Version) -> dict[str, int]:
+    """The numbers of buckets that a table was created with, or that the session sets for a new one."""
+    if "buckets" in version.notes:
+        return {name: version.notes.get(name, 0) for name in ("buckets", "directory_buckets")}
+    return {
+        "buckets": int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS)),
+        "directory_buckets": int(spark.conf.get(DIRECTORY_SETTING, "0")),
+    }
 
 
 def days_of(partitions: Iterable[str]) -> set[str]:
