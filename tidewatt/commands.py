@@ -297,34 +297,53 @@ def watch_windows(
     output: str,
     checkpoint: str,
     slide: timedelta = 10 * MINUTE,
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Keep each feed's observations summarised in rolling half-hour windows."""
-    rows, table = _stream_bronze(spark, bronze), monitors.window_table(spark, output)
+    rows = _stream_bronze(spark, bronze, max_batch_bytes)
+    table = monitors.window_table(spark, output)
     finish(monitors.start_rolling_windows(rows, table, checkpoint, slide, every))
 
 
 def watch_current(
-    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    checkpoint: str,
+    max_batch_bytes: int | None = None,
+    every: timedelta | None = None,
 ) -> None:
     """Keep each feed's current reading and freshness."""
-    rows, table = _stream_bronze(spark, bronze), monitors.current_reading_table(spark, output)
+    rows = _stream_bronze(spark, bronze, max_batch_bytes)
+    table = monitors.current_reading_table(spark, output)
     finish(monitors.start_current_readings(rows, table, checkpoint, every))
 
 
 def watch_gold(
-    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    checkpoint: str,
+    max_batch_bytes: int | None = None,
+    every: timedelta | None = None,
 ) -> None:
     """Keep daily figures per feed that follow revisions."""
-    rows = _stream_bronze(spark, bronze)
+    rows = _stream_bronze(spark, bronze, max_batch_bytes)
     finish(start_live_gold(rows, live_gold_table(spark, output), checkpoint, every))
 
 
 def watch_redeliveries(
-    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    checkpoint: str,
+    max_batch_bytes: int | None = None,
+    every: timedelta | None = None,
 ) -> None:
     """Keep a copy of Bronze without redelivered events."""
-    rows, table = _stream_bronze(spark, bronze), deliveries.first_copy_table(spark, output)
+    rows = _stream_bronze(spark, bronze, max_batch_bytes)
+    table = deliveries.first_copy_table(spark, output)
     finish(deliveries.start_dropping_redeliveries(rows, table, checkpoint, every))
 
 
@@ -347,10 +366,12 @@ def watch_outcomes(
     output: str,
     checkpoint: str,
     horizon: timedelta = DAY,
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Pair advance forecasts with the actuals that follow them."""
-    rows, table = _stream_bronze(spark, bronze), outcomes.outcome_table(spark, output)
+    rows = _stream_bronze(spark, bronze, max_batch_bytes)
+    table = outcomes.outcome_table(spark, output)
     finish(outcomes.start_pairing_outcomes(rows, table, checkpoint, horizon, every))
 
 
@@ -360,10 +381,12 @@ def watch_sessions(
     output: str,
     checkpoint: str,
     max_pause: timedelta = 20 * MINUTE,
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Keep each feed's unbroken sessions of answered polls."""
-    rows, table = stream_parquet(spark, RESPONSE, responses), uptime.poll_session_table(spark, output)
+    rows = stream_parquet(spark, RESPONSE, responses, max_batch_bytes)
+    table = uptime.poll_session_table(spark, output)
     finish(uptime.start_poll_sessions(rows, table, checkpoint, max_pause, every))
 
 
@@ -377,12 +400,13 @@ def watch_silences(
     watch_until: datetime,
     missed_polls: int = 5,
     close: bool = False,
+    max_batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Raise alerts on silent feeds; closing the watch extends them to the end of its span."""
     registered = read_parquet(spark, FEED, feeds)
     watch = uptime.SilenceWatch(registered, output, checkpoint, watch_from, watch_until, missed_polls)
-    finish(watch.start(_stream_bronze(spark, bronze), every))
+    finish(watch.start(_stream_bronze(spark, bronze, max_batch_bytes), every))
     if close:
         watch.close()
 
@@ -391,8 +415,8 @@ def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return BronzeTable.at(spark, path).read(spark).select(*BRONZE.names)
 
 
-def _stream_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return BronzeTable.at(spark, path).read_stream(spark)
+def _stream_bronze(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    return BronzeTable.at(spark, path).read_stream(spark, max_batch_bytes)
 
 
 def _print_panels(dashboard: Dashboard) -> None:
