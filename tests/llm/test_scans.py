@@ -126,6 +126,25 @@ def test_each_paragraph_is_a_finding_and_each_repeated_row_a_result(spark, licen
     assert [(f.paragraph, f.overlap, f.confirmed) for f in first.findings] == [(1, 1.0, True), (3, 1.0, True)]
 
 
+def test_labelled_paragraphs_teach_a_wording_that_no_template_has(spark, licence_model):
+    # Made up for the test.
+    wordings = {
+        "MIT": "Frei nutzbar gemäß der Expat-Lizenz",
+        "proprietary": "Alle Rechte vorbehalten, Nachdruck verboten",
+        "unknown": "Alle Gäste kennen ihre Rechte gemäß der Hausordnung",
+    }
+    rows = [(name, " ".join([text, *prose(n, 6)])) for n in range(70) for name, text in wordings.items()]
+    odd = [(None, "a"), ("MIT", None), ("unknown", ""), ("unheard of", "b"), ("GPL", "Rechte " * 999)]
+    labelled = spark.createDataFrame((rows[30:] + odd) * 2, "family string, text string")
+    families, texts = zip(*rows[:30])
+    documents = documents_of(spark, [*texts, *HELD_OUT_NOTICES])
+    found = in_order(licences.scan_licences(documents, fit_licence_model(labelled=labelled)))
+
+    assert tuple(row.findings[0].family if row.findings else "unknown" for row in found[:30]) == families
+    assert [row.licence for row in found] == ["unknown"] * 30 + list(HELD_OUT_NOTICES.values())
+    assert (fit_licence_model(labelled=labelled.limit(0)).weights == licence_model.weights).all()
+
+
 def test_the_samples_licence_lines_are_found_without_python(spark, sample_dir):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "Apache",

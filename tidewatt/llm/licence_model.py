@@ -1,17 +1,21 @@
 """Fitting the licence classifier: multinomial logistic regression on sparse word n-grams.
 
-The examples are the templates with words left out, reworded openings and other text around them. An
-L1 penalty leaves most weights at zero. A temperature and an offset for the unknown class are then
-fitted on examples that the weights have not seen, so that the probabilities can be taken at face value.
+The examples are the templates with words left out, reworded openings and other text around them, and
+a bounded sample of a corpus's own labelled paragraphs if it has any. An L1 penalty leaves most weights
+at zero. A temperature and an offset for the unknown class are then fitted on examples that the weights
+have not seen, so that the probabilities can be taken at face value.
 """
 
 import random
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewatt.llm.licence_texts import FUNCTION_WORDS, LOOKALIKES, NOTICE_OPENINGS, TEMPLATES
 
@@ -20,6 +24,9 @@ WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 _OTHER_WORD = "xxx"
 
+# Labelled paragraphs add at most this many n-grams to the templates' own, which bounds the model's size.
+MAX_LEARNED_NGRAMS = 2000
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -54,29 +61,41 @@ def fit_licence_model(
     variations: int = 24,
     penalty: float = 2e-5,
     steps: int = 150,
+    labelled: DataFrame | None = None,
+    max_paragraphs: int = 3000,
+    max_characters: int = 5000,
 ) -> LicenceModel:
-    """Fit on ``variations`` of each family's templates and of the ``lookalikes``, which are unknown."""
+    """Fit on ``variations`` of each family's templates and of the ``lookalikes``, which are unknown.
+
+    ``labelled`` has paragraphs as ``text`` with their ``family``, which may be ``UNKNOWN``. Up to
+    ``max_paragraphs`` distinct rows of at most ``max_characters`` are chosen by a hash: two thirds for the
+    weights and one for the calibration. Rows with a null, or of a family without templates, are ignored.
+    """
     families = (UNKNOWN, *templates)
     texts = [(family, text) for family, own in {UNKNOWN: lookalikes, **templates}.items() for text in own]
-    seen = set().union(*(ngrams_of(words_of(text)) for _, text in texts))
+    sample = [] if labelled is None else _sample(labelled, families, max_paragraphs, max_characters)
+    training, calibrating = sample[0::3] + sample[1::3], sample[2::3]
+    seen = _shared_ngrams(training).union(*(ngrams_of(words_of(text)) for _, text in texts))
     ngrams = tuple(sorted(ngram for ngram in seen if any(map(_is_telling, ngram.split()))))
     number = {ngram: place for place, ngram in enumerate(ngrams)}
 
     def numbers(words: list[str]) -> list[int]:
         return sorted(number[ngram] for ngram in ngrams_of(words) if ngram in number)
 
-    def examples(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def examples(seed: int, given: list[tuple[str, list[str]]]) -> tuple[np.ndarray, np.ndarray]:
         chance = random.Random(seed)
         rows = [(family, words) for family, text in texts for words in _variations(text, variations, chance)]
         rows += [
             (UNKNOWN, chance.sample(ngrams, min(size % 3, len(ngrams)))) for size in range(len(rows) // 5)
         ]
+        rows += given
         inputs = np.zeros((len(rows), len(ngrams) + 1), dtype=np.float32)
         for row, (_, words) in enumerate(rows):
             inputs[row, [*numbers(words), -1]] = 1
         return inputs, np.array([families.index(family) for family, _ in rows])
 
-    weights = _calibrate(_fit_softmax(*examples(seed=1), len(families), penalty, steps), *examples(seed=2))
+    fitted = _fit_softmax(*examples(seed=1, given=training), len(families), penalty, steps)
+    weights = _calibrate(fitted, *examples(seed=2, given=calibrating))
     confirming = tuple(
         (family, text, numbers(_fixed_wording(text)))
         for family, text in texts
@@ -85,6 +104,22 @@ def fit_licence_model(
     return LicenceModel(families, ngrams, weights[:-1], weights[-1], confirming)
 
 
+def _sample(
+    labelled: DataFrame, families: Sequence[str], rows: int, characters: int
+) -> list[tuple[str, list[str]]]:
+    usable = labelled.where(F.col("family").isin(*families) & (F.length("text") <= characters))
+    ordered = usable.select("family", "text").distinct().orderBy(F.xxhash64("text", "family"))
+    return [(family, words_of(text)) for family, text in ordered.take(rows)]
+
+
+def _shared_ngrams(paragraphs: list[tuple[str, list[str]]]) -> set[str]:
+    """The most frequent of the n-grams that several notices have."""
+    counts = Counter(
+        ngram for family, words in paragraphs if family != UNKNOWN for ngram in sorted(ngrams_of(words))
+    )
+    return {ngram for ngram, count in counts.most_common(MAX_LEARNED_NGRAMS) if count > 1}
+
+
 def _is_telling(word: str) -> bool:
     return word not in FUNCTION_WORDS and not word.isdigit()
 

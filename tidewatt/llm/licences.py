@@ -2,7 +2,7 @@
 
 A paragraph's word n-grams are joined to the model's weights, and a softmax over their sums gives its
 family. The prediction is confirmed if the paragraph holds enough of the n-grams of one of that
-family's templates. The model's size depends on the templates alone, so it is broadcast, and only
+family's templates. The model's size is bounded whatever the corpus, so it is broadcast, and only
 paragraphs with one of its words are shuffled, as a few numbers each.
 """
 

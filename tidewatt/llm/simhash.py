@@ -89,7 +89,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
+
+    Rows with the same id and text are one document, and any one of them stands for it.
+    """
     kept = near_duplicate_groups(documents, shingle_words, max_distance).where("kept")
     # Repeated rows are reduced before the shuffle, whose partitions the join then uses again.
     rows = documents.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(["doc", "variant"])
