@@ -38,8 +38,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder. Every document stays."""
-    ranks = tokenizer_path(jobs.TOKENIZER_RANKS)
-    return rewrite_texts(docs, lambda texts: secrets.redact_secrets(texts, ranks))
+    ranks, words = tokenizer_path(jobs.TOKENIZER_RANKS), [tokenizer_path(jobs.MULTILINGUAL_RANKS)]
+    return rewrite_texts(docs, lambda texts: secrets.redact_secrets(texts, ranks, word_ranks_paths=words))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import string
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, batch_of, documents_of, folder_of, in_order, prose, sample_texts
 from tidewatt.llm import jobs, licences, secrets
 from tidewatt.llm.licence_model import fit_licence_model
@@ -37,6 +38,7 @@ def scanner():
         (f"sha256-{RANDOM_KEY}", []),
         ("AbstractHTTPRequestHandlerFactory max_retry_count_per_host /usr/lib/python3/site-packages", []),
         ("2025-03-30T17-00-00Z_000123456 Donaudampfschifffahrtsgesellschaft", []),
+        ("SSL_OP_NO_TLS_V1_2_OR_OLD get_x_y_of_row_2_by_key_name 0000-1357-2468-9090-17", []),
     ],
 )
 def test_spans_of_hand_worked_texts(scanner, text, spans):
@@ -50,6 +52,33 @@ def test_nearly_all_random_keys_are_exposed(scanner):
     assert sum(scanner.spans(key) == [("random", 0, 32)] for key in keys) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "alphabet, recall",
+    [
+        (string.ascii_uppercase + "234567", 0.99),
+        (string.ascii_lowercase + string.digits, 0.99),
+        (string.ascii_uppercase, 0.99),
+        (string.ascii_lowercase, 0.95),
+    ],
+)
+def test_random_keys_in_one_letter_case_are_exposed(scanner, alphabet, recall):
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(alphabet, k=32)) for _ in range(2000)]
+    assert sum(scanner.spans(key) == [("random", 0, 32)] for key in keys) >= recall * len(keys)
+
+
+def test_keys_in_one_letter_case_are_found_and_redacted_but_long_words_are_not(spark, tmp_path, data_root):
+    # The keys and the two compounds are made up for the test.
+    keys = ["seed KRUGKZDPNZ4GQZLSMVXHI3DFOJWWC5DB", "seed qzxkvpmwdrtybnclfhsjgxwqkzvjdpfm"]
+    words = re.findall(r"\b[A-Za-z][a-z]{19,}\b", " ".join(sample_texts(str(data_root / "sf0.1"))))
+    clean = [*words, "enschungkeitenpfzusch", "einpfschschheitpfkeit"]
+    folder = folder_of(tmp_path, keys + clean)
+    found = in_order(jobs.secret_findings(spark, folder))
+    assert words and [row.spans for row in found] == ["random:5:37"] * 2 + [""] * len(clean)
+    redacted = corpus_pipeline.redact_secrets(spark, jobs.read_table(spark, folder, "documents"), folder)
+    assert [row.text for row in in_order(redacted)] == ["seed [SECRET]"] * 2 + clean
+
+
 def test_base_spans_equal_the_plain_patterns(spark, tmp_path, sample_dir):
     texts = [*ODD_TEXTS, *sample_texts(sample_dir)]
     rules = [

@@ -125,7 +125,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     patterns = ("assign", "access", "hex")
-    return secrets.find_secrets(documents, tokenizer_path(TOKENIZER_RANKS)).select(
+    ranks, words = tokenizer_path(TOKENIZER_RANKS), [tokenizer_path(MULTILINGUAL_RANKS)]
+    return secrets.find_secrets(documents, ranks, word_ranks_paths=words).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
         F.sha2(listed(of_kind(*patterns)), 256).alias("base_sha256"),

@@ -1,14 +1,15 @@
 """Secret scanning by fixed patterns and by how badly a string tokenizes.
 
 A BPE vocabulary covers ordinary words and names with few, long tokens, while a random string falls
-into tokens of one or two characters. Long strings that are neither a known kind of digest nor an
-identifier are therefore tokenized, and reported if they have few characters per token. Scanning and
-redacting are single scans without a shuffle.
+into tokens of one or two characters. Long strings that are no known kind of digest are therefore
+tokenized, and reported if they have few characters per token. Capitals, digits and separators can break
+up an identifier as badly, so a string is spared if its letter runs by themselves tokenize like words.
+Scanning and redacting are single scans without a shuffle.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,9 +47,14 @@ _DIGESTS = (
     r"(?-i:[0-7][0-9A-HJKMNP-TV-Z]{25})",  # ULID
 )
 
-# The parts that names and paths are made of: a word, an acronym or a number.
-_NAME_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
-_MEAN_NAME_PART = 3.5
+# The letter runs that names and paths are made of: a word or an acronym.
+_NAME_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
+
+# Random letters have about 1.7 to a token, and words more than this.
+_WORD_LETTERS_PER_TOKEN = 2.25
+
+# A number may carry this many letters, like the T and Z of a timestamp.
+_LETTERS_IN_NUMBER = 2
 
 # A string of fewer different characters is a filler or a mask, however badly it tokenizes.
 _MIN_DISTINCT = 8
@@ -67,17 +73,23 @@ class RandomnessTest:
     max_characters_per_token: float = 2.0
 
 
-def find_secrets(documents: DataFrame, ranks_path: str, test: RandomnessTest = RandomnessTest()) -> DataFrame:
+def find_secrets(
+    documents: DataFrame,
+    ranks_path: str,
+    test: RandomnessTest = RandomnessTest(),
+    word_ranks_paths: Sequence[str] = (),
+) -> DataFrame:
     """Add ``secrets``: ``kind``, ``start`` and exclusive ``end`` in code points, by start and then ``KINDS``.
 
     The patterns match leftmost and without overlap within a kind, and a span is the whole match. The
     token test, under the tiktoken file ``ranks_path``, adds ``random`` spans that no such span contains.
+    ``word_ranks_paths`` are further tiktoken files that only serve to recognise words of other languages.
     A null or empty text has none. Every row is scanned by itself, also if it is repeated or has no id.
     """
-    ranks = read_ranks(ranks_path)
+    ranks, word_ranks = read_ranks(ranks_path), [read_ranks(path) for path in word_ranks_paths]
     spans = "array<struct<kind: string, start: long, end: long>>"
     return documents.withColumn(
-        "secrets", text_column(lambda: SecretScanner(ranks, test).scan, spans, "text")
+        "secrets", text_column(lambda: SecretScanner(ranks, test, word_ranks).scan, spans, "text")
     )
 
 
@@ -86,15 +98,16 @@ def redact_secrets(
     ranks_path: str,
     test: RandomnessTest = RandomnessTest(),
     placeholder: str = "[SECRET]",
+    word_ranks_paths: Sequence[str] = (),
 ) -> DataFrame:
     """Put ``placeholder`` in ``text`` for each span of ``find_secrets``, once where spans overlap.
 
     All rows stay. Texts without secrets, null ones too, are unchanged.
     """
-    ranks = read_ranks(ranks_path)
+    ranks, word_ranks = read_ranks(ranks_path), [read_ranks(path) for path in word_ranks_paths]
 
     def prepare():
-        scanner = SecretScanner(ranks, test)
+        scanner = SecretScanner(ranks, test, word_ranks)
         return lambda texts: scanner.redact(texts, placeholder)
 
     return documents.withColumn("text", F.coalesce(text_column(prepare, "string", "text"), "text"))
@@ -103,11 +116,12 @@ def redact_secrets(
 class SecretScanner:
     """Scans one task's texts."""
 
-    def __init__(self, ranks: dict[bytes, int], test: RandomnessTest) -> None:
+    def __init__(
+        self, ranks: dict[bytes, int], test: RandomnessTest, word_ranks: Sequence[dict[bytes, int]] = ()
+    ) -> None:
         self._test = test
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._encoding = _encoding_of(ranks)
+        self._word_encodings = [self._encoding, *map(_encoding_of, word_ranks)]
         self._patterns = [(kind, re.compile(pattern), *rule) for kind, pattern, *rule in _PATTERNS]
         self._candidates = re.compile(f"([{re.escape(_KEY_CHARACTERS)}]{{{test.min_length},}})={{0,2}}")
         self._digest = re.compile(f"(?<![a-z0-9])(?:{'|'.join(_DIGESTS)})(?![a-z0-9])", re.IGNORECASE)
@@ -140,14 +154,19 @@ class SecretScanner:
 
     def _is_random(self, candidate: str) -> bool:
         rest = self._digest.sub("", candidate)
-        if len(rest) < self._test.min_length or len(set(rest)) < _MIN_DISTINCT or self._is_identifier(rest):
+        if len(rest) < self._test.min_length or len(set(rest)) < _MIN_DISTINCT:
             return False
-        return len(rest) < self._test.max_characters_per_token * len(self._encoding.encode_ordinary(rest))
+        n_tokens = len(self._encoding.encode_ordinary(rest))
+        return len(rest) < self._test.max_characters_per_token * n_tokens and not self._is_identifier(rest)
 
     def _is_identifier(self, text: str) -> bool:
-        """Made of parts as long as words, or, like a date, of numbers and a few letters."""
-        words = [part for part in self._name_part.findall(text) if not part.isdigit()]
-        return len(words) < 3 or sum(map(len, words)) >= _MEAN_NAME_PART * len(words)
+        """A number, or made of letter runs that tokenize like words in one of the vocabularies."""
+        runs = self._name_part.findall(text)
+        n_letters = sum(map(len, runs))
+        return n_letters <= _LETTERS_IN_NUMBER or any(
+            n_letters >= _WORD_LETTERS_PER_TOKEN * sum(_tokens_as_word(run, encoding) for run in runs)
+            for encoding in self._word_encodings
+        )
 
     def _suspects(self, texts: TextBatch) -> Iterator[str | None]:
         """Each text, or None if it has neither a keyword nor a run of key characters that could match."""
@@ -158,6 +177,15 @@ class SecretScanner:
             yield text.decode(errors="replace") if suspect or any(k in lowered for k in _KEYWORDS) else None
 
 
+def _encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _tokens_as_word(run: str, encoding: tiktoken.Encoding) -> int:
+    """The tokens that letters take in prose: after a space, in lower case or, like an acronym, as written."""
+    return min(len(encoding.encode_ordinary(f" {spelling}")) for spelling in {run, run.lower()})
+
+
 def _replace(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> str:
     pieces, copied = [], 0
     for _, start, end in spans:
