@@ -173,3 +173,31 @@ def test_repeated_rows_spread_over_shards_and_assemble_into_sequences(spark, tok
     assert all(row.ids == one * len(row.doc_ids) and len(row.doc_ids) <= 3 for row in sequences)
     assert sum(len(row.lengths) for row in sequences) == 200
     assert len({row.sequence_id >> 32 for row in sequences}) == 4
+
+
+def packed_lengths(spark, lengths, rule, pieces_per_shard):
+    """The lengths in each sequence, once every piece is seen to have one place and offsets no gaps."""
+    rows = spark.sparkContext.parallelize([(n, 0, length) for n, length in enumerate(lengths)], 1)
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = packing.pack_pieces(pieces, rule, pieces_per_shard).collect()
+    assert sorted((row.doc_id, row.length) for row in placed) == list(enumerate(lengths))
+    sequences = defaultdict(list)
+    for row in sorted(placed, key=lambda row: row.offset):
+        assert row.offset == sum(sequences[row.sequence_id])
+        sequences[row.sequence_id].append(row.length or 0)
+    return sorted(sequences.values())
+
+
+@pytest.mark.parametrize(
+    "lengths, rule, expected",
+    [
+        ([10] * 200, PackingRule(100), [[10] * 10] * 20),
+        ([10] * 200, PackingRule(100, max_documents=5), [[10] * 5] * 40),
+        ([10] * 200, PackingRule(100, max_attention=800, score="dot-product"), [[10] * 8] * 25),
+        ([None] * 200, PackingRule(100, max_documents=10), [[0] * 10] * 20),
+        ([100] * 59 + [101], PackingRule(100), [[100]] * 59 + [[101]]),
+        ([60] * 60, PackingRule(130), [[60, 60]] * 30),
+    ],
+)
+def test_partly_filled_sequences_of_different_shards_are_packed_together(spark, lengths, rule, expected):
+    assert packed_lengths(spark, lengths, rule, pieces_per_shard=25) == expected

@@ -5,11 +5,14 @@ documents apart, a piece of ``n`` tokens costs ``n²``. Pieces are placed longes
 best-scoring open sequence that has room under all three.
 
 Pieces are dealt to shards by a hash, so each shard sees the corpus's mix of lengths whatever the
-skew of sources or copies is, and shards are packed independently.
+skew of sources or copies is. The sequences that the shards leave partly filled are then packed
+together, again in shards of bounded size.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 from typing import Literal
 
 import numpy as np
@@ -26,7 +29,7 @@ from tidewatt.workspace import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
-# A sequence id holds its shard above, and its number within the shard in, this many bits.
+# A sequence id holds the shard that opened it above, and its number within that shard in, this many bits.
 _SEQUENCE_BITS = 32
 
 
@@ -97,6 +100,9 @@ def pack_pieces(
     Offsets run from 0 without gaps. Equal lengths are placed in the order of ``doc_id`` and ``piece``,
     and equal scores go to the sequence that was opened first. Repeated rows each get a place. A piece
     that exceeds a capacity by itself gets a sequence of its own, and a null length counts as 0.
+
+    Sequences with room for another piece are repacked across shards, until one shard has held them
+    all or they no longer need fewer shards than in the pass before. No pass adds a sequence.
     """
     # The row number spreads repeated rows, and the checkpoint keeps it the same for retried tasks.
     rows = materialize(
@@ -104,23 +110,60 @@ def pack_pieces(
             F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
         )
     )
-    shards = max(1, -(-rows.count() // pieces_per_shard))
+    n_pieces, shortest = rows.agg(F.count("*"), F.min(F.coalesce("row.length", F.lit(0)))).first()
+    shards = max(1, -(-n_pieces // pieces_per_shard))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("sequence_id long, offset long, room long")])
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        row = shard["row"].combine_chunks()
-        keys = pa.table({name: row.field(name) for name in ("length", "doc_id", "piece")} | {"row": row})
-        ordered = keys.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = vector_best_fit(ordered["length"].fill_null(0).to_pylist(), rule)
+        row, sequences, offsets, rooms = _place(shard["row"].combine_chunks(), rule)
         first_id = shard["shard"][0].as_py() << _SEQUENCE_BITS
-        return pa.table({"row": ordered["row"], "sequence_id": first_id + sequences, "offset": offsets})
-
-    placed = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        rows.select("row", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(pack_shard, placed)
-        .select("row.*", "sequence_id", "offset")
+        return pa.table([row, first_id + sequences, offsets, rooms], schema.names)
+
+    def repack_shard(shard: pa.Table) -> pa.Table:
+        row, sequences, offsets, rooms = _place(shard["row"].combine_chunks(), rule)
+        ids = np.unique(shard["sequence_id"].to_numpy())
+        # Best fit is a heuristic, so it can do worse than the places that the pieces already have.
+        if sequences.max() >= len(ids):
+            return shard.select(schema.names)
+        return pa.table([row, ids[sequences], offsets, rooms], schema.names)
+
+    dealt = rows.select("row", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
+    placed = dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    filled = []
+    while shards > 1:
+        placed = materialize(placed, free_shuffles=True)
+        has_room = F.col("room") >= shortest
+        dealt, needed = _deal_by_room(placed.where(has_room), pieces_per_shard)
+        if not needed or (filled and needed >= shards):
+            break
+        filled.append(placed.where(~has_room))
+        placed, shards = dealt.groupBy("shard").applyInArrow(repack_shard, schema), needed
+    return reduce(lambda a, b: a.union(b), filled, placed).select("row.*", "sequence_id", "offset")
+
+
+def _place(row: pa.StructArray, rule: PackingRule) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces longest first, each with its sequence, its offset and the longest piece that still fits."""
+    keys = pa.table({name: row.field(name) for name in ("length", "doc_id", "piece")} | {"row": row})
+    ordered = keys.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    lengths = ordered["length"].fill_null(0).to_pylist()
+    sequences, offsets = vector_best_fit(lengths, rule)
+    used = [np.bincount(sequences, demand) for demand in (lengths, None, np.square(lengths, dtype=float))]
+    rooms = np.array([_longest_piece(*room) for room in (rule.capacity() - np.column_stack(used)).tolist()])
+    return ordered["row"].combine_chunks(), sequences, offsets, rooms[sequences]
+
+
+def _deal_by_room(placed: DataFrame, pieces_per_shard: int) -> tuple[DataFrame, int]:
+    """Add a ``shard`` to whole sequences, so that the emptiest ones meet, and count the shards."""
+    # One row per amount of room, so at most one more than a sequence has tokens.
+    counts = sorted(placed.groupBy("room").count().collect(), reverse=True)
+    *firsts, n_pieces = accumulate((count for _, count in counts), initial=0)
+    ranges = placed.sparkSession.createDataFrame(
+        [(*counted, first) for counted, first in zip(counts, firsts)], "room long, count long, first long"
     )
+    position = F.col("first") + F.pmod(F.xxhash64("sequence_id"), F.col("count"))
+    shard = F.floor(position / pieces_per_shard).alias("shard")
+    dealt = placed.join(F.broadcast(ranges), "room").select(*placed.columns, shard)
+    return dealt, -(-n_pieces // pieces_per_shard)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
