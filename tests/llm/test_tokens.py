@@ -110,6 +110,15 @@ def test_the_serialised_model_scores_pieces_by_negative_rank(ranks):
         byte_bpe.sentencepiece_model({b"a": 0})
 
 
+def test_only_entries_that_the_merges_miss_are_looked_up():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257}
+    model, texts = byte_bpe.sentencepiece_model(ranks), ["ab", "xyz", "xyzab"]
+    encoding = tiktoken.Encoding("small", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The wrong id would show if an entry that the model reaches were looked up.
+    encoder = byte_bpe.Encoder(model, ranks | {b"ab": 999})
+    assert encoder(batch_of(texts)).to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xc3"]], [], None, [None], [-1], [len(ranks)]]
     rows = spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>")

@@ -109,11 +109,13 @@ class Encoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         split = [[pre_token.encode() for pre_token in self._split(chunk)] for chunk in chunks]
-        distinct = {pre_token for pre_tokens in split for pre_token in pre_tokens}
-        # A rank file takes a pre-token that it lists as one token, whether or not merges lead there.
-        ids = {listed: [self._ranks[listed]] for listed in distinct if listed in self._ranks}
-        others = list(distinct.difference(ids))
-        ids.update(zip(others, self._processor.encode([_spell(other) for other in others], num_threads=1)))
+        distinct = list({pre_token for pre_tokens in split for pre_token in pre_tokens})
+        encoded = self._processor.encode([_spell(pre_token) for pre_token in distinct], num_threads=1)
+        # A rank file takes a pre-token that it lists as one token, even if no merges lead there.
+        ids = {
+            pre_token: [self._ranks[pre_token]] if len(merged) > 1 and pre_token in self._ranks else merged
+            for pre_token, merged in zip(distinct, encoded)
+        }
         return id_bytes([i for pre_token in pre_tokens for i in ids[pre_token]] for pre_tokens in split)
 
 
