@@ -22,14 +22,20 @@ def stream_parquet(
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    column: str,
+    sort_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    rebalance: bool = True,
 ) -> list[str]:
     """Write a new table with one folder per value of ``column``, and return those values.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. The rows of
-    each file are in the order of ``sort_by``.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Without it
+    nothing is shuffled, and each task writes a file for each value that it holds. The rows of each file
+    are in the order of ``sort_by``.
     """
-    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    arranged = (rows.hint("rebalance", column) if rebalance else rows).sortWithinPartitions(column, *sort_by)
     file_writer(arranged, file_format).partitionBy(column).save(path)
     prefix = f"{column}="
     names = Location(rows.sparkSession, path).names()

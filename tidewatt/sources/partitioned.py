@@ -90,10 +90,16 @@ class PartitionedTable:
         """The partitions into which ``rows`` fall. Only their labels are collected."""
         return sorted(label for (label,) in rows.select(self._label).distinct().collect())
 
-    def _write(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> list[str]:
-        labelled = rows.select(*self.schema.names, self._label.alias(PARTITION_COLUMN))
+    def _write(
+        self, rows: DataFrame, folder: str, file_format: str = "parquet", carried: DataFrame | None = None
+    ) -> list[str]:
+        """Write ``rows``, rebalanced by partition, and the ``carried`` rows as their tasks hold them."""
+        columns = *self.schema.names, self._label.alias(PARTITION_COLUMN)
+        labelled = rows.select(*columns).hint("rebalance", PARTITION_COLUMN)
+        if carried is not None:
+            labelled = carried.select(*columns).union(labelled)
         path = f"{self._root.path}/{folder}"
-        return write_partitioned(labelled, path, PARTITION_COLUMN, file_format=file_format)
+        return write_partitioned(labelled, path, PARTITION_COLUMN, file_format=file_format, rebalance=False)
 
 
 class AppendTable(PartitionedTable):

@@ -26,6 +26,9 @@ from tidewatt.sources.partitioned import PARTITION_COLUMN, Batch, PartitionedTab
 
 _POINTER = "current.json"
 
+# Carried rows get at most one task per this many bytes, so that small files do not pile up.
+_CARRIED_BYTES_PER_TASK = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -91,6 +94,10 @@ class PublishedTable(PartitionedTable):
         paths = (f"{self._root.path}/{name}" for name in version.folders(partitions))
         return read_files(self.spark, self.schema, version.file_format, *paths)
 
+    def size_of(self, partitions: Iterable[str], version: Version) -> int:
+        """The bytes in the files of some partitions."""
+        return sum((self._root / name).size() for name in version.folders(partitions))
+
     def stored_partitions_of(self, rows: DataFrame, version: Version) -> list[str]:
         """Those of ``partitions_of`` that ``version`` holds. An empty table needs no job to tell."""
         return sorted(version.writes.keys() & self.partitions_of(rows)) if version.writes else []
@@ -107,14 +114,22 @@ class PublishedTable(PartitionedTable):
         replacing: Iterable[str] = (),
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
-        """Publish ``base`` with ``rows`` in place of the partitions in ``replacing``."""
+        """Publish ``base`` with ``rows`` in place of the partitions in ``replacing``.
+
+        ``carried`` are rows of those partitions that stay. Their files already have them arranged by
+        partition, so they are copied without a shuffle.
+        """
         if base.number == 0 and any(name != "data" and name[0] != "." for name in self._root.names()):
             raise FileExistsError(f"{self._root.path} holds other files, which a table there would hide")
         write = uuid.uuid4().hex
         file_format = base.file_format if base.writes else self._first_format or base.file_format
-        written = self._write(rows, f"data/{write}", file_format)
-        kept = {label: base.writes[label] for label in base.writes.keys() - set(replacing)}
+        replaced = set(replacing)
+        if carried is not None:
+            carried = carried.coalesce(1 + self.size_of(replaced, base) // _CARRIED_BYTES_PER_TASK)
+        written = self._write(rows, f"data/{write}", file_format, carried)
+        kept = {label: base.writes[label] for label in base.writes.keys() - replaced}
         if kept.keys() & written:
             raise ValueError(f"Rows fall into partitions that are not replaced: {kept.keys() & written}")
         writes = kept | dict.fromkeys(written, write)

@@ -1,7 +1,7 @@
 """The stored Silver table: the latest revision of every interval, split by its day and key hash."""
 
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from datetime import UTC, datetime
 from typing import Any
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
 from tidewatt.operators.merge import MergePolicy, accepted_changes, apply_revisions
+from tidewatt.operators.sieve import KeySieve
 from tidewatt.schemas import SILVER, SILVER_FIELDS
 from tidewatt.sources.formats import FILE_FORMATS, read_files
 from tidewatt.sources.key_directory import KeyDirectory
@@ -25,6 +26,9 @@ _DEFAULT_BUCKETS = "1"
 # keys than that, as live ones do. Allow one per million keys that the table is to hold.
 DIRECTORY_SETTING = "spark.tidewatt.silver.directoryBuckets"
 
+# Up to this size, shuffling the partitions that a merge rewrites is quicker than sieving them.
+_SMALL_REWRITE_BYTES = 8 * 2**20
+
 
 class SilverTable(PublishedTable):
     """Silver on plain files, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
@@ -60,11 +64,12 @@ class SilverTable(PublishedTable):
         replacing: Iterable[str] = (),
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         with staged(rows) if self._directory else nullcontext(rows) as stored:
             if self._directory:
                 self._directory_of(base).add(stored)
-            super().publish(base, stored, replacing, batch, {**(notes or {}), **self._layout})
+            super().publish(base, stored, replacing, batch, {**(notes or {}), **self._layout}, carried)
 
     def merge(
         self,
@@ -88,14 +93,19 @@ class SilverTable(PublishedTable):
             self.publish(base, revisions, batch=batch)
             return
 
-        with nullcontext(revisions) if is_staged else staged(revisions) as rows:
+        with ExitStack() as stages:
+            rows = revisions if is_staged else stages.enter_context(staged(revisions))
+
+            def changes_in(partitions: list[str]) -> DataFrame:
+                stored = self.read(partitions, base)
+                return stages.enter_context(staged(accepted_changes(stored, rows, policy)))
+
             reached = self.stored_partitions_of(rows, base)
-            changes = accepted_changes(self.read(reached, base), rows, policy)
+            changes = changes_in(reached)
             moves = self._moves(changes)
             gaining = {new for old, new in moves if old is None}
             if former := self._former_partitions(rows, gaining, reached, base):
-                reached += former
-                changes = accepted_changes(self.read(reached, base), rows, policy)
+                changes = changes_in(reached + former)
                 moves = self._moves(changes)
             changed = {label for move in moves for label in move if label}
             if not changed:
@@ -105,11 +115,21 @@ class SilverTable(PublishedTable):
                 self._directory_of(base).add(arriving)
             if on_changes is not None:
                 on_changes(changes)
-            if unchanged := set(reached) - changed:
-                # A key that lies in one of these is either the same as before or refused.
-                rows = rows.join(self.read(unchanged, base), "event_id", "left_anti")
-            merged = apply_revisions(self.read(changed, base), rows, policy)
-            super().publish(base, merged, changed, batch, self._layout)
+            self._rewrite(base, changed, changes, policy, batch)
+
+    def _rewrite(
+        self, base: Version, changed: set[str], changes: DataFrame, policy: MergePolicy, batch: Batch | None
+    ) -> None:
+        """Publish the ``changed`` partitions. Of large ones, only rows that may be replaced are shuffled."""
+        inserts = changes.where(F.isnull("stored")).select(*SILVER_FIELDS)
+        updates = changes.where(F.isnotnull("stored"))
+        stored, carried = self.read(changed, base), None
+        if self.size_of(changed, base) > _SMALL_REWRITE_BYTES:
+            sieve = KeySieve(updates, "event_id")
+            stored, carried = sieve.candidates(stored), sieve.others(stored)
+        # An imported table can hold a key twice, which gives two changes but one new row.
+        revised = apply_revisions(stored, updates.dropDuplicates(["event_id"]), policy)
+        super().publish(base, revised.unionByName(inserts), changed, batch, self._layout, carried)
 
     def _directory_of(self, base: Version) -> KeyDirectory:
         """The directory, made afresh if the table is new or was copied without it."""
@@ -138,7 +158,11 @@ class SilverTable(PublishedTable):
         if not others:
             return []
         if self._directory is None:
-            return self.partitions_of(self.read(others, base).join(rows, "event_id", "left_semi"))
+            # Hashes shuffle far smaller than keys, and a clash only costs reading one more partition.
+            hashes = rows.select(F.xxhash64("event_id").alias("key_hash")).hint("merge")
+            candidates = KeySieve(rows, "event_id").candidates(self.read(others, base))
+            same_hash = F.xxhash64("event_id") == F.col("key_hash")
+            return self.partitions_of(candidates.join(hashes, same_hash, "left_semi"))
         found = self.read(own, base).join(rows, "event_id", "left_semi")
         homes = self._directory_of(base).homes_of(rows.join(found, "event_id", "left_anti"))
         return sorted(homes.intersection(others))
