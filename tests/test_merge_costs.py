@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import event, frame, series
+from tests.building import at, event, frame, series
+from tests.comparing import assert_matches_sql
 from tests.costs import shuffled_bytes
+from tidewatt.operators.merge import MergePolicy
 from tidewatt.operators.sieve import KeySieve
+from tidewatt.plans.catalog import sql_for
+from tidewatt.plans.upserts import upsert_newer_only
 from tidewatt.schemas import ACTUAL, BRONZE, SILVER
 from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.published import current_folders
@@ -90,3 +94,24 @@ def test_a_key_that_was_imported_twice_is_replaced_by_one_row(spark, tmp_path):
     silver.overwrite(frame(spark, SILVER, [event(), event(), event(event_id=None, actual=2.0)]))
     silver.merge(frame(spark, SILVER, [event(actual=1.0)]))
     assert counts(silver.read(), ACTUAL) == {1.0: 1, 2.0: 1}
+
+
+def test_a_guarded_merge_does_not_shuffle_the_rows_that_stay(session, silver):
+    older = numbered(session, SILVER, 0, 30, fetched=at(1), actual=1.0)
+    newer = numbered(session, SILVER, 30, 50, fetched=at(99), actual=2.0)
+    shuffled = shuffled_bytes(session, lambda: silver.merge(older.union(newer), MergePolicy.NEWER_FETCH))
+    assert shuffled < STORED_KEY_BYTES
+    assert counts(silver.read(), ACTUAL) == {110.0: STORED - 20, 2.0: 20}
+
+
+@pytest.mark.usefixtures("always_sieved")
+def test_sieved_rewrites_of_late_batches_match_their_sql(spark, awkward_dir):
+    assert_matches_sql(upsert_newer_only(spark, awkward_dir), sql_for("upsert_newer_only"), awkward_dir)
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "zstd"), ("snappy", "snappy")])
+def test_silver_is_compressed_with_zstandard_unless_the_session_chooses(session, tmp_path, chosen, used):
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    SilverTable(session, str(tmp_path)).overwrite(frame(session, SILVER, [event()]))
+    assert [file.suffixes[-2] for file in tmp_path.rglob("*.parquet")] == [f".{used}"]

@@ -54,5 +54,12 @@ def stream_files(
 
 
 def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """Writes files that ``read_files`` reads."""
-    return rows.write.format(file_format).options(**FILE_FORMATS[file_format])
+    """Writes files that ``read_files`` reads.
+
+    Parquet gets Zstandard unless the session names a codec, since Snappy cannot shrink hexadecimal keys.
+    """
+    writer = rows.write.format(file_format).options(**FILE_FORMATS[file_format])
+    if file_format != "parquet":
+        return writer
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return writer.option("compression", codec)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatt.sources.filesystem import Location
+from tidewatt.sources.formats import file_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -79,5 +80,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def stored_at(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and read them from there."""
-    rows.write.parquet(folder)
+    file_writer(rows, "parquet").save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
