@@ -6,6 +6,7 @@ import pytest
 
 from tests.building import at, event, frame, land, message, series
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.costs import shuffled_bytes
 from tidewatt import cli
 from tidewatt.maintenance.migration import MigrationError, migrate, require_same_rows
 from tidewatt.plans.catalog import sql_for
@@ -72,6 +73,25 @@ def test_the_smallest_difference_is_found(spark, original, copy):
         require_same_rows(frame(spark, BRONZE, original), frame(spark, BRONZE, copy), "copy")
 
 
+def test_a_faithful_copy_is_confirmed_without_shuffling_its_rows(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS event_id")
+    assert shuffled_bytes(spark, lambda: require_same_rows(rows, rows, "copy")) < 100_000 * 8
+
+
+@pytest.mark.parametrize(
+    ("original", "copy", "differing"),
+    [
+        ([event(from_ts="a", to_ts=None)], [event(from_ts=None, to_ts="a")], 1),
+        ([event(from_ts="a1:", to_ts="b")], [event(from_ts="a", to_ts="1:b")], 1),
+        ([event(actual=1.0)] * 2, [event(actual=2.0)] * 2, 2),
+    ],
+)
+def test_shifted_values_and_changed_pairs_do_not_cancel_out(spark, original, copy, differing):
+    sides = (frame(spark, BRONZE, [event(), *rows]).drop("event_id") for rows in (original, copy))
+    with pytest.raises(MigrationError, match=f"lacks {differing} of .* holds {differing} others"):
+        require_same_rows(*sides, "copy")
+
+
 def test_other_tables_and_the_old_format_are_refused(spark, places, tmp_path):
     frame(spark, BRONZE, [event()]).write.orc(places[2])
     before = contents(tmp_path)

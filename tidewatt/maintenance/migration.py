@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import finite
@@ -59,18 +59,38 @@ def migrate(
 
 
 def require_same_rows(original: DataFrame, copy: DataFrame, name: str) -> None:
-    """Raise unless both hold each row equally often. Repeats are counted before the one shuffle."""
+    """Raise unless both hold each row equally often.
+
+    Every row is digested whole with SHA-256, and each task sums the digests into 4,096 buckets. Different
+    rows give a bucket the same count and sums with a chance of at most 2^-128. Only the rows of buckets
+    that differ are shuffled, to count those that were lost and added.
+    """
     # Grouping takes -0.0 for 0.0, but their texts differ.
     values = [F.col(column).cast("string" if kind == "double" else kind) for column, kind in copy.dtypes]
+    digest = _row_digest(copy.dtypes).alias("digest")
     before, after = (
-        rows.select(F.struct(*values).alias("row"), F.lit(sign).alias("surplus"))
+        rows.select(F.struct(*values).alias("row"), digest, F.lit(sign).alias("surplus"))
         for rows, sign in ((original, -1), (copy, 1))
     )
-    balance = before.union(after).groupBy("row").agg(F.sum("surplus").alias("surplus"))
-    surplus = F.col("surplus")
+    both, surplus, bucket = before.union(after), F.col("surplus"), F.substring("digest", 1, 3)
+    words = (F.conv(F.substring("digest", start, 8), 16, 10).cast("bigint") for start in (9, 17, 25, 33))
+    sums = F.array(F.sum(surplus), *(F.sum(surplus * word) for word in words)).alias("sums")
+    unequal = both.groupBy(bucket).agg(sums).where(F.exists("sums", lambda total: total != 0)).collect()
+    if not unequal:
+        return
+    suspects = both.where(bucket.isin([label for label, _ in unequal]))
+    balance = suspects.groupBy("row").agg(F.sum(surplus).alias("surplus"))
     lost, added = balance.agg(*(F.sum(F.greatest(side, F.lit(0))) for side in (-surplus, surplus))).first()
-    if lost or added:
-        raise MigrationError(f"{name} lacks {lost} of its input's rows and holds {added} others")
+    raise MigrationError(f"{name} lacks {lost} of its input's rows and holds {added} others")
+
+
+def _row_digest(columns: list[tuple[str, str]]) -> Column:
+    """SHA-256 of a text that no other row has: each value follows its length, and a null is a dash."""
+    values = ((F.col(column).cast(kind), kind) for column, kind in columns)
+    zoneless = (F.unix_micros(value) if kind == "timestamp" else value for value, kind in values)
+    texts = (value.cast("string") for value in zoneless)
+    fields = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
+    return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in fields)), 256)
 
 
 def manifest(**stages: DataFrame) -> DataFrame:

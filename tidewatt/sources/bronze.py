@@ -58,11 +58,14 @@ class BronzeTable:
         return spark.readStream.format(self.table_format).options(**options).load(self.path)
 
     def create(self, history: DataFrame) -> None:
-        """Begin the table with another Bronze's rows, unchanged. Doing so again adds nothing."""
+        """Begin the table with another Bronze's rows, unchanged. Doing so again adds nothing.
+
+        The rows are not shuffled: each task writes one file for each day that it reads.
+        """
         root = Location(history.sparkSession, self.path)
         if root.any_data_file() and not batch_marker(root, _FIRST_ROWS).exists():
             raise FileExistsError(f"{self.path} already holds another table")
-        self._add(history.select(*_STORED.names), _FIRST_ROWS)
+        self._add(history.select(*_STORED.names), _FIRST_ROWS, rebalance=False)
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """Append all rows, repeats included, stamped with the time of their batch."""
@@ -77,9 +80,10 @@ class BronzeTable:
         writer = _with_folder(stamped).writeStream.format(self.table_format).partitionBy(_FOLDER_COLUMN)
         return writer.options(path=self.path, **FILE_FORMATS.get(self.table_format, {}))
 
-    def _add(self, rows: DataFrame, batch: Batch) -> None:
+    def _add(self, rows: DataFrame, batch: Batch, rebalance: bool = True) -> None:
         def write(path: str) -> None:
-            write_partitioned(_with_folder(rows), path, _FOLDER_COLUMN, file_format=self.table_format)
+            dated = _with_folder(rows)
+            write_partitioned(dated, path, _FOLDER_COLUMN, file_format=self.table_format, rebalance=rebalance)
 
         add_files_once(Location(rows.sparkSession, self.path), batch, write)
 
