@@ -18,7 +18,7 @@ from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.published import current_folders
 from tidewatt.sources.silver import SilverTable
 from tidewatt.streaming.runner import finish
-from tidewatt.streaming.upsert import change_table, start_upsert_with_change_feed
+from tidewatt.streaming.upsert import Batching, change_table, start_upsert, start_upsert_with_change_feed
 
 STORED = 300_000
 
@@ -115,3 +115,16 @@ def test_silver_is_compressed_with_zstandard_unless_the_session_chooses(session,
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
     SilverTable(session, str(tmp_path)).overwrite(frame(session, SILVER, [event()]))
     assert [file.suffixes[-2] for file in tmp_path.rglob("*.parquet")] == [f".{used}"]
+
+
+def test_cutting_a_backlog_into_days_costs_no_shuffle_of_its_own(session, tmp_path):
+    numbered(session, BRONZE, 0, 20_000).write.parquet(f"{tmp_path}/bronze")
+    bronze = BronzeTable(f"{tmp_path}/bronze").read_stream(session)
+    silver = SilverTable(session, f"{tmp_path}/silver")
+
+    def upsert() -> None:
+        finish(start_upsert(bronze, silver, f"{tmp_path}/checkpoint", batching=Batching.DAILY))
+
+    # A row takes 80 to 100 bytes in a shuffle. One finds the newest rows, and one arranges Silver's files.
+    assert shuffled_bytes(session, upsert) < 2 * 100 * 20_000
+    assert silver.read().count() == 20_000

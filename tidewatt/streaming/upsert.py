@@ -97,7 +97,7 @@ def _in_batches(
         daily = newest_revisions(rows.withColumn("day", day_label("ingested_at")), keep, per=["day"])
         schema = daily.drop("day").schema
         with scratch_folder(rows.sparkSession, "revisions") as folder:
-            days = write_partitioned(daily, folder, "day")
+            days = write_partitioned(daily, folder, "day", rebalance=False)
             for step, day in enumerate(sorted(days, reverse=batching is Batching.DAILY_LATEST_FIRST)):
                 revisions = read_parquet(rows.sparkSession, schema, f"{folder}/day={day}")
                 merge(revisions, batch._replace(step=step))
