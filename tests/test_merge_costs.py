@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import at, event, frame, series
 from tests.comparing import assert_matches_sql
 from tests.costs import shuffled_bytes
+from tidewatt.maintenance.silver import merge_batch
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.operators.sieve import KeySieve
 from tidewatt.plans.catalog import sql_for
@@ -128,3 +129,10 @@ def test_cutting_a_backlog_into_days_costs_no_shuffle_of_its_own(session, tmp_pa
     # A row takes 80 to 100 bytes in a shuffle. One finds the newest rows, and one arranges Silver's files.
     assert shuffled_bytes(session, upsert) < 2 * 100 * 20_000
     assert silver.read().count() == 20_000
+
+
+def test_untouched_rows_are_labelled_without_being_shuffled(session, silver):
+    batch, actions = numbered(session, BRONZE, STORED - 30, STORED + 20), {}
+    shuffled = shuffled_bytes(session, lambda: actions.update(counts(merge_batch(batch, silver), "action")))
+    assert shuffled < STORED_KEY_BYTES
+    assert actions == {"untouched": STORED - 30, "updated": 30, "inserted": 20}

@@ -20,6 +20,7 @@ from tidewatt.operators.columns import require_instants
 from tidewatt.operators.latest import newest_revisions, newest_revisions_where
 from tidewatt.operators.merge import MergePolicy, merge_actions
 from tidewatt.operators.responses import events_from_responses
+from tidewatt.operators.sieve import KeySieve
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
@@ -40,8 +41,10 @@ def merge_batch(events: DataFrame, silver: SilverTable) -> DataFrame:
     before = silver.read()
     revisions = stored_at(newest_revisions(events), new_run_folder(silver.spark, "revisions"))
     silver.merge(revisions, is_staged=True)
-    actions = merge_actions(before, revisions.select("event_id"), ["event_id"])
-    return silver.read().join(actions, "event_id", "left").fillna({"action": "untouched"})
+    after, sieve = silver.read(), KeySieve(revisions, "event_id")
+    actions = merge_actions(sieve.candidates(before), revisions.select("event_id"), ["event_id"])
+    reached = sieve.candidates(after).join(actions, "event_id", "left")
+    return reached.unionByName(sieve.others(after), allowMissingColumns=True).fillna({"action": "untouched"})
 
 
 def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_day: date) -> None:
