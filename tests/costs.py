@@ -1,5 +1,6 @@
 """Measuring the work that Spark does for an action."""
 
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,6 +18,26 @@ def shuffled_bytes(spark, action: Callable[[], object]) -> int:
     return sum(size for file, size in sizes().items() if file not in earlier)
 
 
+def most_tasks(spark, action: Callable[[], object]) -> int:
+    """The number of tasks in the widest stage that ``action`` runs, in streams too."""
+    first = _next_job(spark)
+    action()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in range(first, _next_job(spark))]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def _next_job(spark) -> int:
+    """Run a job of one task and return its number."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    spark.range(1, numPartitions=1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return max(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _size(file: Path) -> int:
     try:
         return file.stat().st_size

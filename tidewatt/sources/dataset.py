@@ -1,6 +1,7 @@
 """A folder that holds the five input tables, each as ``<name>.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from tidewatt import schemas
 from tidewatt.sources.parquet import read_parquet, stream_parquet
 from tidewatt.sources.silver import read_silver
+from tidewatt.sources.splits import in_small_splits
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,13 @@ class InputTable:
         return stream_parquet(spark, self.schema, self.path(data_dir))
 
 
+class _BronzeInput(InputTable):
+    """Bronze is far larger in memory than on disk, so each task reads less of it."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return in_small_splits(spark, partial(super().read, data_dir=data_dir))
+
+
 class _SilverInput(InputTable):
     """Silver may also be the published table that the upserts maintain."""
 
@@ -37,7 +46,7 @@ class _SilverInput(InputTable):
 FEEDS = InputTable("feeds", schemas.FEED)
 API_RESPONSES = InputTable("api_responses", schemas.RESPONSE)
 TOPIC_MESSAGES = InputTable("topic_messages", schemas.MESSAGE)
-BRONZE_EVENTS = InputTable("bronze_events", schemas.BRONZE)
+BRONZE_EVENTS = _BronzeInput("bronze_events", schemas.BRONZE)
 SILVER_INTERVALS = _SilverInput("silver_intervals", schemas.SILVER)
 
 INPUT_TABLES = (FEEDS, API_RESPONSES, TOPIC_MESSAGES, BRONZE_EVENTS, SILVER_INTERVALS)
