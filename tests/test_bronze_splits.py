@@ -6,6 +6,7 @@ from tests.building import at, event, land
 from tests.costs import most_tasks
 from tidewatt.plans.catalog import jobs
 from tidewatt.schemas import ACTUAL, BRONZE
+from tidewatt.sources.dataset import BRONZE_EVENTS
 
 # Spark counts a file as at least 4 MB, so these make 3 splits of 128 MB, or 12 of 32 MB.
 FILES, SMALL_SPLITS = 96, 12
@@ -38,3 +39,16 @@ def rows_from_small_splits(session, job: str, folder) -> list:
 
 def test_silver_is_bootstrapped_from_small_splits(session, folder):
     assert [row[ACTUAL] for row in rows_from_small_splits(session, "bootstrap_silver", folder)] == [None]
+
+
+def test_the_newest_row_is_chosen_across_small_splits(session, folder):
+    (row,) = rows_from_small_splits(session, "latest_per_key", folder)
+    assert row.fetched_at == at(FILES - 1).isoformat()
+
+
+@pytest.mark.parametrize(("setting", "splits"), [("1GB", SMALL_SPLITS), ("16m", 2 * SMALL_SPLITS)])
+def test_the_session_keeps_its_split_size_and_a_smaller_one_holds(session, folder, setting, splits):
+    session.conf.set("spark.sql.files.maxPartitionBytes", setting)
+    bronze = BRONZE_EVENTS.read(session, str(folder))
+    assert bronze.rdd.getNumPartitions() == splits and bronze.sparkSession is session
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == setting
