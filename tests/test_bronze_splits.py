@@ -5,7 +5,7 @@ import pytest
 from tests.building import at, event, land
 from tests.costs import most_tasks
 from tidewatt.plans.catalog import jobs
-from tidewatt.schemas import ACTUAL, BRONZE
+from tidewatt.schemas import ACTUAL, BRONZE, SILVER
 from tidewatt.sources.dataset import BRONZE_EVENTS
 
 # Spark counts a file as at least 4 MB, so these make 3 splits of 128 MB, or 12 of 32 MB.
@@ -52,3 +52,9 @@ def test_the_session_keeps_its_split_size_and_a_smaller_one_holds(session, folde
     bronze = BRONZE_EVENTS.read(session, str(folder))
     assert bronze.rdd.getNumPartitions() == splits and bronze.sparkSession is session
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == setting
+
+
+def test_silver_is_reconciled_with_small_splits(session, folder):
+    land(folder / "silver_intervals.parquet", SILVER, [event(fetched=at(0))])
+    (row,) = rows_from_small_splits(session, "reconcile_silver", folder)
+    assert row.status == "silver_behind"
