@@ -6,6 +6,7 @@ from tests.building import at, event, land
 from tests.costs import most_tasks
 from tidewatt.plans.catalog import jobs
 from tidewatt.schemas import ACTUAL, BRONZE, SILVER
+from tidewatt.sources.bronze import BronzeTable
 from tidewatt.sources.dataset import BRONZE_EVENTS
 
 # Spark counts a file as at least 4 MB, so these make 3 splits of 128 MB, or 12 of 32 MB.
@@ -58,3 +59,11 @@ def test_silver_is_reconciled_with_small_splits(session, folder):
     land(folder / "silver_intervals.parquet", SILVER, [event(fetched=at(0))])
     (row,) = rows_from_small_splits(session, "reconcile_silver", folder)
     assert row.status == "silver_behind"
+
+
+def test_silver_is_replayed_from_small_splits(session, folder):
+    assert [row[ACTUAL] for row in rows_from_small_splits(session, "replay_silver", folder)] == [None]
+
+
+def test_a_stored_bronze_table_is_read_in_small_splits(session, folder):
+    assert BronzeTable(BRONZE_EVENTS.path(folder)).read(session).rdd.getNumPartitions() == SMALL_SPLITS

@@ -13,6 +13,7 @@ from tidewatt.sources.filesystem import Location
 from tidewatt.sources.formats import FILE_FORMATS, format_at, read_files, stream_files
 from tidewatt.sources.parquet import write_partitioned
 from tidewatt.sources.partitioned import Batch, add_files_once, batch_marker, has_sink_log
+from tidewatt.sources.splits import in_small_splits
 
 # Ingestion records where in the topic each row came from.
 POSITION_FIELDS = ("partition_id", "msg_offset")
@@ -46,7 +47,9 @@ class BronzeTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all finished batches, with their positions in the topic."""
         if self.table_format in FILE_FORMATS:
-            return read_files(spark, _STORED, self.table_format, self.path)
+            return in_small_splits(
+                spark, lambda session: read_files(session, _STORED, self.table_format, self.path)
+            )
         return spark.read.format(self.table_format).load(self.path)
 
     def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
