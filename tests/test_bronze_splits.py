@@ -28,6 +28,8 @@ def session(spark):
     """Fills its splits, as a session does whose tables are large for its cores."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # A stream would otherwise list its files in a stage of its own, with a task for each.
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", FILES)
     return session
 
 
@@ -67,3 +69,12 @@ def test_silver_is_replayed_from_small_splits(session, folder):
 
 def test_a_stored_bronze_table_is_read_in_small_splits(session, folder):
     assert BronzeTable(BRONZE_EVENTS.path(folder)).read(session).rdd.getNumPartitions() == SMALL_SPLITS
+
+
+def test_gold_takes_a_backlog_in_small_splits(session, folder):
+    (row,) = rows_from_small_splits(session, "stream_gold_daily", folder)
+    assert (row.intervals, row.actual_intervals) == (1, 0)
+
+
+def test_silver_takes_a_backlog_in_small_splits(session, folder):
+    assert [row[ACTUAL] for row in rows_from_small_splits(session, "upsert_silver", folder)] == [None]

@@ -55,7 +55,8 @@ class BronzeTable:
     def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows stored so far, then new ones as they are appended."""
         if self.table_format in FILE_FORMATS:
-            rows = stream_files(spark, _STREAMED, self.table_format, self.path, max_batch_bytes)
+            source = _STREAMED, self.table_format, self.path, max_batch_bytes
+            rows = in_small_splits(spark, lambda session: stream_files(session, *source))
             return rows.select(*BRONZE.names)
         options = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
         return spark.readStream.format(self.table_format).options(**options).load(self.path)

@@ -35,6 +35,9 @@ class _BronzeInput(InputTable):
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return in_small_splits(spark, partial(super().read, data_dir=data_dir))
 
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return in_small_splits(spark, partial(super().stream, data_dir=data_dir))
+
 
 class _SilverInput(InputTable):
     """Silver may also be the published table that the upserts maintain."""
