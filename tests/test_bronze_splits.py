@@ -78,3 +78,8 @@ def test_gold_takes_a_backlog_in_small_splits(session, folder):
 
 def test_silver_takes_a_backlog_in_small_splits(session, folder):
     assert [row[ACTUAL] for row in rows_from_small_splits(session, "upsert_silver", folder)] == [None]
+
+
+def test_a_withdrawn_actual_is_found_across_small_splits(session, folder):
+    (row,) = rows_from_small_splits(session, "withdrawn_actuals", folder)
+    assert row.last_actual == FILES - 2
