@@ -24,7 +24,7 @@ from tidewatt.operators.sieve import KeySieve
 from tidewatt.operators.skew import lookup_join
 from tidewatt.schemas import SILVER_FIELDS
 from tidewatt.sources.silver import SilverTable
-from tidewatt.workspace import materialize, new_run_folder, stored_at
+from tidewatt.workspace import materialize, new_run_folder, staged, stored_at
 
 
 def replay(bronze: DataFrame, silver: SilverTable) -> None:
@@ -60,7 +60,9 @@ def restate_days(bronze: DataFrame, silver: SilverTable, first_day: date, last_d
 
 def backfill(responses: DataFrame, silver: SilverTable) -> None:
     """Load archived responses straight into Silver, keeping stored rows that were fetched later."""
-    silver.merge(newest_revisions(events_from_responses(responses)), MergePolicy.NEWER_FETCH)
+    # The events are sampled and then reduced, but their responses are parsed only once.
+    with staged(events_from_responses(responses)) as events:
+        silver.merge(newest_revisions(events), MergePolicy.NEWER_FETCH)
 
 
 def canonical_rows(silver: DataFrame, feeds: DataFrame) -> DataFrame:

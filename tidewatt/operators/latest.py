@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.functions.times import parse_instant
 from tidewatt.operators.columns import require_values
+from tidewatt.operators.skew import aggregate_by_key
 from tidewatt.schemas import EVENT_FIELDS, READING
 
 # The fetch instant decides. The other fields only break ties, so that the winner never depends
@@ -18,10 +19,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """Per key, the whole row that is greatest by ``order_by`` and then by the other columns.
 
     Nulls are lowest and NaN is highest. This is an aggregate, so each task reduces its share of a
-    hot key to one row before the shuffle.
+    hot key to one row before the shuffle. It runs a job that samples the keys to size the tasks.
     """
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_winner"))
+    winners = aggregate_by_key(rows, keys, F.max(F.struct(*order_by, *others)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 

@@ -1,5 +1,6 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins and aggregates that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -10,6 +11,9 @@ from tidewatt.workspace import materialize
 
 ROWS_PER_TASK = 100_000
 
+# A task that sorts this many Bronze rows holds about 300 MB.
+MAX_SORTED_ROWS = 1_000_000
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # More parts than a job has tasks would not spread a group any further.
@@ -22,6 +26,9 @@ MAX_SPLIT_GROUPS = 10_000
 # A sample with this many of a full task's rows gives a group's size to within a tenth or so.
 _SAMPLED_PER_TASK = 100
 
+# By default Spark streams a shuffle of up to this many partitions to disk, and buffers a wider one.
+_UNBUFFERED_PARTITIONS = 200
+
 
 def salted_join(
     rows: DataFrame,
@@ -96,13 +103,59 @@ def by_group_size(
     """Unite ``compute(rows, False)`` over the groups that fit in a task and ``compute(rows, True)`` over
     the hot ones. Both must give the same result, so that a sample is enough to tell the groups apart.
     """
-    group, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") > fraction * rows_per_task).orderBy(F.desc("count"))
-    hot = [row.group for row in largest.take(MAX_SPLIT_GROUPS)]
+    _, hot = _sample_groups(rows, keys, rows_per_task)
+    return _compute_apart(rows, keys, hot, compute)
+
+
+def aggregate_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*aggregates)`` for aggregates that sort, such as the greatest struct.
+
+    Spark sorts all that a task reads, which is at least a whole Parquet row group. So an input of over
+    ``max_sorted_rows`` is shuffled first, to as many tasks as its size needs, and only its hot keys are
+    reduced where they are read. This runs a job to sample the keys, unless ``rows`` is a stream.
+    """
+    total, hot = (0, []) if rows.isStreaming or not keys else _sample_groups(rows, keys, rows_per_task)
+    if total <= max_sorted_rows:
+        return rows.groupBy(*keys).agg(*aggregates)
+    tasks = max(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        min(math.ceil(total / rows_per_task), _UNBUFFERED_PARTITIONS),
+        math.ceil(total / max_sorted_rows),
+    )
+
+    def aggregate(part: DataFrame, is_hot: bool) -> DataFrame:
+        return (part if is_hot else part.repartition(tasks, *keys)).groupBy(*keys).agg(*aggregates)
+
+    return _compute_apart(rows, keys, hot, aggregate)
+
+
+def _sample_groups(
+    rows: DataFrame, keys: Sequence[Column | str], rows_per_task: int
+) -> tuple[float, list[int]]:
+    """The estimated number of rows, and the hashes of the groups that have over ``rows_per_task``."""
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    sizes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
+    # A hash is never null, so the null group is the total.
+    largest = sizes.where(F.isnull("group") | (F.col("count") > fraction * rows_per_task))
+    counts = dict(largest.orderBy(F.desc("count")).take(MAX_SPLIT_GROUPS + 1))
+    return counts.pop(None, 0) / fraction, list(counts)
+
+
+def _compute_apart(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    hot: list[int],
+    compute: Callable[[DataFrame, bool], DataFrame],
+) -> DataFrame:
     if not hot:
         return compute(rows, False)
-    is_hot = group.isin(hot)
+    is_hot = F.xxhash64(*keys).isin(hot)
     return compute(rows.where(~is_hot), False).unionByName(compute(rows.where(is_hot), True))
 
 
