@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, event, frame
+from tests.building import at, event, frame, land
 from tests.comparing import assert_same_rows, physical_plan
 from tests.costs import most_tasks, shuffled_bytes
 from tidewatt.operators.latest import latest_per_key
 from tidewatt.operators.skew import aggregate_by_key
 from tidewatt.plans.catalog import jobs
-from tidewatt.schemas import ACTUAL, BRONZE
+from tidewatt.quality.merges import reconcile
+from tidewatt.schemas import ACTUAL, BRONZE, SILVER
 from tidewatt.sources.dataset import BRONZE_EVENTS
 
 KEYS, FETCHES = 300_000, 4
@@ -70,3 +71,32 @@ def test_a_hot_key_of_a_large_input_is_still_reduced_before_the_shuffle(spark, h
 def test_streams_and_keyless_tables_are_aggregated_as_they_are(spark, folder):
     assert latest_per_key(BRONZE_EVENTS.stream(spark, folder), ["event_id"], ["fetched_at"]).isStreaming
     assert latest_per_key(spark.range(KEYS * FETCHES), [], ["id"]).collect() == [(KEYS * FETCHES - 1,)]
+
+
+def test_silver_is_reconciled_in_small_sorts(spark, folder):
+    stored = [
+        event(event_id="0", fetched=at(0)),
+        event(event_id="1", fetched=at(FETCHES)),
+        event(event_id="2", fetched=at(FETCHES - 1)),
+        event(event_id="3", actual=None),
+        event(event_id="unseen"),
+    ]
+    land(folder / "silver_intervals.parquet", SILVER, stored)
+    once = ["conflict", "same", "silver_ahead", "silver_behind", "silver_only"]
+    counts = counts_from_small_sorts(spark, "reconcile_silver", folder, "status")
+    assert counts == [("bronze_only", KEYS - 4), *((status, 1) for status in once)]
+
+    plan = physical_plan(jobs()["reconcile_silver"](spark, str(folder)))
+    silver_tasks, bronze_tasks = map(int, re.findall(r"hashpartitioning\(event_id#\d+, (\d+)\)", plan))
+    assert silver_tasks == bronze_tasks >= 10
+
+
+@pytest.mark.parametrize("partitions", [8, 16])
+def test_a_hot_key_is_reconciled_beside_the_spread_ones(spark, folder, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    key = F.expr("if(int(event_id) % 2 = 0, 'hot', event_id)")
+    bronze = BRONZE_EVENTS.read(session, folder).withColumn("event_id", key)
+    silver = frame(session, SILVER, [event(event_id=name, fetched=at(0)) for name in ("hot", "1")])
+    counts = dict(reconcile(silver, bronze).groupBy("status").count().collect())
+    assert counts == {"silver_behind": 2, "bronze_only": KEYS // 2 - 1}
