@@ -100,3 +100,15 @@ def test_a_hot_key_is_reconciled_beside_the_spread_ones(spark, folder, partition
     silver = frame(session, SILVER, [event(event_id=name, fetched=at(0)) for name in ("hot", "1")])
     counts = dict(reconcile(silver, bronze).groupBy("status").count().collect())
     assert counts == {"silver_behind": 2, "bronze_only": KEYS // 2 - 1}
+
+
+@pytest.mark.parametrize(
+    ("key", "stored", "tasks"),
+    [("if(int(event_id) % 2 = 0, 'hot', event_id)", 1, 12), ("event_id", 5_000_000, 50)],
+)
+def test_the_reconciling_tasks_follow_the_larger_table(spark, folder, key, stored, tasks):
+    bronze = BRONZE_EVENTS.read(spark, folder).withColumn("event_id", F.expr(key))
+    row = frame(spark, SILVER, [event()]).drop("event_id")
+    silver = spark.range(stored).selectExpr("string(id) AS event_id").crossJoin(row)
+    plan = physical_plan(reconcile(silver, bronze))
+    assert re.findall(r"hashpartitioning\(event_id#\d+, (\d+)\)", plan)[-1] == str(tasks)

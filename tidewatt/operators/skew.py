@@ -123,16 +123,30 @@ def aggregate_by_key(
     total, hot = (0, []) if rows.isStreaming or not keys else _sample_groups(rows, keys, rows_per_task)
     if total <= max_sorted_rows:
         return rows.groupBy(*keys).agg(*aggregates)
+
+    def aggregate(part: DataFrame, is_hot: bool) -> DataFrame:
+        arranged = part if is_hot else spread_by_key(part, keys, total, rows_per_task, max_sorted_rows)
+        return arranged.groupBy(*keys).agg(*aggregates)
+
+    return _compute_apart(rows, keys, hot, aggregate)
+
+
+def spread_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    total: float,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> DataFrame:
+    """Shuffle ``rows`` to as many tasks as a sort of ``total`` rows needs, unless one could sort them all."""
+    if total <= max_sorted_rows:
+        return rows
     tasks = max(
         int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         min(math.ceil(total / rows_per_task), _UNBUFFERED_PARTITIONS),
         math.ceil(total / max_sorted_rows),
     )
-
-    def aggregate(part: DataFrame, is_hot: bool) -> DataFrame:
-        return (part if is_hot else part.repartition(tasks, *keys)).groupBy(*keys).agg(*aggregates)
-
-    return _compute_apart(rows, keys, hot, aggregate)
+    return rows.repartition(tasks, *keys)
 
 
 def _sample_groups(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidewatt.functions.times import utc_day
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.latest import newest_revisions, parse_fetch_time, revision
+from tidewatt.operators.skew import spread_by_key
 from tidewatt.schemas import ACTUAL, READING
 
 
@@ -61,7 +62,10 @@ def stale_overwrites(bronze: DataFrame) -> DataFrame:
 
 
 def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Compare each key's stored row with its newest row in Bronze."""
+    """Compare each key's stored row with its newest row in Bronze.
+
+    The join sorts both sides, so the tables are counted first and the larger one decides its tasks.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         # Inside structs, nulls equal each other and sort lowest.
@@ -81,7 +85,13 @@ def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
         .when(stored_fetch > newest_fetch, "silver_ahead")
         .otherwise("conflict")
     )
-    both = side(silver, "silver").join(side(newest_revisions(bronze), "bronze"), "event_id", "full")
+    silver_rows, bronze_rows = silver.count(), bronze.count()
+    left = spread_by_key(side(silver, "silver"), ["event_id"], max(silver_rows, bronze_rows))
+    right = side(newest_revisions(bronze), "bronze")
+    if silver_rows > bronze_rows:
+        # Spark would otherwise join in the fewer tasks that reduced Bronze.
+        right = spread_by_key(right, ["event_id"], silver_rows)
+    both = left.join(right, "event_id", "full")
     return both.select(
         "event_id",
         status.alias("status"),
