@@ -1,19 +1,21 @@
 """No task sorts a whole large row group, which no split can cut. All rows are made up for the tests."""
 
 import re
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, event, frame, land
+from tests.building import at, event, frame, land, naive
 from tests.comparing import assert_same_rows, physical_plan
 from tests.costs import most_tasks, shuffled_bytes
+from tidewatt.analytics.revisions import as_known_at
 from tidewatt.operators.latest import latest_per_key
 from tidewatt.operators.skew import aggregate_by_key
 from tidewatt.plans.catalog import jobs
-from tidewatt.quality.merges import reconcile
+from tidewatt.quality.merges import batch_metrics, reconcile, stale_overwrites
 from tidewatt.schemas import ACTUAL, BRONZE, SILVER
 from tidewatt.sources.dataset import BRONZE_EVENTS
 
@@ -112,3 +114,24 @@ def test_the_reconciling_tasks_follow_the_larger_table(spark, folder, key, store
     silver = spark.range(stored).selectExpr("string(id) AS event_id").crossJoin(row)
     plan = physical_plan(reconcile(silver, bronze))
     assert re.findall(r"hashpartitioning\(event_id#\d+, (\d+)\)", plan)[-1] == str(tasks)
+
+
+def test_withdrawn_actuals_are_found_in_small_sorts(spark, folder):
+    counts = counts_from_small_sorts(spark, "withdrawn_actuals", folder, "last_actual", "newest_fetch_ts")
+    assert counts == [(FETCHES - 2, naive(at(FETCHES - 1)), KEYS)]
+
+
+@pytest.mark.parametrize(
+    ("report", "columns", "counts"),
+    [
+        (stale_overwrites, ["stored_actual", "best_actual"], [(0.0, None, KEYS)]),
+        (partial(as_known_at, moment=at(0)), [ACTUAL, "revised_since"], [(None, False, KEYS)]),
+        (batch_metrics, ["inserted", "stale_updates"], [(0, KEYS, FETCHES - 1), (KEYS, 0, 1)]),
+    ],
+)
+def test_fetches_that_arrive_newest_first_are_compared_in_small_sorts(spark, folder, report, columns, counts):
+    arrival = F.col("ingested_at") - F.make_dt_interval(days=F.minute("fetched_at"))
+    result = report(BRONZE_EVENTS.read(spark, folder).withColumn("ingested_at", arrival))
+    steps = re.findall(r"^\(\d+\) (Scan|Sort|Exchange)\b", physical_plan(result), re.MULTILINE)
+    assert steps[:3] == ["Scan", "Exchange", "Sort"]
+    assert sorted(map(tuple, result.groupBy(*columns).count().collect())) == counts

@@ -24,7 +24,7 @@ from tidewatt.operators.sequences import (
     value_runs,
     whole_value_runs,
 )
-from tidewatt.operators.skew import ROWS_PER_TASK, by_group_size
+from tidewatt.operators.skew import ROWS_PER_TASK, aggregate_by_key, by_group_size
 from tidewatt.schemas import ACTUAL, READING, SILVER_FIELDS
 from tidewatt.sources.parquet import store_partitioned
 
@@ -63,10 +63,9 @@ def as_known_at(bronze: DataFrame, moment: datetime) -> DataFrame:
     """Silver as the rows ingested by ``moment`` give it, with a flag on readings revised since."""
     known = F.when(F.col("ingested_at") <= moment, revision())
     then, now = (F.struct(*(f"{side}.{name}" for name in READING)) for side in ("known", "newest"))
+    rows = parse_fetch_time(require_values(bronze, "event_id"))
     return (
-        parse_fetch_time(require_values(bronze, "event_id"))
-        .groupBy("event_id")
-        .agg(F.max(known).alias("known"), F.max(revision()).alias("newest"))
+        aggregate_by_key(rows, ["event_id"], F.max(known).alias("known"), F.max(revision()).alias("newest"))
         .where(F.isnotnull("known"))
         .select("event_id", "known.*", (then != now).alias("revised_since"))
         .select(*SILVER_FIELDS, "revised_since")
@@ -80,10 +79,15 @@ def withdrawn_actuals(bronze: DataFrame) -> DataFrame:
     what came later, so rows without one are left out, and the erasing row is fetched strictly later.
     """
     measured = F.when(finite(ACTUAL).isNotNull(), revision())
+    keyed = require_values(bronze, "event_id")
     return (
-        require_instants(require_values(bronze, "event_id"), fetched_at_ts="fetched_at")
-        .groupBy("event_id")
-        .agg(F.max(measured).alias("measured"), F.max(revision()).alias("newest"))
+        aggregate_by_key(
+            require_instants(keyed, fetched_at_ts="fetched_at"),
+            ["event_id"],
+            F.max(measured).alias("measured"),
+            F.max(revision()).alias("newest"),
+            sample_from=keyed,
+        )
         .where(F.col("measured.fetched_at_ts") < F.col("newest.fetched_at_ts"))
         .select(
             "event_id",

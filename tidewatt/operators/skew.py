@@ -111,6 +111,7 @@ def aggregate_by_key(
     rows: DataFrame,
     keys: Sequence[str],
     *aggregates: Column,
+    sample_from: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
@@ -119,8 +120,10 @@ def aggregate_by_key(
     Spark sorts all that a task reads, which is at least a whole Parquet row group. So an input of over
     ``max_sorted_rows`` is shuffled first, to as many tasks as its size needs, and only its hot keys are
     reduced where they are read. This runs a job to sample the keys, unless ``rows`` is a stream.
+    If ``rows`` went through a costly filter, that job can take the unfiltered ones from ``sample_from``.
     """
-    total, hot = (0, []) if rows.isStreaming or not keys else _sample_groups(rows, keys, rows_per_task)
+    sampled = rows if sample_from is None else sample_from
+    total, hot = (0, []) if rows.isStreaming or not keys else _sample_groups(sampled, keys, rows_per_task)
     if total <= max_sorted_rows:
         return rows.groupBy(*keys).agg(*aggregates)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewatt.functions.times import utc_day
 from tidewatt.operators.columns import require_values
 from tidewatt.operators.latest import newest_revisions, parse_fetch_time, revision
-from tidewatt.operators.skew import spread_by_key
+from tidewatt.operators.skew import aggregate_by_key, spread_by_key
 from tidewatt.schemas import ACTUAL, READING
 
 
@@ -16,12 +16,12 @@ def batch_metrics(bronze: DataFrame) -> DataFrame:
     No merge has to be run, since what a batch finds stored is the key's row of its previous batch.
     Both windows work on rows that are already reduced to one per day.
     """
-    daily = (
-        parse_fetch_time(bronze)
-        .groupBy("event_id", utc_day("ingested_at").alias("batch_day"))
-        .agg(F.count("*").alias("rows"), F.max(revision()).alias("newest"))
-        .select("event_id", "batch_day", "rows", "newest.fetched_at_ts", f"newest.{ACTUAL}")
-    )
+    daily = aggregate_by_key(
+        parse_fetch_time(bronze).withColumn("batch_day", utc_day("ingested_at")),
+        ["event_id", "batch_day"],
+        F.count("*").alias("rows"),
+        F.max(revision()).alias("newest"),
+    ).select("event_id", "batch_day", "rows", "newest.fetched_at_ts", f"newest.{ACTUAL}")
     by_day = Window.partitionBy("event_id").orderBy("batch_day")
     keyed, stored = F.isnotnull("event_id"), F.col("stored")
     batches = (
@@ -42,21 +42,18 @@ def batch_metrics(bronze: DataFrame) -> DataFrame:
 def stale_overwrites(bronze: DataFrame) -> DataFrame:
     """Keys whose last daily batch left an older fetch in Silver than Bronze holds."""
     batch_day = utc_day("ingested_at").alias("batch_day")
-    compared = (
-        parse_fetch_time(require_values(bronze, "event_id"))
-        .groupBy("event_id")
-        .agg(
-            F.max(F.struct(batch_day, revision().alias("row"))).alias("stored"),
-            F.max(revision()).alias("best"),
-        )
-        .select(
-            "event_id",
-            "stored.batch_day",
-            F.col("stored.row.fetched_at_ts").alias("stored_fetch_ts"),
-            F.col("best.fetched_at_ts").alias("best_fetch_ts"),
-            F.col(f"stored.row.{ACTUAL}").alias("stored_actual"),
-            F.col(f"best.{ACTUAL}").alias("best_actual"),
-        )
+    compared = aggregate_by_key(
+        parse_fetch_time(require_values(bronze, "event_id")),
+        ["event_id"],
+        F.max(F.struct(batch_day, revision().alias("row"))).alias("stored"),
+        F.max(revision()).alias("best"),
+    ).select(
+        "event_id",
+        "stored.batch_day",
+        F.col("stored.row.fetched_at_ts").alias("stored_fetch_ts"),
+        F.col("best.fetched_at_ts").alias("best_fetch_ts"),
+        F.col(f"stored.row.{ACTUAL}").alias("stored_actual"),
+        F.col(f"best.{ACTUAL}").alias("best_actual"),
     )
     return compared.where(~F.col("stored_fetch_ts").eqNullSafe(F.col("best_fetch_ts")))
 
