@@ -4,6 +4,10 @@ import uuid
 from collections.abc import Callable
 from pathlib import Path
 
+import pytest
+
+from tests.comparing import physical_plan
+
 
 def shuffled_bytes(spark, action: Callable[[], object]) -> int:
     """The size of the shuffle files that ``action`` writes in a local session."""
@@ -28,6 +32,28 @@ def most_tasks(spark, action: Callable[[], object]) -> int:
     return max(stage.numTasks for stage in stages if stage)
 
 
+def planned_scans(spark, action: Callable[[], object]) -> list[str]:
+    """The file scans in the plans of all frames that ``action`` writes or collects, with their paths."""
+    frame, scans = type(spark.range(0)), []
+
+    def recorded(run):
+        def after_recording(rows):
+            scans.extend(line for line in physical_plan(rows, "simple").splitlines() if "FileScan" in line)
+            return run(rows)
+
+        return after_recording
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame, "write", property(recorded(frame.write.fget)))
+            patch.setattr(frame, "collect", recorded(frame.collect))
+            action()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    return scans
+
+
 def _next_job(spark) -> int:
     """Run a job of one task and return its number."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -1,5 +1,6 @@
 """Large merges shuffle their batch, not the table. All rows are made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import at, event, frame, series
-from tests.comparing import assert_matches_sql
-from tests.costs import shuffled_bytes
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.costs import planned_scans, shuffled_bytes
 from tidewatt.maintenance.silver import merge_batch
 from tidewatt.operators.merge import MergePolicy
 from tidewatt.operators.sieve import KeySieve
@@ -136,3 +137,34 @@ def test_untouched_rows_are_labelled_without_being_shuffled(session, silver):
     shuffled = shuffled_bytes(session, lambda: actions.update(counts(merge_batch(batch, silver), "action")))
     assert shuffled < STORED_KEY_BYTES
     assert actions == {"untouched": STORED - 30, "updated": 30, "inserted": 20}
+
+
+@pytest.mark.parametrize("policy", [MergePolicy.LAST_BATCH, MergePolicy.NEWER_FETCH])
+def test_a_small_batch_scans_silver_once_to_compare_and_once_to_copy(session, silver, tmp_path, policy):
+    batch = numbered(session, SILVER, STORED - 30, STORED + 20, fetched=at(99), actual=1.0)
+    scans = planned_scans(session, lambda: silver.merge(batch, policy))
+    assert sum(f"{tmp_path}/silver/" in scan for scan in scans) == 2
+    assert counts(silver.read(), ACTUAL) == {110.0: STORED - 30, 1.0: 50}
+
+
+@pytest.mark.usefixtures("always_sieved")
+@pytest.mark.parametrize("policy", [MergePolicy.LAST_BATCH, MergePolicy.NEWER_FETCH])
+def test_a_crowded_sieve_neither_loses_nor_doubles_odd_rows(spark, tmp_path, monkeypatch, policy):
+    monkeypatch.setattr("tidewatt.sources.silver.KeySieve", partial(KeySieve, words=1))
+    yesterday, long_ago = at(-24 * 60), at(-240 * 60)
+    same = event(yesterday, event_id="same")
+    odd = [event(event_id=None), event(event_id=None), {}, {"event_id": ""}, same]
+    staying = numbered(spark, SILVER, 60, 3000).union(numbered(spark, SILVER, 3000, 4000, start=yesterday))
+    staying = staying.union(frame(spark, SILVER, odd))
+    earliest, between, latest = (event(fetched=at(minute), event_id="twice") for minute in (1, 5, 9))
+    leaving = frame(spark, SILVER, [earliest, event(long_ago, event_id="moves"), {"event_id": "bare"}])
+    leaving = leaving.union(numbered(spark, SILVER, 0, 60))
+    silver = SilverTable(spark, str(tmp_path))
+    silver.overwrite(staying.union(leaving).union(frame(spark, SILVER, [latest])))
+
+    arriving = frame(spark, SILVER, [event(event_id="moves"), {"event_id": "bare", ACTUAL: float("nan")}, {}])
+    arriving = arriving.union(numbered(spark, SILVER, 0, 60, actual=1.0))
+    silver.merge(arriving.union(frame(spark, SILVER, [same, between])).coalesce(1), policy)
+
+    winner = frame(spark, SILVER, [between if policy is MergePolicy.LAST_BATCH else latest])
+    assert_same_rows(silver.read().collect(), staying.union(arriving).union(winner).collect())

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.operators.latest import REVISION_ORDER, revision
-from tidewatt.operators.sieve import KeySieve
 
 
 class MergePolicy(StrEnum):
@@ -71,11 +70,10 @@ def apply_revisions(silver: DataFrame, revisions: DataFrame, policy: MergePolicy
 def accepted_changes(silver: DataFrame, revisions: DataFrame, policy: MergePolicy) -> DataFrame:
     """The revisions that ``policy`` accepts and that differ from what Silver holds.
 
-    Each comes with the struct ``stored``, the row it replaces, which is null for a new key. Silver is
-    sieved first, so that its other rows are not shuffled even if the batch is too large to broadcast.
+    Each comes with the struct ``stored``, the row it replaces, which is null for a new key. Only the
+    rows of ``silver`` that have a revision's key matter, so the others can be sieved out beforehand.
     """
-    candidates = KeySieve(revisions, "event_id").candidates(silver)
-    replaced = candidates.select("event_id", revision().alias("stored"))
+    replaced = silver.select("event_id", revision().alias("stored"))
     stored = F.col("stored")
     is_change = stored.isNull() | (F.expr(policy.condition) & (revision() != stored))
     return revisions.alias("new").join(replaced, "event_id", "left").where(is_change)

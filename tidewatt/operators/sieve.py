@@ -12,7 +12,8 @@ class KeySieve:
     """A Bloom filter of the ``key`` values in ``rows``, as a table of at most ``words`` 64-bit words.
 
     Its size is bounded, so it can be broadcast however many keys there are. It never misses one of them.
-    The more it holds, the more other keys pass too, so an exact join must follow.
+    The more it holds, the more other keys pass too, so an exact join must follow. A sieve of the same size
+    that holds only some of its keys passes no row that it does not pass itself.
     """
 
     def __init__(self, rows: DataFrame, key: str, words: int = _WORDS) -> None:

@@ -16,7 +16,7 @@ from tidewatt.sources.formats import FILE_FORMATS, read_files
 from tidewatt.sources.key_directory import KeyDirectory
 from tidewatt.sources.partitioned import Batch
 from tidewatt.sources.published import PublishedTable, Version
-from tidewatt.workspace import staged
+from tidewatt.workspace import staged, stored_bytes
 
 # How many buckets of keys a new table splits each day into. Allow one per 128 MB of a day.
 BUCKETS_SETTING = "spark.tidewatt.silver.buckets"
@@ -29,6 +29,9 @@ DIRECTORY_SETTING = "spark.tidewatt.silver.directoryBuckets"
 # Up to this size, shuffling the partitions that a merge rewrites is quicker than sieving them.
 _SMALL_REWRITE_BYTES = 8 * 2**20
 
+# A larger batch can hold over 16 million keys, whose sieve passes a sixth or more of all other rows.
+_SELECTIVE_BATCH_BYTES = 512 * 2**20
+
 
 class SilverTable(PublishedTable):
     """Silver on plain files, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
@@ -95,17 +98,12 @@ class SilverTable(PublishedTable):
 
         with ExitStack() as stages:
             rows = revisions if is_staged else stages.enter_context(staged(revisions))
-
-            def changes_in(partitions: list[str]) -> DataFrame:
-                stored = self.read(partitions, base)
-                return stages.enter_context(staged(accepted_changes(stored, rows, policy)))
-
             reached = self.stored_partitions_of(rows, base)
-            changes = changes_in(reached)
+            changes, candidates = self._compare(base, reached, rows, policy, stages)
             moves = self._moves(changes)
             gaining = {new for old, new in moves if old is None}
             if former := self._former_partitions(rows, gaining, reached, base):
-                changes = changes_in(reached + former)
+                changes, candidates = self._compare(base, reached + former, rows, policy, stages)
                 moves = self._moves(changes)
             changed = {label for move in moves for label in move if label}
             if not changed:
@@ -115,10 +113,31 @@ class SilverTable(PublishedTable):
                 self._directory_of(base).add(arriving)
             if on_changes is not None:
                 on_changes(changes)
-            self._rewrite(base, changed, changes, policy, batch)
+            self._rewrite(base, changed, changes, candidates, policy, batch)
+
+    def _compare(
+        self, base: Version, partitions: list[str], rows: DataFrame, policy: MergePolicy, stages: ExitStack
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Stage what ``rows`` change in ``partitions`` and, if it pays, the stored rows they may replace.
+
+        Silver is sieved first, so that its other rows are not shuffled even if the batch is too large
+        to broadcast.
+        """
+        candidates = KeySieve(rows, "event_id").candidates(self.read(partitions, base))
+        are_staged = _pays_to_stage_candidates(stored_bytes(rows), self.size_of(partitions, base))
+        if are_staged:
+            candidates = stages.enter_context(staged(candidates))
+        changes = stages.enter_context(staged(accepted_changes(candidates, rows, policy)))
+        return changes, candidates if are_staged else None
 
     def _rewrite(
-        self, base: Version, changed: set[str], changes: DataFrame, policy: MergePolicy, batch: Batch | None
+        self,
+        base: Version,
+        changed: set[str],
+        changes: DataFrame,
+        candidates: DataFrame | None,
+        policy: MergePolicy,
+        batch: Batch | None,
     ) -> None:
         """Publish the ``changed`` partitions. Of large ones, only rows that may be replaced are shuffled."""
         inserts = changes.where(F.isnull("stored")).select(*SILVER_FIELDS)
@@ -126,7 +145,9 @@ class SilverTable(PublishedTable):
         stored, carried = self.read(changed, base), None
         if self.size_of(changed, base) > _SMALL_REWRITE_BYTES:
             sieve = KeySieve(updates, "event_id")
-            stored, carried = sieve.candidates(stored), sieve.others(stored)
+            # Whatever passes the sieve of the updates has passed that of the whole batch.
+            replaceable = stored if candidates is None else candidates.where(self._label.isin(changed))
+            stored, carried = sieve.candidates(replaceable), sieve.others(stored)
         # An imported table can hold a key twice, which gives two changes but one new row.
         revised = apply_revisions(stored, updates.dropDuplicates(["event_id"]), policy)
         super().publish(base, revised.unionByName(inserts), changed, batch, self._layout, carried)
@@ -168,6 +189,15 @@ class SilverTable(PublishedTable):
         return sorted(homes.intersection(others))
 
 
+def _pays_to_stage_candidates(batch_bytes: int, partition_bytes: int) -> bool:
+    """Whether to keep the stored rows that pass a batch's sieve, rather than scan their partitions again.
+
+    They can be as many as the batch's rows, and are written once and read twice to save at least one scan.
+    """
+    is_selective = batch_bytes <= min(partition_bytes / 3, _SELECTIVE_BATCH_BYTES)
+    return is_selective and partition_bytes > _SMALL_REWRITE_BYTES
+
+
 def _layout_of(spark: SparkSession, version: Version) -> dict[str, int]:
     """The numbers of buckets that a table was created with, or that the session sets for a new one."""
     if "buckets" in version.notes:

@@ -82,3 +82,8 @@ def stored_at(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and read them from there."""
     file_writer(rows, "parquet").save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans ``rows``, which for a staged table is that of its files. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
