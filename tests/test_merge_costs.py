@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import at, event, frame, series
+from tests.building import at, event, frame, land, series
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.costs import planned_scans, shuffled_bytes
 from tidewatt.maintenance.silver import merge_batch
@@ -168,3 +168,29 @@ def test_a_crowded_sieve_neither_loses_nor_doubles_odd_rows(spark, tmp_path, mon
 
     winner = frame(spark, SILVER, [between if policy is MergePolicy.LAST_BATCH else latest])
     assert_same_rows(silver.read().collect(), staying.union(arriving).union(winner).collect())
+
+
+def test_the_changed_partitions_are_known_without_reading_the_changes_back(session, tmp_path):
+    silver = SilverTable(session, str(tmp_path))
+    silver.overwrite(frame(session, SILVER, series([1.0, 2.0])))
+    scans = planned_scans(session, lambda: silver.merge(frame(session, SILVER, series([1.0]))))
+    assert scans and not [scan for scan in scans if "stored#" in scan]
+
+
+def test_the_change_feed_takes_null_repeated_and_empty_rows(session, tmp_path):
+    first, second, third = ({"ingested_at": at(day * 24 * 60)} for day in (0, 1, 2))
+    twice, undated = event(event_id="twice"), {"event_id": "undated"}
+    silver, feed = SilverTable(session, f"{tmp_path}/silver"), change_table(session, f"{tmp_path}/feed")
+    silver.overwrite(frame(session, SILVER, [twice, twice, undated, {}]))
+    silver.merge(frame(session, SILVER, []))
+    revised = [twice | {ACTUAL: None} | first, {"event_id": ""} | first, event(event_id="undated") | third]
+    land(tmp_path / "bronze", BRONZE, [*revised, *revised, first, undated | second])
+    bronze = BronzeTable(f"{tmp_path}/bronze").read_stream(session)
+    finish(start_upsert_with_change_feed(bronze, silver, feed, f"{tmp_path}/cp", batching=Batching.DAILY))
+
+    assert_same_rows(
+        feed.read().select("event_id", "change_type", "old_actual", "new_actual").collect(),
+        [("twice", "update", 110.0, None)] * 2
+        + [("", "insert", None, None), ("undated", "update", None, 110.0)],
+    )
+    assert_same_rows(silver.read().collect(), frame(session, SILVER, [*revised, {}]).collect())

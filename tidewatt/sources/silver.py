@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack, nullcontext
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.functions.times import UNKNOWN_DAY, day_label, parse_instant
@@ -33,6 +33,17 @@ _SMALL_REWRITE_BYTES = 8 * 2**20
 _SELECTIVE_BATCH_BYTES = 512 * 2**20
 
 
+class _Comparison(NamedTuple):
+    """What comparing a batch with Silver has found, kept so that no later step has to read it anew.
+
+    ``candidates`` are the stored rows that the batch may replace, or None if it did not pay to stage them.
+    """
+
+    changes: DataFrame
+    moves: list[tuple[str | None, str]]
+    candidates: DataFrame | None
+
+
 class SilverTable(PublishedTable):
     """Silver on plain files, with partitions such as ``2025-03-30_3``: a day and a bucket of keys.
 
@@ -99,12 +110,10 @@ class SilverTable(PublishedTable):
         with ExitStack() as stages:
             rows = revisions if is_staged else stages.enter_context(staged(revisions))
             reached = self.stored_partitions_of(rows, base)
-            changes, candidates = self._compare(base, reached, rows, policy, stages)
-            moves = self._moves(changes)
+            changes, moves, candidates = self._compare(base, reached, rows, policy, stages)
             gaining = {new for old, new in moves if old is None}
             if former := self._former_partitions(rows, gaining, reached, base):
-                changes, candidates = self._compare(base, reached + former, rows, policy, stages)
-                moves = self._moves(changes)
+                changes, moves, candidates = self._compare(base, reached + former, rows, policy, stages)
             changed = {label for move in moves for label in move if label}
             if not changed:
                 return
@@ -117,8 +126,8 @@ class SilverTable(PublishedTable):
 
     def _compare(
         self, base: Version, partitions: list[str], rows: DataFrame, policy: MergePolicy, stages: ExitStack
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """Stage what ``rows`` change in ``partitions`` and, if it pays, the stored rows they may replace.
+    ) -> _Comparison:
+        """Stage what ``rows`` change in ``partitions``. The job that writes the changes notes their moves.
 
         Silver is sieved first, so that its other rows are not shuffled even if the batch is too large
         to broadcast.
@@ -127,8 +136,10 @@ class SilverTable(PublishedTable):
         are_staged = _pays_to_stage_candidates(stored_bytes(rows), self.size_of(partitions, base))
         if are_staged:
             candidates = stages.enter_context(staged(candidates))
-        changes = stages.enter_context(staged(accepted_changes(candidates, rows, policy)))
-        return changes, candidates if are_staged else None
+        accepted, written = accepted_changes(candidates, rows, policy), Observation()
+        observed = self._moves(accepted).observe(written, F.collect_set("move").alias("moves"))
+        changes = stages.enter_context(staged(observed.select(accepted.columns)))
+        return _Comparison(changes, written.get["moves"], candidates if are_staged else None)
 
     def _rewrite(
         self,
@@ -166,9 +177,10 @@ class SilverTable(PublishedTable):
         old_label = F.when(F.isnotnull("stored"), self._label_by("old_start"))
         return changes.withColumn("old_start", F.col("stored.from_ts")).withColumn("old_label", old_label)
 
-    def _moves(self, changes: DataFrame) -> list[tuple[str | None, str]]:
-        """The distinct pairs of a changed row's old and new partition. A new key has no old one."""
-        return self._with_old_label(changes).select("old_label", self._label).distinct().collect()
+    def _moves(self, changes: DataFrame) -> DataFrame:
+        """Each changed row with its ``move``, its old and new partition. A new key has no old one."""
+        move = F.struct("old_label", self._label.alias("new_label"))
+        return self._with_old_label(changes).withColumn("move", move)
 
     def _former_partitions(
         self, rows: DataFrame, gaining: set[str], own: list[str], base: Version
