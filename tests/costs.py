@@ -33,7 +33,7 @@ def most_tasks(spark, action: Callable[[], object]) -> int:
 
 
 def planned_scans(spark, action: Callable[[], object]) -> list[str]:
-    """The file scans in the plans of all frames that ``action`` writes or collects, with their paths."""
+    """The file scans in the plans of all frames that ``action`` stores or collects, with their paths."""
     frame, scans = type(spark.range(0)), []
 
     def recorded(run):
@@ -48,6 +48,7 @@ def planned_scans(spark, action: Callable[[], object]) -> list[str]:
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(frame, "write", property(recorded(frame.write.fget)))
             patch.setattr(frame, "collect", recorded(frame.collect))
+            patch.setattr(frame, "checkpoint", recorded(frame.checkpoint))
             action()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")

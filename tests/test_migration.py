@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import at, event, frame, land, message, series
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.costs import shuffled_bytes
+from tests.costs import planned_scans, shuffled_bytes
 from tidewatt import cli
 from tidewatt.maintenance.migration import MigrationError, migrate, require_same_rows
 from tidewatt.plans.catalog import sql_for
@@ -46,6 +46,53 @@ def test_a_second_run_gives_the_same_tables_and_the_inputs_stay(spark, places, t
     assert {path.suffix for new in places[2:] for path in Path(new).rglob("part-*")} == {".orc"}
 
 
+def test_each_input_is_scanned_once_and_no_copy_again_for_the_manifest(spark, places):
+    manifests = []
+    scans = planned_scans(spark, lambda: manifests.append(migrate(spark, *places, "orc")))
+    assert [sum(old in scan for scan in scans) for old in places[:2]] == [1, 1]
+    assert len(planned_scans(spark, lambda: manifests[0].collect())) == 1
+
+
+@pytest.mark.parametrize(
+    ("history", "current", "expected"),
+    [
+        ([], [], []),
+        ([{"ingested_at": at(0)}] * 2, [], [("bronze", "unknown", 2, 0, None)]),
+        (
+            [event(actual=float("nan"))] * 2,
+            [event(), event(), {}, {"event_id": ""}],
+            [
+                ("bronze", "2025-03-30", 2, 1, None),
+                ("silver_copied", "2025-03-30", 2, 1, 220.0),
+                ("silver_copied", "unknown", 2, 1, None),
+                ("silver_merged", "2025-03-30", 1, 1, None),
+                ("silver_merged", "unknown", 2, 1, None),
+            ],
+        ),
+    ],
+)
+def test_empty_tables_and_null_or_repeated_rows_are_migrated(spark, tmp_path, history, current, expected):
+    old = land(tmp_path / "old/bronze", BRONZE, history), land(tmp_path / "old/silver", SILVER, current)
+    manifest = migrate(spark, *old, f"{tmp_path}/bronze", f"{tmp_path}/silver", "orc")
+    assert_same_rows(manifest.collect(), expected)
+
+
+def test_a_second_run_notices_that_the_old_bronze_has_grown(spark, places):
+    migrate(spark, *places, "orc")
+    land(Path(places[0]), BRONZE, HISTORY[:1])
+    with pytest.raises(MigrationError, match="lacks 1 of its input's rows and holds 0 others"):
+        migrate(spark, *places, "orc")
+
+
+def test_a_lossy_copy_of_silver_stops_the_migration_before_the_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(FILE_FORMATS, "json", {})
+    bronze = land(tmp_path / "old/bronze", BRONZE, series([1.0, 2.0]))
+    silver = land(tmp_path / "old/silver", SILVER, [event(fetched=at(0.00001))])
+    with pytest.raises(MigrationError, match="silver lacks 1 of its input's rows and holds 1 others"):
+        migrate(spark, bronze, silver, f"{tmp_path}/bronze", f"{tmp_path}/silver", "json")
+    assert SilverTable(spark, f"{tmp_path}/silver").read().count() == 1
+
+
 @pytest.mark.parametrize("new_format", ["json", "csv"])
 def test_text_formats_keep_awkward_values(spark, awkward_dir, new_format):
     manifest = migrate_lakehouse(spark, awkward_dir, new_format)

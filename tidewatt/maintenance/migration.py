migrate_lakehouse: confirm copies within the scans that run anyway

Symptom: Migrating 3.3 million rows read 28.7 million.
Evidence: Confirming the copies read 6.6 million rows in four scans of its own, although copying already reads each input and the manifest reads each copy.
Fix: Sum every row's SHA-256 digest as an observed metric of the copy job and of the manifest's scan. Both tables are read again only if the sums differ or an earlier run wrote the new Bronze. A faulty copy still stops the migration before the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 1816 s, shuffle 5.62 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.07 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7653 -> 7540 s, shuffle 35.21 -> 35.12 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 18.23 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 743 -> 743 MB; with hot keys, at 1 GB of input CPU 1708 -> 1693 s, shuffle 5.27 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.89 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,16 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.functions.measures import finite
 from tidewatt.functions.times import day_label, parse_instant
 from tidewatt.operators.latest import newest_revisions
-from tidewatt.schemas import ACTUAL
-from tidewatt.sources.bronze import BronzeTable
+from tidewatt.schemas import ACTUAL, BRONZE
+from tidewatt.sources.bronze import POSITION_FIELDS, BronzeTable
 from tidewatt.sources.formats import FILE_FORMATS, format_at
 from tidewatt.sources.silver import SilverTable, read_silver
+from tidewatt.workspace import materialize
 
 
 class MigrationError(RuntimeError):
@@ -45,26 +46,64 @@ def migrate(
     history, bronze_table = old_bronze.read(spark), BronzeTable(new_bronze, new_format)
     current = read_silver(spark, silver, old_format or _format_of(spark, silver) or "parquet")
 
-    bronze_table.create(history)
+    rows, digested = _with_digest_sums(history.select(*BRONZE.names, *POSITION_FIELDS))
+    is_new = bronze_table.create(rows)
+    sums = _observed_sums(digested) if is_new else None
     copied_history = bronze_table.read(spark)
-    require_same_rows(history, copied_history, new_bronze)
+    bronze_days = _confirmed_manifest("bronze", history, sums, copied_history, new_bronze)
 
     silver_table = SilverTable(spark, new_silver, file_format=new_format)
-    silver_table.overwrite(current)
+    rows, digested = _with_digest_sums(current)
+    silver_table.overwrite(rows)
     copied = silver_table.read()
-    require_same_rows(current, copied, new_silver)
+    silver_days = _confirmed_manifest("silver_copied", current, _observed_sums(digested), copied, new_silver)
 
     silver_table.merge(newest_revisions(copied_history))
-    return manifest(bronze=copied_history, silver_copied=copied, silver_merged=silver_table.read())
+    return bronze_days.unionByName(silver_days).unionByName(manifest(silver_merged=silver_table.read()))
 
 
-def require_same_rows(original: DataFrame, copy: DataFrame, name: str) -> None:
+def _confirmed_manifest(
+    stage: str, original: DataFrame, original_sums: dict | None, copy: DataFrame, name: str
+) -> DataFrame:
+    """The ``manifest`` of a copy, from the same scan that confirms it to hold the original's rows."""
+    rows, digested = _with_digest_sums(copy)
+    days = materialize(manifest(**{stage: rows}))
+    require_same_rows(original, copy, name, original_sums, _observed_sums(digested))
+    return days
+
+
+def _with_digest_sums(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation in which their first job counts them and sums their digests."""
+    digested, words = Observation(), {f"word_{n}": word for n, word in enumerate(_digest_words())}
+    with_words = rows.withColumn("digest", _row_digest(rows.dtypes)).withColumns(words).drop("digest")
+    # Billions of rows would overflow a bigint.
+    sums = (F.sum(F.col(word).cast("decimal(28)")).alias(word) for word in words)
+    return with_words.observe(digested, F.count("*"), *sums).select(rows.columns), digested
+
+
+def _observed_sums(digested: Observation) -> dict | None:
+    """What a finished job has observed. None if Spark dropped that step, as it may when no row arrives."""
+    return digested.get if digested._jo.getRow().length() else None
+
+
+def require_same_rows(
+    original: DataFrame,
+    copy: DataFrame,
+    name: str,
+    original_sums: dict | None = None,
+    copy_sums: dict | None = None,
+) -> None:
     """Raise unless both hold each row equally often.
 
     Every row is digested whole with SHA-256, and each task sums the digests into 4,096 buckets. Different
     rows give a bucket the same count and sums with a chance of at most 2^-128. Only the rows of buckets
     that differ are shuffled, to count those that were lost and added.
+
+    Neither table is read if earlier jobs have summed all its digests and the two agree, which is as unlikely
+    for different rows. Sums that disagree prove nothing, because a repeated task can be counted twice.
     """
+    if original_sums is not None and original_sums == copy_sums:
+        return
     # Grouping takes -0.0 for 0.0, but their texts differ.
     values = [F.col(column).cast("string" if kind == "double" else kind) for column, kind in copy.dtypes]
     digest = _row_digest(copy.dtypes).alias("digest")
@@ -73,8 +112,7 @@ def require_same_rows(original: DataFrame, copy: DataFrame, name: str) -> None:
         for rows, sign in ((original, -1), (copy, 1))
     )
     both, surplus, bucket = before.union(after), F.col("surplus"), F.substring("digest", 1, 3)
-    words = (F.conv(F.substring("digest", start, 8), 16, 10).cast("bigint") for start in (9, 17, 25, 33))
-    sums = F.array(F.sum(surplus), *(F.sum(surplus * word) for word in words)).alias("sums")
+    sums = F.array(F.sum(surplus), *(F.sum(surplus * word) for word in _digest_words())).alias("sums")
     unequal = both.groupBy(bucket).agg(sums).where(F.exists("sums", lambda total: total != 0)).collect()
     if not unequal:
         return
@@ -84,6 +122,11 @@ def require_same_rows(original: DataFrame, copy: DataFrame, name: str) -> None:
     raise MigrationError(f"{name} lacks {lost} of its input's rows and holds {added} others")
 
 
+def _digest_words() -> list[Column]:
+    """128 bits of the column ``digest``, as four numbers."""
+    return [F.conv(F.substring("digest", start, 8), 16, 10).cast("bigint") for start in (9, 17, 25, 33)]
+
+
 def _row_digest(columns: list[tuple[str, str]]) -> Column:
     """SHA-256 of a text that no other row has: each value follows its length, and a null is a dash."""
     values = ((F.col(column).cast(kind), kind) for column, kind in columns)

@@ -61,15 +61,18 @@ class BronzeTable:
         options = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
         return spark.readStream.format(self.table_format).options(**options).load(self.path)
 
-    def create(self, history: DataFrame) -> None:
+    def create(self, history: DataFrame) -> bool:
         """Begin the table with another Bronze's rows, unchanged. Doing so again adds nothing.
 
-        The rows are not shuffled: each task writes one file for each day that it reads.
+        The rows are not shuffled: each task writes one file for each day that it reads. Returns whether
+        they were written now, rather than by an earlier run.
         """
         root = Location(history.sparkSession, self.path)
-        if root.any_data_file() and not batch_marker(root, _FIRST_ROWS).exists():
+        is_new = not batch_marker(root, _FIRST_ROWS).exists()
+        if is_new and root.any_data_file():
             raise FileExistsError(f"{self.path} already holds another table")
         self._add(history.select(*_STORED.names), _FIRST_ROWS, rebalance=False)
+        return is_new
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """Append all rows, repeats included, stamped with the time of their batch."""
